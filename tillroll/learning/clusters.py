@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scratch import materialize
+from tillroll.scratch import cached, materialize
 
 MEASURES = ("recency_days", "purchase_days", "total_amount")
 
@@ -61,12 +61,11 @@ def _fit_centres(
         .repartition(_GRID_PARTITIONS, *MEASURES)
         .sortWithinPartitions(*MEASURES)
     )
-    grid = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(cells).persist()
-    try:
+    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
+    kmeans = KMeans(k=groups, weightCol="count", tol=0.01)
+    with cached(assembler.transform(cells)) as grid:
         if grid.count() == 0:
             return [[0.0] * len(MEASURES)]
-        fits = (KMeans(k=groups, weightCol="count", seed=seed, tol=0.01).fit(grid) for seed in range(restarts))
-        best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 2))
-    finally:
-        grid.unpersist()
+        fits = [kmeans.setSeed(seed).fit(grid) for seed in range(restarts)]
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 2))
     return [centre.round(_DECIMALS).tolist() for centre in best.clusterCenters()]

@@ -11,6 +11,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.scratch import cached
+
 Features = Mapping[str, Column]
 
 _INTERCEPT = "(intercept)"
@@ -50,45 +52,33 @@ class LinearModel:
 
 def fit_logistic(examples: DataFrame, features: Features, label: Column) -> LinearModel:
     """A model of the probability of `label`. Without both classes it is their smoothed share."""
-    training = _training_rows(examples, features, label, F.lit(0)).persist()
-    try:
+    with cached(_training_rows(examples, features, label, F.lit(1))) as training:
         count, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if positives in (0, count):
             return LinearModel(math.log((positives + 1) / (count - positives + 1)), {})
         return _fit(training, features, "binomial")
-    finally:
-        training.unpersist()
 
 
-def fit_poisson(
-    examples: DataFrame, features: Features, label: Column, exposure: Column
+def fit_least_squares(
+    examples: DataFrame, features: Features, label: Column, weight: Column
 ) -> LinearModel:
-    """A model in which `label` is expected to be `exposure * exp(margin)`.
-
-    Without a positive label there is nothing to learn, and the margin is zero.
-    """
-    training = _training_rows(examples, features, label, F.ln(exposure)).persist()
-    try:
-        if training.where("label > 0").count() == 0:
-            return LinearModel(0.0, {})
-        return _fit(training, features, "poisson")
-    finally:
-        training.unpersist()
+    """A model whose margin estimates `label`. Without examples the margin is zero."""
+    with cached(_training_rows(examples, features, label, weight)) as training:
+        return _fit(training, features, "gaussian") if training.count() else LinearModel(0.0, {})
 
 
 def _training_rows(
-    examples: DataFrame, features: Features, label: Column, offset: Column
+    examples: DataFrame, features: Features, label: Column, weight: Column
 ) -> DataFrame:
-    columns = {**features, "label": label, "offset": offset}
+    columns = {**features, "label": label, "weight": weight}
     numbers = examples.select(*(value.cast("double").alias(name) for name, value in columns.items()))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(numbers).select("features", "label", "offset")
+    return assembler.transform(numbers).select("features", "label", "weight")
 
 
 def _fit(training: DataFrame, features: Features, family: str) -> LinearModel:
-    fitted = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_PENALTY).fit(
-        training
-    )
+    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_PENALTY)
+    fitted = estimator.fit(training)
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients)
     return LinearModel(
         round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.learning.linear import Features, fit_logistic, fit_poisson
+from tillroll.learning.linear import Features, fit_least_squares, fit_logistic
 from tillroll.scratch import materialize
 
 _QUARTER_MONTHS = 3
@@ -34,14 +34,15 @@ def repeat_purchase_prediction(transactions: DataFrame, quarter_start: date) ->
 def customer_value_prediction(transactions: DataFrame, quarter_start: date) -> DataFrame:
     """Each earlier buyer's predicted and actual revenue in the quarter.
 
-    The model predicts a multiple of the customer's own recent spending, so an account a thousand
-    times the usual size needs no extrapolation. Last year's seasonal swing is applied on top.
+    The model is linear in past purchases and spending, so it also holds for an account a million
+    times the usual size. Last year's seasonal swing is applied on top.
     """
     visits = _visits(transactions)
     earlier, current = _standings(visits, quarter_start)
-    recent_spending = F.expr("double(spent_182d) + double(spent) / visits")
-    model = fit_poisson(earlier, _habits(), F.col("next_spent"), recent_spending)
-    predicted = recent_spending * F.exp(model.margin(_habits()))
+    # The variance of a customer's revenue grows with their number of purchases.
+    weight = 1 / (1 + F.col("purchases_365d"))
+    model = fit_least_squares(earlier, _volumes(), F.col("next_spent"), weight)
+    predicted = F.greatest(model.margin(_volumes()), F.lit(0.0))
     return current.select(
         "customer_id",
         F.col("next_spent").alias("actual_revenue"),
@@ -52,7 +53,7 @@ def customer_value_prediction(transactions: DataFrame, quarter_start: date) -> D
 def _visits(transactions: DataFrame) -> DataFrame:
     return materialize(
         transactions.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
-            F.sum("amount").alias("spent")
+            F.sum("amount").alias("spent"), F.count("*").alias("purchases")
         )
     )
 
@@ -67,6 +68,7 @@ def _standing(visits: DataFrame, start: Column) -> DataFrame:
     """Each customer's record before `start`, and as `next_*` that of the quarter from `start`."""
     age, spent = F.col("age"), F.col("spent")
     past = age > 0
+    recent = {days: age.between(1, days) for days in _LOOKBACK_DAYS}
     return (
         visits.where(F.col("day") < F.add_months(start, _QUARTER_MONTHS))
         .withColumn("age", F.datediff(start, "day"))
@@ -74,10 +76,14 @@ def _standing(visits: DataFrame, start: Column) -> DataFrame:
         .agg(
             F.count_if(past).alias("visits"),
             money.total(F.when(past, spent)).alias("spent"),
-            money.total(F.when(age.between(1, 182), spent)).alias("spent_182d"),
+            money.total(F.when(recent[365], spent)).alias("spent_365d"),
             F.min(F.when(past, age)).alias("days_since_last"),
             F.max(F.when(past, age)).alias("days_since_first"),
-            *(F.count_if(age.between(1, days)).alias(f"visits_{days}d") for days in _LOOKBACK_DAYS),
+            *(F.count_if(within).alias(f"visits_{days}d") for days, within in recent.items()),
+            *(
+                F.sum(F.when(within, F.col("purchases")).otherwise(0)).alias(f"purchases_{days}d")
+                for days, within in recent.items()
+            ),
             F.count_if(~past).alias("next_visits"),
             money.total(F.when(~past, spent)).alias("next_spent"),
         )
@@ -97,6 +103,11 @@ def _habits() -> Features:
     }
 
 
+def _volumes() -> Features:
+    names = ["spent_365d", *(f"purchases_{days}d" for days in _LOOKBACK_DAYS)]
+    return {name: F.col(name).cast("double") for name in names}
+
+
 def _seasonal_swing(visits: DataFrame, quarter_start: date) -> float:
     """Revenue per trading day in this quarter last year over that in the quarter before it."""
     day = F.col("day")

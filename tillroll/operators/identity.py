@@ -17,6 +17,8 @@ from tillroll.operators.frames import lookup
 from tillroll.operators.graphs import connected_components
 from tillroll.scratch import materialize
 
+_ADDRESS_PARTS = 4
+
 
 def near_duplicate_emails(customers: DataFrame) -> DataFrame:
     """All pairs of addresses that differ by one inserted, deleted or replaced character.
@@ -26,30 +28,24 @@ def near_duplicate_emails(customers: DataFrame) -> DataFrame:
     shuffled, and no more addresses can share a variant than there are characters to put in the gap.
     """
     addresses = materialize(
-        customers.groupBy(comparable_email(F.col("email")).alias("email"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("address", F.xxhash64("email"))
+        _with_lookalike(
+            customers.groupBy(comparable_email(F.col("email")).alias("email"))
+            .agg(F.count("*").alias("rows"))
+            .withColumn("address", F.xxhash64("email"))
+        )
     )
     variants = addresses.selectExpr(
         "*", "explode(sequence(1, length(email))) AS position"
     ).selectExpr("address", "position", "xxhash64(overlay(email, '', position, 1)) AS variant")
-    replacements = (
-        variants.groupBy("variant", "position")
-        .agg(F.min("address").alias("first"), F.max("address").alias("last"))
-        .where("first < last")
-    )
-    shared = variants.join(replacements, ["variant", "position"], "left_semi")
-    replaced = shared.join(shared.withColumnRenamed("address", "other"), ["variant", "position"])
-    inserted = variants.join(addresses.selectExpr("address AS other"), F.expr("variant = other"))
-    candidates = (
-        replaced.where("address < other")
-        .select("address", "other")
-        .union(inserted.select("address", "other"))
-    )
+    replaced = variants.join(
+        variants.withColumnRenamed("address", "other"), ["variant", "position"]
+    ).where("address < other")
+    shortened = variants.selectExpr("address", "variant AS other")
     details = addresses.selectExpr("address", "struct(email, rows) AS details")
     return (
-        candidates.join(details.toDF("address", "one"), "address")
+        shortened.union(replaced.select("address", "other"))
         .join(details.toDF("other", "another"), "other")
+        .join(details.toDF("address", "one"), "address")
         .where("levenshtein(one.email, another.email, 1) = 1")
         .selectExpr("least(one, another) AS a", "greatest(one, another) AS b")
         .selectExpr("a.email AS email_a", "b.email AS email_b", "a.rows AS rows_a", "b.rows AS rows_b")
@@ -93,3 +89,23 @@ def customer_identity_clusters(customers: DataFrame, revenue: DataFrame) -> Data
         .agg(F.count("*").alias("cluster_size"), money.total("total_amount").alias("cluster_revenue"))
     )
     return lookup(members, clusters, ["cluster_id"])
+
+
+def _with_lookalike(addresses: DataFrame) -> DataFrame:
+    """The few addresses that equal another outside one quarter, as any that is an edit away does.
+
+    This takes eight keys per address instead of one per character. Quarters are measured on the
+    shorter of two addresses, so each address is cut by its own length and by one less.
+    """
+    masked = (
+        addresses.selectExpr("*", "explode(array(length(email), length(email) - 1)) AS size")
+        .selectExpr("*", f"explode(sequence(1, {_ADDRESS_PARTS})) AS part")
+        .selectExpr(
+            "address",
+            f"""xxhash64(size, part,
+                         left(email, int(size * (part - 1) DIV {_ADDRESS_PARTS})),
+                         right(email, int(size - size * part DIV {_ADDRESS_PARTS}))) AS rest""",
+        )
+    )
+    shared = masked.groupBy("rest").count().where("count > 1")
+    return addresses.join(lookup(masked, shared, ["rest"], "left_semi"), "address", "left_semi")

@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import lookup
 
 
-def valid_transactions(
-    transactions: DataFrame, customers: DataFrame, products: DataFrame, scope: Sequence[str] = ()
+def with_parent(
+    rows: DataFrame, parents: DataFrame, id_column: str, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Transactions that have both parents, sought among the rows that agree in `scope`."""
-    valid = transactions.dropna(subset=["customer_id", "product_id"])
-    for parents, id_column in ((customers, "customer_id"), (products, "product_id")):
-        key = [*scope, id_column]
-        valid = lookup(valid, parents.select(*key).distinct(), key, "left_semi")
-    return valid
+    """Rows whose `id_column` occurs among the `parents` that agree with them in `scope`."""
+    key = [*scope, id_column]
+    return lookup(rows.dropna(subset=key), parents.select(*key).distinct(), key, "left_semi")
+
+
+def without_parent(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
+    """Rows whose `id_column` is null or does not occur in `parents`."""
+    return lookup(rows, parents.select(id_column).distinct(), [id_column], "left_anti")
 
 
-def without_parent(transactions: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
-    """Transactions whose `id_column` is null or does not occur in `parents`."""
-    return lookup(transactions, parents.select(id_column).distinct(), [id_column], "left_anti")
+def valid_transactions(
+    transactions: DataFrame, customers: DataFrame, products: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Transactions that have both parents."""
+    with_customer = with_parent(transactions, customers, "customer_id", scope)
+    return with_parent(with_customer, products, "product_id", scope)
 
 
 def with_parent_flags(

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import cells, text
+from tillroll.operators.frames import union_all, with_columns_once
 from tillroll.operators.profiling import value_counts
-from tillroll.schemas import RawInputs
+from tillroll.schemas import ID_COLUMNS, RawInputs
 from tillroll.scratch import materialize
 
-SUGGESTION_SCHEMA = (
-    "table_name string, column_name string, rule_type string, rule string, "
-    "checked_rows bigint, violations bigint, support double"
-)
+_COLUMN = ("table_name", "column_name")
 
-# Conditions on an interpreted value, by the words that describe them; stricter formats come first.
+# Formats by their wording, each with the kinds of value that it admits; stricter ones come first.
 _FORMATS = {
-    "an email address": "is_email",
-    "a date": "day IS NOT NULL AND NOT has_time",
-    "a date with an optional time": "day IS NOT NULL",
-    "a whole number": "is_integer",
-    "a number": "is_integer OR number IS NOT NULL",
+    "an email address": ("email",),
+    "a date": ("date",),
+    "a date with an optional time": ("date", "date_and_time"),
+    "a whole number": ("integer",),
+    "a number": ("integer", "fraction"),
 }
 
 # A looser format is chosen only if it admits this much more of a column than a stricter one.
@@ -34,35 +31,23 @@ _FORMAT_MARGIN = 0.005
 _RANGE_TAIL = 0.01
 
 
-class _Candidate(NamedTuple):
-    column: Row
-    rule_type: str
-    wording: str
-    violations: Column
-
-
 def suggest_rules(raw: RawInputs, min_support: float = 0.9) -> DataFrame:
     """Completeness, format, range and key rules that at least `min_support` of the rows obey.
 
-    The exports are scanned once, into counts of distinct values. Candidates are drawn up from one
-    line of statistics per column, and one more aggregation counts the violations of them all.
+    The exports are scanned once, into counts of distinct values. Those give the foreign keys, and
+    shrink further into a small histogram per column from which all other rules follow.
     """
-    values = materialize(_interpreted(value_counts(raw)))
-    columns = _column_statistics(values).collect()
-    candidates = [rule for column in columns for rule in _candidates(column, columns)]
-    if not candidates:
-        return values.sparkSession.createDataFrame([], SUGGESTION_SCHEMA)
-
-    key_columns = [column["name"] for column in columns if _is_key(column, min_support)]
-    holders = values.where(F.col("name").isin(key_columns)).groupBy("value")
-    findings = F.array(*map(_finding, candidates))
+    counts = materialize(value_counts(raw))
+    histogram = materialize(_histogram(counts))
+    columns = _column_statistics(histogram)
+    keys = columns.where(F.col("distinct_values") >= F.col("filled") * min_support)
+    rules = union_all(
+        [_column_rules(columns), _range_rules(histogram), _foreign_key_rules(counts, keys)]
+    )
     return (
-        values.join(holders.agg(F.collect_set("name").alias("key_of")), "value", "left")
-        .agg(findings.alias("findings"))
-        .select(F.inline("findings"))
-        .withColumn("support", F.expr("1 - violations / checked_rows"))
+        rules.withColumn("rule", F.concat("column_name", F.lit(" "), "rule"))
+        .withColumn("support", 1 - F.try_divide("violations", "checked_rows"))
         .where(F.col("support") >= min_support)
-        .orderBy("table_name", "column_name", "rule_type", "rule")
     )
 
 
@@ -82,92 +67,121 @@ def rule_book(suggestions: Sequence[Row]) -> str:
     return "\n".join(lines) + "\n"
 
 
-def _interpreted(counts: DataFrame) -> DataFrame:
-    value = F.col("value")
-    return counts.withColumns(
-        {
-            "name": F.concat_ws(".", "table_name", "column_name"),
-            "is_email": text.is_valid_email(value),
-            "is_integer": cells.read_integer(value).isNotNull(),
-            "number": cells.read_number(value),
-            "day": cells.read_date_dropping_time(value),
-            "has_time": value.contains(":"),
-        }
+def _histogram(counts: DataFrame) -> DataFrame:
+    """Each column's cells by kind of value and by the tidy bounds that enclose the value.
+
+    Bounds are the year of a date, powers of ten for a number and of two for the length of a text.
+    """
+    value, number, day = F.col("value"), F.col("number"), F.col("day")
+    kind = (
+        F.when(value.isNull(), None)
+        .when(cells.read_integer(value).isNotNull(), "integer")
+        .when(number.isNotNull(), "fraction")
+        .when(day.isNotNull(), F.when(value.contains(":"), "date_and_time").otherwise("date"))
+        .when(text.is_valid_email(value), "email")
+        .otherwise("text")
     )
 
+    def bounds(unit: str, low: Column, high: Column) -> Column:
+        ends = (end.cast("decimal(12,2)").alias(name) for name, end in (("low", low), ("high", high)))
+        return F.struct(F.lit(unit).alias("unit"), *ends)
+
+    magnitude = F.zeroifnull(F.log10(F.abs(number)))
+    powers = [F.signum(number) * F.pow(10, whole(magnitude)) for whole in (F.floor, F.ceil)]
+    enclosing = (
+        F.when(value.isNull() | F.col("column_name").isin(*ID_COLUMNS), None)
+        .when(day.isNotNull(), bounds("year", F.year(day), F.year(day)))
+        .when(number.isNotNull(), bounds("value", F.least(*powers), F.greatest(*powers)))
+        .otherwise(bounds("length", F.lit(1), F.pow(2, F.ceil(F.log2(F.length(value))))))
+    )
+    readings = {"number": cells.read_number(value), "day": cells.read_date_dropping_time(value)}
+    return (
+        with_columns_once(counts, readings)
+        .select(*_COLUMN, "cells", kind.alias("kind"), enclosing.alias("bounds"))
+        .groupBy(*_COLUMN, "kind", "bounds.unit", "bounds.low", "bounds.high")
+        .agg(F.sum("cells").alias("cells"), F.count("kind").alias("distinct_values"))
+    )
 
-def _column_statistics(values: DataFrame) -> DataFrame:
-    """One row per input column. Range ends are whole years or powers of ten, of which few exist."""
 
-    def cells_where(condition: str) -> Column:
-        return F.expr(f"coalesce(sum(cells) FILTER (WHERE {condition}), 0)")
+def _column_statistics(histogram: DataFrame) -> DataFrame:
+    """One row per column, with the strictest `format` that about as many cells have as any other."""
 
-    def power_of_ten(upwards: bool) -> Column:
-        number = F.col("number")
-        magnitude = F.log10(F.abs(number))
-        outwards = (number > 0) if upwards else (number < 0)
-        exponent = F.when(outwards, F.ceil(magnitude)).otherwise(F.floor(magnitude))
-        return F.signum(number) * F.pow(10, F.zeroifnull(exponent))
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("cells")).otherwise(0))
 
-    return values.groupBy("name", "table_name", "column_name").agg(
+    filled = cells_where(F.col("kind").isNotNull())
+    matches = {name: cells_where(F.col("kind").isin(*kinds)) for name, kinds in _FORMATS.items()}
+    enough = F.greatest(*matches.values()) - filled * _FORMAT_MARGIN
+    formats = [
+        F.when(count >= enough, F.struct(F.lit(name).alias("name"), count.alias("matches")))
+        for name, count in matches.items()
+    ]
+    return histogram.groupBy(*_COLUMN).agg(
         F.sum("cells").alias("row_count"),
-        cells_where("value IS NOT NULL").alias("filled"),
-        F.count("value").alias("distinct"),
-        F.array(*map(cells_where, _FORMATS.values())).alias("format_matches"),
-        F.percentile(F.year("day"), _RANGE_TAIL, F.col("cells")).alias("first_year"),
-        F.percentile(F.year("day"), 1 - _RANGE_TAIL, F.col("cells")).alias("last_year"),
-        F.percentile(power_of_ten(False), _RANGE_TAIL, F.col("cells")).alias("least"),
-        F.percentile(power_of_ten(True), 1 - _RANGE_TAIL, F.col("cells")).alias("most"),
+        filled.alias("filled"),
+        F.sum("distinct_values").alias("distinct_values"),
+        F.coalesce(*formats).alias("format"),
     )
 
 
-def _is_key(column: Row, min_support: float) -> bool:
-    return column["distinct"] >= min_support * column["filled"] > 0
-
-
-def _likely_format(column: Row) -> str | None:
-    matches = dict(zip(_FORMATS, column["format_matches"], strict=True))
-    enough = max(max(matches.values()) - _FORMAT_MARGIN * column["filled"], column["filled"] / 2)
-    return next((name for name, count in matches.items() if count >= enough), None)
-
-
-def _candidates(column: Row, columns: Sequence[Row]) -> Iterator[_Candidate]:
-    def breaking(rule_type: str, wording: str, condition: Column) -> _Candidate:
-        broken = F.col("value").isNotNull() & ~F.coalesce(condition, F.lit(False))
-        return _Candidate(column, rule_type, wording, F.when(broken, F.col("cells")))
-
-    yield _Candidate(column, "completeness", "is not missing", F.expr("nvl2(value, 0, cells)"))
-    if not column["filled"]:
-        return
-    yield _Candidate(column, "unique_key", "is unique", F.expr("nvl2(value, cells - 1, 0)"))
-    for other in columns:
-        if other["column_name"] == column["column_name"] and other["name"] != column["name"]:
-            listed = F.array_contains("key_of", other["name"])
-            yield breaking("foreign_key", f"occurs in {other['name']}", listed)
-
-    likely_format = _likely_format(column)
-    if likely_format is None:
-        return
-    yield breaking("format", f"is {likely_format}", F.expr(_FORMATS[likely_format]))
-    if "date" in likely_format:
-        first, last = round(column["first_year"]), round(column["last_year"])
-        wording = f"falls in the years {first} to {last}"
-        yield breaking("range", wording, F.year("day").between(first, last))
-    elif column["least"] is not None and not column["column_name"].endswith("_id"):
-        least, most = round(column["least"], 2), round(column["most"], 2)
-        wording = f"is from {least:.10g} to {most:.10g}"
-        yield breaking("range", wording, F.col("number").between(least, most))
-
-
-def _finding(candidate: _Candidate) -> Column:
-    column = candidate.column
-    checked = column["row_count" if candidate.rule_type == "completeness" else "filled"]
-    violations = F.sum(F.when(F.col("name") == column["name"], candidate.violations))
-    return F.struct(
-        F.lit(column["table_name"]).alias("table_name"),
-        F.lit(column["column_name"]).alias("column_name"),
-        F.lit(candidate.rule_type).alias("rule_type"),
-        F.lit(f"{column['column_name']} {candidate.wording}").alias("rule"),
-        F.lit(checked).cast("bigint").alias("checked_rows"),
-        F.zeroifnull(violations).alias("violations"),
+def _column_rules(columns: DataFrame) -> DataFrame:
+    return columns.selectExpr(
+        *_COLUMN,
+        """stack(3, 'completeness', 'is not missing', row_count, row_count - filled,
+                    'unique_key', 'is unique', filled, filled - distinct_values,
+                    'format', 'is ' || format.name, filled, filled - format.matches)
+           AS (rule_type, rule, checked_rows, violations)""",
+    )
+
+
+def _range_rules(histogram: DataFrame) -> DataFrame:
+    """A range for the years, values or lengths of a column, whichever most of its cells have."""
+    column, measure = Window.partitionBy(*_COLUMN), Window.partitionBy(*_COLUMN, "unit")
+    count, measured = F.col("cells"), F.col("measured")
+    tail = measured * _RANGE_TAIL
+    usual = (F.col("up_to") > tail) & (F.col("up_to") - count < measured - tail)
+    plain = "replace(string({}), '.00', '')"
+    return (
+        histogram.where("unit IS NOT NULL")
+        .withColumn("measured", F.sum(count).over(measure))
+        .withColumn("is_main_unit", measured * 2 > F.sum(count).over(column))
+        .withColumn("up_to", F.sum(count).over(measure.orderBy("low", "high")))
+        .withColumn("least", F.min(F.when(usual, F.col("low"))).over(measure))
+        .withColumn("most", F.max(F.when(usual, F.col("high"))).over(measure))
+        .where("is_main_unit")
+        .groupBy(
+            *_COLUMN,
+            F.lit("range").alias("rule_type"),
+            F.format_string(
+                "has a %s from %s to %s",
+                "unit",
+                F.expr(plain.format("least")),
+                F.expr(plain.format("most")),
+            ).alias("rule"),
+        )
+        .agg(
+            F.sum(count).alias("checked_rows"),
+            F.expr("sum(if(low < least OR high > most, cells, 0)) AS violations"),
+        )
+    )
+
+
+def _foreign_key_rules(counts: DataFrame, keys: DataFrame) -> DataFrame:
+    """For a column that is named like another table's key, how many cells that key does not list."""
+    filled = counts.where("value IS NOT NULL")
+    # `keys` has one row per input column at most.
+    parents = F.broadcast(keys.selectExpr("table_name AS parent", "column_name"))
+    listed = filled.selectExpr("table_name AS parent", "column_name", "value", "true AS listed").join(
+        parents, ["parent", "column_name"], "left_semi"
+    )
+    return (
+        filled.join(parents, "column_name")
+        .where("table_name <> parent")
+        .join(listed, ["parent", "column_name", "value"], "left")
+        .groupBy(
+            *_COLUMN,
+            F.lit("foreign_key").alias("rule_type"),
+            F.format_string("occurs in %s.%s", "parent", "column_name").alias("rule"),
+        )
+        .agg(F.sum("cells").alias("checked_rows"), F.expr("sum(if(listed, 0, cells)) AS violations"))
     )

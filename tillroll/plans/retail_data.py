@@ -61,6 +61,16 @@ class RetailData:
         """Transactions after cleaning, orphans included."""
         return self._clean_arrivals.drop("received_at")
 
+    @cached_property
+    def with_known_customer(self) -> DataFrame:
+        """Stands in for `transactions`, saving a join, in plans that join the products anyway."""
+        return integrity.with_parent(self.clean_transactions, self.customers, "customer_id")
+
+    @cached_property
+    def with_known_product(self) -> DataFrame:
+        """Stands in for `transactions`, saving a join, in plans that join the customers anyway."""
+        return integrity.with_parent(self.clean_transactions, self.products, "product_id")
+
     @cached_property
     def transactions(self) -> DataFrame:
         """Clean transactions that have a clean customer and a clean product."""
@@ -73,7 +83,9 @@ class RetailData:
 
     @cached_property
     def customer_revenue(self) -> DataFrame:
-        return revenue.customer_revenue(self.transactions)
+        """The totals of `transactions`. Customers are checked after summing, on far fewer rows."""
+        totals = revenue.customer_revenue(self.with_known_product)
+        return totals.join(self.customers.select("customer_id").distinct(), "customer_id", "left_semi")
 
     @cached_property
     def first_load(self) -> LoadedTables:

@@ -25,13 +25,13 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
 def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each registration month's customers buy in later months, and for how much."""
     data = RetailData(spark, data_dir)
-    return customers.registration_cohort_retention(data.customers, data.transactions)
+    return customers.registration_cohort_retention(data.customers, data.with_known_product)
 
 
 def registration_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each registration month's customers buy once and twice, and how soon."""
     data = RetailData(spark, data_dir)
-    return customers.registration_conversion(data.customers, data.transactions)
+    return customers.registration_conversion(data.customers, data.with_known_product)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

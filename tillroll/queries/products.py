@@ -16,7 +16,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, repeat buyers and realised price of every product, including unsold ones."""
     data = RetailData(spark, data_dir)
-    return products.product_performance(data.products, data.transactions)
+    return products.product_performance(data.products, data.with_known_customer)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

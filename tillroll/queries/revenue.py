@@ -36,7 +36,7 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean customer with revenue, average amount and first and last purchase."""
     data = RetailData(spark, data_dir)
-    return revenue.customer_profile(data.customers, data.transactions)
+    return revenue.customer_profile(data.customers, data.with_known_product)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, buyers, transactions and average amount of each category."""
     data = RetailData(spark, data_dir)
-    return revenue.category_revenue(data.transactions, data.products)
+    return revenue.category_revenue(data.with_known_customer, data.products)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customers without a valid transaction, newest registration first."""
     data = RetailData(spark, data_dir)
-    return revenue.inactive_customers(data.customers, data.transactions)
+    return revenue.inactive_customers(data.customers, data.with_known_product)
 
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

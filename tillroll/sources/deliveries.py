@@ -6,7 +6,7 @@ parsed and checked in a single pass, and a broken file is a row with a status, n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import cells, csv_text
@@ -19,6 +19,18 @@ RECORD_COLUMNS = tuple(dict.fromkeys(name for names in INPUT_COLUMNS.values() fo
 OK = "ok"
 
 
+def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each file in `<root>/<delivery id>/`. Folders with other names are ignored."""
+    path = F.col("path")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
+    return files.select(
+        F.xxhash64(path).alias("file_id"),
+        cells.read_id(F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)).alias("delivery_id"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    ).where("delivery_id IS NOT NULL")
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `status`, `record_count`, `header` and `records`.
 
