@@ -64,8 +64,8 @@ def _fit_centres(
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     kmeans = KMeans(k=groups, weightCol="count", tol=0.01)
     with cached(assembler.transform(cells)) as grid:
-        if grid.count() == 0:
-            return [[0.0] * len(MEASURES)]
+        if grid.count() <= groups:
+            return [list(row) for row in cells.drop("count").collect()] or [[0.0] * len(MEASURES)]
         fits = [kmeans.setSeed(seed).fit(grid) for seed in range(restarts)]
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 2))
     return [centre.round(_DECIMALS).tolist() for centre in best.clusterCenters()]
