@@ -43,6 +43,7 @@ _NAMES = ["Ana", "bo", " Cy ", "O'Dell", 'say "hi"', "a,b", "two\nlines", "cr\rl
 _NAMES += ["李", "\U0001f600", "  ", "#1", "NA", "null", "", None]
 _BAD_EMAILS = ["a@b", "@b.example", " a@b.example", "a@b.example\r", "é@b.example", "plain", "N/A", None]
 _BAD_DATES = ["2023-02-29", "2024-13-01", "2024", " 2024-01-05", "0000-01-01", "05/01/2024", "nan", None]
+_BAD_DATES += ["20240105", "2024-01-05T10:00", "31.01.2024", "13/13/2024"]
 _FAR_DATES = ["0001-01-01", "1582-10-10", "1970-01-01", "2099-12-31", "9999-12-31"]
 _BAD_NUMBERS = ["0", "-3", "0.004", "$5", "4,50", "inf", "two", "1e9", "١٢", "NULL", "", None]
 _CATEGORIES = ["Toys", "toys", "\ttOYS\xa0", "OFFICE_SUPPLIES", "office supplies", "men's wear"]

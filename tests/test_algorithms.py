@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import MANY_TASKS, assert_same_rows, frame, rows_of, settings
+from tests.support import MANY_TASKS, assert_same_rows, frame, rows_of
 from tillroll.operators import baskets, graphs
 from tillroll.operators.identity import near_duplicate_emails
 from tillroll.operators.ordering import scan_in_order
 from tillroll.operators.outliers import clipped_amount_outliers
+from tillroll.session import settings
 
 
 @pytest.fixture

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.datasets import SHOP, SHOP_REVENUE
-from tests.support import MANY_TASKS, rows_of, settings, write_inputs
+from tests.support import MANY_TASKS, rows_of, write_inputs
 from tillroll.operators.validation import ValidationError
 from tillroll.plans import reports
 from tillroll.plans.batch_load import REFUSED_LOADS, run_load
 from tillroll.plans.loaded import check_load, open_load, run_sql
 from tillroll.queries.revenue import revenue_report_pack
+from tillroll.session import settings
 from tillroll.sources.csv_inputs import InputError
 from tillroll.sources.warehouse import MissingTableError, Warehouse
 

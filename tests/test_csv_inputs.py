@@ -5,7 +5,8 @@ import gzip
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import rows_of, settings
+from tests.support import rows_of
+from tillroll.session import settings
 from tillroll.sources.csv_inputs import InputError, InputFolder
 
 PRODUCT_HEADER = "product_id,product_name,category,price\n"

@@ -8,13 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_TASKS, frame, rows_of, settings
+from tests.support import MANY_TASKS, frame, rows_of
 from tillroll.learning import anomalies, categories, clusters, forecast, outlook, recommendations
 from tillroll.plans.retail_data import RetailData
 from tillroll.queries import models
 from tillroll.queries.catalogue import all_queries
 from tillroll.queries.dates import LAST_QUARTER_START, VERDICT_TEST_START
 from tillroll.scratch import materialize
+from tillroll.session import settings
 from tillroll.sources.warehouse import Warehouse
 
 MODELS = [query for query in all_queries().values() if query.__module__ == models.__name__]

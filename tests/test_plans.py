@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import final_plan, settings
+from tests.support import final_plan
 from tillroll.operators.frames import lookup
 from tillroll.queries import cleaning, products, revenue
 from tillroll.queries.catalogue import all_queries
+from tillroll.session import settings
 
 # Nothing is small enough to broadcast, and a partition counts as large from a few kilobytes.
 AS_IF_HUGE = {

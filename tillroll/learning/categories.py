@@ -14,10 +14,11 @@ from tillroll.scratch import materialize
 
 
 def predict_categories(products: DataFrame, test_every: int = 5) -> DataFrame:
-    """Predict every product's category from its name and price, by naive Bayes.
+    """Predict every product's category from its name and price.
 
     `role` is `unknown` for a product without a category. Of the others, those whose id is divisible
-    by `test_every` are held out as `test`, to show how far the suggestions can be trusted.
+    by `test_every` are held out as `test`, to show how far the suggestions can be trusted. The
+    model is complement naive Bayes, which unlike the plain kind does not favour large categories.
     """
     role = (
         F.when(F.col("category").isin(UNKNOWN_CATEGORY, ""), "unknown")
@@ -33,14 +34,17 @@ def predict_categories(products: DataFrame, test_every: int = 5) -> DataFrame:
     if training.isEmpty():
         return catalogue.drop("terms").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(
-        training
+    model = Pipeline(
+        stages=[
+            StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
+            CountVectorizer(inputCol="terms", outputCol="features"),
+            NaiveBayes(modelType="complement"),
+        ]
+    ).fit(training)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels
     )
-    classifier = Pipeline(
-        stages=[CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes(smoothing=0.1)]
-    ).fit(labels.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-    return names.transform(classifier.transform(catalogue)).select(
+    return names.transform(model.transform(catalogue)).select(
         "product_id", "role", "category", "predicted_category"
     )
 

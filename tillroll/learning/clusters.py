@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,9 @@ from tillroll.scratch import cached, materialize
 MEASURES = ("recency_days", "purchase_days", "total_amount")
 
 _CELLS_PER_DEVIATION = 10
-_GRID_PARTITIONS = 8
+_GRID_PARTITIONS = 4
+
+# Sums of doubles differ in their last bits from run to run. Rounding takes that out.
 _DECIMALS = 6
 
 
@@ -20,12 +25,13 @@ def behaviour_clusters(measures: DataFrame, groups: int = 5, restarts: int = 3)
     """Add a k-means `cluster` to the rows of `recency_frequency_revenue`; 0 spends the least.
 
     A customer's point is the standardized logarithm of the three measures. Centres are fitted to a
-    fine grid of customer counts, whose size does not grow with the data, so the many iterations of
+    fine grid of customer counts, whose size hardly grows with the data, so the many iterations of
     k-means never scan the customers. Each customer's own point then goes to the nearest centre.
     """
     measures = materialize(measures)
     point = _standardized_point(measures)
-    centres = _fit_centres(measures, point, groups, restarts)
+    with cached(_grid(measures, point)) as grid:
+        centres = _fit_centres(grid, groups, restarts)
     distances = F.array(
         *(
             sum((axis - value) ** 2 for axis, value in zip(point, centre, strict=True))
@@ -38,18 +44,16 @@ def behaviour_clusters(measures: DataFrame, groups: int = 5, restarts: int = 3)
 
 def _standardized_point(measures: DataFrame) -> list[Column]:
     logs = [F.log1p(name) for name in MEASURES]
-    moments = measures.agg(
-        *(F.array(F.round(F.avg(log), _DECIMALS), F.round(F.stddev_pop(log), _DECIMALS)) for log in logs)
-    ).first()
-    return [
-        (log - mean) / deviation if deviation else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments, strict=True)
-    ]
+    moments = measures.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    point = []
+    for log, pair in zip(logs, moments, strict=True):
+        mean, deviation = (round(moment or 0.0, _DECIMALS) for moment in pair)
+        point.append((log - mean) / deviation if deviation else F.lit(0.0))
+    return point
 
 
-def _fit_centres(
-    measures: DataFrame, point: list[Column], groups: int, restarts: int
-) -> list[list[float]]:
+def _grid(measures: DataFrame, point: list[Column]) -> DataFrame:
+    """The occupied cells, with their position as `features` and their `count` of customers."""
     cell = [
         (F.rint(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION).alias(name)
         for name, axis in zip(MEASURES, point, strict=True)
@@ -61,11 +65,18 @@ def _fit_centres(
         .repartition(_GRID_PARTITIONS, *MEASURES)
         .sortWithinPartitions(*MEASURES)
     )
-    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
-    kmeans = KMeans(k=groups, weightCol="count", tol=0.01)
-    with cached(assembler.transform(cells)) as grid:
-        if grid.count() <= groups:
-            return [list(row) for row in cells.drop("count").collect()] or [[0.0] * len(MEASURES)]
-        fits = [kmeans.setSeed(seed).fit(grid) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 2))
+    return VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(cells)
+
+
+def _fit_centres(grid: DataFrame, groups: int, restarts: int) -> list[list[float]]:
+    if grid.count() <= groups:
+        return [list(cell) for cell in grid.select(*MEASURES).collect()] or [[0.0] * len(MEASURES)]
+
+    @inheritable_thread_target(grid.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=groups, weightCol="count", tol=0.01, seed=seed).fit(grid)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best = min(fits, key=lambda model: round(model.summary.trainingCost, 2))
     return [centre.round(_DECIMALS).tolist() for centre in best.clusterCenters()]

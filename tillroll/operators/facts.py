@@ -40,9 +40,16 @@ def transaction_facts(
 
     The joins drop orphans themselves, so clean transactions need no integrity check first.
     """
-    facts = transactions.withColumn("month", month_label(F.col("transaction_date")))
-    facts = lookup(facts, product_dimension(products), ["product_id"])
-    return lookup(facts, customer_dimension(customers), ["customer_id"])
+    # Products come last, so that their long texts are not carried through the other shuffle.
+    registered = lookup(transactions, customer_dimension(customers), ["customer_id"])
+    return lookup(registered, product_dimension(products), ["product_id"]).select(
+        *transactions.columns,
+        month_label(F.col("transaction_date")).alias("month"),
+        "category",
+        "price",
+        "product_name",
+        "registration_date",
+    )
 
 
 def expected_amount() -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -54,3 +56,17 @@ def lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The `rows` that agree with one of at most `key_count` keys, and very rarely another.
+
+    This is how a small batch finds its counterparts in a large table without shuffling that table:
+    keys are reduced to 64-bit hashes and broadcast. Too many for that are joined by a shuffle.
+    """
+    digest = F.xxhash64(*keys.columns)
+    digests = keys.select(digest.alias("_digest")).distinct()
+    if key_count <= MAX_BROADCAST_KEYS:
+        digests = F.broadcast(digests)
+    hashed = rows.withColumn("_digest", digest)
+    return lookup(hashed, digests, ["_digest"], "left_semi").drop("_digest")

@@ -93,6 +93,34 @@ def revenue_by_segment_at_purchase(
     )
 
 
+def snapshot_completeness(archive: DataFrame) -> DataFrame:
+    """For each snapshot, how many known customers it lacks and how many totals it lowers.
+
+    An upsert never removes a customer, so a snapshot that lacks an earlier one's was cut short.
+    """
+    last_total = F.lag("total_amount").over(
+        Window.partitionBy("customer_id").orderBy("snapshot_date")
+    )
+    return (
+        archive.withColumn("last_total", last_total)
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("customers"),
+            F.expr("count_if(last_total IS NULL) AS newcomers"),
+            F.expr("count_if(total_amount < last_total) AS lowered_totals"),
+        )
+        .withColumn("expected_customers", F.sum("newcomers").over(Window.orderBy("snapshot_date")))
+        .selectExpr(
+            "snapshot_date",
+            "customers",
+            "expected_customers",
+            "expected_customers - customers AS missing_customers",
+            "lowered_totals",
+            "expected_customers = customers AS complete",
+        )
+    )
+
+
 def _with_neighbouring_dates(archive: DataFrame) -> DataFrame:
     """Add the dates of the snapshots before and after each row's own."""
     in_order = Window.orderBy("snapshot_date")

@@ -12,15 +12,15 @@ from tillroll.operators.ordering import scan_in_order
 from tillroll.scratch import materialize
 
 
-def top_products_per_category(facts: DataFrame, top: int = 10) -> DataFrame:
+def top_products_per_category(facts: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
     """The products with most revenue in each category and month; ties go to the lower id.
 
     The group's total is ranked along as row 1, so one pass gives both the leaders and their
-    shares. Spark applies the limit in every task before the shuffle as well as after it.
+    shares. Spark applies the limit in every task before the shuffle as well as after it. Names
+    are fetched from `products` for the leaders only.
     """
     group = ["category", "month"]
-    product = [*group, "product_id", "product_name"]
-    sales = facts.groupingSets([product, group], *product).agg(
+    sales = facts.groupingSets([[*group, "product_id"], group], *group, "product_id").agg(
         money.total("amount").alias("revenue"), F.sum("quantity").alias("units")
     )
     best_first = Window.partitionBy(*group).orderBy(
@@ -31,8 +31,8 @@ def top_products_per_category(facts: DataFrame, top: int = 10) -> DataFrame:
         sales.withColumn("row_no", F.row_number().over(best_first))
         .where(F.col("row_no") <= top + 1)
         .withColumns({"position": F.col("row_no") - 1, "revenue_share": share})
-        .where("position > 0")
-        .select(*group, "position", *product[2:], "revenue", "units", "revenue_share")
+        .join(product_dimension(products).select("product_id", "product_name"), "product_id")
+        .select(*group, "position", "product_id", "product_name", "revenue", "units", "revenue_share")
     )
 
 

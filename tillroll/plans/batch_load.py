@@ -16,6 +16,7 @@ from tillroll.operators.summary import data_summary
 from tillroll.operators.validation import ValidationError, require_valid
 from tillroll.plans import reports
 from tillroll.plans.loaded import REVENUE_TABLE, loaded_tables
+from tillroll.schemas import LoadedTables, RawInputs
 from tillroll.session import prepare_session
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.warehouse import Warehouse
@@ -33,75 +34,79 @@ def run_load(
     full_refresh: bool = False,
     validate_first: bool = False,
 ) -> DataFrame:
-    """Load an input folder, publish the four tables together and return the revenue export.
+    """`load_tables` from an input folder, write the reports and return the revenue export.
+
+    Raises `InputError`, before anything is written, if an input is absent or unusable.
+    """
+    inputs = InputFolder(spark, input_dir)
+    inputs.check()
+    raw = RawInputs(*map(inputs.read, RawInputs._fields))
+    tables = load_tables(raw, output_dir, full_refresh=full_refresh, validate_first=validate_first)
+    return write_load_reports(tables, output_dir)
+
+
+def load_tables(
+    raw: RawInputs, output_dir: str, *, full_refresh: bool = False, validate_first: bool = False
+) -> LoadedTables:
+    """Replace the three base tables, upsert the revenue table and publish the four together.
 
     Args:
         full_refresh: Drop the stored revenue of customers who have no transaction in this input.
         validate_first: Publish only if the post-load checks pass. Otherwise readers keep the last
-            good tables, and the reason is recorded under `_refused_loads` and raised.
-
-    Raises:
-        InputError: An input is absent or unusable. Nothing has been written.
-        ValidationError: `validate_first` is set and the load was refused.
+            good tables, and the `ValidationError` is recorded under `_refused_loads` and raised.
     """
-    inputs = InputFolder(prepare_session(spark), input_dir)
-    inputs.check()
-    warehouse = Warehouse(spark, output_dir)
-    for table in ("customers", "products", "transactions"):
-        stage_base_table(warehouse, inputs, table)
-    stage_revenue(warehouse, warehouse.read("transactions"), full_refresh)
+    warehouse = Warehouse(prepare_session(raw.customers.sparkSession), output_dir)
+    for table, rows in raw._asdict().items():
+        stage_base_table(warehouse, table, rows)
+    stage_revenue(warehouse, full_refresh)
     if validate_first:
-        _refuse_if_invalid(warehouse, input_dir)
+        _refuse_if_invalid(warehouse)
     warehouse.publish()
     logger.info("Published release %d of %s", warehouse.release, output_dir)
-    return write_load_reports(warehouse)
+    return loaded_tables(warehouse)
 
 
-def stage_base_table(warehouse: Warehouse, inputs: InputFolder, table: str) -> None:
+def stage_base_table(warehouse: Warehouse, table: str, raw: DataFrame) -> None:
     """Clean one input and write it, unpublished. Transactions need their parents staged first."""
-    raw = inputs.read(table)
     if table == "customers":
         rows = cleaning.clean_customers(raw)
     elif table == "products":
         rows = cleaning.clean_products(raw)
     else:
-        rows = integrity.valid_transactions(
-            cleaning.clean_transactions(raw), warehouse.read("customers"), warehouse.read("products")
-        )
+        parents = warehouse.read("customers"), warehouse.read("products")
+        rows = integrity.valid_transactions(cleaning.clean_transactions(raw), *parents)
     warehouse.replace(table, rows)
     logger.info("Staged %s", table)
 
 
-def stage_revenue(
-    warehouse: Warehouse, transactions: DataFrame, full_refresh: bool = False
-) -> DataFrame:
-    """Write, unpublished, the revenue table with the totals of `transactions` merged in.
+def stage_revenue(warehouse: Warehouse, full_refresh: bool = False) -> None:
+    """Write, unpublished, the revenue table with the staged transactions' totals merged in."""
+    totals = revenue.customer_revenue(warehouse.read("transactions"))
+    if REVENUE_TABLE in warehouse and not full_refresh:
+        totals = revenue.upsert_revenue(warehouse.read(REVENUE_TABLE), totals).drop("action")
+    warehouse.replace(REVENUE_TABLE, totals)
 
-    Every stored row also carries the `action` by which this merge arrived at it.
-    """
-    fresh = revenue.customer_revenue(transactions)
-    starts_empty = full_refresh or REVENUE_TABLE not in warehouse
-    stored = fresh.limit(0) if starts_empty else warehouse.read(REVENUE_TABLE)
-    return warehouse.replace(REVENUE_TABLE, revenue.upsert_revenue(stored, fresh))
 
+def upsert_stored_revenue(fresh: DataFrame, output_dir: str) -> DataFrame:
+    """Merge fresh revenue into a folder's revenue table, outside a load, and return the result.
 
-def upsert_stored_revenue(transactions: DataFrame, output_dir: str) -> DataFrame:
-    """Merge the totals of `transactions` into a folder's revenue table and return the result."""
-    warehouse = Warehouse(transactions.sparkSession, output_dir)
-    merged = stage_revenue(warehouse, transactions)
+    Until the next load, each stored row also carries the `action` that this merge took on it.
+    """
+    warehouse = Warehouse(fresh.sparkSession, output_dir)
+    stored = warehouse.read(REVENUE_TABLE) if REVENUE_TABLE in warehouse else fresh.limit(0)
+    merged = warehouse.replace(REVENUE_TABLE, revenue.upsert_revenue(stored, fresh))
     warehouse.publish()
     return merged
 
 
-def write_load_reports(warehouse: Warehouse) -> DataFrame:
-    """Write the summary file and the revenue export of a published load; return the export."""
-    tables = loaded_tables(warehouse)
-    reports.write_summary(data_summary(tables), warehouse.folder.path)
-    export_dir = warehouse.folder.path_of(reports.EXPORT_FOLDER)
-    return reports.export_csv({REVENUE_TABLE: tables.customer_revenue}, export_dir)[REVENUE_TABLE]
+def write_load_reports(tables: LoadedTables, output_dir: str) -> DataFrame:
+    """Write the summary file and the revenue export of a load, and return the export."""
+    reports.write_summary(data_summary(tables), output_dir)
+    export_dir = f"{output_dir}/{reports.EXPORT_FOLDER}"
+    return reports.export_tables(tables, export_dir, [REVENUE_TABLE])[REVENUE_TABLE]
 
 
-def _refuse_if_invalid(warehouse: Warehouse, input_dir: str) -> None:
+def _refuse_if_invalid(warehouse: Warehouse) -> None:
     try:
         require_valid(loaded_tables(warehouse))
     except ValidationError as failure:
@@ -110,9 +115,9 @@ def _refuse_if_invalid(warehouse: Warehouse, input_dir: str) -> None:
             f"{REFUSED_LOADS}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}.json",
             {
                 "refused_at": now.isoformat(),
-                "input_dir": str(input_dir),
                 "check_name": failure.check_name,
                 "violations": failure.violations,
+                "staged_at": {name: warehouse.paths(name) for name in LoadedTables._fields},
             },
         )
         raise

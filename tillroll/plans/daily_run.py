@@ -12,7 +12,6 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,8 @@ from tillroll.operators.summary import data_summary
 from tillroll.operators.validation import ValidationError, require_valid
 from tillroll.plans import batch_load, reports
 from tillroll.plans.archive import RevenueArchive
-from tillroll.plans.loaded import loaded_tables
-from tillroll.schemas import INPUT_COLUMNS
+from tillroll.plans.loaded import open_load
+from tillroll.schemas import INPUT_COLUMNS, LoadedTables
 from tillroll.session import prepare_session
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.files import Folder
@@ -67,38 +66,38 @@ class DailyRun:
         If the loaded tables fail validation they stay, `passed` is false and no quality report is
         written.
         """
-        warehouse = Warehouse(prepare_session(self.spark), self.output_dir)
-        archive = RevenueArchive(self.spark, self.archive_dir)
+        archive = RevenueArchive(prepare_session(self.spark), self.archive_dir)
         if not self._progress().exists("revenue.json"):
-            self._load(warehouse, archive)
-        self._once("reports", partial(self._write_reports, warehouse))
-        failure = self._once("validation", partial(self._first_failure, warehouse))
-
-        summary = data_summary(loaded_tables(warehouse))
+            self._load(archive)
+        tables = open_load(self.spark, self.output_dir)
+        summary = data_summary(tables)
+        self._once("reports", self._write_reports, tables)
+        failure = self._once("validation", _first_failure, tables)
         if failure:
             logger.error("The load of %s failed validation: %s", self.run_date, failure)
         else:
-            self._once("quality_report", partial(self._write_quality_report, summary))
+            self._once("quality_report", self._write_quality_report, summary)
+
         archived = archive.read().where(F.col("snapshot_date") == self.run_date)
         return side_by_side([archived.agg(F.count("*").alias("archived_rows")), summary]).select(
             F.lit(self.run_date).alias("run_date"), "*", F.lit(failure is None).alias("passed")
         )
 
-    def _load(self, warehouse: Warehouse, archive: RevenueArchive) -> None:
+    def _load(self, archive: RevenueArchive) -> None:
         inputs = InputFolder(self.spark, self.input_dir)
         inputs.check()
-        self._once("archive", partial(archive.archive_outputs, self.output_dir, self.run_date))
+        self._once("archive", archive.archive_outputs, self.output_dir, self.run_date)
+        warehouse = Warehouse(self.spark, self.output_dir)
         for table in INPUT_COLUMNS:
-            staged = self._once(table, partial(self._stage, warehouse, inputs, table))
-            warehouse.tables[table] = staged
-        self._once("revenue", partial(self._upsert_and_publish, warehouse))
+            warehouse.tables[table] = self._once(table, _stage, warehouse, inputs, table)
+        self._once("revenue", _upsert_and_publish, warehouse)
 
-    def _once(self, step: str, action: Callable[[], Any]) -> Any:
+    def _once(self, step: str, action: Callable[..., Any], *arguments: Any) -> Any:
         """The result of a step: from its record if there is one, otherwise by doing it."""
         progress, record = self._progress(), f"{step}.json"
         if not progress.exists(record):
             started = time.monotonic()
-            result = action()
+            result = action(*arguments)
             seconds = round(time.monotonic() - started, 3)
             progress.create_record(record, {"result": result, "seconds": seconds})
             logger.info("Finished step %s of %s in %.1f s", step, self.run_date, seconds)
@@ -109,28 +108,27 @@ class DailyRun:
     def _progress(self) -> Folder:
         return Folder(self.spark, f"{self.output_dir}/_runs/{self.run_date}")
 
-    @staticmethod
-    def _stage(warehouse: Warehouse, inputs: InputFolder, table: str) -> TableEntry:
-        batch_load.stage_base_table(warehouse, inputs, table)
-        return warehouse.tables[table]
-
-    @staticmethod
-    def _upsert_and_publish(warehouse: Warehouse) -> int:
-        batch_load.stage_revenue(warehouse, warehouse.read("transactions"))
-        warehouse.publish()
-        return warehouse.release
-
-    @staticmethod
-    def _write_reports(warehouse: Warehouse) -> None:
-        batch_load.write_load_reports(warehouse)
-
-    @staticmethod
-    def _first_failure(warehouse: Warehouse) -> str | None:
-        try:
-            require_valid(loaded_tables(warehouse))
-        except ValidationError as failure:
-            return str(failure)
-        return None
+    def _write_reports(self, tables: LoadedTables) -> None:
+        batch_load.write_load_reports(tables, self.output_dir)
 
     def _write_quality_report(self, summary: DataFrame) -> None:
         reports.write_quality_report(summary, self.output_dir, scheduled_time(self.run_date))
+
+
+def _stage(warehouse: Warehouse, inputs: InputFolder, table: str) -> TableEntry:
+    batch_load.stage_base_table(warehouse, table, inputs.read(table))
+    return warehouse.tables[table]
+
+
+def _upsert_and_publish(warehouse: Warehouse) -> int:
+    batch_load.stage_revenue(warehouse)
+    warehouse.publish()
+    return warehouse.release
+
+
+def _first_failure(tables: LoadedTables) -> str | None:
+    try:
+        require_valid(tables)
+    except ValidationError as failure:
+        return str(failure)
+    return None

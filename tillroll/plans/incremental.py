@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.months import month_label
 from tillroll.operators.cleaning import filter_valid_dates
-from tillroll.operators.frames import union_all
-from tillroll.plans.ledger import TransactionLedger, months_of, revenue_change
+from tillroll.plans.ledger import TransactionLedger, revenue_change, rows_per_month
+from tillroll.session import prepare_session
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ class IncrementalLoad:
     """
 
     def __init__(self, output_dir: str, customers: DataFrame, products: DataFrame) -> None:
-        self._warehouse = Warehouse(customers.sparkSession, output_dir)
+        self._warehouse = Warehouse(prepare_session(customers.sparkSession), output_dir)
         self._parents = (customers, products)
         self._ledger = TransactionLedger(self._warehouse)
         self._revenue = UpsertTable(self._warehouse, "ledger_revenue", ["customer_id"])
@@ -59,33 +59,35 @@ class IncrementalLoad:
         entries = self._ledger.merge(batch, *self._parents)
         self._revenue.add(revenue_increments(entries))
         if rewrite_months:
-            self._ledger.rewrite(months_of(entries))
+            self._ledger.rewrite(rows_per_month(entries))
         self._warehouse.notes["applied_batches"] = [*self.applied_batches(), batch_name]
         self._warehouse.publish()
         return True
 
     def backfill(self, batch_name: str, late_rows: DataFrame) -> DataFrame:
-        """Fold late rows into their months, and report every month's rows and revenue either way.
+        """Fold late rows into their months, and report every month before and after.
 
         The files of months without late rows are left as they are.
         """
         self._warehouse.refresh()
-        before = self.transactions()
+        before = _month_totals(self._ledger.entries(), "before")
         self.apply(batch_name, late_rows, rewrite_months=True)
-        states = {"before": before, "after": self.transactions(), "late": filter_valid_dates(late_rows)}
-        rows = union_all(
-            rows.select("transaction_date", "amount", F.lit(state).alias("state"))
-            for state, rows in states.items()
+        after = _month_totals(self._ledger.entries(), "after")
+        late = (
+            filter_valid_dates(late_rows)
+            .groupBy(month_label(F.col("transaction_date")).alias("month"))
+            .agg(F.count("*").alias("late_rows"))
         )
-        state, amount = F.col("state"), F.col("amount")
         return (
-            rows.groupBy(month_label(F.col("transaction_date")).alias("month"))
-            .agg(
-                F.count_if(state == "before").alias("rows_before"),
-                money.total(F.when(state == "before", amount)).alias("revenue_before"),
-                F.count_if(state == "after").alias("rows_after"),
-                money.total(F.when(state == "after", amount)).alias("revenue_after"),
-                F.count_if(state == "late").alias("late_rows"),
-            )
+            before.join(after, "month", "full")
+            .join(late, "month", "left")
+            .fillna(0)
             .where("rows_before > 0 OR rows_after > 0")
         )
+
+
+def _month_totals(entries: DataFrame, state: str) -> DataFrame:
+    return entries.groupBy("month").agg(
+        F.sum("count_change").alias(f"rows_{state}"),
+        money.total(revenue_change()).alias(f"revenue_{state}"),
+    )

@@ -9,7 +9,7 @@ entries are stored by month and a merge reads only the months that its batch tou
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,45 +18,48 @@ from tillroll.functions.cells import read_date
 from tillroll.functions.months import month_label
 from tillroll.operators import cleaning, rejects
 from tillroll.operators.cleaning import PURCHASE_KEY
-from tillroll.operators.frames import lookup
+from tillroll.operators.frames import lookup, narrow_to_keys
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
+from tillroll.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "transaction_ledger"
 
-_DISPLACED_TYPE = "struct<line_no: bigint, transaction_id: bigint, quantity: bigint, loaded: boolean>"
+_DISPLACED_TYPE = "struct<line_no:bigint, transaction_id:bigint, quantity:bigint, loaded:boolean>"
 
 
 class TransactionLedger:
-    """The ledger table of a warehouse. Publishing is left to the caller."""
+    """The ledger table of a warehouse. Publishing is left to the caller.
+
+    An entry is a transaction with the `reason` why it is not loaded, if any; the copy that it
+    `displaced`, if any; and `count_change`, the change of 1, 0 or -1 that it makes to the number
+    of valid transactions.
+    """
 
     def __init__(self, warehouse: Warehouse, max_folders_per_month: int = 32) -> None:
         self._warehouse = warehouse
         self._max_folders_per_month = max_folders_per_month
 
-    def transactions(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The valid transactions among all rows merged so far, or those of some months."""
-        return self._first_copies(months).where("reason IS NULL").select(*TRANSACTION_COLUMNS)
+    def entries(self, months: Collection[str] | None = None) -> DataFrame:
+        """All entries, or those of some months."""
+        return self._warehouse.read(LEDGER_TABLE, months)
 
-    def merge(self, batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-        """Merge raw transactions and return the new entries. Merging them again adds none.
+    def transactions(self) -> DataFrame:
+        """The valid transactions among all rows merged so far."""
+        return _not_displaced(self.entries()).where("reason IS NULL").select(*TRANSACTION_COLUMNS)
 
-        An entry is a transaction with the `reason` why it is not loaded, if any; the copy that it
-        `displaced`, if any; and `count_change`, the change of 1, 0 or -1 in the number of valid
-        transactions. Copies have one amount, so revenue changes by `count_change * amount`.
-        """
+    def merge(self, batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+        """Merge raw transactions and return the new entries. Merging them again adds none."""
         dated = cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS))
-        arrivals = (
-            with_parent_flags(cleaning.keep_first_copies(dated), customers, products)
-            .select(*TRANSACTION_COLUMNS, rejects.first_copy_defect().alias("reason"))
-            .withColumn("month", month_label(F.col("transaction_date")))
+        arrivals = with_parent_flags(cleaning.keep_first_copies(dated), customers, products).select(
+            *TRANSACTION_COLUMNS, rejects.first_copy_defect().alias("reason")
         )
         if LEDGER_TABLE not in self._warehouse:
             return self._append(_displacing_nothing(arrivals))
-        stored = self._stored_copies(dated)
+        rivals = self._stored_copies(dated)
         entries = self._append(
-            lookup(arrivals, stored, PURCHASE_KEY, "left", nulls_match=True).where(
+            lookup(arrivals, rivals, PURCHASE_KEY, "left", nulls_match=True).where(
                 "displaced IS NULL OR line_no < displaced.line_no"
             )
         )
@@ -64,24 +67,18 @@ class TransactionLedger:
         self.rewrite([month for month, n in folders.items() if n > self._max_folders_per_month])
         return entries
 
-    def rewrite(self, months: Sequence[str]) -> None:
+    def rewrite(self, months: Collection[str]) -> None:
         """Rewrite months into one folder each, without their displaced entries."""
         if months:
-            rows = _as_entries(_displacing_nothing(self._first_copies(months)))
+            rows = _as_entries(_displacing_nothing(_not_displaced(self.entries(months))))
             self._warehouse.replace_partitions(LEDGER_TABLE, rows, "month", months)
 
     def _append(self, rows: DataFrame) -> DataFrame:
         return self._warehouse.append(LEDGER_TABLE, _as_entries(rows), "month")
 
-    def _first_copies(self, months: Sequence[str] | None) -> DataFrame:
-        entries = self._warehouse.read(LEDGER_TABLE, months)
-        displaced = entries.select("displaced.line_no").dropna()
-        return entries.join(displaced, "line_no", "left_anti")
-
     def _stored_copies(self, dated: DataFrame) -> DataFrame:
         """The stored first copy of each purchase in `dated`, as the struct `displaced`."""
-        entries = self._warehouse.read(LEDGER_TABLE, months_of(dated))
-        purchases = dated.select(*PURCHASE_KEY).distinct()
+        months = rows_per_month(dated)
         first_copy = F.expr(
             """struct(min(line_no) AS line_no,
                       min_by(transaction_id, line_no) AS transaction_id,
@@ -89,25 +86,24 @@ class TransactionLedger:
                       min_by(reason IS NULL, line_no) AS loaded)"""
         )
         return (
-            lookup(entries, purchases, PURCHASE_KEY, "left_semi", nulls_match=True)
+            narrow_to_keys(self.entries(months), dated.select(*PURCHASE_KEY), months.total())
             .groupBy(*PURCHASE_KEY)
             .agg(first_copy.alias("displaced"))
         )
 
 
-def months_of(dated: DataFrame) -> list[str]:
-    """The months in which transactions are dated; the calendar bounds how many there can be."""
-    months = dated.select(month_label(F.col("transaction_date"))).distinct()
-    return sorted(row[0] for row in months.collect())
+def rows_per_month(dated: DataFrame) -> Counter[str]:
+    """How many transactions are dated in each month. The calendar bounds the size of the answer."""
+    return Counter(dict(dated.groupBy(month_label(F.col("transaction_date"))).count().collect()))
 
 
 def revenue_change() -> Column:
-    """By how much a ledger entry changes revenue."""
+    """By how much a ledger entry changes revenue. All copies of a purchase have one amount."""
     return F.col("count_change") * F.col("amount")
 
 
 def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
-    """The rows of a merged batch that were not loaded and the loaded rows that it displaced.
+    """The rows of a merged batch that were not loaded, and the loaded rows that it displaced.
 
     Each has its reason. Over all batches, every row that is not a valid transaction comes once.
     """
@@ -128,12 +124,23 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     return not_loaded.union(displaced.to(not_loaded.schema.toNullable()))
 
 
+def _not_displaced(entries: DataFrame) -> DataFrame:
+    # Written out first, so that Spark sees how short the list is and leaves the ledger unshuffled.
+    displaced = materialize(entries.select("displaced.line_no").dropna())
+    return entries.join(displaced, "line_no", "left_anti")
+
+
 def _displacing_nothing(rows: DataFrame) -> DataFrame:
     return rows.withColumn("displaced", F.lit(None).cast(_DISPLACED_TYPE))
 
 
 def _as_entries(rows: DataFrame) -> DataFrame:
-    count_change = "int(reason IS NULL) - int(coalesce(displaced.loaded, false)) AS count_change"
-    entries = rows.selectExpr(*TRANSACTION_COLUMNS, "reason", "displaced", count_change, "month")
+    entries = rows.select(
+        *TRANSACTION_COLUMNS,
+        "reason",
+        "displaced",
+        F.expr("tinyint(int(reason IS NULL) - int(displaced.loaded IS TRUE)) AS count_change"),
+        month_label(F.col("transaction_date")).alias("month"),
+    )
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
     return entries.hint("rebalance", "month")

@@ -30,6 +30,7 @@ class RetailData:
         """The same data with `transactions` computed now, for jobs that read them many times."""
         data = RetailData(self._spark, self._data_dir)
         data.transactions = materialize(data.transactions)
+        data.customer_revenue = revenue.customer_revenue(data.transactions)
         return data
 
     @cached_property

@@ -12,6 +12,7 @@ from tillroll.queries import (
     customers,
     deliveries,
     estimates,
+    loads,
     models,
     products,
     quality,
@@ -20,13 +21,14 @@ from tillroll.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (cleaning, loads, deliveries, revenue, quality, customers, products, estimates, models)
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
-    modules = (cleaning, revenue, quality, customers, products, deliveries, estimates, models)
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

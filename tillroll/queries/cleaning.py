@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, integrity, rejects
+from tillroll.operators import cleaning, integrity, rejects, repairs
 from tillroll.plans.quarantine import load_with_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.scratch import scratch_path
@@ -98,6 +98,16 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products to put right first, by the revenue that their absence holds up."""
+    return repairs.missing_parents(orphan_transactions(spark, data_dir))
+
+
+def cell_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable transaction cells whose meaning is evident, with the defect and a correction."""
+    return repairs.cell_repair_suggestions(RetailData(spark, data_dir).raw_transactions)
+
+
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid emails and transaction dates, for the source system to correct."""
     data = RetailData(spark, data_dir)

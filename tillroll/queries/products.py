@@ -10,7 +10,8 @@ from tillroll.plans.retail_data import RetailData
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most revenue in each category and month."""
-    return products.top_products_per_category(RetailData(spark, data_dir).facts)
+    data = RetailData(spark, data_dir)
+    return products.top_products_per_category(data.facts, data.products)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import integrity, outliers, profiling, rejects, summary, validation
+from tillroll.operators import history, integrity, outliers, profiling, rejects, summary, validation
 from tillroll.plans import reports
 from tillroll.plans.daily_run import scheduled_time
 from tillroll.plans.retail_data import RetailData
@@ -89,6 +89,11 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.amount_drift(RetailData(spark, data_dir).facts)
 
 
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archived snapshots were cut short, and how many totals each has lowered."""
+    return history.snapshot_completeness(RetailData(spark, data_dir).table("revenue_archive"))
+
+
 def validation_rule_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,27 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import history, revenue, summary, trends
 from tillroll.plans import reports
-from tillroll.plans.loaded import run_sql
 from tillroll.plans.retail_data import RetailData
 from tillroll.scratch import scratch_path
 from tillroll.sources.warehouse import store_table
 
-REVENUE_BY_EMAIL_DOMAIN = r"""
-    SELECT domain,
-           count(*) AS customers,
-           count(total_amount) AS buyers,
-           cast(coalesce(sum(total_amount), 0) AS decimal(20,2)) AS revenue
-    FROM (
-        SELECT DISTINCT
-               customer_id,
-               lower(trim(TRAILING '\n' FROM substring_index(email, '@', -1))) AS domain
-        FROM customers
-        WHERE customer_id IS NOT NULL
-    )
-    LEFT JOIN customer_revenue USING (customer_id)
-    GROUP BY domain
-"""
-
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue and number of transactions of each buyer."""
@@ -90,19 +73,6 @@ def revenue_report_pack(
     return reports.write_report_pack(tables, output_dir or scratch_path(spark, "reports"))
 
 
-def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the four loaded tables as CSV; return the customers as read back from their files."""
-    tables = RetailData(spark, data_dir).materialized().first_load
-    return reports.export_tables(tables, output_dir or scratch_path(spark, "export"))["customers"]
-
-
-def sql_query(
-    spark: SparkSession, data_dir: str, statement: str = REVENUE_BY_EMAIL_DOMAIN
-) -> DataFrame:
-    """Answer any SQL statement over the four loaded tables; by default, revenue by email domain."""
-    return run_sql(RetailData(spark, data_dir).first_load, statement)
-
-
 def transaction_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # One walk-in account or best seller can hold a large part of all transactions. Adaptive execution
@@ -33,3 +36,16 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
     """Session for the command line. Master, resources and partitions are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     return prepare_session(builder.getOrCreate())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give a session other settings for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -74,21 +74,21 @@ def check_files(parsed_files: DataFrame) -> DataFrame:
         )
         for name in REQUIRED_FILES
     ]
+    ready = F.count_if(F.col("status") == OK) == len(REQUIRED_FILES)
     return (
         parsed_files.groupBy("delivery_id")
-        .agg(F.array(*found).alias("files"), _is_ready().alias("delivery_ready"))
+        .agg(F.array(*found).alias("files"), ready.alias("delivery_ready"))
         .select("delivery_id", F.inline("files"), "delivery_ready")
     )
 
 
-def delivery_progress(parsed_files: DataFrame) -> DataFrame:
-    """Per delivery, how many files and records have come so far and whether it can be loaded."""
+def file_counts(parsed_files: DataFrame) -> DataFrame:
+    """Per delivery, the number of files, of required ones that are ok or not, and of records."""
     return parsed_files.groupBy("delivery_id").agg(
         F.count("*").alias("files_seen"),
         F.count_if(F.col("status") == OK).alias("files_ok"),
         F.count_if(F.col("status") != OK).alias("files_rejected"),
         F.zeroifnull(F.sum("record_count")).alias("records"),
-        _is_ready().alias("ready"),
     )
 
 
@@ -144,7 +144,3 @@ def _is_file(name: str) -> Column:
 
 def _of_file(name: str, column: str) -> Column:
     return F.max(F.when(_is_file(name), F.col(column)))
-
-
-def _is_ready() -> Column:
-    return F.count_if(F.col("status") == OK) == len(REQUIRED_FILES)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.plans.delivery_load import REJECTED_FILES_TABLE
 from tillroll.schemas import INPUT_COLUMNS
 from tillroll.scratch import materialize
 from tillroll.sources import deliveries
+from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.job import StreamingJob
 
 
 class DeliveryStream(StreamingJob):
-    """Stages the records of readable files and tracks which deliveries are complete.
+    """Stages the records of readable files, and marks a delivery ready once it has all three.
 
     Records go to `staged_customers`, `staged_products` and `staged_transactions`. An unreadable
     file is kept whole, with its reason, in `rejected_files`.
@@ -21,15 +23,18 @@ class DeliveryStream(StreamingJob):
 
     source_table = "delivery_files"
 
-    SEEN_TABLE = "files_seen"
-
     def apply_batch(self, batch: DataFrame) -> None:
         parsed = materialize(deliveries.parse_files(batch))
         records = deliveries.extract_records(parsed)
         for table in INPUT_COLUMNS:
             self.warehouse.append(f"staged_{table}", deliveries.records_of(records, table))
-        seen = self.warehouse.append(self.SEEN_TABLE, parsed.drop("header", "records"))
-        self.warehouse.append(REJECTED_FILES_TABLE, deliveries.unreadable_files(batch, seen))
+        self.warehouse.append(REJECTED_FILES_TABLE, deliveries.unreadable_files(batch, parsed))
+        self._progress(self.warehouse).add(deliveries.file_counts(parsed))
 
     def read_result(self, warehouse: Warehouse) -> DataFrame:
-        return deliveries.delivery_progress(warehouse.read(self.SEEN_TABLE))
+        ready = F.col("files_ok") == len(deliveries.REQUIRED_FILES)
+        return self._progress(warehouse).read().withColumn("ready", ready)
+
+    @staticmethod
+    def _progress(warehouse: Warehouse) -> UpsertTable:
+        return UpsertTable(warehouse, "delivery_progress", ["delivery_id"])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.scratch import scratch_scope
-from tillroll.session import prepare_session
+from tillroll.session import prepare_session, settings
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,7 @@ class StreamingJob(ABC):
 
     source_table = "raw_transactions"
     output_mode = "append"
+    query_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(
         self,
@@ -64,14 +66,16 @@ class StreamingJob(ABC):
         if self._max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(reader.parquet(self._landing_dir))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.folder.path_of("_checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self._publish_batch)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        with settings(self.spark, self.query_settings):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""

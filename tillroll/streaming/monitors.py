@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ class QualityAlertStream(StreamingJob):
     TABLE = "arrival_quality"
 
     output_mode = "complete"
+    # Rows are counted where they are read, so a few state partitions do at any scale.
+    query_settings: ClassVar[dict[str, str]] = {"spark.sql.shuffle.partitions": "4"}
     tolerated_share = Fraction(1, 5)
 
     def prepare(self, source: DataFrame) -> DataFrame:

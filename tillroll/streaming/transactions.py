@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.money import DEFAULT_THRESHOLDS, SegmentThresholds
 from tillroll.operators.facts import product_dimension
-from tillroll.operators.frames import lookup, union_all
+from tillroll.operators.frames import lookup, narrow_to_keys, union_all
 from tillroll.operators.ordering import scan_in_order
 from tillroll.operators.revenue import REVENUE_COLUMNS
 from tillroll.plans.incremental import revenue_increments
-from tillroll.plans.ledger import TransactionLedger, months_of, revenue_change, rows_set_aside
+from tillroll.plans.ledger import TransactionLedger, revenue_change, rows_per_month, rows_set_aside
 from tillroll.scratch import materialize
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
@@ -141,9 +141,9 @@ class DailyCategoryRevenueStream(LedgerStream):
         changes = entries.where("count_change <> 0").select(
             *visit, "product_id", "count_change", revenue_change().alias("revenue_change")
         )
-        stored = self.ledger.transactions(months_of(changes))
-        now_valid = lookup(stored, changes.select(*visit).distinct(), visit, "left_semi")
-        rows = union_all([changes, now_valid.select(*visit, "product_id", F.lit(1).alias("valid"))])
+        months = rows_per_month(changes)
+        history = narrow_to_keys(self.ledger.entries(months), changes.select(*visit), months.total())
+        rows = union_all([changes, history.selectExpr(*visit, "product_id", "count_change AS valid")])
         categories = product_dimension(self.products).select("product_id", "category")
         increments = (
             lookup(rows, categories, ["product_id"])
@@ -151,7 +151,7 @@ class DailyCategoryRevenueStream(LedgerStream):
             .agg(
                 F.sum("revenue_change").alias("revenue_change"),
                 F.zeroifnull(F.sum("count_change")).alias("count_change"),
-                F.count("valid").alias("valid"),
+                F.sum("valid").alias("valid"),
             )
             .groupBy(*self._KEY)
             .agg(
