@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[4]").config(map=SESSION_SETTINGS | local).getOrCreate()
+    builder = SparkSession.builder.master("local[4]").config(map=SESSION_SETTINGS | local)
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

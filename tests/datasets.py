@@ -39,11 +39,12 @@ SHOP = {
 }
 SHOP_REVENUE = [(1, Decimal("40.25"), 2), (3, Decimal("100.00"), 1)]
 
-_NAMES = ["Ana", "bo", " Cy ", "O'Dell", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\", "Ирина"]
-_NAMES += ["李", "\U0001f600", "  ", "#1", "NA", "null", "", None]
-_BAD_EMAILS = ["a@b", "@b.example", " a@b.example", "a@b.example\r", "é@b.example", "plain", "N/A", None]
-_BAD_DATES = ["2023-02-29", "2024-13-01", "2024", " 2024-01-05", "0000-01-01", "05/01/2024", "nan", None]
-_BAD_DATES += ["20240105", "2024-01-05T10:00", "31.01.2024", "13/13/2024"]
+_NAMES = ["Ana", "bo", " Cy ", "O'Dell", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\"]
+_NAMES += ["Ирина", "李", "\U0001f600", "  ", "#1", "lone\rcr", "NA", "null", "", None]
+_BAD_EMAILS = ["a@b", "@b.example", " a@b.example", "a@b.example\r", "é@b.example", "plain"]
+_BAD_EMAILS += ["N/A", None]
+_BAD_DATES = ["2023-02-29", "2024-13-01", "2024", " 2024-01-05", "0000-01-01", "05/01/2024", "nan"]
+_BAD_DATES += [None, "20240105", "2024-01-05T10:00", "31.01.2024", "13/13/2024"]
 _FAR_DATES = ["0001-01-01", "1582-10-10", "1970-01-01", "2099-12-31", "9999-12-31"]
 _BAD_NUMBERS = ["0", "-3", "0.004", "$5", "4,50", "inf", "two", "1e9", "١٢", "NULL", "", None]
 _CATEGORIES = ["Toys", "toys", "\ttOYS\xa0", "OFFICE_SUPPLIES", "office supplies", "men's wear"]
@@ -75,7 +76,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             if rng.random() < 0.8
         ],
         "transaction_reviews": [
-            (rng.choice(transactions)[0], rng.choice([True, False, False, None])) for _ in range(400)
+            (rng.choice(transactions)[0], rng.choice([True, False, False, None]))
+            for _ in range(400)
         ],
     }
 
@@ -121,7 +123,8 @@ def _awkward_products(rng: random.Random) -> list[tuple]:
 def _awkward_transactions(rng: random.Random) -> list[tuple]:
     purchases = [(1, 1, "2024-06-30", "10.00")] * 300
     for _ in range(450):
-        customer = 1 if rng.random() < 1 / 3 else _mostly(rng, rng.randint(-2, 60), [None, 2**63 - 1])
+        regular = _mostly(rng, rng.randint(-2, 60), [None, 2**63 - 1])
+        customer = rng.choice([1, regular, regular])
         day = date(2023, 10, 1) + timedelta(rng.randint(0, 460))
         cell = _mostly(rng, day.isoformat(), _BAD_DATES + _FAR_DATES)
         for _ in range(rng.randint(1, 5)):
@@ -130,6 +133,7 @@ def _awkward_transactions(rng: random.Random) -> list[tuple]:
             amount = _mostly(rng, amount, [*_BAD_NUMBERS, "900", "7000", "99999999.99"])
             purchases.append((customer, product, cell, amount))
     purchases += rng.sample(purchases, 400)
+    odd_quantities = [*_BAD_NUMBERS, "1.5", "99999999"]
     # Line numbers and arrival times are unrelated, so first copies often arrive last.
     line_numbers = rng.sample(range(-50, 10**6), len(purchases))
     return [
@@ -139,7 +143,7 @@ def _awkward_transactions(rng: random.Random) -> list[tuple]:
             customer,
             product,
             day,
-            _mostly(rng, rng.choice(["1", "2", " 3", "4.0"]), [*_BAD_NUMBERS, "1.5", "99999999"], 0.2),
+            _mostly(rng, rng.choice(["1", "2", " 3", "4.0"]), odd_quantities, 0.2),
             amount,
             datetime(2024, 3, 1) + timedelta(hours=6 * rng.randint(0, 1500)),
         )

@@ -1,4 +1,4 @@
-"""The rules for cells and CSV files, one row at a time, as a yardstick for the Spark expressions."""
+"""The rules for cells and CSV files, row by row, as a yardstick for the Spark expressions."""
 
 from __future__ import annotations
 
@@ -101,7 +101,8 @@ def file_checks(deliveries: Deliveries) -> list[tuple]:
         read = {name: read_file(files, name) for name in REQUIRED_FILES}
         ready = all(status == "ok" for status, _ in read.values())
         for name, (status, records) in read.items():
-            rows.append((delivery_id, name, status, len(records) if status == "ok" else None, ready))
+            count = len(records) if status == "ok" else None
+            rows.append((delivery_id, name, status, count, ready))
     return rows
 
 
@@ -137,7 +138,9 @@ def delivery_summary(files: dict[str, str | None]) -> tuple:
         if re.match(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$", row["email"] or "")
         and read_date(row["registration_date"], allow_time=True)
     ]
-    product_ids = [read_id(row["product_id"]) for row in products if (read_number(row["price"]) or 0) > 0]
+    product_ids = [
+        read_id(row["product_id"]) for row in products if (read_number(row["price"]) or 0) > 0
+    ]
     first_quantities = {}
     for row in transactions:
         ids = read_id(row["customer_id"]), read_id(row["product_id"])

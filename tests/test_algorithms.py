@@ -27,7 +27,8 @@ def rng():
 
 @pytest.mark.parametrize("group_by", [[], ["key"]])
 def test_scan_equals_a_window_when_groups_span_slices(spark, rng, group_by):
-    rows = [(rng.choice([None, 5, 5, rng.randint(0, 30)]), n, rng.choice([None, 1, 7])) for n in range(600)]
+    keys = [rng.choice([None, 5, 5, rng.randint(0, 30)]) for _ in range(600)]
+    rows = [(key, n, rng.choice([None, 1, 7])) for n, key in enumerate(keys)]
     table = frame(spark, "key bigint, n bigint, value bigint", rows)
     value, in_order = F.col("value"), Window.partitionBy(*group_by).orderBy(F.desc("n"))
     with settings(spark, MANY_TASKS):
@@ -38,7 +39,9 @@ def test_scan_equals_a_window_when_groups_span_slices(spark, rng, group_by):
             running={"total": value},
             previous={"before": value},
         )
-    expected = table.select("*", F.zeroifnull(F.sum(value).over(in_order)), F.lag(value).over(in_order))
+    expected = table.select(
+        "*", F.zeroifnull(F.sum(value).over(in_order)), F.lag(value).over(in_order)
+    )
     assert rows_of(scanned) == rows_of(expected)
 
 
@@ -86,7 +89,8 @@ def test_pair_counts_are_exact_whichever_baskets_are_sat_out(spark, rng, ordinar
         for (a, b), n in pairs.items()
         if n >= len(contents) / 25
     ]
-    result = baskets.basket_product_pairs(as_transactions(spark, contents), 3, Fraction(1, 25), ordinary_size)
+    transactions = as_transactions(spark, contents)
+    result = baskets.basket_product_pairs(transactions, 3, Fraction(1, 25), ordinary_size)
     assert 0 < len(expected) < len(pairs)
     assert_same_rows(result, expected)
 
@@ -102,7 +106,7 @@ def test_baskets_with_a_whole_catalogue_are_never_paired_out(spark):
 def test_frequent_sets_of_every_size(spark, rng):
     contents = [sorted(rng.sample(range(5, 14), rng.randint(1, 8))) for _ in range(60)]
     counts = Counter(
-        subset for basket in contents for size in range(2, 9) for subset in combinations(basket, size)
+        items for basket in contents for size in range(2, 9) for items in combinations(basket, size)
     )
     expected = [(",".join(map(str, items)), len(items), n) for items, n in counts.items() if n >= 5]
     assert_same_rows(baskets.frequent_product_sets(as_transactions(spark, contents)), expected)

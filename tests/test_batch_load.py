@@ -78,8 +78,8 @@ def test_check_reports_counts_and_total(spark, loaded_dir, tmp_path):
 
 def test_sql_over_the_stored_tables(spark, loaded_dir):
     tables = open_load(spark, loaded_dir)
-    question = "SELECT email FROM customers NATURAL JOIN customer_revenue WHERE total_amount > :least"
-    assert rows_of(run_sql(tables, question, {"least": 50})) == [("kay@shop.example",)]
+    question = "SELECT email FROM customers NATURAL JOIN customer_revenue WHERE total_amount > :sum"
+    assert rows_of(run_sql(tables, question, {"sum": 50})) == [("kay@shop.example",)]
     for faulty in ("SELEC 1", "SELECT nothing FROM products"):
         with pytest.raises(AnalysisException):
             run_sql(tables, faulty)
@@ -109,8 +109,9 @@ def test_base_tables_are_replaced_and_revenue_is_upserted(spark, output_dir, tmp
 def test_a_refused_load_leaves_the_tables_and_records_why(spark, output_dir, tmp_path):
     before = stored_rows(spark, output_dir)
     no_sales = SHOP | {"customers": SHOP["customers"][:1], "transactions": []}
+    input_dir = write_inputs(tmp_path / "next", **no_sales)
     with pytest.raises(ValidationError):
-        run_load(spark, write_inputs(tmp_path / "next", **no_sales), output_dir, validate_first=True)
+        run_load(spark, input_dir, output_dir, validate_first=True)
     assert stored_rows(spark, output_dir) == before
     [record] = Path(output_dir, REFUSED_LOADS).glob("*.json")
     assert json.loads(record.read_text())["check_name"] == "transactions_empty"

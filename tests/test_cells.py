@@ -5,7 +5,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.support import frame
@@ -14,7 +13,7 @@ from tillroll.functions import cells, money, text
 
 def evaluate(spark, function, values):
     rows = frame(spark, "cell string", [(value,) for value in values])
-    return dict(rows.select("cell", function(F.col("cell"))).collect())
+    return dict(rows.select("cell", function("cell")).collect())
 
 
 def random_texts(pieces, count=3000, longest=7):
@@ -23,7 +22,7 @@ def random_texts(pieces, count=3000, longest=7):
 
 
 def test_missing_markers_become_null_and_blanks_do_not(spark):
-    expected = {"NA": None, "#N/A N/A": None, "": None, None: None, " ": " ", "na": "na", " NA": " NA"}
+    expected = dict.fromkeys(["NA", "#N/A N/A", "", None]) | {" ": " ", "na": "na", " NA": " NA"}
     assert evaluate(spark, cells.null_if_missing, expected) == expected
 
 
@@ -57,7 +56,8 @@ def test_extreme_exponents_are_read_without_expanding_them(spark):
 
 def test_emails(spark):
     valid = ["a.b+c%d_e-f@x-y.co.example", "A@B.EXAMPLE", "a@b.example\n"]
-    invalid = [None, "", "a@b", "a@b.c", " a@b.example", "a@b.example\r", "a@b.example\n\n", "é@b.example"]
+    invalid = [None, "", "a@b", "a@b.c", "é@b.example"]
+    invalid += [" a@b.example", "a@b.example\r", "a@b.example\n\n"]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert evaluate(spark, text.is_valid_email, expected) == expected
 
@@ -93,10 +93,13 @@ def test_capitalizing_agrees_with_python_in_any_script(spark):
 )
 def test_means_are_rounded_from_the_exact_quotient(spark, total, count, half_up, half_even):
     sums = frame(spark, "total decimal(20,2), n bigint", [(Decimal(total), count)])
-    means = sums.select(money.mean_half_up(sums.total, sums.n), money.mean_half_even(sums.total, sums.n))
+    means = sums.select(
+        money.mean_half_up(sums.total, sums.n), money.mean_half_even(sums.total, sums.n)
+    )
     assert tuple(means.first()) == (Decimal(half_up), Decimal(half_even))
 
 
 def test_segment_thresholds_are_inclusive(spark):
     expected = {"99.99": "Low Value", "100": "Medium Value", "200": "High Value", None: None}
-    assert evaluate(spark, lambda cell: money.value_segment(cells.read_number(cell)), expected) == expected
+    segments = evaluate(spark, lambda cell: money.value_segment(cells.read_number(cell)), expected)
+    assert segments == expected

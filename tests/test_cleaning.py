@@ -56,27 +56,24 @@ def test_null_ids_match_no_parent_and_repeated_parents_multiply_nothing(spark, p
 
 
 def test_quarantine_gives_the_first_broken_rule_and_keeps_cells_untouched(spark, parents, tmp_path):
-    purchases = [
-        purchase(1),
-        purchase(2, day="N/A", quantity="0"),
-        purchase(3, quantity="0"),
-        purchase(4, quantity="two", amount="-1"),
-        purchase(5, amount="$5", customer=7),
-        purchase(6, customer=7, product=70),
-        purchase(7, product=70),
-    ]
-    raw = frame(spark, "raw_transactions", purchases)
+    rejected = {
+        "invalid_date": purchase(2, day="N/A", quantity="0"),
+        "duplicate": purchase(3, quantity="0"),
+        "invalid_quantity": purchase(4, quantity="two", amount="-1"),
+        "invalid_amount": purchase(5, amount="$5", customer=7),
+        "orphan_customer": purchase(6, customer=7, product=70),
+        "orphan_product": purchase(7, product=70),
+    }
+    raw = frame(spark, "raw_transactions", [purchase(1), *rejected.values()])
     quarantined = load_with_quarantine(raw, *parents, str(tmp_path))
-    reasons = "invalid_date duplicate invalid_quantity invalid_amount orphan_customer orphan_product"
-    assert rows_of(quarantined) == [
-        (*row[:7], reason) for row, reason in zip(purchases[1:], reasons.split(), strict=True)
-    ]
+    assert rows_of(quarantined) == [(*row[:7], reason) for reason, row in rejected.items()]
     loaded = Warehouse(spark, tmp_path).read("transactions")
     assert rows_of(loaded.select("line_no", "amount")) == [(1, Decimal(10))]
 
 
 def test_quarantine_is_not_published_if_rows_go_astray(spark, parents, tmp_path, monkeypatch):
     monkeypatch.setattr(rejects, "loaded_rows", lambda outcomes: outcomes.limit(0))
+    raw = frame(spark, "raw_transactions", [purchase(1)])
     with pytest.raises(ValidationError, match="outputs_add_up_to_input"):
-        load_with_quarantine(frame(spark, "raw_transactions", [purchase(1)]), *parents, str(tmp_path))
+        load_with_quarantine(raw, *parents, str(tmp_path))
     assert Warehouse(spark, tmp_path).tables == {}

@@ -30,7 +30,8 @@ def run(spark, capsys):
 
 @pytest.fixture
 def arrivals_dir(spark, tmp_path):
-    frame(spark, "raw_transactions", [purchase(1), purchase(2)]).write.parquet(str(tmp_path / "new"))
+    arrivals = frame(spark, "raw_transactions", [purchase(1), purchase(2)])
+    arrivals.write.parquet(str(tmp_path / "new"))
     return tmp_path / "new"
 
 
@@ -45,7 +46,8 @@ def test_mistakes_give_a_message_and_a_failing_status(run, load_dir, tmp_path):
     assert "No load has stored" in run("check", load_dir=tmp_path, status=1)
     assert "is absent" in run("load", input_dir=tmp_path, output_dir=tmp_path, status=1)
     assert "Syntax error" in run("sql", "SELEC 1", load_dir=load_dir, status=1)
-    assert "--load-dir" in run("stream", "transactions", landing_dir=tmp_path, output_dir=tmp_path, status=1)
+    folders = {"landing_dir": tmp_path, "output_dir": tmp_path}
+    assert "--load-dir" in run("stream", "transactions", status=1, **folders)
 
 
 def test_export_prints_where_the_files_are(run, load_dir, tmp_path):
@@ -56,7 +58,7 @@ def test_export_prints_where_the_files_are(run, load_dir, tmp_path):
 
 def test_daily_fails_when_validation_does(run, tmp_path):
     input_dir = write_inputs(tmp_path / "in", **SHOP | {"products": []})
-    folders = {"input_dir": input_dir, "output_dir": tmp_path / "out", "archive_dir": tmp_path / "old"}
+    folders = {"input_dir": input_dir, "output_dir": tmp_path, "archive_dir": tmp_path / "archive"}
     assert "passed: False" in run("daily", run_date="2025-01-01", retries=0, status=1, **folders)
 
 
@@ -67,7 +69,8 @@ def test_increment_applies_a_batch_once(run, load_dir, arrivals_dir, tmp_path):
 
 
 def test_stream_starts_from_the_loaded_revenue(spark, run, load_dir, arrivals_dir, tmp_path):
-    run("stream", "customer-revenue", load_dir=load_dir, landing_dir=arrivals_dir, output_dir=tmp_path / "out")
+    folders = {"load_dir": load_dir, "landing_dir": arrivals_dir, "output_dir": tmp_path / "out"}
+    run("stream", "customer-revenue", **folders)
     assert Warehouse(spark, tmp_path / "out").read("live_customer_revenue").count() == 3
 
 

@@ -45,7 +45,10 @@ def test_fields_are_bound_by_name(spark, tmp_path, ending, whole_file_bytes):
     content = ending.join(lines)
     products = read_products(spark, tmp_path, content, whole_file_bytes=whole_file_bytes)
     assert products.columns == ["price", "shelf no.", "category", "product_name", "product_id"]
-    assert rows_of(products) == [("2", "A1", "toys", ' a "b", c\\', 7), ("3", "B2", None, None, None)]
+    assert rows_of(products) == [
+        ("2", "A1", "toys", ' a "b", c\\', 7),
+        ("3", "B2", None, None, None),
+    ]
 
 
 def test_first_of_equal_header_names_counts(spark, tmp_path):

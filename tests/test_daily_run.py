@@ -32,7 +32,8 @@ def first_run(spark, tmp_path):
 
 @pytest.fixture
 def job(spark, first_run):
-    store_table(frame(spark, "stored_revenue", EARLIER_REVENUE), first_run.output_dir, REVENUE_TABLE)
+    earlier = frame(spark, "stored_revenue", EARLIER_REVENUE)
+    store_table(earlier, first_run.output_dir, REVENUE_TABLE)
     return first_run
 
 
@@ -114,7 +115,8 @@ def test_a_load_that_fails_validation_stays_but_gets_no_report(spark, job, tmp_p
     outcome = replace(job, input_dir=input_dir).attempt().first()
     assert (outcome.passed, outcome.customers_count, outcome.transactions_count) == (False, 3, 0)
     assert not Path(job.output_dir, QUALITY_REPORT_FILE).exists()
-    assert "transactions_empty" in Path(job.output_dir, f"_runs/{TODAY}/validation.json").read_text()
+    record = Path(job.output_dir, f"_runs/{TODAY}/validation.json")
+    assert "transactions_empty" in record.read_text()
 
 
 def test_nothing_is_archived_until_there_are_outputs(first_run):

@@ -14,8 +14,11 @@ from tillroll.queries import deliveries
 from tillroll.sources.warehouse import Warehouse
 
 MARK = "\N{BYTE ORDER MARK}"
-CUSTOMERS = "customer_id,first_name,last_name,email,registration_date\n1,A,B,a@b.example,2024-01-01\n"
+CUSTOMERS = "customer_id,first_name,last_name,email,registration_date\n1,A,B,a@b.example,2024-1-1\n"
 PRODUCTS = "product_id,product_name,category,price\n7,Pen,office,2\n"
+UNTIDY_PRODUCTS = (
+    f'{MARK} \r\n"price",email,category,product_name,product_id,price\r2,x,"NA","a\r\n""b"c,07,0'
+)
 HEADER = "transaction_id,customer_id,product_id,transaction_date,quantity,amount\n"
 SALE = "1,1,7,2024-02-02,1,2.50\n"
 SOUND = {"customers.csv": CUSTOMERS, "products.csv": PRODUCTS, "transactions.csv": HEADER + SALE}
@@ -24,9 +27,9 @@ FOLDERS = [
     SOUND,
     SOUND | {"notes.txt": '"never closed'},
     SOUND | {"transactions.csv": HEADER},
-    SOUND | {"transactions.csv": HEADER + "2,1,7,2024-2-2,0,2.5\n" + SALE + "3,+1,7,2024-03-03,1,9\n4,1"},
+    SOUND | {"transactions.csv": f"{HEADER}2,1,7,2024-2-2,0,2.5\n{SALE}3,+1,7,2024-3-3,1,9\n4,1"},
     SOUND | {"customers.csv": CUSTOMERS.replace("\n1,", "\n2,")},
-    SOUND | {"products.csv": f'{MARK} \r\n"price",email,category,product_name,product_id,price\r2,x,"NA","a\r\n""b"c,07,0'},
+    SOUND | {"products.csv": UNTIDY_PRODUCTS},
     SOUND | {"products.csv": PRODUCTS + '8,"cut off'},
     SOUND | {"products.csv": PRODUCTS + "8,Ink,office,3,", "customers.csv": None},
     SOUND | {"products.csv": PRODUCTS.replace("price", "Price"), "customers.csv": f"{MARK}\t\n\n"},
@@ -72,7 +75,7 @@ def test_extracted_records(spark, data_dir):
 
 def test_each_delivery_is_loaded_on_its_own(spark, data_dir):
     folders = plain_python.delivery_files(data_dir)
-    expected = [(number, *plain_python.delivery_summary(files)) for number, files in folders.items()]
+    expected = [(n, *plain_python.delivery_summary(files)) for n, files in folders.items()]
     assert_same_rows(deliveries.delivery_etl_runs(spark, data_dir), expected)
 
 

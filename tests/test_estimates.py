@@ -17,7 +17,8 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def facts(spark, data_dir):
-    return RetailData(spark, data_dir).facts.select("month", "category", "customer_id", "amount").collect()
+    columns = ("month", "category", "customer_id", "amount")
+    return RetailData(spark, data_dir).facts.select(*columns).collect()
 
 
 def test_unique_customers_at_every_level(spark, data_dir, facts):
@@ -25,9 +26,10 @@ def test_unique_customers_at_every_level(spark, data_dir, facts):
     for row in facts:
         for key in product((row.month, "ALL"), (row.category, "ALL")):
             buyers[key].append(row.customer_id)
-    result = {row[:2]: row[2:] for row in estimates.approx_unique_customers(spark, data_dir).collect()}
-    assert result == {
-        key: (len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2)) for key, ids in buyers.items()
+    rows = estimates.approx_unique_customers(spark, data_dir).collect()
+    assert {row[:2]: row[2:] for row in rows} == {
+        key: (len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2))
+        for key, ids in buyers.items()
     }
 
 

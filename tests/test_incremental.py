@@ -50,7 +50,9 @@ def test_a_batch_counts_once_under_its_own_name_or_another(spark, new_job):
 def test_backfill_rewrites_only_the_months_with_late_rows(spark, new_job, tmp_path):
     new_job().apply("first", batch(spark, purchase(5, day="2024-01-09"), purchase(6)))
     january, march = Warehouse(spark, tmp_path).paths(LEDGER_TABLE)
-    late = batch(spark, purchase(1, quantity="0"), purchase(7, day="2024-04-01"), purchase(8, day="?"))
+    late = batch(
+        spark, purchase(1, quantity="0"), purchase(7, day="2024-04-01"), purchase(8, day="?")
+    )
     assert rows_of(new_job().backfill("late", late)) == [
         ("2024-01", 1, TEN, 1, TEN, 0),
         ("2024-03", 1, TEN, 0, 0, 1),
@@ -62,7 +64,7 @@ def test_backfill_rewrites_only_the_months_with_late_rows(spark, new_job, tmp_pa
     assert Warehouse(spark, tmp_path).paths(LEDGER_TABLE) == paths
 
 
-def test_ledger_equals_one_load_although_months_are_rewritten_on_the_way(spark, awkward_dir, tmp_path):
+def test_ledger_equals_one_load_although_months_are_rewritten(spark, awkward_dir, tmp_path):
     data, warehouse = RetailData(spark, awkward_dir), Warehouse(spark, tmp_path)
     ledger = TransactionLedger(warehouse, max_folders_per_month=2)
     for part in range(4):

@@ -75,7 +75,8 @@ def test_master_records_account_for_every_id_and_cent(spark, request, folder):
     ids = {row.customer_id for row in data.customers.collect()} - {None}
     assert sorted(row.customer_id for row in rows) == sorted(ids)
     masters = [row for row in rows if row.customer_id == row.master_id]
-    assert sum(row.total_amount for row in masters) == sum(row.amount for row in data.transactions.collect())
+    revenue = sum(row.amount for row in data.transactions.collect())
+    assert sum(row.total_amount for row in masters) == revenue
 
 
 def test_rules_are_found_despite_a_few_defects_and_count_them(spark, tmp_path):

@@ -35,7 +35,8 @@ def labelled(spark, medium_dir, facts):
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     labels = labels.astype(bool)
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
+    wins = scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (~labels).sum())
 
 
 def test_classifier_ranks_held_out_anomalies_first(spark, medium_dir, facts, tmp_path):
@@ -44,14 +45,16 @@ def test_classifier_ranks_held_out_anomalies_first(spark, medium_dir, facts, tmp
     held_out = scored[scored.role == "test"]
     assert scored.score.between(0, 1).all()
     assert area_under_roc(held_out.score, held_out.label) >= 0.85
-    rescored = anomalies.score_facts(facts, Warehouse(spark, tmp_path).read(anomalies.MODEL_TABLE))
-    assert rows_of(rescored.select("line_no", "score")) == rows_of(result.select("line_no", "score"))
+    stored = Warehouse(spark, tmp_path).read(anomalies.MODEL_TABLE)
+    rescored = anomalies.score_facts(facts, stored).select("line_no", "score")
+    assert rows_of(rescored) == rows_of(result.select("line_no", "score"))
 
 
 def test_classifier_ignores_held_out_verdicts(spark, labelled, tmp_path):
     flipped = labelled.withColumn("label", F.expr("if(role = 'test', NOT label, label)"))
     scores = rows_of(anomalies.classify_anomalies(labelled, tmp_path).drop("label"))
-    assert rows_of(anomalies.classify_anomalies(flipped.repartition(5), tmp_path).drop("label")) == scores
+    misled = anomalies.classify_anomalies(flipped.repartition(5), tmp_path)
+    assert rows_of(misled.drop("label")) == scores
 
 
 def test_classifier_copes_with_verdicts_of_one_class(labelled, tmp_path):
@@ -91,7 +94,7 @@ def test_five_tight_clusters_whatever_the_partitioning(spark, request, folder):
 
 
 def test_identical_customers_share_a_cluster(spark):
-    same = spark.range(4).selectExpr("3 AS recency_days", "1 AS purchase_days", "9.5 AS total_amount")
+    same = spark.range(4).selectExpr("3 AS recency_days", "1 AS purchase_days", "9 AS total_amount")
     assert {row.cluster for row in clusters.behaviour_clusters(same).collect()} == {0}
 
 
@@ -104,7 +107,8 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
 @pytest.mark.parametrize("buyer", ["customer_id", "if(line_no % 3 = 0, 1, customer_id)"])
 def test_predicted_value_adds_up_and_finds_the_best_customers(facts, buyer):
     transactions = facts.withColumn("customer_id", F.expr(buyer))
-    table = outlook.customer_value_prediction(transactions, LAST_QUARTER_START).toPandas().astype(float)
+    predicted = outlook.customer_value_prediction(transactions, LAST_QUARTER_START)
+    table = predicted.toPandas().astype(float)
     actual = table.actual_revenue.sum()
     assert table.predicted_revenue.min() >= 0
     assert table.predicted_revenue.sum() == pytest.approx(actual, rel=0.35)
@@ -115,7 +119,8 @@ def test_forecast_beats_repeating_the_last_week(spark, medium_dir, facts):
     days = facts.groupBy("category", "transaction_date").agg(F.sum("amount").cast("double"))
     revenue = defaultdict(float, {row[:2]: row[2] for row in days.collect()})
     rows = models.category_revenue_forecast(spark, medium_dir).collect()
-    assert len(rows) == 28 * len({category for category, day in revenue if day < LAST_QUARTER_START})
+    known = {category for category, day in revenue if day < LAST_QUARTER_START}
+    assert len(rows) == 28 * len(known)
     error = naive_error = 0.0
     for category, day, actual, predicted in rows:
         last_week = LAST_QUARTER_START + timedelta((day - LAST_QUARTER_START).days % 7 - 7)
@@ -181,19 +186,23 @@ def test_held_out_categories_are_recovered_in_any_case(spark, medium_dir):
     held_out = table[table.role == "test"]
     assert (held_out.predicted_category == held_out.category).mean() >= 0.65
     assert set(table.predicted_category) <= set(table[table.role == "train"].category)
-    shouted = RetailData(spark, medium_dir).products.withColumn("product_name", F.upper("product_name"))
+    products = RetailData(spark, medium_dir).products
+    shouted = products.withColumn("product_name", F.upper("product_name"))
     assert rows_of(categories.predict_categories(shouted)) == rows_of(result)
 
 
 @pytest.mark.parametrize(("product_id", "prediction"), [(1, "Toys"), (5, None)])
 def test_categories_with_one_product_or_none_to_learn_from(spark, product_id, prediction):
     rows = [(product_id, "123", "Toys", 4), (2, "Kite", "Unknown", 9)]
-    products = frame(spark, "product_id bigint, product_name string, category string, price bigint", rows)
+    schema = "product_id bigint, product_name string, category string, price bigint"
+    products = frame(spark, schema, rows)
     assert {row[3] for row in categories.predict_categories(products).collect()} == {prediction}
 
 
 @pytest.mark.parametrize("query", MODELS)
-def test_awkward_tables_give_finite_values_and_empty_ones_no_rows(spark, awkward_dir, empty_dir, query):
+def test_awkward_tables_give_finite_values_and_empty_ones_no_rows(
+    spark, awkward_dir, empty_dir, query
+):
     numbers = query(spark, awkward_dir).toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers.to_numpy(dtype=float)).all()
     assert query(spark, empty_dir).collect() == []

@@ -21,7 +21,8 @@ AS_IF_HUGE = {
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
-    rows = spark.range(120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    numbers = spark.range(120_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     table = spark.range(50_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     with settings(spark, AS_IF_HUGE):
         plan = final_plan(lookup(rows, table, ["key"], how).groupBy("key").max())
@@ -35,7 +36,8 @@ def test_copies_are_merged_before_they_are_shuffled(spark, small_dir):
 
 
 def test_revenue_reads_each_input_once_and_only_the_columns_it_needs(spark, small_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(revenue.customer_revenue(spark, small_dir)))
+    plan = final_plan(revenue.customer_revenue(spark, small_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sorted(re.sub(r"#\d+L?", "", columns) for columns in scans) == [
         "customer_id,email,registration_date",
         "line_no,customer_id,product_id,transaction_date,quantity,amount",
@@ -51,7 +53,8 @@ def test_top_products_are_cut_down_before_the_shuffle(spark, small_dir):
 def test_a_month_filter_prunes_the_stored_facts(spark, small_dir):
     facts = revenue.transaction_facts(spark, small_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
-        assert re.search(r"PartitionFilters: \[[^]]*= 2024-03", final_plan(facts.where("month = '2024-03'")))
+        plan = final_plan(facts.where("month = '2024-03'"))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024-03", plan)
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_partitions_are_appended_to_replaced_and_emptied(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.append("sales", sales(spark, ("2024-01", 1), ("2024-02", 2), ("2024-03", 3)), "month")
     warehouse.append("sales", sales(spark, ("2024-01", 4)), "month")
-    warehouse.replace_partitions("sales", sales(spark, ("2024-02", 5)), "month", ["2024-02", "2024-03"])
+    restated = sales(spark, ("2024-02", 5))
+    warehouse.replace_partitions("sales", restated, "month", ["2024-02", "2024-03"])
     assert rows_of(warehouse.read("sales")) == [("2024-01", 1), ("2024-01", 4), ("2024-02", 5)]
     assert rows_of(warehouse.read("sales", ["2024-02"])) == [("2024-02", 5)]
     assert warehouse.read("sales", ["2024-03"]).columns == ["month", "units"]
@@ -86,7 +87,8 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert scratch.scratch_path(spark, "rows").startswith(shared)
 
 

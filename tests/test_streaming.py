@@ -32,7 +32,7 @@ def data(spark, awkward_dir):
 
 @pytest.fixture
 def run_disturbed(tmp_path):
-    """Land waves of rows one by one. The second is stopped just before and just after publishing."""
+    """Land waves of rows in turn. The second is stopped just before and just after publishing."""
 
     def crash(job, after_publishing):
         publish = job.warehouse.publish
@@ -102,13 +102,15 @@ def test_opening_figures_return_when_the_only_sale_is_displaced(spark, tmp_path)
         (sales, [(1, 10, 1, "Low Value"), (2, 10, 1, "Low Value")]),
         (voids, [(1, 250, 4, "High Value")]),
     ]:
-        frame(spark, "raw_transactions", wave).write.mode("append").parquet(str(tmp_path / "landing"))
+        landed = frame(spark, "raw_transactions", wave)
+        landed.write.mode("append").parquet(str(tmp_path / "landing"))
         job.catch_up()
         assert rows_of(job.result()) == expected
 
 
 def test_daily_category_revenue_is_corrected_by_late_rows(data, run_disturbed):
-    job = run_disturbed(with_parents(DailyCategoryRevenueStream, data), scattered(data.raw_transactions))
+    waves = scattered(data.raw_transactions)
+    job = run_disturbed(with_parents(DailyCategoryRevenueStream, data), waves)
     expected = data.facts.groupBy("transaction_date", "category").agg(
         F.sum("amount"), F.count("*"), F.count_distinct("customer_id")
     )
@@ -150,7 +152,10 @@ def test_rows_are_late_from_six_on_the_next_morning(spark, run_disturbed):
         arriving(spark, "2024-03-20 01:00:00", purchase(5, amount="-4")),
     ]
     job = run_disturbed(partial(LateArrivalStream, spark), waves)
-    assert rows_of(job.result()) == [(date(2024, 3, 5), 3, 2, 10, 15), (date(2024, 3, 9), 1, 0, 0, -3)]
+    assert rows_of(job.result()) == [
+        (date(2024, 3, 5), 3, 2, 10, 15),
+        (date(2024, 3, 9), 1, 0, 0, -3),
+    ]
     assert rows_of(job.published().read(job.LATE_TABLE).select("line_no")) == [(3,), (5,)]
 
 

@@ -78,9 +78,8 @@ def _load(options: argparse.Namespace) -> None:
 
 def _daily(options: argparse.Namespace) -> int:
     """Archive, load, validate and report for one run date, resuming an attempt that stopped."""
-    job = DailyRun(
-        build_session(), options.run_date, options.input_dir, options.output_dir, options.archive_dir
-    )
+    folders = (options.input_dir, options.output_dir, options.archive_dir)
+    job = DailyRun(build_session(), options.run_date, *folders)
     outcome = job.run(options.retries, timedelta(seconds=options.retry_seconds)).first()
     for name, value in outcome.asDict().items():
         print(f"{name}: {value}")
@@ -112,10 +111,11 @@ def _stream(options: argparse.Namespace) -> None:
     if not issubclass(job_class, transactions.LedgerStream):
         job = job_class(spark, *folders, options.max_files)
     elif options.load_dir is None:
-        raise InputError(f"The {options.job} stream needs --load-dir for its customers and products")
+        raise InputError(f"The {options.job} stream needs --load-dir for customers and products")
     else:
         load = open_load(spark, options.load_dir)
-        job = job_class(*folders, load.customers, load.products, max_files_per_batch=options.max_files)
+        parents = (load.customers, load.products)
+        job = job_class(*folders, *parents, max_files_per_batch=options.max_files)
         if isinstance(job, transactions.CustomerRevenueStream):
             job.open_with(load.customer_revenue)
     job.start(options.interval).awaitTermination()

@@ -2,6 +2,7 @@
 
 Spark's own casts are more forgiving than the exports' rules: they accept `2024` as a date and
 digits of any script as a number. Each reader therefore checks the form first and casts second.
+A `cell` is the name of a string column, or a SQL expression that gives a string.
 """
 
 from __future__ import annotations
@@ -37,59 +38,63 @@ MISSING_MARKERS = (
 _DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
-
-DATE_PATTERN = rf"\A{_DAY}\z"
-DATE_WITH_OPTIONAL_TIME_PATTERN = rf"\A{_DAY}(?:[ T]{_TIME})?\z"
-NUMBER_PATTERN = rf"\A\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+\z"
+_NUMBER = rf"\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\s*+"
 
 # Zeros and vanishingly small values whose exponent makes a decimal cast fail or take minutes.
-_EXTREME_ZERO_PATTERN = (
-    rf"\A\s*+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}})\s*+\z"
-)
+_EXTREME_ZERO = rf"\s*+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}})\s*+"
 
 
-def null_if_missing(cell: Column) -> Column:
+def null_if_missing(cell: str) -> Column:
     """The cell itself, or null if it is a missing-value marker. Blanks are not missing."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if({cell} IN ({markers}), NULL, {cell})")
 
 
-def read_date(cell: Column) -> Column:
+def read_date(cell: str) -> Column:
     """A real year-month-day with nothing around it; month and day need no leading zero."""
-    return F.when(cell.rlike(DATE_PATTERN), cell.try_cast("date"))
+    return F.expr(_checked_cast(cell, _DAY, "date"))
 
 
-def read_date_dropping_time(cell: Column) -> Column:
+def read_date_dropping_time(cell: str) -> Column:
     """As `read_date`, but a time of day may follow and is ignored."""
-    return F.when(cell.rlike(DATE_WITH_OPTIONAL_TIME_PATTERN), cell.try_cast("date"))
+    return F.expr(_checked_cast(cell, f"{_DAY}(?:[ T]{_TIME})?", "date"))
 
 
-def read_number(cell: Column) -> Column:
+def read_number(cell: str) -> Column:
     """A plain or scientific number, rounded half away from zero to two places."""
-    return F.coalesce(
-        F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast(AMOUNT_TYPE)),
-        F.when(cell.rlike(_EXTREME_ZERO_PATTERN), F.lit(0).cast(AMOUNT_TYPE)),
-    )
+    return F.expr(_number(cell))
 
 
-def read_quantity(cell: Column) -> Column:
+def read_quantity(cell: str) -> Column:
     """A number that is whole after rounding: `3.0` is 3, `1.5` is unreadable."""
-    number = read_number(cell)
-    plain_digits = cell.rlike(r"\A\d{1,8}\z")
-    return F.when(plain_digits, cell.try_cast("bigint")).when(
-        number % 1 == 0, number.cast("bigint")
-    )
+    usual, number = _checked_cast(cell, r"\d{1,8}", "bigint"), _number(cell)
+    return F.expr(f"coalesce({usual}, if({number} % 1 = 0, bigint({number}), NULL))")
 
 
-def read_id(cell: Column) -> Column:
+def read_id(cell: str) -> Column:
     """Plain ASCII digits that fit 64 bits."""
-    return F.when(cell.rlike(r"\A\d++\z"), cell.try_cast("bigint"))
+    return F.expr(_checked_cast(cell, r"\d++", "bigint"))
 
 
-def read_integer(cell: Column) -> Column:
+def read_integer(cell: str) -> Column:
     """A 64-bit integer, also with a sign, outer blanks or the `.0` that spreadsheets append."""
-    return F.regexp_extract(cell, r"\A\s*+([+-]?\d++)(?:\.0*+)?\s*+\z", 1).try_cast("bigint")
+    digits = F.regexp_extract(F.expr(cell), r"\A\s*+([+-]?\d++)(?:\.0*+)?\s*+\z", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
+
+
+def is_positive(number: str) -> Column:
+    """True for a column's values above zero; false, never null, for anything else."""
+    return F.expr(f"({number} > 0) IS TRUE")
+
+
+def _number(cell: str) -> str:
+    zero = f"if({_matches(cell, _EXTREME_ZERO)}, cast(0 AS {AMOUNT_TYPE}), NULL)"
+    return f"coalesce({_checked_cast(cell, _NUMBER, AMOUNT_TYPE)}, {zero})"
+
+
+def _checked_cast(cell: str, form: str, data_type: str) -> str:
+    return f"if({_matches(cell, form)}, try_cast({cell} AS {data_type}), NULL)"
 
 
-def is_positive(number: Column) -> Column:
-    """True above zero; false, never null, for anything else."""
-    return F.coalesce(number > 0, F.lit(False))
+def _matches(cell: str, form: str) -> str:
+    return rf"{cell} RLIKE r'\A{form}\z'"

@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_label(day: Column) -> Column:
-    """`YYYY-MM` of a date, whatever the session's time zone."""
-    return F.substring(day.cast("string"), 1, 7)
+def month_label(day: str) -> Column:
+    """`YYYY-MM` of a date column, whatever the session's time zone."""
+    return F.expr(f"substring(string({day}), 1, 7)")
 
 
-def month_number(day: Column) -> Column:
-    """Months since year 0, so that consecutive months differ by one."""
-    return F.year(day) * 12 + F.month(day) - 1
+def month_number(day: str) -> Column:
+    """Months since year 0 of a date column, so that consecutive months differ by one."""
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
-def month_number_label(number: Column) -> Column:
-    """`YYYY-MM` of a `month_number`."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+def month_number_label(number: str) -> Column:
+    """`YYYY-MM` of a column of `month_number`s."""
+    return F.expr(f"format_string('%04d-%02d', {number} DIV 12, {number} % 12 + 1)")

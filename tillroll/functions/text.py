@@ -1,4 +1,4 @@
-"""Rules for email addresses and category spellings."""
+"""Rules for email addresses and category spellings. A `str` argument is a column's name."""
 
 from __future__ import annotations
 
@@ -18,12 +18,12 @@ CATEGORY_ALIASES = {"office_supplies": "Office Supplies"}
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
-def is_valid_email(email: Column) -> Column:
+def is_valid_email(email: str) -> Column:
     """True for a well-formed address; false, never null, otherwise."""
-    return F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False))
+    return F.coalesce(F.col(email).rlike(EMAIL_PATTERN), F.lit(False))
 
 
-def comparable_email(email: Column) -> Column:
+def comparable_email(email: str) -> Column:
     """A valid address in the form in which two are compared: lower case, no final line feed."""
     return F.lower(F.rtrim(email, F.lit("\n")))
 
@@ -40,7 +40,7 @@ def capitalize_letter_runs(text: Column) -> Column:
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
-def standard_category(cell: Column) -> Column:
+def standard_category(cell: str) -> Column:
     """The standard spelling of a raw category. A cell of blanks gives the empty string."""
     stripped = strip_white_space(null_if_missing(cell))
     aliases = [

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.learning.linear import Features, LinearModel, fit_logistic
-from tillroll.operators.ordering import with_position
 from tillroll.operators.frames import lookup
+from tillroll.operators.ordering import with_position
 from tillroll.scratch import materialize
 from tillroll.sources.warehouse import store_table
 
@@ -44,8 +44,9 @@ def labelled_facts(facts: DataFrame, reviews: DataFrame, test_from: date) -> Dat
 
 def classify_anomalies(labelled: DataFrame, model_dir: str) -> DataFrame:
     """Fit a classifier to the `train` rows, store it and score all rows with the stored model."""
-    evidence = ["quantity", "amount", "price", "transaction_date", "registration_date", "received_at"]
-    rows = materialize(labelled.select("line_no", "role", "label", *evidence))
+    numbers = ("quantity", "amount", "price")
+    dates = ("transaction_date", "registration_date", "received_at")
+    rows = materialize(labelled.select("line_no", "role", "label", *numbers, *dates))
     fitted = fit_logistic(rows.where("role = 'train'"), _evidence(), F.col("label"))
     stored = store_table(fitted.to_table(rows.sparkSession), model_dir, MODEL_TABLE)
     return score_facts(rows, stored).select("line_no", "role", "label", "score")

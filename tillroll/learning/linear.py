@@ -71,7 +71,7 @@ def _training_rows(
     examples: DataFrame, features: Features, label: Column, weight: Column
 ) -> DataFrame:
     columns = {**features, "label": label, "weight": weight}
-    numbers = examples.select(*(value.cast("double").alias(name) for name, value in columns.items()))
+    numbers = examples.select([value.cast("double").alias(name) for name, value in columns.items()])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return assembler.transform(numbers).select("features", "label", "weight")
 

@@ -115,7 +115,7 @@ def _seasonal_swing(visits: DataFrame, quarter_start: date) -> float:
     def daily_revenue(months_back: int) -> Column:
         start = F.add_months(F.lit(quarter_start), -months_back)
         within = (day >= start) & (day < F.add_months(start, _QUARTER_MONTHS))
-        return F.try_divide(F.sum(F.when(within, F.col("spent"))), F.count_if(within)).cast("double")
+        return F.avg(F.when(within, F.col("spent"))).cast("double")
 
     days = visits.groupBy("day").agg(F.sum("spent").alias("spent"))
     swing = F.try_divide(daily_revenue(12), daily_revenue(12 + _QUARTER_MONTHS))

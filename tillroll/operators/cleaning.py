@@ -22,7 +22,7 @@ PURCHASE_KEY = ("customer_id", "product_id", "transaction_date", "amount")
 
 def filter_valid_emails(customers: DataFrame) -> DataFrame:
     """Keep customers with a well-formed address. Addresses are not trimmed or lower-cased."""
-    return customers.where(text.is_valid_email(F.col("email")))
+    return customers.where(text.is_valid_email("email"))
 
 
 def fill_customer_names(customers: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def fill_customer_names(customers: DataFrame) -> DataFrame:
 
 def parse_registration_dates(customers: DataFrame) -> DataFrame:
     """Turn `registration_date` into a date and drop customers for whom that fails."""
-    day = cells.read_date_dropping_time(F.col("registration_date"))
+    day = cells.read_date_dropping_time("registration_date")
     return customers.withColumn("registration_date", day).where("registration_date IS NOT NULL")
 
 
@@ -43,7 +43,7 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
 
 def standardize_categories(products: DataFrame) -> DataFrame:
     """Bring every category to its standard spelling."""
-    return products.withColumn("category", text.standard_category(F.col("category")))
+    return products.withColumn("category", text.standard_category("category"))
 
 
 def fill_product_names(products: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def fill_product_names(products: DataFrame) -> DataFrame:
 
 def coerce_prices(products: DataFrame) -> DataFrame:
     """Turn `price` into money and keep the products that cost something."""
-    return products.withColumn("price", cells.read_number(F.col("price"))).where("price > 0")
+    return products.withColumn("price", cells.read_number("price")).where("price > 0")
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:
@@ -66,9 +66,9 @@ def read_transaction_cells(raw_transactions: DataFrame) -> DataFrame:
     return with_columns_once(
         raw_transactions,
         {
-            "transaction_date": cells.read_date(F.col("transaction_date")),
-            "quantity": cells.read_quantity(F.col("quantity")),
-            "amount": cells.read_number(F.col("amount")),
+            "transaction_date": cells.read_date("transaction_date"),
+            "quantity": cells.read_quantity("quantity"),
+            "amount": cells.read_number("amount"),
         },
     )
 
@@ -95,7 +95,7 @@ def keep_first_copies(transactions: DataFrame, scope: Sequence[str] = ()) -> Dat
 
 def is_sale() -> Column:
     """True, and otherwise false, for a transaction whose quantity and amount are above zero."""
-    return cells.is_positive(F.col("quantity")) & cells.is_positive(F.col("amount"))
+    return cells.is_positive("quantity") & cells.is_positive("amount")
 
 
 def filter_positive_transactions(transactions: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def clean_transactions(raw_transactions: DataFrame, scope: Sequence[str] = ()) -
 
 def _fill_missing(rows: DataFrame, names: Sequence[str], filler: str) -> DataFrame:
     return rows.withColumns(
-        {name: F.coalesce(cells.null_if_missing(F.col(name)), F.lit(filler)) for name in names}
+        {name: F.coalesce(cells.null_if_missing(name), F.lit(filler)) for name in names}
     )
 
 

@@ -77,18 +77,18 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
 def registration_cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each registration month, its buyers and revenue in every month in which it bought."""
     cohorts = customer_dimension(customers).select(
-        "customer_id", month_number(F.col("registration_date")).alias("cohort")
+        "customer_id", month_number("registration_date").alias("cohort")
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     return (
-        transactions.groupBy("customer_id", month_number(F.col("transaction_date")).alias("month"))
+        transactions.groupBy("customer_id", month_number("transaction_date").alias("month"))
         .agg(F.sum("amount").alias("spent"))
         .join(cohorts, "customer_id")
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), money.total("spent").alias("revenue"))
         .join(sizes, "cohort")
         .select(
-            month_number_label(F.col("cohort")).alias("cohort_month"),
+            month_number_label("cohort").alias("cohort_month"),
             F.expr("month - cohort AS months_since"),
             "cohort_size",
             "active_customers",
@@ -115,7 +115,7 @@ def registration_conversion(customers: DataFrame, transactions: DataFrame) -> Da
     return (
         customer_dimension(customers)
         .join(visits, "customer_id", "left")
-        .groupBy(month_label(F.col("registration_date")).alias("cohort_month"))
+        .groupBy(month_label("registration_date").alias("cohort_month"))
         .agg(
             F.count("*").alias("customers"),
             F.count("first_visit").alias("buyers"),

@@ -44,7 +44,7 @@ def transaction_facts(
     registered = lookup(transactions, customer_dimension(customers), ["customer_id"])
     return lookup(registered, product_dimension(products), ["product_id"]).select(
         *transactions.columns,
-        month_label(F.col("transaction_date")).alias("month"),
+        month_label("transaction_date").alias("month"),
         "category",
         "price",
         "product_name",

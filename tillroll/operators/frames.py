@@ -31,7 +31,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return (
         rows.withColumn("_values", F.explode(F.array(values)))
-        .withColumns({name: F.col("_values")[name] for name in columns})
+        .withColumns({name: F.col(f"_values.{name}") for name in columns})
         .drop("_values")
     )
 
@@ -54,7 +54,7 @@ def lookup(
     if not nulls_match:
         table = table.dropna(subset=list(keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

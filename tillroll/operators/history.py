@@ -82,7 +82,7 @@ def revenue_by_segment_at_purchase(
         .withColumn("total_amount", F.last("total_amount", ignorenulls=True).over(up_to_now))
         .where("purchases IS NOT NULL")
         .groupBy(
-            month_label(F.col("day")).alias("month"),
+            month_label("day").alias("month"),
             F.coalesce(segment, F.lit("No History")).alias("customer_segment"),
         )
         .agg(

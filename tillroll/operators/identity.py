@@ -29,7 +29,7 @@ def near_duplicate_emails(customers: DataFrame) -> DataFrame:
     """
     addresses = materialize(
         _with_lookalike(
-            customers.groupBy(comparable_email(F.col("email")).alias("email"))
+            customers.groupBy(comparable_email("email").alias("email"))
             .agg(F.count("*").alias("rows"))
             .withColumn("address", F.xxhash64("email"))
         )
@@ -48,7 +48,8 @@ def near_duplicate_emails(customers: DataFrame) -> DataFrame:
         .join(details.toDF("address", "one"), "address")
         .where("levenshtein(one.email, another.email, 1) = 1")
         .selectExpr("least(one, another) AS a", "greatest(one, another) AS b")
-        .selectExpr("a.email AS email_a", "b.email AS email_b", "a.rows AS rows_a", "b.rows AS rows_b")
+        .select("a.email", "b.email", "a.rows", "b.rows")
+        .toDF("email_a", "email_b", "rows_a", "rows_b")
         .distinct()
     )
 
@@ -75,7 +76,7 @@ def customer_identity_clusters(customers: DataFrame, revenue: DataFrame) -> Data
     """Each customer id with the size and revenue of its cluster of ids linked by shared emails."""
     addresses = materialize(
         customers.where("customer_id IS NOT NULL")
-        .select("customer_id", comparable_email(F.col("email")).alias("email"))
+        .select("customer_id", comparable_email("email").alias("email"))
         .distinct()
     )
     members = with_cluster_id(
@@ -86,7 +87,10 @@ def customer_identity_clusters(customers: DataFrame, revenue: DataFrame) -> Data
     clusters = (
         members.join(revenue, "customer_id", "left")
         .groupBy("cluster_id")
-        .agg(F.count("*").alias("cluster_size"), money.total("total_amount").alias("cluster_revenue"))
+        .agg(
+            F.count("*").alias("cluster_size"),
+            money.total("total_amount").alias("cluster_revenue"),
+        )
     )
     return lookup(members, clusters, ["cluster_id"])
 

@@ -32,7 +32,9 @@ def top_products_per_category(facts: DataFrame, products: DataFrame, top: int =
         .where(F.col("row_no") <= top + 1)
         .withColumns({"position": F.col("row_no") - 1, "revenue_share": share})
         .join(product_dimension(products).select("product_id", "product_name"), "product_id")
-        .select(*group, "position", "product_id", "product_name", "revenue", "units", "revenue_share")
+        .select(
+            *group, "position", "product_id", "product_name", "revenue", "units", "revenue_share"
+        )
     )
 
 

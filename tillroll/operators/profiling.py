@@ -22,7 +22,7 @@ def value_counts(raw: RawInputs) -> DataFrame:
         for table, columns in INPUT_COLUMNS.items()
     )
     return all_cells.groupBy(
-        "table_name", "column_name", null_if_missing(F.col("value")).alias("value")
+        "table_name", "column_name", null_if_missing("value").alias("value")
     ).agg(F.count("*").alias("cells"))
 
 
@@ -58,7 +58,7 @@ def amount_drift(facts: DataFrame) -> DataFrame:
     """Exact Kolmogorov-Smirnov distance between a category's amounts in consecutive months."""
     histogram = materialize(
         facts.groupBy(
-            "category", month_number(F.col("transaction_date")).alias("month"), "amount"
+            "category", month_number("transaction_date").alias("month"), "amount"
         ).count()
     )
     # Each count takes part in two comparisons: its own month's and the following month's.
@@ -86,5 +86,5 @@ def amount_drift(facts: DataFrame) -> DataFrame:
         lookup(cumulative, sizes, comparison)
         .groupBy(*comparison, "row_count", "previous_row_count")
         .agg(F.max(gap).alias("distance"))
-        .withColumn("month", month_number_label(F.col("month")))
+        .withColumn("month", month_number_label("month"))
     )

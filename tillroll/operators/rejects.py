@@ -30,11 +30,11 @@ def rejected_values(raw_customers: DataFrame, raw_transactions: DataFrame) -> Da
             F.lit(table).alias("table_name"),
             F.col(id_column).alias("record_id"),
             F.lit(reason).alias("reason"),
-            cells.null_if_missing(F.col(cell)).alias("value"),
+            cells.null_if_missing(cell).alias("value"),
         )
 
-    unreachable = raw_customers.where(~text.is_valid_email(F.col("email")))
-    undated = raw_transactions.where(cells.read_date(F.col("transaction_date")).isNull())
+    unreachable = raw_customers.where(~text.is_valid_email("email"))
+    undated = raw_transactions.where(cells.read_date("transaction_date").isNull())
     return listing(unreachable, "customers", "customer_id", "invalid_email", "email").union(
         listing(undated, "transactions", "transaction_id", INVALID_DATE, "transaction_date")
     )
@@ -56,7 +56,6 @@ def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    first_quantity = F.col("first_quantity")
     return (
         lookup(dated, repeated, PURCHASE_KEY, nulls_match=True)
         .where("line_no <> first_line_no")
@@ -66,19 +65,19 @@ def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
             "first_line_no",
             "first_transaction_id",
             "copies",
-            (~first_quantity.eqNullSafe(F.col("quantity"))).alias("quantity_differs"),
-            (cleaning.is_sale() & ~cells.is_positive(first_quantity)).alias("sale_lost"),
+            F.expr("quantity IS DISTINCT FROM first_quantity AS quantity_differs"),
+            (cleaning.is_sale() & ~cells.is_positive("first_quantity")).alias("sale_lost"),
         )
     )
 
 
 def category_spellings(raw_products: DataFrame) -> DataFrame:
     """Each raw category spelling with its standard form, its rows and its number of siblings."""
-    spelling = F.coalesce(cells.null_if_missing(F.col("category")), F.lit(""))
+    spelling = F.coalesce(cells.null_if_missing("category"), F.lit(""))
     spellings = (
         raw_products.groupBy(spelling.alias("raw_category"))
         .agg(F.count("*").alias("product_rows"))
-        .withColumn("category", text.standard_category(F.col("raw_category")))
+        .withColumn("category", text.standard_category("raw_category"))
     )
     per_category = spellings.groupBy("category").agg(F.count("*").alias("spellings"))
     return lookup(spellings, per_category, ["category"], nulls_match=True).select(
@@ -89,8 +88,8 @@ def category_spellings(raw_products: DataFrame) -> DataFrame:
 def first_copy_defect() -> Column:
     """Why a first copy with parent flags is not loaded, or null if it is."""
     return (
-        F.when(~cells.is_positive(F.col("quantity")), "invalid_quantity")
-        .when(~cells.is_positive(F.col("amount")), "invalid_amount")
+        F.when(~cells.is_positive("quantity"), "invalid_quantity")
+        .when(~cells.is_positive("amount"), "invalid_amount")
         .when(~F.col("has_customer"), "orphan_customer")
         .when(~F.col("has_product"), "orphan_product")
     )
@@ -101,7 +100,7 @@ def transaction_outcomes(
 ) -> DataFrame:
     """Every raw transaction with its cells read and the `reason` why it is not loaded, if any.
 
-    The reason is the first rule that the row breaks. `raw` keeps the untouched text cells.
+    The reason is the first rule that the row breaks. `raw` keeps a rejected row's text cells.
     """
     typed = cleaning.read_transaction_cells(
         raw_transactions.select(*TRANSACTION_COLUMNS, F.struct(*_TEXT_CELLS).alias("raw"))
@@ -114,8 +113,10 @@ def transaction_outcomes(
         .when(F.col("is_first").isNull(), DUPLICATE)
         .otherwise(first_copy_defect())
     )
-    return with_parent_flags(marked, customers, products).select(
-        *TRANSACTION_COLUMNS, "raw", reason.alias("reason")
+    return (
+        with_parent_flags(marked, customers, products)
+        .withColumn("reason", reason)
+        .selectExpr(*TRANSACTION_COLUMNS, "reason", "if(reason IS NULL, NULL, raw) AS raw")
     )
 
 
@@ -133,7 +134,7 @@ def quarantined_rows(outcomes: DataFrame) -> DataFrame:
 def revenue_reconciliation(outcomes: DataFrame) -> DataFrame:
     """Rows and money by month and outcome: the bridge from raw to loaded revenue."""
     return outcomes.groupBy(
-        F.coalesce(month_label(F.col("transaction_date")), F.lit("undated")).alias("month"),
+        F.coalesce(month_label("transaction_date"), F.lit("undated")).alias("month"),
         F.coalesce("reason", F.lit("loaded")).alias("outcome"),
     ).agg(
         F.count("*").alias("row_count"),
@@ -144,18 +145,18 @@ def revenue_reconciliation(outcomes: DataFrame) -> DataFrame:
 
 def cleaning_audit(raw: RawInputs) -> DataFrame:
     """For each input, the rows in, the rows out and how many each rule was the first to remove."""
-    valid_email = text.is_valid_email(F.col("email"))
-    unregistered = cells.read_date_dropping_time(F.col("registration_date")).isNull()
+    valid_email = text.is_valid_email("email")
+    unregistered = cells.read_date_dropping_time("registration_date").isNull()
     customers = raw.customers.agg(
         F.lit("customers").alias("table_name"),
         F.count("*").alias("rows_in"),
         F.count_if(~valid_email).alias("invalid_emails"),
         F.count_if(valid_email & unregistered).alias("invalid_dates"),
     )
-    products = raw.products.agg(
+    products = raw.products.withColumn("price", cells.read_number("price")).agg(
         F.lit("products").alias("table_name"),
         F.count("*").alias("rows_in"),
-        F.count_if(~cells.is_positive(cells.read_number(F.col("price")))).alias("invalid_numbers"),
+        F.count_if(~cells.is_positive("price")).alias("invalid_numbers"),
     )
     audits = union_all([customers, products, _transaction_audit(raw.transactions)]).fillna(0)
     removed = sum(F.col(rule) for rule in _AUDITED_RULES)

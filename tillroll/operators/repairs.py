@@ -25,45 +25,25 @@ AMOUNT_REWRITES = {
 
 
 def cell_repair_suggestions(raw_transactions: DataFrame) -> DataFrame:
-    """Unreadable dates, quantities and amounts that have an evident meaning, with that meaning.
-
-    A date such as `03/04/2024` has two readings; the one nearer to the day of arrival is taken.
-    """
-    day, quantity, amount = F.col("transaction_date"), F.col("quantity"), F.col("amount")
-    arrival = F.col("received_at").cast("date")
-    readings = [
-        (name, cells.read_date(_rewritten(day, *rewrite))) for name, rewrite in DATE_REWRITES.items()
-    ]
-    nearest_reading = F.least(
-        *(
-            F.when(
-                reading.isNotNull(),
-                F.struct(F.abs(F.datediff(reading, arrival)), F.lit(rank), _repair(name, reading)),
-            )
-            for rank, (name, reading) in enumerate(readings)
-        )
-    )["repair"]
-    spelled = F.array_position(F.lit(list(NUMBER_WORDS)), F.lower(F.trim(quantity)))
+    """Unreadable dates, quantities and amounts that have an evident meaning, with that meaning."""
+    spelled = F.array_position(F.lit(list(NUMBER_WORDS)), F.lower(F.trim("quantity")))
     amounts = [
-        _repair(name, cells.read_number(_rewritten(amount, *rewrite)))
-        for name, rewrite in AMOUNT_REWRITES.items()
+        _repair(defect, cells.read_number(_rewritten("amount", *rewrite)))
+        for defect, rewrite in AMOUNT_REWRITES.items()
     ]
+    undated = cells.read_date("transaction_date").isNull()
     repairs = {
-        "transaction_date": F.when(cells.read_date(day).isNull(), nearest_reading),
+        "transaction_date": F.when(undated, _date_repair()),
         "quantity": _repair("number_word", F.nullif(spelled, F.lit(0))),
         "amount": F.coalesce(*amounts),
     }
     findings = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), repair.alias("repair"))
-        for name, repair in repairs.items()
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), fix.alias("repair"))
+        for name, fix in repairs.items()
     ]
-    unreadable = (
-        cells.read_date(day).isNull()
-        | cells.read_quantity(quantity).isNull()
-        | cells.read_number(amount).isNull()
-    )
+    unreadable = cells.read_quantity("quantity").isNull() | cells.read_number("amount").isNull()
     return (
-        raw_transactions.where(unreadable)
+        raw_transactions.where(undated | unreadable)
         .select("line_no", F.inline(F.array(*findings)))
         .where("repair IS NOT NULL")
         .select("line_no", "column_name", "value", "repair.*")
@@ -95,9 +75,20 @@ def missing_parents(orphans: DataFrame) -> DataFrame:
     )
 
 
-def _rewritten(cell: Column, pattern: str, replacement: str) -> Column:
-    whole = rf"\A{pattern}\z"
-    return F.when(cell.rlike(whole), F.regexp_replace(cell, whole, replacement))
+def _date_repair() -> Column:
+    """A date such as `03/04/2024` has two readings; the one nearer to its arrival is taken."""
+    options = []
+    for rank, (defect, rewrite) in enumerate(DATE_REWRITES.items()):
+        reading = cells.read_date(_rewritten("transaction_date", *rewrite))
+        distance = F.abs(F.datediff(reading, F.col("received_at").cast("date")))
+        option = F.struct(distance, F.lit(rank), _repair(defect, reading))
+        options.append(F.when(reading.isNotNull(), option))
+    return F.least(*options)["repair"]
+
+
+def _rewritten(cell: str, pattern: str, replacement: str) -> str:
+    whole = rf"r'\A{pattern}\z'"
+    return f"if({cell} RLIKE {whole}, regexp_replace({cell}, {whole}, '{replacement}'), NULL)"
 
 
 def _repair(defect: str, reading: Column) -> Column:

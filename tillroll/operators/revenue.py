@@ -88,7 +88,7 @@ def monthly_revenue(transactions: DataFrame) -> DataFrame:
             money.total("amount").alias("monthly_revenue"),
             F.count("*").alias("transaction_count"),
         )
-        .withColumn("month", month_label(F.col("month")))
+        .withColumn("month", month_label("month"))
         .select("*", _average_amount("monthly_revenue", "transaction_count"))
         .orderBy("month")
     )

@@ -75,26 +75,21 @@ def _histogram(counts: DataFrame) -> DataFrame:
     value, number, day = F.col("value"), F.col("number"), F.col("day")
     kind = (
         F.when(value.isNull(), None)
-        .when(cells.read_integer(value).isNotNull(), "integer")
+        .when(cells.read_integer("value").isNotNull(), "integer")
         .when(number.isNotNull(), "fraction")
         .when(day.isNotNull(), F.when(value.contains(":"), "date_and_time").otherwise("date"))
-        .when(text.is_valid_email(value), "email")
+        .when(text.is_valid_email("value"), "email")
         .otherwise("text")
     )
-
-    def bounds(unit: str, low: Column, high: Column) -> Column:
-        ends = (end.cast("decimal(12,2)").alias(name) for name, end in (("low", low), ("high", high)))
-        return F.struct(F.lit(unit).alias("unit"), *ends)
-
     magnitude = F.zeroifnull(F.log10(F.abs(number)))
     powers = [F.signum(number) * F.pow(10, whole(magnitude)) for whole in (F.floor, F.ceil)]
     enclosing = (
         F.when(value.isNull() | F.col("column_name").isin(*ID_COLUMNS), None)
-        .when(day.isNotNull(), bounds("year", F.year(day), F.year(day)))
-        .when(number.isNotNull(), bounds("value", F.least(*powers), F.greatest(*powers)))
-        .otherwise(bounds("length", F.lit(1), F.pow(2, F.ceil(F.log2(F.length(value))))))
+        .when(day.isNotNull(), _bounds("year", F.year(day), F.year(day)))
+        .when(number.isNotNull(), _bounds("value", F.least(*powers), F.greatest(*powers)))
+        .otherwise(_bounds("length", F.lit(1), F.pow(2, F.ceil(F.log2(F.length(value))))))
     )
-    readings = {"number": cells.read_number(value), "day": cells.read_date_dropping_time(value)}
+    readings = {"number": cells.read_number("value"), "day": cells.read_date_dropping_time("value")}
     return (
         with_columns_once(counts, readings)
         .select(*_COLUMN, "cells", kind.alias("kind"), enclosing.alias("bounds"))
@@ -103,8 +98,14 @@ def _histogram(counts: DataFrame) -> DataFrame:
     )
 
 
+def _bounds(unit: str, low: Column, high: Column) -> Column:
+    return F.struct(F.lit(unit), low, high).cast(
+        "struct<unit:string, low:decimal(12,2), high:decimal(12,2)>"
+    )
+
+
 def _column_statistics(histogram: DataFrame) -> DataFrame:
-    """One row per column, with the strictest `format` that about as many cells have as any other."""
+    """One row per column, with the strictest of the formats that fit it about equally well."""
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("cells")).otherwise(0))
@@ -167,21 +168,23 @@ def _range_rules(histogram: DataFrame) -> DataFrame:
 
 
 def _foreign_key_rules(counts: DataFrame, keys: DataFrame) -> DataFrame:
-    """For a column that is named like another table's key, how many cells that key does not list."""
+    """For a column named like another table's key, how many of its cells that key does not list."""
     filled = counts.where("value IS NOT NULL")
     # `keys` has one row per input column at most.
     parents = F.broadcast(keys.selectExpr("table_name AS parent", "column_name"))
-    listed = filled.selectExpr("table_name AS parent", "column_name", "value", "true AS listed").join(
-        parents, ["parent", "column_name"], "left_semi"
-    )
+    paired = filled.join(parents, "column_name")
+    match = ["parent", "column_name", "value"]
+    listed = paired.where("table_name = parent").selectExpr(*match, "true AS listed")
     return (
-        filled.join(parents, "column_name")
-        .where("table_name <> parent")
-        .join(listed, ["parent", "column_name", "value"], "left")
+        paired.where("table_name <> parent")
+        .join(listed, match, "left")
         .groupBy(
             *_COLUMN,
             F.lit("foreign_key").alias("rule_type"),
             F.format_string("occurs in %s.%s", "parent", "column_name").alias("rule"),
         )
-        .agg(F.sum("cells").alias("checked_rows"), F.expr("sum(if(listed, 0, cells)) AS violations"))
+        .agg(
+            F.sum("cells").alias("checked_rows"),
+            F.expr("sum(if(listed, 0, cells)) AS violations"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small mergeable summaries, where an exact answer would need a large shuffle."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ def revenue_cube(facts: DataFrame, thresholds: SegmentThresholds = DEFAULT_THRES
 
 
 def category_revenue_growth(facts: DataFrame) -> DataFrame:
-    """Each category's monthly revenue with its growth, year-to-date total and share of the month."""
+    """Each category's monthly revenue with its growth, year to date and share of the month."""
     by_month = Window.partitionBy("category").orderBy("month")
     by_month_of_year = Window.partitionBy("category", F.expr("month DIV 12")).orderBy("month")
     revenue = F.col("revenue")
@@ -48,7 +48,7 @@ def category_revenue_growth(facts: DataFrame) -> DataFrame:
 
     month_total = F.sum(revenue).over(Window.partitionBy("month"))
     return (
-        facts.groupBy("category", month_number(F.col("transaction_date")).alias("month"))
+        facts.groupBy("category", month_number("transaction_date").alias("month"))
         .agg(money.total("amount").alias("revenue"))
         .withColumns(
             {
@@ -58,7 +58,7 @@ def category_revenue_growth(facts: DataFrame) -> DataFrame:
                 "month_share": revenue.cast("double") / month_total,
             }
         )
-        .withColumn("month", month_number_label(F.col("month")))
+        .withColumn("month", month_number_label("month"))
     )
 
 
@@ -103,7 +103,7 @@ def monthly_customer_movement(transactions: DataFrame) -> DataFrame:
     last_active, next_active = F.lag(month).over(by_month), F.lead(month).over(by_month)
     retained = last_active == month - 1
     active = (
-        transactions.groupBy("customer_id", month_number(F.col("transaction_date")).alias("month"))
+        transactions.groupBy("customer_id", month_number("transaction_date").alias("month"))
         .agg(F.sum("amount").alias("spent"))
         .withColumns(
             {
@@ -131,5 +131,5 @@ def monthly_customer_movement(transactions: DataFrame) -> DataFrame:
         .withColumn("has_begun", month <= last_trading_month.over(Window.partitionBy()))
         .where("has_begun")
         .drop("has_begun")
-        .withColumn("month", month_number_label(month))
+        .withColumn("month", month_number_label("month"))
     )

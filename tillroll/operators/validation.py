@@ -88,9 +88,9 @@ def require_valid(tables: LoadedTables) -> None:
 def checks_by_stage(raw: RawInputs, stored_revenue: DataFrame, loaded: LoadedTables) -> DataFrame:
     """The `output_checks` before and after a load, which shows what cleaning has put right."""
     uncleaned = LoadedTables(
-        raw.customers.withColumn("email", cells.null_if_missing(F.col("email"))),
+        raw.customers.withColumn("email", cells.null_if_missing("email")),
         raw.products,
-        raw.transactions.withColumn("amount", cells.read_number(F.col("amount"))),
+        raw.transactions.withColumn("amount", cells.read_number("amount")),
         stored_revenue,
     )
     return union_all(
@@ -125,7 +125,7 @@ def constraint_audit(tables: LoadedTables) -> DataFrame:
 
 
 def key_conflicts(tables: LoadedTables) -> DataFrame:
-    """Ids that are on several rows of a base table. One version means that they are plain copies."""
+    """Ids that are on several rows of a base table. One version means the rows are plain copies."""
     conflicts = []
     for table, columns in INPUT_COLUMNS.items():
         id_column = F.col(columns[0])

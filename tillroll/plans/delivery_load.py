@@ -48,6 +48,7 @@ def load_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
 
     summaries = data_summary(tables, _SCOPE)
     ready = F.col("delivery_ready")
+    status = F.when(ready, "loaded").otherwise("failed").alias("status")
     figures = [
         F.when(ready, F.zeroifnull(name)).cast(data_type).alias(name)
         for name, data_type in summaries.drop(*_SCOPE).dtypes
@@ -56,7 +57,7 @@ def load_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
         checks.select("delivery_id", ready)
         .distinct()
         .join(summaries, "delivery_id", "left")
-        .select("delivery_id", F.when(ready, "loaded").otherwise("failed").alias("status"), *figures)
+        .select("delivery_id", status, *figures)
     )
 
 

@@ -75,7 +75,7 @@ class IncrementalLoad:
         after = _month_totals(self._ledger.entries(), "after")
         late = (
             filter_valid_dates(late_rows)
-            .groupBy(month_label(F.col("transaction_date")).alias("month"))
+            .groupBy(month_label("transaction_date").alias("month"))
             .agg(F.count("*").alias("late_rows"))
         )
         return (

@@ -94,7 +94,7 @@ class TransactionLedger:
 
 def rows_per_month(dated: DataFrame) -> Counter[str]:
     """How many transactions are dated in each month. The calendar bounds the size of the answer."""
-    return Counter(dict(dated.groupBy(month_label(F.col("transaction_date"))).count().collect()))
+    return Counter(dict(dated.groupBy(month_label("transaction_date")).count().collect()))
 
 
 def revenue_change() -> Column:
@@ -110,7 +110,7 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     verdicts = entries.selectExpr("line_no", "reason AS verdict", "true AS is_first")
     reason = (
         F.when(F.col("is_first"), F.col("verdict"))
-        .when(read_date(F.col("transaction_date")).isNull(), rejects.INVALID_DATE)
+        .when(read_date("transaction_date").isNull(), rejects.INVALID_DATE)
         .otherwise(rejects.DUPLICATE)
     )
     not_loaded = (
@@ -140,7 +140,7 @@ def _as_entries(rows: DataFrame) -> DataFrame:
         "reason",
         "displaced",
         F.expr("tinyint(int(reason IS NULL) - int(displaced.loaded IS TRUE)) AS count_change"),
-        month_label(F.col("transaction_date")).alias("month"),
+        month_label("transaction_date").alias("month"),
     )
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
     return entries.hint("rebalance", "month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -33,33 +33,30 @@ _PACK_REVENUE_COLUMNS = {
 }
 
 
-def export_csv(tables: Mapping[str, DataFrame], export_dir: str) -> dict[str, DataFrame]:
+def export_tables(
+    tables: LoadedTables, export_dir: str, names: Sequence[str] = LoadedTables._fields
+) -> dict[str, DataFrame]:
     """Publish tables as CSV, each in a folder of its own, and return them read back with types.
 
     Every file has a header. The new files replace an earlier export only once all are complete;
     `Warehouse(spark, export_dir).paths(name)` tells where the current ones are.
     """
-    exports = Warehouse(next(iter(tables.values())).sparkSession, export_dir)
-    written = {name: exports.replace(name, rows, file_format="csv") for name, rows in tables.items()}
-    exports.publish()
-    return written
-
-
-def export_tables(
-    tables: LoadedTables, export_dir: str, names: Sequence[str] = LoadedTables._fields
-) -> dict[str, DataFrame]:
-    """`export_csv` for loaded tables chosen by name."""
     unknown = [name for name in names if name not in tables._fields]
     if unknown:
         raise MissingTableError(f"A load has no table named {', '.join(unknown)}")
-    return export_csv({name: getattr(tables, name) for name in names}, export_dir)
+    exports = Warehouse(tables.customers.sparkSession, export_dir)
+    written = {
+        name: exports.replace(name, getattr(tables, name), file_format="csv") for name in names
+    }
+    exports.publish()
+    return written
 
 
 def write_summary(summary: DataFrame, output_dir: str) -> DataFrame:
     """Write a one-row summary as `name: value` lines and return it read back from that file."""
     folder = Folder(summary.sparkSession, output_dir)
-    figures = summary.first().asDict()
-    folder.write_text(SUMMARY_FILE, "".join(f"{name}: {value}\n" for name, value in figures.items()))
+    lines = [f"{name}: {value}\n" for name, value in summary.first().asDict().items()]
+    folder.write_text(SUMMARY_FILE, "".join(lines))
     text = summary.sparkSession.read.text(folder.path_of(SUMMARY_FILE), wholetext=True)
     written = F.str_to_map("value", F.lit("\n"), F.lit(": "))
     return text.select(*(written[name].cast(kind).alias(name) for name, kind in summary.dtypes))

@@ -86,7 +86,8 @@ class RetailData:
     def customer_revenue(self) -> DataFrame:
         """The totals of `transactions`. Customers are checked after summing, on far fewer rows."""
         totals = revenue.customer_revenue(self.with_known_product)
-        return totals.join(self.customers.select("customer_id").distinct(), "customer_id", "left_semi")
+        known = self.customers.select("customer_id").distinct()
+        return totals.join(known, "customer_id", "left_semi")
 
     @cached_property
     def first_load(self) -> LoadedTables:

@@ -112,7 +112,8 @@ def revenue_history_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Condense the archived snapshots into periods of validity, store them and return them."""
-    periods = history.revenue_history_intervals(RetailData(spark, data_dir).table("revenue_archive"))
+    archive = RetailData(spark, data_dir).table("revenue_archive")
+    periods = history.revenue_history_intervals(archive)
     return store_table(periods, output_dir or scratch_path(spark, "history"), "revenue_history")
 
 

@@ -28,8 +28,8 @@ class Statements:
             needs[current] = [source for source in sources if source in self]
             pending += [source for source in needs[current] if source not in needs]
         in_order = TopologicalSorter(needs).static_order()
-        tables = ",\n".join(f"{table} AS MATERIALIZED (\n{self._body(table)})" for table in in_order)
-        return f"WITH {tables}\nSELECT * FROM {name}"
+        tables = [f"{table} AS MATERIALIZED (\n{self._body(table)})" for table in in_order]
+        return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
     def _body(self, name: str) -> str:
         return self._files[name].read_text(encoding="utf-8")

@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during a block. Their lineage stays, so a lost part is redone."""
+    """Keep `rows` on the executors during a block. A lost part is redone from its lineage."""
     rows.persist()
     try:
         yield rows

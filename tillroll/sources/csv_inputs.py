@@ -65,21 +65,23 @@ class InputFolder:
             enforceSchema=names != header,
             columnNameOfCorruptRecord=_UNEVEN_RECORD,
         )
-        numbers = [name for name in names if name in (*ID_COLUMNS, "line_no")]
-        if table == "transactions" and "line_no" not in names:
+        numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
+        if table == "transactions" and "line_no" in names:
+            unnumbered = F.raise_error(f"A record of {self._path(table)} has no line_no")
+            numbers["line_no"] = F.coalesce(cells.read_integer("line_no"), unnumbered)
+        elif table == "transactions":
             rows = _numbered_in_file_order(rows, sizes)
-        rows = self._refuse_broken_records(rows, table, len(names))
-        return with_columns_once(rows, {name: cells.read_integer(F.col(name)) for name in numbers})
+        return with_columns_once(self._refuse_broken_records(rows, table, len(names)), numbers)
 
     def _path(self, table: str) -> str:
         return self._folder.path_of(input_file_name(table))
 
     def _header(self, table: str) -> list[str]:
         if table not in self._headers:
+            fields = csv_text.split_fields(F.get(csv_text.split_records(F.col("value")), 0))
             lines = self._spark.read.text(self._path(table))
-            first_record = F.get(csv_text.split_records(F.col("value")), 0)
-            found = lines.select(csv_text.split_fields(first_record).alias("names")).dropna().first()
-            self._headers[table] = found["names"] if found else []
+            first = lines.select(fields.alias("fields")).dropna().first()
+            self._headers[table] = first["fields"] if first else []
         return self._headers[table]
 
     def _problem(self, table: str) -> str | None:
@@ -100,7 +102,8 @@ class InputFolder:
 
     def _refuse_broken_records(self, rows: DataFrame, table: str, width: int) -> DataFrame:
         record = F.col(_UNEVEN_RECORD)
-        broken = (F.size(csv_text.split_fields(record)) > width) | csv_text.has_unclosed_quote(record)
+        too_long = F.size(csv_text.split_fields(record)) > width
+        broken = too_long | csv_text.has_unclosed_quote(record)
         message = F.concat(F.lit(f"Malformed record in {self._path(table)}: "), record)
         sound = F.when(record.isNotNull() & broken, F.raise_error(message)).otherwise(True)
         return rows.where(sound).drop(_UNEVEN_RECORD)

@@ -21,12 +21,11 @@ OK = "ok"
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
     """One row for each file in `<root>/<delivery id>/`. Folders with other names are ignored."""
-    path = F.col("path")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
     return files.select(
-        F.xxhash64(path).alias("file_id"),
-        cells.read_id(F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)).alias("delivery_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
+        F.xxhash64("path").alias("file_id"),
+        cells.read_id("split_part(path, '/', -2)").alias("delivery_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     ).where("delivery_id IS NOT NULL")
 
@@ -109,14 +108,17 @@ def extract_records(parsed_files: DataFrame) -> DataFrame:
         position = F.array_position("header", column).cast("int") - 1
         positions.append(F.when(F.col("file_name").isin(files), position).alias(column))
     records = parsed_files.withColumn("position", F.struct(*positions)).select(
-        "delivery_id", "file_name", "position", F.posexplode_outer("records").alias("index", "fields")
+        "delivery_id",
+        "file_name",
+        "position",
+        F.posexplode_outer("records").alias("index", "fields"),
     )
     return records.where("index IS NOT NULL").select(
         "delivery_id",
         "file_name",
         F.expr("index + 1L AS record_no"),
         *(
-            cells.null_if_missing(F.expr(f"get(fields, position.{column})")).alias(column)
+            cells.null_if_missing(f"get(fields, position.{column})").alias(column)
             for column in RECORD_COLUMNS
         ),
     )
@@ -131,7 +133,7 @@ def records_of(records: DataFrame, table: str) -> DataFrame:
 
 def as_raw_table(records: DataFrame, table: str) -> DataFrame:
     """`records_of` in the shape that cleaning takes: numeric ids, and a `line_no` for purchases."""
-    ids = {name: cells.read_id(F.col(name)) for name in INPUT_COLUMNS[table] if name in ID_COLUMNS}
+    ids = {name: cells.read_id(name) for name in INPUT_COLUMNS[table] if name in ID_COLUMNS}
     rows = records_of(records, table).withColumns(ids)
     if table == "transactions":
         return rows.withColumnRenamed("record_no", "line_no")

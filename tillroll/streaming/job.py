@@ -85,7 +85,7 @@ class StreamingJob(ABC):
         self.warehouse.refresh()
         last_batch = self.warehouse.notes.get("last_batch", -1)
         if batch_id < last_batch:
-            raise RuntimeError(f"The checkpoint is older than the tables of {self.warehouse.folder.path}")
+            raise RuntimeError(f"The checkpoint of {self.warehouse.folder.path} is out of date")
         if batch_id == last_batch:
             # Stateful operators commit their state only when the batch is run to its end.
             batch.write.format("noop").mode("append").save()

@@ -32,7 +32,7 @@ class QualityAlertStream(StreamingJob):
         no_date = F.col("transaction_date").isNull()
         no_sale = ~is_sale()
         no_id = F.expr("customer_id IS NULL OR product_id IS NULL")
-        share = self.tolerated_share
+        tolerated, out_of = self.tolerated_share.as_integer_ratio()
         return (
             read_transaction_cells(source)
             .groupBy(F.col("received_at").cast("date").alias("arrival_date"))
@@ -43,9 +43,7 @@ class QualityAlertStream(StreamingJob):
                 F.count_if(no_id).alias("null_ids"),
                 F.count_if(no_date | no_sale | no_id).alias("bad_rows"),
             )
-            .withColumn(
-                "alert", F.col("bad_rows") * share.denominator > F.col("row_count") * share.numerator
-            )
+            .withColumn("alert", F.col("bad_rows") * out_of > F.col("row_count") * tolerated)
         )
 
     def apply_batch(self, batch: DataFrame) -> None:
@@ -62,8 +60,8 @@ class LateArrivalStream(StreamingJob):
     LATE_TABLE = "late_transactions"
 
     def apply_batch(self, batch: DataFrame) -> None:
-        day, amount = F.col("day"), cells.read_number(F.col("amount"))
-        dated = batch.withColumn("day", cells.read_date(F.col("transaction_date"))).dropna(subset="day")
+        day, amount = F.col("day"), cells.read_number("amount")
+        dated = batch.withColumn("day", cells.read_date("transaction_date")).dropna(subset="day")
         late = F.expr(f"received_at >= cast(day AS timestamp_ntz) + INTERVAL {24 + RUN_HOUR} HOURS")
         self.warehouse.append(self.LATE_TABLE, dated.where(late).drop("day"))
 

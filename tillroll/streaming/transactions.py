@@ -142,11 +142,12 @@ class DailyCategoryRevenueStream(LedgerStream):
             *visit, "product_id", "count_change", revenue_change().alias("revenue_change")
         )
         months = rows_per_month(changes)
-        history = narrow_to_keys(self.ledger.entries(months), changes.select(*visit), months.total())
-        rows = union_all([changes, history.selectExpr(*visit, "product_id", "count_change AS valid")])
+        history = narrow_to_keys(
+            self.ledger.entries(months), changes.select(*visit), months.total()
+        ).selectExpr(*visit, "product_id", "count_change AS valid")
         categories = product_dimension(self.products).select("product_id", "category")
         increments = (
-            lookup(rows, categories, ["product_id"])
+            lookup(union_all([changes, history]), categories, ["product_id"])
             .groupBy(*self._KEY, "customer_id")
             .agg(
                 F.sum("revenue_change").alias("revenue_change"),
@@ -178,48 +179,46 @@ class SegmentUpgradeStream(LedgerStream):
     UPGRADES_TABLE = "segment_upgrades"
 
     def apply_entries(self, entries: DataFrame, batch: DataFrame) -> None:
-        totals = UpsertTable(self.warehouse, "running_totals", ["customer_id"])
+        standings = UpsertTable(self.warehouse, "customer_standings", ["customer_id"])
         purchases = entries.where("count_change <> 0").select(
             "customer_id", "line_no", "transaction_date", revenue_change().alias("amount")
         )
-        if totals.exists():
-            known = totals.read(purchases.select("customer_id").distinct())
-            purchases = lookup(purchases, known, ["customer_id"], "left")
-        else:
-            purchases = purchases.withColumn("earlier_total", F.lit(0))
-        # Customers at the top are left out for good, which soon includes all the busiest.
-        climbing = purchases.withColumn("earlier_total", money.as_total(F.col("earlier_total"))).where(
-            F.col("earlier_total") < self.thresholds.high
-        )
-        ledger = scan_in_order(
+        # Customers who have reached the top are left out for good, and the busiest soon have.
+        climbing = _with_standing(purchases, standings).where(F.col("peak") < self.thresholds.high)
+        climb = scan_in_order(
             climbing,
             group_by=["customer_id"],
             order_by=["line_no"],
-            running={"batch_total": F.col("amount")},
-        ).withColumn("running_total", money.as_total(F.expr("earlier_total + batch_total")))
-
-        self.warehouse.append(self.UPGRADES_TABLE, self._new_upgrades(ledger))
-        new_total = money.as_total(F.max("earlier_total") + F.sum("amount"))
-        totals.upsert(ledger.groupBy("customer_id").agg(new_total.alias("earlier_total")))
+            running={"added": F.col("amount")},
+        ).withColumn("running_total", money.as_total(F.expr("total + added")))
+
+        self.warehouse.append(self.UPGRADES_TABLE, self._upgrades(climb))
+        standings.upsert(
+            climb.groupBy("customer_id").agg(
+                F.max_by("running_total", "line_no").alias("total"),
+                F.max(F.greatest("running_total", "peak")).alias("peak"),
+            )
+        )
 
     def read_result(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.UPGRADES_TABLE)
 
-    def _new_upgrades(self, ledger: DataFrame) -> DataFrame:
-        levels = F.create_map(
-            F.lit(money.MEDIUM_VALUE),
-            F.lit(self.thresholds.medium),
-            F.lit(money.HIGH_VALUE),
-            F.lit(self.thresholds.high),
+    def _upgrades(self, climb: DataFrame) -> DataFrame:
+        levels = F.map_from_arrays(
+            F.lit([money.MEDIUM_VALUE, money.HIGH_VALUE]), F.lit(list(self.thresholds))
         )
-        key = ["customer_id", "customer_segment"]
         details = ("line_no", "transaction_date", "running_total")
-        upgrades = (
-            ledger.select("*", F.explode(levels).alias("customer_segment", "threshold"))
-            .where("earlier_total < threshold AND running_total >= threshold")
-            .groupBy(*key)
+        return (
+            climb.select("*", F.explode(levels).alias("customer_segment", "threshold"))
+            .where("peak < threshold AND running_total >= threshold")
+            .groupBy("customer_id", "customer_segment")
             .agg(*(F.min_by(name, "line_no").alias(name) for name in details))
         )
-        if self.UPGRADES_TABLE not in self.warehouse:
-            return upgrades
-        return upgrades.join(self.warehouse.read(self.UPGRADES_TABLE), key, "left_anti")
+
+
+def _with_standing(purchases: DataFrame, standings: UpsertTable) -> DataFrame:
+    """Add the buyer's `total` before this batch and the `peak` that it has reached so far."""
+    if not standings.exists():
+        return purchases.withColumns(dict.fromkeys(("total", "peak"), money.as_total(F.lit(0))))
+    known = standings.read(purchases.select("customer_id").distinct())
+    return lookup(purchases, known, ["customer_id"], "left").fillna(0, ["total", "peak"])
