@@ -49,6 +49,12 @@ _FAR_DATES = ["0001-01-01", "1582-10-10", "1970-01-01", "2099-12-31", "9999-12-3
 _BAD_NUMBERS = ["0", "-3", "0.004", "$5", "4,50", "inf", "two", "1e9", "١٢", "NULL", "", None]
 _CATEGORIES = ["Toys", "toys", "\ttOYS\xa0", "OFFICE_SUPPLIES", "office supplies", "men's wear"]
 _CATEGORIES += ["3d-printers", "игры", "文具", "  ", "N/A", None]
+_NOUNS = {
+    "Toys": ["Kite", "Yoyo"],
+    "Tools": ["Saw", "Drill"],
+    "Pantry": ["Rice", "Tea"],
+    "Cycling": ["Bell", "Pump"],
+}
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -82,6 +88,41 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def patterned_tables(seed: int = 5) -> dict[str, list[tuple]]:
+    """A shop with habits for the models to find, mixed with the awkward customers and products.
+
+    Customers keep to one category and to a slow or a fast pace, and buy more at weekends; two in
+    three leave early. Names give categories away. One amount in twenty is off by a factor of ten,
+    which auditors mostly notice.
+    """
+    rng = random.Random(seed)
+    products = [
+        (1000 + n, f"{rng.choice(['Red', 'Blue'])} {rng.choice(nouns)} {n}", category, "10")
+        for n, (category, nouns) in enumerate([*_NOUNS.items()] * 40)
+    ]
+    customers, transactions, reviews = [], [], []
+    for customer in range(1000, 1240):
+        customers.append((customer, "Al", "Ek", f"c{customer}@shop.example", "2022-01-01"))
+        favourites = products[rng.randrange(len(_NOUNS)) :: len(_NOUNS)]
+        pace = rng.choice([0.04, 0.16])
+        for offset in range(366 if customer % 3 == 0 else rng.randint(30, 200)):
+            moment = datetime(2024, 1, 1, 12) + timedelta(offset)
+            if rng.random() < pace * (3 if moment.weekday() >= 5 else 1):
+                line_no, units, wrong = len(transactions), rng.randint(1, 3), rng.random() < 0.05
+                amount = 10 * units * (rng.choice([0.1, 10]) if wrong else 1)
+                day = _mostly(rng, str(moment.date()), _BAD_DATES + _FAR_DATES, 0.02)
+                cells = day, _mostly(rng, str(units), _BAD_NUMBERS, 0.02), str(amount)
+                product = _mostly(rng, rng.choice(favourites)[0], [None, 1], 0.02)
+                transactions.append((line_no, None, customer, product, *cells, moment))
+                reviews.append((line_no, _mostly(rng, wrong, [None, False])))
+    return {
+        "raw_customers": customers + _awkward_customers(rng),
+        "raw_products": products + _awkward_products(rng),
+        "raw_transactions": transactions,
+        "transaction_reviews": rng.choices(reviews, k=len(reviews) // 2),
+    }
+
+
 def _mostly(rng: random.Random, usual, oddities: Sequence, share: float = 0.08):
     return rng.choice(oddities) if rng.random() < share else usual
 

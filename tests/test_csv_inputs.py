@@ -1,6 +1,9 @@
 """Reading an input folder. The damaged files are made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -51,6 +54,19 @@ def test_fields_are_bound_by_name(spark, tmp_path, ending, whole_file_bytes):
     ]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_quoted_text_is_kept_but_for_the_files_own_record_ending(spark, tmp_path, ending):
+    rng = random.Random(4)
+    pieces = [*'",\\\n\r\t #a', "\r\n", "\U0001f600"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(900)]
+    rows = [(n, *texts[n::300]) for n in range(300)]
+    content = io.StringIO()
+    writer = csv.writer(content, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+    writer.writerows([PRODUCT_HEADER.strip().split(","), *rows])
+    expected = [(n, *(text.replace(ending, "\n") for text in cells)) for n, *cells in rows]
+    assert rows_of(read_products(spark, tmp_path, content.getvalue())) == expected
+
+
 def test_first_of_equal_header_names_counts(spark, tmp_path):
     products = read_products(spark, tmp_path, "price," + PRODUCT_HEADER + "1,7,Pen,toys,2\n")
     assert products.first()["price"] == "1"

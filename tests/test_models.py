@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import patterned_tables, write_tables
 from tests.support import MANY_TASKS, frame, rows_of
 from tillroll.learning import anomalies, categories, clusters, forecast, outlook, recommendations
 from tillroll.plans.retail_data import RetailData
@@ -22,13 +23,23 @@ MODELS = [query for query in all_queries().values() if query.__module__ == model
 
 
 @pytest.fixture(scope="module")
-def facts(spark, medium_dir):
-    return materialize(RetailData(spark, medium_dir).facts)
+def patterned_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("patterned"), **patterned_tables())
+
+
+@pytest.fixture(scope="module", params=["patterned_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def facts(spark, data_dir):
+    return materialize(RetailData(spark, data_dir).facts)
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, medium_dir, facts):
-    reviews = RetailData(spark, medium_dir).table("transaction_reviews")
+def labelled(spark, data_dir, facts):
+    reviews = RetailData(spark, data_dir).table("transaction_reviews")
     return anomalies.labelled_facts(facts, reviews, VERDICT_TEST_START)
 
 
@@ -39,8 +50,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return wins / (positives * (~labels).sum())
 
 
-def test_classifier_ranks_held_out_anomalies_first(spark, medium_dir, facts, tmp_path):
-    result = models.anomaly_classifier(spark, medium_dir, str(tmp_path))
+def test_classifier_ranks_held_out_anomalies_first(spark, data_dir, facts, tmp_path):
+    result = models.anomaly_classifier(spark, data_dir, str(tmp_path))
     scored = result.toPandas()
     held_out = scored[scored.role == "test"]
     assert scored.score.between(0, 1).all()
@@ -63,8 +74,8 @@ def test_classifier_copes_with_verdicts_of_one_class(labelled, tmp_path):
     assert 0 < score < 0.01
 
 
-def test_unlabelled_scores_find_what_auditors_find(spark, medium_dir, labelled):
-    scored = models.unlabelled_anomaly_scores(spark, medium_dir).toPandas()
+def test_unlabelled_scores_find_what_auditors_find(spark, data_dir, labelled):
+    scored = models.unlabelled_anomaly_scores(spark, data_dir).toPandas()
     judged = scored.merge(labelled.select("line_no", "label").dropna().toPandas())
     assert area_under_roc(judged.score, judged.label) >= 0.8
     flags = scored.sort_values(["score", "line_no"], ascending=[False, True]).flagged.tolist()
@@ -79,9 +90,7 @@ def test_equal_scores_flag_the_lowest_lines(spark):
     assert rows_of(flagged.select("line_no")) == [(0,), (1,), (2,)]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
-def test_five_tight_clusters_whatever_the_partitioning(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_five_tight_clusters_whatever_the_partitioning(spark, data_dir):
     result = models.customer_behaviour_clusters(spark, data_dir)
     table = result.toPandas()
     logs = np.log1p(table[list(clusters.MEASURES)].astype(float))
@@ -98,8 +107,8 @@ def test_identical_customers_share_a_cluster(spark):
     assert {row.cluster for row in clusters.behaviour_clusters(same).collect()} == {0}
 
 
-def test_repeat_purchases_are_ranked_and_calibrated(spark, medium_dir):
-    table = models.repeat_purchase_prediction(spark, medium_dir).toPandas()
+def test_repeat_purchases_are_ranked_and_calibrated(spark, data_dir):
+    table = models.repeat_purchase_prediction(spark, data_dir).toPandas()
     assert area_under_roc(table.probability, table.bought_again) >= 0.8
     assert table.probability.mean() == pytest.approx(table.bought_again.mean(), abs=0.1)
 
@@ -115,10 +124,10 @@ def test_predicted_value_adds_up_and_finds_the_best_customers(facts, buyer):
     assert table.nlargest(len(table) // 5, "predicted_revenue").actual_revenue.sum() >= 0.6 * actual
 
 
-def test_forecast_beats_repeating_the_last_week(spark, medium_dir, facts):
+def test_forecast_beats_repeating_the_last_week(spark, data_dir, facts):
     days = facts.groupBy("category", "transaction_date").agg(F.sum("amount").cast("double"))
     revenue = defaultdict(float, {row[:2]: row[2] for row in days.collect()})
-    rows = models.category_revenue_forecast(spark, medium_dir).collect()
+    rows = models.category_revenue_forecast(spark, data_dir).collect()
     known = {category for category, day in revenue if day < LAST_QUARTER_START}
     assert len(rows) == 28 * len(known)
     error = naive_error = 0.0
@@ -141,8 +150,8 @@ def histories_and_offers(spark, data_dir):
     return earlier, later, offers
 
 
-def test_recommendations_beat_the_best_seller_list(spark, medium_dir):
-    earlier, later, offers = histories_and_offers(spark, medium_dir)
+def test_recommendations_beat_the_best_seller_list(spark, data_dir):
+    earlier, later, offers = histories_and_offers(spark, data_dir)
     buyers = pd.Series([product for owned in earlier.values() for product in owned]).value_counts()
     best_sellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
     plain = {c: [p for p in best_sellers if p not in owned][:10] for c, owned in earlier.items()}
@@ -180,13 +189,13 @@ def test_predictions_depend_neither_on_the_future_nor_on_partitioning(spark, fac
         assert rows_of(predict(past, LAST_QUARTER_START).drop(*outcomes)) == informed
 
 
-def test_held_out_categories_are_recovered_in_any_case(spark, medium_dir):
-    result = models.unknown_category_prediction(spark, medium_dir)
+def test_held_out_categories_are_recovered_in_any_case(spark, data_dir):
+    result = models.unknown_category_prediction(spark, data_dir)
     table = result.toPandas()
     held_out = table[table.role == "test"]
     assert (held_out.predicted_category == held_out.category).mean() >= 0.65
     assert set(table.predicted_category) <= set(table[table.role == "train"].category)
-    products = RetailData(spark, medium_dir).products
+    products = RetailData(spark, data_dir).products
     shouted = products.withColumn("product_name", F.upper("product_name"))
     assert rows_of(categories.predict_categories(shouted)) == rows_of(result)
 

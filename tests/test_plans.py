@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import final_plan
-from tillroll.operators.frames import lookup
+from tests.support import final_plan, rows_of
+from tillroll.operators.frames import MAX_BROADCAST_KEYS, lookup, narrow_to_keys
 from tillroll.queries import cleaning, products, revenue
 from tillroll.queries.catalogue import all_queries
 from tillroll.session import settings
@@ -29,6 +29,14 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     assert "skew=true" in plan
 
 
+@pytest.mark.parametrize("key_count", [3, MAX_BROADCAST_KEYS + 1])
+def test_batch_keys_are_broadcast_only_while_they_are_few(spark, key_count):
+    narrowed = narrow_to_keys(spark.range(1000), spark.range(3), key_count)
+    with settings(spark, AS_IF_HUGE):
+        assert ("BroadcastHashJoin" in final_plan(narrowed)) == (key_count == 3)
+    assert rows_of(narrowed) == [(0,), (1,), (2,)]
+
+
 def test_copies_are_merged_before_they_are_shuffled(spark, small_dir):
     plan = final_plan(cleaning.clean_transactions(spark, small_dir))
     assert "partial_min_by" in plan and plan.count("Exchange") == 1

@@ -1,5 +1,7 @@
 """Publishing tables, upserting into them and scratch space."""
 
+import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -77,6 +79,15 @@ def test_all_four_csv_exports_read_back_without_loss(spark, awkward_dir, tmp_pat
         assert headers == {",".join(original.columns)}
 
 
+def test_any_text_survives_a_csv_table(spark, tmp_path):
+    rng = random.Random(2)
+    pieces = [*'",\\\n\r\t #a\0\x85', "\r\n", "\N{BYTE ORDER MARK}", "\U0001f600"]
+    texts = [None, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(4000))]
+    rows = frame(spark, "first string, second string", pairwise(texts))
+    stored = Warehouse(spark, tmp_path).replace("texts", rows, file_format="csv")
+    assert rows_of(stored) == rows_of(rows)
+
+
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     outside = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):

@@ -75,7 +75,7 @@ def arriving(spark, received_at, *purchases):
 def test_every_row_is_either_loaded_or_set_aside_once(data, run_disturbed):
     job = run_disturbed(with_parents(TransactionStream, data), scattered(data.raw_transactions))
     assert rows_of(job.result()) == rows_of(data.transactions)
-    rejected = job.published().read(job.REJECTED_TABLE).where("reason IS NOT NULL")
+    rejected = job.warehouse.read(job.REJECTED_TABLE).where("reason IS NOT NULL")
     lines = rejected.select("line_no").union(job.result().select("line_no"))
     assert rows_of(lines) == rows_of(data.raw_transactions.select("line_no"))
 
@@ -156,7 +156,7 @@ def test_rows_are_late_from_six_on_the_next_morning(spark, run_disturbed):
         (date(2024, 3, 5), 3, 2, 10, 15),
         (date(2024, 3, 9), 1, 0, 0, -3),
     ]
-    assert rows_of(job.published().read(job.LATE_TABLE).select("line_no")) == [(3,), (5,)]
+    assert rows_of(job.warehouse.read(job.LATE_TABLE).select("line_no")) == [(3,), (5,)]
 
 
 def test_delivery_files_are_ingested_once_in_any_order(spark, small_dir, run_disturbed):
@@ -164,7 +164,7 @@ def test_delivery_files_are_ingested_once_in_any_order(spark, small_dir, run_dis
     job = run_disturbed(partial(DeliveryStream, spark), scattered(files, "file_id"))
     expected = plain_python.delivery_progress(plain_python.delivery_files(small_dir))
     assert_same_rows(job.result(), expected)
-    stored = job.published()
+    stored = job.warehouse
     staged = sum(stored.read(f"staged_{table}").count() for table in INPUT_COLUMNS)
     assert staged == sum(row[4] for row in expected)
     assert stored.read(REJECTED_FILES_TABLE).count() == sum(row[3] for row in expected) > 0
@@ -175,4 +175,4 @@ def test_a_backlog_is_taken_in_batches_of_limited_size(spark, tmp_path):
     rows.repartition(3).write.parquet(str(tmp_path / "landing"))
     job = LateArrivalStream(spark, tmp_path / "landing", tmp_path / "out", max_files_per_batch=1)
     job.catch_up()
-    assert (job.published().release, job.result().first().row_count) == (3, 30)
+    assert (job.warehouse.release, job.result().first().row_count) == (3, 30)

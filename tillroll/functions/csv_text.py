@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options that make Spark's CSV reader and writer double quotes, and treat nothing else as special.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"[^,\r\n]*+"

@@ -100,10 +100,11 @@ def upsert_stored_revenue(fresh: DataFrame, output_dir: str) -> DataFrame:
 
 
 def write_load_reports(tables: LoadedTables, output_dir: str) -> DataFrame:
-    """Write the summary file and the revenue export of a load, and return the export."""
+    """Write a load's summary file and its revenue export, by customer id; return the export."""
     reports.write_summary(data_summary(tables), output_dir)
+    in_order = tables._replace(customer_revenue=tables.customer_revenue.orderBy("customer_id"))
     export_dir = f"{output_dir}/{reports.EXPORT_FOLDER}"
-    return reports.export_tables(tables, export_dir, [REVENUE_TABLE])[REVENUE_TABLE]
+    return reports.export_tables(in_order, export_dir, [REVENUE_TABLE])[REVENUE_TABLE]
 
 
 def _refuse_if_invalid(warehouse: Warehouse) -> None:

@@ -18,7 +18,7 @@ from tillroll.functions.cells import read_date
 from tillroll.functions.months import month_label
 from tillroll.operators import cleaning, rejects
 from tillroll.operators.cleaning import PURCHASE_KEY
-from tillroll.operators.frames import lookup, narrow_to_keys
+from tillroll.operators.frames import narrow_to_keys, union_all
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
 from tillroll.scratch import materialize
@@ -41,10 +41,21 @@ class TransactionLedger:
         self._warehouse = warehouse
         self._max_folders_per_month = max_folders_per_month
 
+    def exists(self) -> bool:
+        return LEDGER_TABLE in self._warehouse
+
     def entries(self, months: Collection[str] | None = None) -> DataFrame:
         """All entries, or those of some months."""
         return self._warehouse.read(LEDGER_TABLE, months)
 
+    def entries_like(self, keys: DataFrame) -> DataFrame:
+        """The entries that agree with a row of `keys`, which include `transaction_date`.
+
+        Only the months of those dates are read. Very rarely, an unrelated entry comes along.
+        """
+        months = rows_per_month(keys)
+        return narrow_to_keys(self.entries(months), keys, months.total())
+
     def transactions(self) -> DataFrame:
         """The valid transactions among all rows merged so far."""
         return _not_displaced(self.entries()).where("reason IS NULL").select(*TRANSACTION_COLUMNS)
@@ -52,17 +63,14 @@ class TransactionLedger:
     def merge(self, batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         """Merge raw transactions and return the new entries. Merging them again adds none."""
         dated = cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS))
-        arrivals = with_parent_flags(cleaning.keep_first_copies(dated), customers, products).select(
-            *TRANSACTION_COLUMNS, rejects.first_copy_defect().alias("reason")
-        )
-        if LEDGER_TABLE not in self._warehouse:
-            return self._append(_displacing_nothing(arrivals))
-        rivals = self._stored_copies(dated)
-        entries = self._append(
-            lookup(arrivals, rivals, PURCHASE_KEY, "left", nulls_match=True).where(
-                "displaced IS NULL OR line_no < displaced.line_no"
-            )
+        if self.exists():
+            winners = _new_first_copies(dated, self.entries_like(dated.select(*PURCHASE_KEY)))
+        else:
+            winners = _displacing_nothing(cleaning.keep_first_copies(dated))
+        checked = with_parent_flags(winners, customers, products).withColumn(
+            "reason", rejects.first_copy_defect()
         )
+        entries = self._warehouse.append(LEDGER_TABLE, _as_entries(checked), "month")
         folders = Counter(self._warehouse.partitions(LEDGER_TABLE))
         self.rewrite([month for month, n in folders.items() if n > self._max_folders_per_month])
         return entries
@@ -73,24 +81,6 @@ class TransactionLedger:
             rows = _as_entries(_displacing_nothing(_not_displaced(self.entries(months))))
             self._warehouse.replace_partitions(LEDGER_TABLE, rows, "month", months)
 
-    def _append(self, rows: DataFrame) -> DataFrame:
-        return self._warehouse.append(LEDGER_TABLE, _as_entries(rows), "month")
-
-    def _stored_copies(self, dated: DataFrame) -> DataFrame:
-        """The stored first copy of each purchase in `dated`, as the struct `displaced`."""
-        months = rows_per_month(dated)
-        first_copy = F.expr(
-            """struct(min(line_no) AS line_no,
-                      min_by(transaction_id, line_no) AS transaction_id,
-                      min_by(quantity, line_no) AS quantity,
-                      min_by(reason IS NULL, line_no) AS loaded)"""
-        )
-        return (
-            narrow_to_keys(self.entries(months), dated.select(*PURCHASE_KEY), months.total())
-            .groupBy(*PURCHASE_KEY)
-            .agg(first_copy.alias("displaced"))
-        )
-
 
 def rows_per_month(dated: DataFrame) -> Counter[str]:
     """How many transactions are dated in each month. The calendar bounds the size of the answer."""
@@ -124,6 +114,32 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     return not_loaded.union(displaced.to(not_loaded.schema.toNullable()))
 
 
+def _new_first_copies(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+    """The arrivals that precede all other copies, each with the stored copy that it displaces."""
+    stored = entries.selectExpr(
+        *TRANSACTION_COLUMNS, "line_no AS stored_line", "reason IS NULL AS loaded"
+    )
+    return (
+        union_all([arrivals, stored])
+        .groupBy(*PURCHASE_KEY)
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.min_by("transaction_id", "line_no").alias("transaction_id"),
+            F.min_by("quantity", "line_no").alias("quantity"),
+            F.struct(
+                F.min("stored_line"),
+                F.min_by("transaction_id", "stored_line"),
+                F.min_by("quantity", "stored_line"),
+                F.min_by("loaded", "stored_line"),
+            )
+            .cast(_DISPLACED_TYPE)
+            .alias("rival"),
+        )
+        .where("rival.line_no IS NULL OR line_no < rival.line_no")
+        .withColumn("displaced", F.expr("if(rival.line_no IS NULL, NULL, rival)"))
+    )
+
+
 def _not_displaced(entries: DataFrame) -> DataFrame:
     # Written out first, so that Spark sees how short the list is and leaves the ledger unshuffled.
     displaced = materialize(entries.select("displaced.line_no").dropna())

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT category, date_trunc('month', transaction_date) + to_months(shift) AS start, amount, shift
+    SELECT category, date_trunc('month', transaction_date) + to_months(shift) AS start,
+           amount, shift
     FROM (SELECT *, unnest([0, 1]) AS shift FROM transaction_facts)
 ),
 cumulative AS (

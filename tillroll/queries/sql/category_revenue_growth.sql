@@ -6,8 +6,8 @@ WITH totals AS (
 SELECT t.category, t.month, t.revenue::DECIMAL(20, 2) AS revenue,
        (t.revenue - m.revenue)::DOUBLE / m.revenue AS month_growth,
        (t.revenue - y.revenue)::DOUBLE / y.revenue AS year_growth,
-       (sum(t.revenue) OVER (PARTITION BY t.category, year(t.start) ORDER BY t.start))::DECIMAL(20, 2)
-           AS year_to_date,
+       (sum(t.revenue) OVER (PARTITION BY t.category, year(t.start) ORDER BY t.start))
+           ::DECIMAL(20, 2) AS year_to_date,
        t.revenue::DOUBLE / sum(t.revenue) OVER (PARTITION BY t.month) AS month_share
 FROM totals t
 LEFT JOIN totals m ON m.category = t.category AND m.start = t.start - INTERVAL 1 MONTH

@@ -1,5 +1,6 @@
 WITH dates AS (
-    SELECT line_no, transaction_date AS value, received_at::DATE AS arrival, unnest(range(5)) AS rank,
+    SELECT line_no, transaction_date AS value, received_at::DATE AS arrival,
+           unnest(range(5)) AS rank,
            unnest(['outer_blanks', 'time_of_day', 'no_separators', 'month_first', 'day_first'])
                AS defect,
            unnest([
@@ -18,8 +19,9 @@ WHERE regexp_full_match(rewritten, '\d{4}-\d\d?-\d\d?') AND reading >= DATE '000
 QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY abs(reading - arrival), rank) = 1
 UNION ALL
 SELECT line_no, 'quantity', quantity, 'number_word',
-       list_position(['one', 'two', 'three', 'four', 'five', 'six', 'seven', 'eight', 'nine', 'ten'],
-                     lower(trim(quantity, ' ')))::VARCHAR AS suggestion
+       list_position(
+           ['one', 'two', 'three', 'four', 'five', 'six', 'seven', 'eight', 'nine', 'ten'],
+           lower(trim(quantity, ' ')))::VARCHAR AS suggestion
 FROM raw_transactions
 WHERE suggestion IS NOT NULL
 UNION ALL

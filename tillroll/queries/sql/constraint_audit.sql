@@ -17,14 +17,18 @@ FROM (
            count(*) FILTER (quantity <= 0) AS "transactions positive quantity",
            count(*) FILTER (amount <= 0) AS "transactions positive amount",
            (SELECT count(customer_id) FROM valid_transactions
-            ANTI JOIN clean_customers USING (customer_id)) AS "transactions foreign_key customer_id",
+            ANTI JOIN clean_customers USING (customer_id))
+               AS "transactions foreign_key customer_id",
            (SELECT count(product_id) FROM valid_transactions
-            ANTI JOIN clean_products USING (product_id)) AS "transactions foreign_key product_id"
+            ANTI JOIN clean_products USING (product_id))
+               AS "transactions foreign_key product_id"
     FROM (SELECT * EXCLUDE (line_no) FROM valid_transactions)
     UNION ALL BY NAME
     SELECT count(*) - count(COLUMNS('(.*)')) AS "customer_revenue not_null \1",
-           count(customer_id) - count(DISTINCT customer_id) AS "customer_revenue unique customer_id",
-           (SELECT count(customer_id) FROM merged_revenue ANTI JOIN clean_customers USING (customer_id))
+           count(customer_id) - count(DISTINCT customer_id)
+               AS "customer_revenue unique customer_id",
+           (SELECT count(customer_id) FROM merged_revenue
+            ANTI JOIN clean_customers USING (customer_id))
                AS "customer_revenue foreign_key customer_id"
     FROM merged_revenue
 )

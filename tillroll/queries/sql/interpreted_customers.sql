@@ -1,6 +1,6 @@
 -- Every raw customer with what each cleaning rule makes of it.
 SELECT *,
-       coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?'), false)
+       regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?') IS TRUE
            AS has_valid_email,
        CASE WHEN first_name NOT IN (FROM missing_markers) THEN first_name ELSE 'Unknown' END
            AS filled_first_name,

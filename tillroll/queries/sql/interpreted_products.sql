@@ -7,7 +7,8 @@ SELECT p.* EXCLUDE (stripped),
             WHEN stripped = '' THEN ''
             ELSE array_to_string([
                 upper(run[1]) || lower(run[2:])
-                FOR run IN regexp_extract_all(stripped, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+')
+                FOR run IN regexp_extract_all(
+                    stripped, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+')
             ], '') END AS standard_category,
        n.number AS price_value
 FROM (

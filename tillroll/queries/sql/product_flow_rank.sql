@@ -29,7 +29,8 @@ scores AS (
     WHERE iteration < 20
 )
 SELECT product_id,
-       (SELECT ifnull(sum(weight), 0)::BIGINT FROM links WHERE target = product_id) AS incoming_weight,
+       (SELECT ifnull(sum(weight), 0)::BIGINT FROM links WHERE target = product_id)
+           AS incoming_weight,
        score
 FROM scores
 WHERE iteration = 20

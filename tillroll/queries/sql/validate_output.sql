@@ -22,6 +22,7 @@ SELECT stage, check_name, violations, violations = 0 AS passed,
 FROM (
     SELECT stage, unnest(counts) AS violations, unnest(range(6)) AS check_no,
            unnest(['customers_empty', 'products_empty', 'transactions_empty',
-                   'customer_revenue_empty', 'email_without_at', 'amount_not_positive']) AS check_name
+                   'customer_revenue_empty', 'email_without_at', 'amount_not_positive'])
+               AS check_name
     FROM stages
 )

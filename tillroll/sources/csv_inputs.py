@@ -1,6 +1,7 @@
 """The input folder of a batch load: `customers.csv`, `products.csv` and `transactions.csv`.
 
 Each of the three is a CSV file with a header, or a folder of such files with the same header.
+Where a file's own record ending, CRLF or CR, occurs inside quotes, it is read as a line feed.
 """
 
 from __future__ import annotations
@@ -60,10 +61,10 @@ class InputFolder:
             self._path(table),
             schema=StructType([StructField(n, StringType()) for n in (*names, _UNEVEN_RECORD)]),
             header=True,
-            escape='"',
             multiLine=not self._should_split(table, sizes),
             enforceSchema=names != header,
             columnNameOfCorruptRecord=_UNEVEN_RECORD,
+            **csv_text.DOUBLED_QUOTES,
         )
         numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
         if table == "transactions" and "line_no" in names:

@@ -12,6 +12,7 @@ and a job that fails before then has changed nothing::
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterable
 from typing import Any, TypedDict
@@ -19,9 +20,10 @@ from typing import Any, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.functions.csv_text import DOUBLED_QUOTES
 from tillroll.sources.files import Folder
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {**DOUBLED_QUOTES, "header": True, "lineSep": "\n"}
 
 WRITE_OPTIONS = {
     "parquet": {},
@@ -74,6 +76,12 @@ class Warehouse:
         record = self.folder.read_record(_release_file(self.release)) if self.release else {}
         self.tables, self.notes = record.get("tables", {}), record.get("notes", {})
 
+    def as_published(self) -> Warehouse:
+        """The folder as any other reader finds it now, without this object's unpublished writes."""
+        view = copy.copy(self)
+        view.refresh()
+        return view
+
     def publish(self) -> None:
         """Make all writes visible at once. Fails if another job has published in the meantime."""
         record = {"tables": self.tables, "notes": self.notes}

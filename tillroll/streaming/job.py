@@ -52,11 +52,7 @@ class StreamingJob(ABC):
 
     def result(self) -> DataFrame:
         """The job's table as last published. Safe to call while the job is running."""
-        return self.read_result(self.published())
-
-    def published(self) -> Warehouse:
-        """The output folder as any other reader finds it."""
-        return Warehouse(self.spark, self.warehouse.folder.path)
+        return self.read_result(self.warehouse.as_published())
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: every `interval`, or else until the landed files are done."""

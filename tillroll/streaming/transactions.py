@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.money import DEFAULT_THRESHOLDS, SegmentThresholds
 from tillroll.operators.facts import product_dimension
-from tillroll.operators.frames import lookup, narrow_to_keys, union_all
+from tillroll.operators.frames import lookup, union_all
 from tillroll.operators.ordering import scan_in_order
 from tillroll.operators.revenue import REVENUE_COLUMNS
 from tillroll.plans.incremental import revenue_increments
-from tillroll.plans.ledger import TransactionLedger, revenue_change, rows_per_month, rows_set_aside
+from tillroll.plans.ledger import TransactionLedger, revenue_change, rows_set_aside
 from tillroll.scratch import materialize
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
@@ -138,27 +138,27 @@ class DailyCategoryRevenueStream(LedgerStream):
         # A buyer is gained or lost when their count for the day and category leaves or reaches
         # zero. Only the changed visits are looked up in the ledger; no day is counted afresh.
         visit = ["customer_id", "transaction_date"]
-        changes = entries.where("count_change <> 0").select(
-            *visit, "product_id", "count_change", revenue_change().alias("revenue_change")
-        )
-        months = rows_per_month(changes)
-        history = narrow_to_keys(
-            self.ledger.entries(months), changes.select(*visit), months.total()
-        ).selectExpr(*visit, "product_id", "count_change AS valid")
+        changed = entries.where("count_change <> 0")
+        rows = changed.selectExpr(*visit, "product_id", "amount", "count_change", "0 AS had")
+        earlier = TransactionLedger(self.warehouse.as_published())
+        if earlier.exists():
+            history = earlier.entries_like(changed.select(*visit))
+            counted = history.selectExpr(*visit, "product_id", "count_change AS had")
+            rows = union_all([rows, counted])
         categories = product_dimension(self.products).select("product_id", "category")
         increments = (
-            lookup(union_all([changes, history]), categories, ["product_id"])
+            lookup(rows, categories, ["product_id"])
             .groupBy(*self._KEY, "customer_id")
             .agg(
-                F.sum("revenue_change").alias("revenue_change"),
-                F.zeroifnull(F.sum("count_change")).alias("count_change"),
-                F.sum("valid").alias("valid"),
+                F.sum(revenue_change()).alias("revenue"),
+                F.zeroifnull(F.sum("count_change")).alias("gained"),
+                F.sum("had").alias("had"),
             )
             .groupBy(*self._KEY)
             .agg(
-                money.total("revenue_change").alias("revenue"),
-                F.sum("count_change").alias("transaction_count"),
-                F.expr("sum(int(valid > 0) - int(valid > count_change)) AS unique_customers"),
+                money.total("revenue").alias("revenue"),
+                F.sum("gained").alias("transaction_count"),
+                F.expr("sum(int(had + gained > 0) - int(had > 0)) AS unique_customers"),
             )
         )
         self._table(self.warehouse).add(materialize(increments))
