@@ -2,6 +2,7 @@
 
 A model learns from one quarter earlier: it is shown the customers as they stood then, and the
 quarter that followed. Nothing dated on or after the start of the predicted quarter reaches it.
+Features are paces rather than totals, so they mean the same after a further quarter of history.
 """
 
 from __future__ import annotations
@@ -16,33 +17,33 @@ from tillroll.learning.linear import Features, fit_least_squares, fit_logistic
 from tillroll.scratch import materialize
 
 _QUARTER_MONTHS = 3
-_LOOKBACK_DAYS = (30, 91, 182, 365)
+_QUARTER_DAYS = 91
+_LONGEST_HISTORY_DAYS = 2 * 365
 
 
 def repeat_purchase_prediction(transactions: DataFrame, quarter_start: date) -> DataFrame:
     """Each earlier buyer's `probability` of buying in the quarter, and whether they did."""
     earlier, current = _standings(_visits(transactions), quarter_start)
-    bought_again = F.col("next_visits") > 0
-    model = fit_logistic(earlier, _habits(), bought_again)
     return current.select(
-        "customer_id",
-        bought_again.alias("bought_again"),
-        model.probability(_habits()).alias("probability"),
+        "customer_id", "bought_again", _learn_probability(earlier).alias("probability")
     )
 
 
 def customer_value_prediction(transactions: DataFrame, quarter_start: date) -> DataFrame:
     """Each earlier buyer's predicted and actual revenue in the quarter.
 
-    The model is linear in past purchases and spending, so it also holds for an account a million
+    The prediction is the probability of buying again times what the customer's own pace of spending
+    and of purchasing suggests. Being linear in the pace, it also holds for an account a million
     times the usual size. Last year's seasonal swing is applied on top.
     """
     visits = _visits(transactions)
     earlier, current = _standings(visits, quarter_start)
+    probability = _learn_probability(earlier)
+    features = {name: probability * F.col(name) for name in ("spending_pace", "purchase_pace")}
     # The variance of a customer's revenue grows with their number of purchases.
-    weight = 1 / (1 + F.col("purchases_365d"))
-    model = fit_least_squares(earlier, _volumes(), F.col("next_spent"), weight)
-    predicted = F.greatest(model.margin(_volumes()), F.lit(0.0))
+    weight = 1 / (1 + F.col("purchase_pace"))
+    model = fit_least_squares(earlier, features, F.col("next_spent"), weight)
+    predicted = F.greatest(model.margin(features), F.lit(0.0))
     return current.select(
         "customer_id",
         F.col("next_spent").alias("actual_revenue"),
@@ -65,58 +66,53 @@ def _standings(visits: DataFrame, quarter_start: date) -> tuple[DataFrame, DataF
 
 
 def _standing(visits: DataFrame, start: Column) -> DataFrame:
-    """Each customer's record before `start`, and as `next_*` that of the quarter from `start`."""
+    """Each customer's record before `start`, and what they did in the quarter from `start`."""
     age, spent = F.col("age"), F.col("spent")
     past = age > 0
-    recent = {days: age.between(1, days) for days in _LOOKBACK_DAYS}
+    past_age = F.when(past, age)
+    # A visit counts half after a quarter, so one with a mistyped year counts for nothing.
+    # Decimals add up to the same sum in any order.
+    fading = F.pow(0.5, past_age / _QUARTER_DAYS).cast("decimal(7,6)")
+    # A quarter is added to everyone's history, so that a single visit has a pace too.
+    known_days = F.max(past_age) + _QUARTER_DAYS
+    known_share = 1 - F.pow(0.5, known_days / _QUARTER_DAYS)
     return (
         visits.where(F.col("day") < F.add_months(start, _QUARTER_MONTHS))
         .withColumn("age", F.datediff(start, "day"))
         .groupBy("customer_id")
         .agg(
-            F.count_if(past).alias("visits"),
-            money.total(F.when(past, spent)).alias("spent"),
-            money.total(F.when(recent[365], spent)).alias("spent_365d"),
-            F.min(F.when(past, age)).alias("days_since_last"),
-            F.max(F.when(past, age)).alias("days_since_first"),
-            *(F.count_if(within).alias(f"visits_{days}d") for days, within in recent.items()),
-            *(
-                F.sum(F.when(within, F.col("purchases")).otherwise(0)).alias(f"purchases_{days}d")
-                for days, within in recent.items()
-            ),
-            F.count_if(~past).alias("next_visits"),
+            F.count_if(past_age <= _LONGEST_HISTORY_DAYS).alias("visits"),
+            F.sum(fading).alias("recent_visits"),
+            (F.sum(fading * F.col("purchases")) / known_share).alias("purchase_pace"),
+            (F.sum(fading * spent) / known_share).alias("spending_pace"),
+            F.min(past_age).alias("idle_days"),
+            (known_days - F.min(past_age)).alias("active_days"),
+            F.bool_or(~past).alias("bought_again"),
             money.total(F.when(~past, spent)).alias("next_spent"),
         )
-        .where("visits > 0")
+        .where("idle_days IS NOT NULL")
     )
 
 
-def _habits() -> Features:
-    return {
-        "log_days_since_last": F.ln("days_since_last"),
-        "log_days_since_first": F.ln("days_since_first"),
-        "log_visits": F.ln("visits"),
-        "log_spent_per_visit": F.expr("ln(double(spent) / visits)"),
+def _learn_probability(earlier: DataFrame) -> Column:
+    """The probability of buying again, as an expression over the columns of a standing."""
+    usual_gap = F.expr(f"least(active_days, {_LONGEST_HISTORY_DAYS}) / greatest(visits, 1)")
+    features: Features = {
+        "log_usual_gap": F.ln(usual_gap),
         # How many visits the customer has missed at their usual pace: the sign of having left.
-        "log_missed_visits": F.expr("log1p(days_since_last * visits / days_since_first)"),
-        **{f"log_visits_{days}d": F.log1p(f"visits_{days}d") for days in _LOOKBACK_DAYS},
+        "log_missed_visits": F.log1p(F.col("idle_days") / usual_gap),
+        "log_recent_visits": F.log1p("recent_visits"),
     }
-
-
-def _volumes() -> Features:
-    names = ["spent_365d", *(f"purchases_{days}d" for days in _LOOKBACK_DAYS)]
-    return {name: F.col(name).cast("double") for name in names}
+    return fit_logistic(earlier, features, F.col("bought_again")).probability(features)
 
 
 def _seasonal_swing(visits: DataFrame, quarter_start: date) -> float:
-    """Revenue per trading day in this quarter last year over that in the quarter before it."""
-    day = F.col("day")
+    """Purchases per trading day in this quarter last year over those in the quarter before it."""
 
-    def daily_revenue(months_back: int) -> Column:
-        start = F.add_months(F.lit(quarter_start), -months_back)
+    def daily_purchases(months_back: int) -> Column:
+        day, start = F.col("day"), F.add_months(F.lit(quarter_start), -months_back)
         within = (day >= start) & (day < F.add_months(start, _QUARTER_MONTHS))
-        return F.avg(F.when(within, F.col("spent"))).cast("double")
+        return F.avg(F.when(within, F.col("purchases")))
 
-    days = visits.groupBy("day").agg(F.sum("spent").alias("spent"))
-    swing = F.try_divide(daily_revenue(12), daily_revenue(12 + _QUARTER_MONTHS))
-    return days.agg(swing).first()[0] or 1.0
+    days = visits.groupBy("day").agg(F.sum("purchases").alias("purchases"))
+    return days.agg(daily_purchases(12) / daily_purchases(12 + _QUARTER_MONTHS)).first()[0] or 1.0
