@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import rows_of
+from tests.plain_python import parse_csv
+from tests.support import MANY_TASKS, rows_of
 from tillroll.session import settings
 from tillroll.sources.csv_inputs import InputError, InputFolder
 
@@ -78,11 +79,38 @@ def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
         read_products(spark, tmp_path, PRODUCT_HEADER + record).collect()
 
 
-def test_a_large_file_with_line_breaks_in_fields_is_not_split(spark, tmp_path):
-    content = PRODUCT_HEADER + "".join(f'{n},"two\nlines",toys,1\n' for n in range(200))
-    with settings(spark, TINY_SPLITS):
-        products = read_products(spark, tmp_path, content, whole_file_bytes=0)
-        assert rows_of(products) == [(n, "two\nlines", "toys", "1") for n in range(200)]
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_fields_are_reassembled(spark, tmp_path, ending):
+    rng = random.Random(6)
+    fields = ['"a\nb"', '"\n"', '"x\n\n""\n,y"', '"\r\n,"', '12" disc', '"q"', "plain", '","']
+    (tmp_path / "transactions.csv").mkdir()
+    expected = []
+    for part in "ab":
+        records = [",".join([f"{n},1,1", *rng.choices(fields, k=3)]) for n in range(150, 0, -1)]
+        content = ending.join([TRANSACTION_HEADER.strip(), "", *records, ""])
+        (tmp_path / "transactions.csv" / f"{part}.csv").write_bytes(content.encode())
+        expected += [(int(row[0]), 1, 1, *row[3:]) for row in parse_csv(content)[1:]]
+    with settings(spark, TINY_SPLITS | MANY_TASKS):
+        transactions = InputFolder(spark, tmp_path, whole_file_bytes=0).read("transactions")
+        assert [row[1:] for row in rows_of(transactions)] == expected
+
+
+@pytest.mark.parametrize(
+    ("record", "error"), [('7,"Pen\n', InputError), ('7,"a\nb",toys,4,50\n', SparkRuntimeException)]
+)
+def test_a_malformed_record_fails_the_reassembly(spark, tmp_path, record, error):
+    with pytest.raises(error, match="ends inside a quoted field|Malformed record"):
+        read_products(spark, tmp_path, PRODUCT_HEADER + record, whole_file_bytes=0).collect()
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_part_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes):
+    parts = tmp_path / "products.csv"
+    parts.mkdir()
+    (parts / "a.csv").write_text(PRODUCT_HEADER + '7,"a\nb",toys,4\n')
+    (parts / "b.csv").write_text("price,product_name,category,product_id\n4,Pen,toys,8\n")
+    with pytest.raises(Exception, match="header"):
+        InputFolder(spark, tmp_path, whole_file_bytes).read("products").collect()
 
 
 def test_line_numbers_follow_the_file_across_splits(spark, tmp_path):

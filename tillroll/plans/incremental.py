@@ -36,16 +36,18 @@ class IncrementalLoad:
         self._warehouse = Warehouse(prepare_session(customers.sparkSession), output_dir)
         self._parents = (customers, products)
         self._ledger = TransactionLedger(self._warehouse)
-        self._revenue = UpsertTable(self._warehouse, "ledger_revenue", ["customer_id"])
 
     def transactions(self) -> DataFrame:
-        return self._ledger.transactions()
+        """The valid transactions of all applied batches."""
+        return TransactionLedger(self._warehouse.as_published()).transactions()
 
     def customer_revenue(self) -> DataFrame:
-        return self._revenue.read().where("transaction_count > 0")
+        """The revenue table as the last applied batch left it."""
+        return _revenue_table(self._warehouse.as_published()).read().where("transaction_count > 0")
 
     def applied_batches(self) -> list[str]:
-        return list(self._warehouse.notes.get("applied_batches", []))
+        """The names of the applied batches, in the order in which they were applied."""
+        return self._warehouse.as_published().notes.get("applied_batches", [])
 
     def apply(self, batch_name: str, batch: DataFrame, *, rewrite_months: bool = False) -> bool:
         """Merge a batch and update the revenue of its customers; return false if it was known.
@@ -54,13 +56,14 @@ class IncrementalLoad:
         month that the batch touches is rewritten whole rather than appended to.
         """
         self._warehouse.refresh()
-        if batch_name in self.applied_batches():
+        applied = self._warehouse.notes.setdefault("applied_batches", [])
+        if batch_name in applied:
             return False
         entries = self._ledger.merge(batch, *self._parents)
-        self._revenue.add(revenue_increments(entries))
+        _revenue_table(self._warehouse).add(revenue_increments(entries))
         if rewrite_months:
             self._ledger.rewrite(rows_per_month(entries))
-        self._warehouse.notes["applied_batches"] = [*self.applied_batches(), batch_name]
+        applied.append(batch_name)
         self._warehouse.publish()
         return True
 
@@ -86,6 +89,10 @@ class IncrementalLoad:
         )
 
 
+def _revenue_table(warehouse: Warehouse) -> UpsertTable:
+    return UpsertTable(warehouse, "ledger_revenue", ["customer_id"])
+
+
 def _month_totals(entries: DataFrame, state: str) -> DataFrame:
     return entries.groupBy("month").agg(
         F.sum("count_change").alias(f"rows_{state}"),

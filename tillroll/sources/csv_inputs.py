@@ -1,13 +1,11 @@
 """The input folder of a batch load: `customers.csv`, `products.csv` and `transactions.csv`.
 
 Each of the three is a CSV file with a header, or a folder of such files with the same header.
-Where a file's own record ending, CRLF or CR, occurs inside quotes, it is read as a line feed.
+Where a file's own record ending, CRLF or CR, occurs inside quotes, it may be read as a line feed.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,20 +13,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll.functions import cells, csv_text
 from tillroll.operators.frames import with_columns_once
 from tillroll.schemas import ID_COLUMNS, INPUT_COLUMNS, input_file_name
+from tillroll.sources.csv_lines import lines_to_records, with_file_position
 from tillroll.sources.files import Folder
 
-# Files up to this size are read by one task each, which also copes with line breaks in fields.
-DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
+# Files up to this size are read by one task each. Larger ones are shared out among tasks.
+DEFAULT_WHOLE_FILE_BYTES = 256 * 2**20
 
 _UNEVEN_RECORD = "_uneven_record"
 
-# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
-_ROW_BITS = 33
-_SPLIT_BITS = 29
-
 
 class InputError(ValueError):
-    """An input is absent, empty or lacks a required column."""
+    """An input is absent, empty, cut off or lacks a required column."""
 
 
 class InputFolder:
@@ -54,25 +49,16 @@ class InputFolder:
         A record with more fields than the header fails the job that reads it, since its cells
         cannot be told apart. Transactions get a `line_no` in file order, unless they bring one.
         """
-        header = self._header(table)
-        names = _distinct_names(header)
-        sizes = self._folder.data_file_sizes(input_file_name(table))
-        rows = self._spark.read.csv(
-            self._path(table),
-            schema=StructType([StructField(n, StringType()) for n in (*names, _UNEVEN_RECORD)]),
-            header=True,
-            multiLine=not self._should_split(table, sizes),
-            enforceSchema=names != header,
-            columnNameOfCorruptRecord=_UNEVEN_RECORD,
-            **csv_text.DOUBLED_QUOTES,
-        )
+        names = _distinct_names(self._header(table))
+        needs_line_no = table == "transactions" and "line_no" not in names
+        rows = self._refuse_broken_records(self._scan(table, needs_line_no), table)
+        if needs_line_no:
+            rows = rows.selectExpr("_position AS line_no", "*")
         numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
-        if table == "transactions" and "line_no" in names:
+        if table == "transactions" and not needs_line_no:
             unnumbered = F.raise_error(f"A record of {self._path(table)} has no line_no")
             numbers["line_no"] = F.coalesce(cells.read_integer("line_no"), unnumbered)
-        elif table == "transactions":
-            rows = _numbered_in_file_order(rows, sizes)
-        return with_columns_once(self._refuse_broken_records(rows, table, len(names)), numbers)
+        return with_columns_once(rows.drop("_file", "_position"), numbers)
 
     def _path(self, table: str) -> str:
         return self._folder.path_of(input_file_name(table))
@@ -94,16 +80,49 @@ class InputFolder:
         lacking = [name for name in INPUT_COLUMNS[table] if name not in header]
         return f"{self._path(table)} lacks {', '.join(lacking)}" if lacking else None
 
-    def _should_split(self, table: str, sizes: dict[str, int]) -> bool:
-        """Large files are shared out among tasks, once a scan shows that each line is a record."""
-        if max(sizes.values(), default=0) <= self._whole_file_bytes:
-            return False
-        lines = self._spark.read.text(self._path(table))
-        return lines.where(csv_text.has_unclosed_quote(F.col("value"))).count() == 0
+    def _scan(self, table: str, with_position: bool) -> DataFrame:
+        """The records as text cells, read so that no task gets a large file to itself.
+
+        Spark's reader can share a file out or allow line breaks in fields, but not both.
+        """
+        path, header = self._path(table), self._header(table)
+        sizes = self._folder.data_file_sizes(input_file_name(table))
+        is_large = max(sizes.values(), default=0) > self._whole_file_bytes
+        names = _distinct_names(header)
+        schema = StructType([StructField(n, StringType()) for n in (*names, _UNEVEN_RECORD)])
+        options = {**csv_text.DOUBLED_QUOTES, "columnNameOfCorruptRecord": _UNEVEN_RECORD}
+
+        if is_large and self._has_line_breaks_in_fields(path):
+            fields = F.from_csv("value", schema.toDDL(), options)
+            records = self._reassembled_records(path, header, sizes)
+            return with_columns_once(records, {"fields": fields}).select("fields.*", "_position")
+        rows = self._spark.read.options(**options).csv(
+            path, schema, header=True, multiLine=not is_large, enforceSchema=names != header
+        )
+        return with_file_position(rows, sizes) if with_position else rows
+
+    def _has_line_breaks_in_fields(self, path: str) -> bool:
+        lines = self._spark.read.text(path)
+        return lines.where(csv_text.has_unclosed_quote(F.col("value"))).count() > 0
+
+    def _reassembled_records(
+        self, path: str, header: list[str], sizes: dict[str, int]
+    ) -> DataFrame:
+        lines = with_file_position(self._spark.read.text(path, lineSep="\n"), sizes)
+        try:
+            records = lines_to_records(lines)
+        except EOFError as error:
+            raise InputError(f"{path}: {error}") from error
+        headers = records.groupBy("_file").agg(
+            F.min("_position").alias("_position"), F.min_by("value", "_position").alias("value")
+        )
+        if not headers.where(csv_text.split_fields(F.col("value")) != F.lit(header)).isEmpty():
+            raise InputError(f"The files of {path} have different headers")
+        return records.join(headers, "_position", "left_anti")
 
-    def _refuse_broken_records(self, rows: DataFrame, table: str, width: int) -> DataFrame:
+    def _refuse_broken_records(self, rows: DataFrame, table: str) -> DataFrame:
         record = F.col(_UNEVEN_RECORD)
-        too_long = F.size(csv_text.split_fields(record)) > width
+        too_long = F.size(csv_text.split_fields(record)) > len(self._header(table))
         broken = too_long | csv_text.has_unclosed_quote(record)
         message = F.concat(F.lit(f"Malformed record in {self._path(table)}: "), record)
         sound = F.when(record.isNotNull() & broken, F.raise_error(message)).otherwise(True)
@@ -117,27 +136,3 @@ def _distinct_names(header: list[str]) -> list[str]:
         taken = not name or name.lower() in map(str.lower, names)
         names.append(f"{name}_{position}" if taken else name)
     return names
-
-
-def _numbered_in_file_order(rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Prepend a unique `line_no` that rises, with gaps, through the files in order of name.
-
-    Its high bits say where a task's share of the input begins and its low bits count that task's
-    rows, so it needs neither a shuffle nor a counting pass, and a retried task repeats it.
-    """
-    offsets = list(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
-    files = rows.sparkSession.createDataFrame(offsets, "_file string, _file_offset bigint")
-    bytes_per_step = sum(sizes.values()) // 2**_SPLIT_BITS + 1
-    located = rows.selectExpr(
-        "*",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file",
-        "_metadata.file_block_start AS _block_offset",
-        f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
-    )
-    step = f"(_file_offset + _block_offset) DIV {bytes_per_step}"
-    # One short row per file, a list that planning the scan has already held in memory.
-    return (
-        located.join(F.broadcast(files), "_file", "left")
-        .selectExpr(f"shiftleft({step}, {_ROW_BITS}) + _row AS line_no", "*")
-        .drop("_file", "_file_offset", "_block_offset", "_row")
-    )
