@@ -122,7 +122,7 @@ def one_edit_apart(a, b):
 def test_an_edit_is_found_at_every_position(spark, rng):
     # Made-up addresses. Each is edited in one place only, so no pair is found through another.
     addresses = {"a@b.cd", "aa@b.cd", "aaa@b.cd", "x" * 900 + "@b.cd", "x" * 901 + "@b.cd"}
-    for length in range(9, 14):
+    for length in (9, 10, 11, 12, 13, 99, 100):
         for position in range(length + 1):
             for skipped in (0, 1):
                 original = "".join(rng.choices("abcdefghijklmnop", k=length))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -17,8 +17,6 @@ from tillroll.operators.frames import lookup
 from tillroll.operators.graphs import connected_components
 from tillroll.scratch import materialize
 
-_ADDRESS_PARTS = 4
-
 
 def near_duplicate_emails(customers: DataFrame) -> DataFrame:
     """All pairs of addresses that differ by one inserted, deleted or replaced character.
@@ -27,26 +25,27 @@ def near_duplicate_emails(customers: DataFrame) -> DataFrame:
     insertion if deleting a position from one gives the other. Only hashes of these variants are
     shuffled, and no more addresses can share a variant than there are characters to put in the gap.
     """
-    addresses = materialize(
-        _with_lookalike(
-            customers.groupBy(comparable_email("email").alias("email"))
-            .agg(F.count("*").alias("rows"))
-            .withColumn("address", F.xxhash64("email"))
-        )
+    addresses = (
+        customers.groupBy(comparable_email("email").alias("email"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("address", F.xxhash64("email"))
     )
-    variants = addresses.selectExpr(
-        "*", "explode(sequence(1, length(email))) AS position"
-    ).selectExpr("address", "position", "xxhash64(overlay(email, '', position, 1)) AS variant")
+    suspects = materialize(addresses.join(_parts_that_may_differ(addresses), "address"))
+    variants = suspects.selectExpr(
+        "*", "explode(sequence(kept_left + 1, length(email) - kept_right)) AS position"
+    ).select("address", "position", F.xxhash64(_deleting("email")).alias("variant"))
     replaced = variants.join(
         variants.withColumnRenamed("address", "other"), ["variant", "position"]
     ).where("address < other")
-    shortened = variants.selectExpr("address", "variant AS other")
-    details = addresses.selectExpr("address", "struct(email, rows) AS details")
+    shortened = variants.selectExpr("address", "position", "variant AS other")
+    details = suspects.selectExpr("address", "struct(email, rows) AS details").distinct()
+    # Hashes can collide, so the edit is checked on the addresses themselves.
+    confirmed = _deleting("one.email").isin(F.col("another.email"), _deleting("another.email"))
     return (
-        shortened.union(replaced.select("address", "other"))
+        shortened.union(replaced.select("address", "position", "other"))
         .join(details.toDF("other", "another"), "other")
         .join(details.toDF("address", "one"), "address")
-        .where("levenshtein(one.email, another.email, 1) = 1")
+        .where(confirmed)
         .selectExpr("least(one, another) AS a", "greatest(one, another) AS b")
         .select("a.email", "b.email", "a.rows", "b.rows")
         .toDF("email_a", "email_b", "rows_a", "rows_b")
@@ -95,21 +94,33 @@ def customer_identity_clusters(customers: DataFrame, revenue: DataFrame) -> Data
     return lookup(members, clusters, ["cluster_id"])
 
 
-def _with_lookalike(addresses: DataFrame) -> DataFrame:
-    """The few addresses that equal another outside one quarter, as any that is an edit away does.
+def _deleting(email: str) -> Column:
+    """An address without its character at `position`."""
+    return F.expr(f"overlay({email}, '', position, 1)")
+
 
-    This takes eight keys per address instead of one per character. Quarters are measured on the
-    shorter of two addresses, so each address is cut by its own length and by one less.
+def _parts_that_may_differ(addresses: DataFrame) -> DataFrame:
+    """The few parts of addresses outside which another address is the same, as a neighbour is.
+
+    This takes eight keys for an ordinary address instead of one per character; a very long one is
+    cut into more parts. Parts are measured on the shorter of two addresses, so each address is cut
+    by its own length and by one less.
     """
     masked = (
         addresses.selectExpr("*", "explode(array(length(email), length(email) - 1)) AS size")
-        .selectExpr("*", f"explode(sequence(1, {_ADDRESS_PARTS})) AS part")
+        .selectExpr("*", "greatest(4, int(sqrt(size) / 2)) AS parts")
+        .selectExpr("*", "explode(sequence(1L, parts)) AS part")
+        .selectExpr(
+            "*",
+            "int(size * (part - 1) DIV parts) AS kept_left",
+            "int(size - size * part DIV parts) AS kept_right",
+        )
         .selectExpr(
             "address",
-            f"""xxhash64(size, part,
-                         left(email, int(size * (part - 1) DIV {_ADDRESS_PARTS})),
-                         right(email, int(size - size * part DIV {_ADDRESS_PARTS}))) AS rest""",
+            "kept_left",
+            "kept_right",
+            "xxhash64(size, part, left(email, kept_left), right(email, kept_right)) AS rest",
         )
     )
     shared = masked.groupBy("rest").count().where("count > 1")
-    return addresses.join(lookup(masked, shared, ["rest"], "left_semi"), "address", "left_semi")
+    return lookup(masked, shared, ["rest"], "left_semi").drop("rest")
