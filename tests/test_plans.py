@@ -6,6 +6,9 @@ import pytest
 
 from tests.support import final_plan, rows_of
 from tillroll.operators.frames import MAX_BROADCAST_KEYS, lookup, narrow_to_keys
+from tillroll.operators.summary import data_summary, table_counts
+from tillroll.operators.validation import output_checks
+from tillroll.plans.retail_data import RetailData
 from tillroll.queries import cleaning, products, revenue
 from tillroll.queries.catalogue import all_queries
 from tillroll.session import settings
@@ -53,6 +56,18 @@ def test_revenue_reads_each_input_once_and_only_the_columns_it_needs(spark, smal
     ]
 
 
+def test_null_ids_are_dropped_in_the_scan(spark, small_dir):
+    plan = final_plan(cleaning.valid_transactions(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(product_id)]" in plan
+
+
+@pytest.mark.parametrize("load", ["first_load", "next_load"])
+@pytest.mark.parametrize("report", [data_summary, table_counts, output_checks])
+def test_reports_on_all_four_tables_clean_the_transactions_once(spark, small_dir, load, report):
+    plan = final_plan(report(getattr(RetailData(spark, small_dir), load)))
+    assert len(re.findall(r"FileScan parquet \[line_no", plan)) == 1
+
+
 def test_top_products_are_cut_down_before_the_shuffle(spark, small_dir):
     plan = final_plan(products.top_products_per_category(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -22,6 +22,11 @@ def side_by_side(single_rows: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `dropna`, whose own condition is not pushed down into Parquet scans."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 
@@ -52,7 +57,7 @@ def lookup(
     Null-safe equality partitions differently, which gives `table` the shuffle that is needed.
     """
     if not nulls_match:
-        table = table.dropna(subset=list(keys))
+        table = without_nulls(table, keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import lookup
+from tillroll.operators.frames import lookup, without_nulls
 
 
 def with_parent(
@@ -18,7 +18,7 @@ def with_parent(
 ) -> DataFrame:
     """Rows whose `id_column` occurs among the `parents` that agree with them in `scope`."""
     key = [*scope, id_column]
-    return lookup(rows.dropna(subset=key), parents.select(*key).distinct(), key, "left_semi")
+    return lookup(without_nulls(rows, key), parents.select(*key).distinct(), key, "left_semi")
 
 
 def without_parent(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:

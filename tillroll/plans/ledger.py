@@ -142,7 +142,7 @@ def _new_first_copies(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _not_displaced(entries: DataFrame) -> DataFrame:
     # Written out first, so that Spark sees how short the list is and leaves the ledger unshuffled.
-    displaced = materialize(entries.select("displaced.line_no").dropna())
+    displaced = materialize(entries.select("displaced.line_no").where("line_no IS NOT NULL"))
     return entries.join(displaced, "line_no", "left_anti")
 
 

@@ -7,9 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# One walk-in account or best seller can hold a large part of all transactions. Adaptive execution
-# splits such join partitions, but by default declines to when that costs a further shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# One walk-in account or best seller can hold a large part of all transactions, and adaptive
+# execution has to split the join partitions of such keys.
+SKEW_SETTINGS = {
+    # By default it declines to when that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # It goes by compressed size, and the rows of one key compress several times better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 # Tuning for sessions that this package starts itself. No result depends on it.
 SESSION_SETTINGS = {
