@@ -114,6 +114,8 @@ def test_frequent_sets_of_every_size(spark, rng):
 
 def one_edit_apart(a, b):
     shorter, longer = sorted((a, b), key=len)
+    if len(longer) - len(shorter) > 1:
+        return False
     if len(shorter) == len(longer):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
     return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
