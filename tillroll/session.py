@@ -38,6 +38,18 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Like `prepare_session`, but only for the duration of a block."""
+    unset = [key for key in SKEW_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        prepare_session(spark)
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def build_session(app_name: str = "tillroll") -> SparkSession:
     """Session for the command line. Master, resources and partitions are left to `spark-submit`."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
