@@ -52,6 +52,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken yet."""
+        source, target = self._locate(name), self._locate(new_name)
+        if self.exists(new_name) or not self._file_system.rename(source, target):
+            raise FileExistsError(f"Another job has already written {self.path_of(new_name)}")
+
     def read_record(self, name: str) -> Any:
         return json.loads(self.read_text(name))
 
@@ -59,10 +65,8 @@ class Folder:
         """Write a new JSON file that appears whole or not at all, and never replaces another."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         self.write_text(draft, json.dumps(record, indent=2))
-        target = self._locate(name)
-        self._file_system.mkdirs(target.getParent())
-        if self.exists(name) or not self._file_system.rename(self._locate(draft), target):
-            raise FileExistsError(f"Another job has already written {self.path_of(name)}")
+        self._file_system.mkdirs(self._locate(name).getParent())
+        self.rename(draft, name)
 
     def _locate(self, name: str) -> Any:
         return self._path_class(self.path_of(name))
