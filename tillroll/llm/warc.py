@@ -7,6 +7,7 @@ twice leaves no partial archive.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import with_match
-from tillroll.llm.texts import SLICE_BYTES
+from tillroll.llm.texts import SLICE_BYTES, sliced_udf
 from tillroll.operators.frames import lookup
 from tillroll.scratch import materialize
+from tillroll.sources.files import Folder
 
 # The header field behind each column, in the order in which they are written. The last is an
 # extension that carries the id of the row that a record was made from.
@@ -162,10 +164,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = 50_000) -> None:
-    """Write gzipped WARC files into the new folder `path`; each task writes its own rows.
+    """Write `.warc.gz` files into the new folder `path`; each task writes its own rows.
 
     Lengths and block digests are computed afresh, null fields are left out, and line breaks in a
-    field are percent-encoded. A file is one gzip stream, and has the name that Spark gives it.
+    field are percent-encoded. Each record is a gzip member of its own, so readers can seek to it.
     """
 
     def line(name: str, value: Column) -> Column:
@@ -182,11 +184,14 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = 50_000
         line("WARC-Block-Digest", _digest("block")),
         line("Content-Length", F.length("block").cast("string")),
     )
-    record = F.concat(header.cast("binary"), F.lit(_BLANK_LINE), "block").cast("string")
-    options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
-    records.withColumn("block", block).select(record).write.options(**options).text(
-        path, compression="gzip", lineSep=_BLANK_LINE.decode()
-    )
+    record = F.concat(header.cast("binary"), F.lit(_BLANK_LINE), "block", F.lit(_BLANK_LINE))
+    member = sliced_udf(_open_ended_members, "binary")(record).cast("string")
+    writer = records.withColumn("block", block).select(member).write
+    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+    folder = Folder(records.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -235,6 +240,19 @@ def _first_response(*details: str) -> Column:
     return F.min(response).alias("original")
 
 
+def _open_ended_members(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each record gzipped, but for a final zero byte, which the text sink adds as its separator.
+
+    A member of under 16 MiB ends in one anyway. A larger one is followed by an empty member.
+    """
+
+    def compressed(record: bytes) -> bytes:
+        member = gzip.compress(record, compresslevel=3, mtime=0)
+        return member[:-1] if member.endswith(b"\0") else member + compressed(b"")
+
+    return (pa.array(map(compressed, part.to_pylist()), pa.binary()) for part in parts)
+
+
 def _records_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
     for (file, is_whole), own in groupby(rows, lambda row: (row[1].as_py(), row[2].as_py())):
