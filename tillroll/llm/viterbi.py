@@ -35,16 +35,18 @@ def _side_by_side(values: np.ndarray) -> np.ndarray:
 
 
 def _forward(scores: np.ndarray, has_previous: np.ndarray, penalty: int) -> np.ndarray:
-    """How far each label lags behind the best at each position; at most by the penalty."""
+    """How far each label lags behind the best at each position. At most the penalty carries on."""
     lags, entries = np.empty_like(scores), np.zeros_like(scores[0])
     stale = np.arange(scores.shape[-1])
     while len(stale):
-        lag = entries.take(stale, axis=1)
+        carried = entries.take(stale, axis=1)
         for step in range(_BLOCK):
-            totals = lag * has_previous[step, stale] + scores[step].take(stale, axis=1)
-            lag = lags[step][:, stale] = np.maximum(totals - totals.max(axis=0), -penalty)
-        stale = 1 + np.flatnonzero((lags[-1, :, :-1] != entries[:, 1:]).any(axis=0))
-        entries[:, 1:] = lags[-1, :, :-1]
+            totals = carried * has_previous[step, stale] + scores[step].take(stale, axis=1)
+            lag = lags[step][:, stale] = totals - totals.max(axis=0)
+            carried = np.maximum(lag, -penalty)
+        exits = np.maximum(lags[-1, :, :-1], -penalty)
+        stale = 1 + np.flatnonzero((exits != entries[:, 1:]).any(axis=0))
+        entries[:, 1:] = exits
     return lags
 
 
