@@ -108,7 +108,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about `texts_per_language` whole texts of each language, or all that it has.
 
-    The sample is drawn by a hash of the text. Rows with a null text or label are ignored.
+    The sample is drawn by a hash of the text, and a text counts once however often it is repeated.
+    Rows with a null text or label are ignored; without any others, the model has no languages.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
         valid_text(text).alias("text"), F.col(label).cast("string").alias("label")
@@ -125,6 +126,7 @@ def fit_languages(
         table = rows.sparkSession.sparkContext.broadcast(scripts)
         totals = (
             sample.select("text", number.alias("language"))
+            .distinct()
             .mapInArrow(
                 lambda batches: _count_features(batches, table.value),
                 "language bigint, feature bigint, count double",
@@ -167,12 +169,13 @@ def drop_unidentified(
     model: LanguageModel,
     *,
     text: str = "text",
-    min_score: float = 0.3,
+    min_score: float = 0.5,
     switch_penalty: float = 12.0,
 ) -> DataFrame:
     """The rows that `identify_languages` gives at least `min_score`, with their columns unchanged.
 
-    A model without languages can only tell that a text has no letters, and drops just those.
+    By default a text goes unless one learned language has most of its letters. A model without
+    languages can only tell that a text has no letters, and drops just those.
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
