@@ -1,7 +1,7 @@
 """Two Kneser-Ney bigram models, one per class of text, that back off to shared counts.
 
-Each class interpolates bigrams, words and stems, the first bytes of words, and finally the
-distribution of both classes' words together. At every level a class has
+Each class interpolates bigrams, words, ever shorter stems, which are the first bytes of words, and
+finally the distribution of both classes' words together. At every level a class has
 
     P(item) = max(count - discount, 0) / total + (share discounted) * P(item one level down).
 
@@ -27,7 +27,7 @@ from tillroll.llm.texts import CODE_POINTS, TextBatch, code_points_in, sliced_ba
 from tillroll.operators.frames import lookup
 from tillroll.scratch import materialize
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 _COUNTS = ("count_0", "count_1")
 _TRIGRAM_SCHEMA = "label int, earlier int, previous bigint, word bigint, stem bigint"
 
@@ -55,19 +55,20 @@ class Smoothing:
 class ClassModels:
     """The items that outlast their discount in either class; no other item needs to be stored.
 
-    `bigrams`, `words` and `stems` hold the first term of the formula, divided by the shared
-    probability, which cancels when classes are compared. The `left` values are the shares
-    discounted, per context for bigrams.
+    Tables hold the first term of the formula, divided by the shared probability, which cancels when
+    classes are compared. `context_left` has the shares that bigrams leave to the level below.
+    `lower_levels` has a table and the shares left for each length of stem and then for words.
     """
 
     bigrams: Table
     context_left: Table
-    words: Table
-    word_left: np.ndarray
-    stems: Table
-    stem_left: np.ndarray
+    lower_levels: tuple[tuple[Table, np.ndarray], ...]
     word_characters: np.ndarray
 
+    def unseen_log_ratio(self) -> float:
+        """The log-likelihood in class 1 less that in class 0 of a word that neither has seen."""
+        return float(sum(np.log(left[1, 0] / left[0, 0]) for _, left in self.lower_levels))
+
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Per word of each text, its log-likelihood in class 1 less that in class 0.
 
@@ -75,13 +76,13 @@ class ClassModels:
         """
         words, stems, counts, offsets = _tokenize(texts, self.word_characters)
         previous = _shifted(words, counts, 1)
-        odds = _values(self.stems, stems, 0) + self.stem_left
-        odds = _values(self.words, words, 0) + self.word_left * odds
+        odds, items = 1.0, [*(stems % 256**length for length in _STEM_BYTES), words]
+        for keys, (table, left) in zip(items, self.lower_levels, strict=True):
+            odds = _values(table, keys, 0) + left * odds
         odds *= _values(self.context_left, previous, 1)
         odds += _values(self.bigrams, _pair_keys(previous, words), 0)
         totals = run_sums(np.log(odds[1] / odds[0]), offsets)
-        unseen = np.log(self.word_left * self.stem_left)
-        return np.where(counts > 0, totals / np.maximum(counts, 1), unseen[1] - unseen[0])
+        return np.where(counts > 0, totals / np.maximum(counts, 1), self.unseen_log_ratio())
 
 
 def fit_class_models(texts: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
@@ -103,26 +104,24 @@ def fit_class_models(texts: DataFrame, smoothing: Smoothing = Smoothing()) -> Cl
         .agg(*continued)
         .withColumn("shared", F.col("count_0") + F.col("count_1"))
     )
-    stems = words.groupBy("stem").agg(*continued, F.sum("shared").alias("shared"))
-
-    word_totals, stem_totals = _totals(words), _totals(stems)
-    shared = (F.col("shared") / sum(word_totals)).alias("shared")
+    shared = (F.col("shared") / sum(_totals(words))).alias("shared")
 
-    def level(counts: DataFrame, key: str, totals: Sequence[int]) -> tuple[Table, np.ndarray]:
+    def level(counts: DataFrame, key: str) -> tuple[Table, np.ndarray]:
+        totals = _totals(counts)
         found = _own_counts(counts, totals, smoothing).select(key, "own_0", "own_1", shared)
         keys, *own, probability = _columns(found)
         own = np.stack(own) / np.array(totals)[:, None]
         return (keys, own / probability), 1 - own.sum(axis=1, keepdims=True)
 
+    def stems(length: int) -> DataFrame:
+        stem = (F.col("stem") % 256**length).alias("stem")
+        return words.groupBy(stem).agg(*continued, F.sum("shared").alias("shared"))
+
+    lower_levels = *(level(stems(length), "stem") for length in _STEM_BYTES), level(words, "word")
     kept = _own_counts(bigrams, _totals(bigrams), smoothing).drop(*_COUNTS)
     contexts = bigrams.groupBy("previous").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     kept = lookup(lookup(kept, contexts, ["previous"]), words.select("word", shared), ["word"])
-    return ClassModels(
-        *_bigram_level(kept, smoothing),
-        *level(words, "word", word_totals),
-        *level(stems, "stem", stem_totals),
-        characters,
-    )
+    return ClassModels(*_bigram_level(kept, smoothing), lower_levels, characters)
 
 
 def _totals(counts: DataFrame) -> list[int]:
@@ -167,11 +166,11 @@ def _pair_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _tokenize(texts: pa.Array, characters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hash and the stem of every word, and the number and the offset of each text's words."""
+    """The hash and longest stem of every word, and the number and offset of each text's words."""
     batch = TextBatch.of(pc.utf8_lower(texts))
     spans = batch.runs(batch.classify(characters))
-    dropped_bits = 64 - 8 * np.minimum(spans.ends - spans.starts, _STEM_BYTES)
-    stems = mix(batch.eight_bytes(spans.starts) << dropped_bits.view(np.uint64)).view(np.int64)
+    lengths = np.minimum(spans.ends - spans.starts, max(_STEM_BYTES))
+    stems = batch.eight_bytes(spans.starts).view(np.int64) & (1 << 8 * lengths) - 1
     return batch.hashes(spans).view(np.int64), stems, np.diff(spans.offsets), spans.offsets
 
 

@@ -40,9 +40,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from whole texts labelled 1 (toxic) or 0; about `bytes_per_class` of each, or all.
 
-    The sample is drawn by a hash of the text, and its bound also bounds the model. A fifth of it is
-    kept out of the language models to calibrate their scores. Rows with any other label are
-    ignored and null texts are empty. Without texts of both classes, all texts score alike.
+    The sample is drawn by a hash of the text, and its bound also bounds the model. A text counts
+    once however often it is repeated. Scores are calibrated on a fifth of the sample with models of
+    the rest, and the models are then fitted to all of it. Rows with any other label are ignored and
+    null texts are empty. Without texts of both classes, all texts score alike.
     """
     rows = labelled.select(
         valid_text(text).alias("text"), F.col(label).try_cast("int").alias("label")
@@ -50,11 +51,11 @@ def fit_toxicity(
     sizes = dict(rows.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
     chances = [min(1.0, bytes_per_class / sizes.get(number, 1)) for number in (0, 1)]
     chance = F.get(F.lit(chances), F.col("label"))
-    sample = materialize(rows.where(text_draw("text", "toxicity sample") < chance))
+    sample = materialize(rows.where(text_draw("text", "toxicity sample") < chance).distinct())
 
     calibrates = text_draw("text", "calibration") < _CALIBRATION_SHARE
     classes = fit_class_models(sample.where(~calibrates), smoothing)
-    evidence = _evidence(_log_ratio(labelled.sparkSession, classes, F.col("text")))
+    evidence = _evidence(classes, _log_ratio(labelled.sparkSession, classes, F.col("text")))
     histogram = (
         sample.where(calibrates)
         .select(F.round(evidence, 2).alias("evidence"), "label")
@@ -62,7 +63,8 @@ def fit_toxicity(
         .count()
     )
     cells = np.array(sorted(histogram.collect()), float).reshape(-1, 3)
-    return ToxicityModel(classes, *_calibrate(*cells.T, np.array(chances)))
+    curve = _calibrate(*cells.T, np.array(chances))
+    return ToxicityModel(fit_class_models(sample, smoothing), *curve)
 
 
 def score_toxicity(
@@ -75,7 +77,7 @@ def score_toxicity(
     or one without words scores like a text of unknown words. Rows are independent, so repeated ones
     agree and nothing is shuffled.
     """
-    log_odds = model.slope * _evidence(F.col("log_ratio")) + model.intercept
+    log_odds = model.slope * _evidence(model.classes, F.col("log_ratio")) + model.intercept
     return (
         docs.withColumn("log_ratio", _log_ratio(docs.sparkSession, model.classes, valid_text(text)))
         .withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -92,8 +94,9 @@ def _log_ratio(spark: SparkSession, classes: ClassModels, text: Column) -> Colum
     return sliced_udf(rate, "double")(text)
 
 
-def _evidence(log_ratio: Column) -> Column:
-    return F.asinh(_EVIDENCE_WORDS * log_ratio)
+def _evidence(classes: ClassModels, log_ratio: Column) -> Column:
+    """How much more toxic a text looks than one of unknown words."""
+    return F.asinh(_EVIDENCE_WORDS * (log_ratio - classes.unseen_log_ratio()))
 
 
 def _calibrate(
