@@ -19,6 +19,7 @@ from tillroll.scratch import cached
 
 WINDOW_WORDS = 5
 _SPACE = r"\x20\x09-\x0D"
+_LETTERS_AND_SPACE = rf"[\p{{L}}\p{{M}}{_SPACE}]+"
 _SAMPLE_PARTITIONS = 2
 # Differences between the times of two jobs that are smaller than this mean nothing.
 _CLOCK_RESOLUTION = 0.005
@@ -44,7 +45,8 @@ MEASURES: Mapping[str, Callable[[Signals], Column]] = {
     "word_chars": lambda s: F.length(F.concat_ws("", s.words)),
     "n_symbols": lambda s: F.regexp_count(s.text, F.lit("[#*$%&|<>]")),
     "n_capitals": lambda s: F.regexp_count(s.text, F.lit(r"\p{Lu}")),
-    "n_non_letters": lambda s: F.length(F.regexp_replace(s.text, rf"[\p{{L}}\p{{M}}{_SPACE}]+", "")),
+    "n_non_letters": lambda s: F.length(F.regexp_replace(s.text, _LETTERS_AND_SPACE, "")),
+    "n_echo_words": lambda s: F.size(F.filter(s.words, lambda x, at: x == F.get(s.words, at - 1))),
     "n_lines": lambda s: F.size(s.lines()),
     "n_dup_lines": lambda s: let(s.lines(), lambda x: F.size(x) - F.size(F.array_distinct(x))),
     "n_repeat_words": lambda s: _words_in_repeated_windows(s.words),
@@ -63,6 +65,7 @@ DEFAULT_RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
     Rule("repeated_lines", lambda s: 100 * s["n_dup_lines"] > 35 * s["n_lines"]),
+    Rule("stuttering", lambda s: 100 * s["n_echo_words"] > 35 * s["n_words"]),
     Rule("symbols", lambda s: 100 * s["n_symbols"] > 10 * s["n_words"]),
     Rule("shouting", lambda s: 100 * s["n_capitals"] > 30 * s["word_chars"]),
     Rule("few_letters", lambda s: 100 * s["n_non_letters"] > 60 * s["word_chars"]),
