@@ -23,7 +23,7 @@ from tillroll.operators.frames import lookup
 from tillroll.scratch import materialize
 
 _LAST_ID = 2**63 - 1
-_SPAN_SCHEMA = "id bigint, version int, hash bigint, check int, start int, end int, echo boolean"
+_SPAN_SCHEMA = "id bigint, version bigint, hash bigint, check int, start int, end int, echo boolean"
 
 # What ends a sentence at the end of a word, and the closing marks that may follow it.
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -90,7 +90,7 @@ def _with_cuts(docs: DataFrame, length: SpanLength, key: str, text: str, name: s
     """Add a struct with the `ranges` to cut from each text; null if there are none."""
     identity = {
         "id": F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_ID)),
-        "version": F.hash(text),
+        "version": F.xxhash64(text),
     }
     texts = docs.select(
         *(value.alias(column) for column, value in identity.items()),
