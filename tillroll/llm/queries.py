@@ -1,11 +1,14 @@
 """Ready-made jobs over a folder of corpus tables, each as a function of `(spark, data_dir)`.
 
 The folder holds, as Parquet: `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id,
-toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding). `SQL_FOLDER` restates
+for DuckDB the queries whose result SQL can express, as a second opinion.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tillroll.llm.shingles import Similarity
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
 from tillroll.scratch import materialize, scratch_path
 
+SQL_FOLDER = Path(__file__).parent / "sql"
 SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024)
 END_OF_DOCUMENT = 0
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -98,7 +102,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best matches of every hundredth embedding among all others, at 10 bits of precision."""
+    """The ten best matches of every hundredth embedding among all others, in steps of 1/1024."""
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", search.quantize("embedding", 1024).alias("vector")
     )
