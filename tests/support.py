@@ -66,8 +66,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def run_duckdb(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection.sql(statement)
 
 
