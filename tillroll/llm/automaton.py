@@ -143,7 +143,7 @@ class WordEncoder:
         self._column_bits = (1 << (automaton.columns & 7)).astype(np.uint8)
         # The row of `_arcs` after each token. Token -1 stands for the beginning of a word.
         self._rows = np.append(automaton.targets, START) * automaton.arcs.shape[1]
-        self._moves, self._longest, self._shorter = _label_matcher(automaton)
+        self._pages, self._moves, self._longest, self._shorter = _label_matcher(automaton)
 
     def encode(
         self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -177,7 +177,9 @@ class WordEncoder:
         nodes = np.zeros(len(starts), np.int32)
         unfinished = len(starts) - np.cumsum(np.bincount(lengths))[:-1]
         for depth, count in enumerate(unfinished):
-            nodes = self._moves.take(nodes[:count] << 8 | data.take(starts[:count] + depth))
+            read = data.take(starts[:count] + depth)
+            pages = self._pages.take(nodes[:count] << 4 | read >> 4)
+            nodes = self._moves.take(pages << 4 | read & 15)
             tokens, at = self._longest.take(nodes), slots[:count] + (depth + 1)
             while len(at):
                 last[at] = tokens
@@ -189,7 +191,7 @@ class WordEncoder:
     def _walk_one(self, word: np.ndarray, last: np.ndarray, on_path: np.ndarray) -> None:
         node = 0
         for at, byte in enumerate(word.tobytes(), 1):
-            node = self._moves.item(node << 8 | byte)
+            node = self._moves.item(self._pages.item(node, byte >> 4), byte & 15)
             token = self._longest.item(node)
             while not self._may_follow(last.item(at - self._lengths.item(token)), token):
                 token = self._shorter.item(token)
@@ -204,25 +206,30 @@ class WordEncoder:
         return bool(cell & self._column_bits.item(token))
 
 
-def _label_matcher(automaton: TokenAutomaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _label_matcher(automaton: TokenAutomaton) -> tuple[np.ndarray, ...]:
     """Expand the trie into Aho-Corasick tables, which are cheaper to rebuild than to send.
 
-    Returns the next node for each (node, byte), the longest label that ends at each node, and for
-    each label the longest one that is its proper suffix.
+    A byte leads on to node `moves[pages[node, byte >> 4], byte & 15]`. A node shares most pages
+    with its fallback, so this is an eighth of the size of a plain table. Also returns the longest
+    label that ends at each node, and for each label the longest one that is its proper suffix.
     """
     node_count = len(automaton.node_tokens)
-    moves = np.zeros((node_count, 256), np.int32)
+    pages, moves = np.zeros((2, node_count, 16), np.int32)
     fallbacks = np.zeros(node_count, np.int64)
     longest = automaton.node_tokens.copy()
     levels = offsets_of(automaton.nodes_per_depth)
     for first, end in zip(levels[1:-1], levels[2:], strict=True):
         nodes = np.arange(first, end)
-        edges = automaton.node_parents[nodes], automaton.node_bytes[nodes]
-        fallbacks[nodes] = moves[edges]
-        moves[edges] = nodes
-        moves[first:end] = moves[fallbacks[nodes]]
+        high, low = np.divmod(automaton.node_bytes[nodes], 16)
+        entries = automaton.node_parents[nodes], high
+        fallbacks[nodes] = moves[pages[entries], low]
+        # The parent takes a copy of the page, under the number of one of its children on it.
+        moves[nodes] = moves[pages[entries]]
+        pages[entries] = nodes
+        moves[pages[entries], low] = nodes
+        pages[nodes] = pages[fallbacks[nodes]]
         longest[nodes] = np.where(longest[nodes] < 0, longest[fallbacks[nodes]], longest[nodes])
     labelled = automaton.node_tokens >= 0
     shorter = np.full(len(automaton.lengths), -1)
     shorter[automaton.node_tokens[labelled]] = longest[fallbacks[labelled]]
-    return moves.ravel(), longest, shorter
+    return pages, moves, longest, shorter

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -40,7 +40,7 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A compiled vocabulary. Token `i` spells `label_bytes[label_offsets[i]:label_offsets[i+1]]`."""
+    """A compiled vocabulary. What each token spells lies in `label_bytes`, at `label_offsets`."""
 
     automaton: TokenAutomaton
     splitter: WordSplitter
@@ -69,16 +69,23 @@ def encode(
     A null or empty text has no ids. The string of an added token, such as an end-of-text mark,
     becomes that token. Rows are independent, so repeated ones stay and nothing is shuffled.
     """
-    automaton = broadcast_model(docs.sparkSession, tokenizer.automaton)
-    splitter = broadcast_model(docs.sparkSession, tokenizer.splitter)
+    new_encoder = shared_encoder(docs.sparkSession, tokenizer)
+    ids = sliced_udf(lambda parts: map(new_encoder(), parts), "binary")(valid_text(text))
+    return docs.withColumn(output, ids)
 
-    def encode_slices(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in parts:
-            encoder = encoder or WordEncoder(automaton())
-            yield _encode_batch(TextBatch.of(texts), splitter(), encoder)
 
-    return docs.withColumn(output, sliced_udf(encode_slices, "binary")(valid_text(text)))
+def shared_encoder(
+    spark: SparkSession, tokenizer: Tokenizer
+) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+    """Send a tokenizer to each executor. A task calls the result for a function of texts to ids."""
+    automaton = broadcast_model(spark, tokenizer.automaton)
+    splitter = broadcast_model(spark, tokenizer.splitter)
+
+    def new_encoder() -> Callable[[pa.Array], pa.Array]:
+        words = WordEncoder(automaton())
+        return lambda texts: _encode_batch(TextBatch.of(texts), splitter(), words)
+
+    return new_encoder
 
 
 def decode(

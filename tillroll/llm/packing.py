@@ -8,7 +8,7 @@ Every task packs its own rows out of a pool of bounded size, so nothing is shuff
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 from typing import Any, NamedTuple
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tillroll.llm.bpe import TOKEN_ID
+from tillroll.llm.bpe import TOKEN_ID, Tokenizer, shared_encoder
+from tillroll.llm.texts import sliced_batches, valid_text
 
 _ID_BYTES = TOKEN_ID.itemsize
 _ROWS_PER_BATCH = 1024
@@ -45,7 +46,8 @@ def pack(
     limits: Limits = Limits(),
     *,
     key: str = "doc_id",
-    ids: str = "token_ids",
+    content: str = "token_ids",
+    tokenizer: Tokenizer | None = None,
     loss_mask: str | None = None,
     end_id: int | None = None,
     fill_gaps_from: int | None = None,
@@ -61,7 +63,8 @@ def pack(
     Each task sorts its rows first, so a task that is run again packs them in the same way.
 
     Args:
-        ids: A binary column as made by `bpe.encode`.
+        content: A binary column as made by `bpe.encode`, or with a `tokenizer` a text column.
+        tokenizer: Encodes as `bpe.encode` does, but without a second Python process per task.
         loss_mask: A binary column with a byte per token, 0 where the token bears no loss. Tokens
             beyond its end bear loss, as do all tokens if it is null or not given.
         end_id: A token to append to every example.
@@ -78,21 +81,24 @@ def pack(
     )
     arrow_schema = to_arrow_schema(schema)
     ending = b"" if end_id is None else np.array([end_id], TOKEN_ID).tobytes()
+    new_encoder = tokenizer and shared_encoder(examples.sparkSession, tokenizer)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        whole = _examples(chain([first], batches), ending)
+        parts = sliced_batches(chain([first], batches), "content")
+        whole = _examples(parts, new_encoder and new_encoder(), ending)
         sequences = _Packer(limits, pool_size, fill_gaps_from).sequences(whole)
         rows = _piece_rows(sequences, first["partition"][0].as_py() << 32)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
 
     mask = F.col(loss_mask) if loss_mask else F.lit(None).cast("binary")
+    cells = valid_text(content) if tokenizer else F.col(content)
     return (
-        examples.select(F.col(key).alias("key"), F.col(ids).alias("ids"), mask.alias("mask"))
-        .sortWithinPartitions("key", "ids", "mask")
+        examples.select(F.col(key).alias("key"), cells.alias("content"), mask.alias("mask"))
+        .sortWithinPartitions("key", "content", "mask")
         .withColumn("partition", F.spark_partition_id())
         .mapInArrow(pack_partition, schema)
     )
@@ -208,9 +214,12 @@ class _Packer:
         return self._waiting.pop(slot)
 
 
-def _examples(batches: Iterable[pa.RecordBatch], ending: bytes) -> Iterator[_Piece]:
+def _examples(
+    batches: Iterable[pa.RecordBatch], to_ids: Callable[[pa.Array], pa.Array] | None, ending: bytes
+) -> Iterator[_Piece]:
     for batch in batches:
-        for key, cell, mask in zip(batch["key"], batch["ids"], batch["mask"], strict=True):
+        cells = to_ids(batch["content"]) if to_ids else batch["content"]
+        for key, cell, mask in zip(batch["key"], cells, batch["mask"], strict=True):
             ids = (cell.as_py() or b"") + ending
             count = len(ids) // _ID_BYTES
             full_mask = (mask.as_py() or b"")[:count].ljust(count, b"\1")

@@ -111,8 +111,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(docs: DataFrame) -> DataFrame:
     """Encode documents, end each with `END_OF_DOCUMENT` and pack them, cutting to fill gaps."""
-    encoded = bpe.encode(docs, bpe.load_tokenizer())
-    pieces = packing.pack(encoded, SEQUENCE_LIMITS, end_id=END_OF_DOCUMENT, fill_gaps_from=16)
+    pieces = packing.pack(
+        docs,
+        SEQUENCE_LIMITS,
+        content="text",
+        tokenizer=bpe.load_tokenizer(),
+        end_id=END_OF_DOCUMENT,
+        fill_gaps_from=16,
+    )
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
