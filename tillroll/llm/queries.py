@@ -18,6 +18,7 @@ from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.repeats import remove_repeated_spans
 from tillroll.llm.shingles import Similarity
+from tillroll.llm.texts import limit_batches
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
 from tillroll.scratch import materialize, scratch_path
 
@@ -28,6 +29,8 @@ QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A corpus table, in a session that `limit_batches` has prepared for it."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -20,7 +20,8 @@ from tillroll.llm.arrays import flat_values, mix, offsets_of, run_hashes
 
 CODE_POINTS = sys.maxunicode + 1
 # Working arrays take some tens of times the size of the texts that they are made from.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Model = TypeVar("Model")
 
@@ -102,6 +103,16 @@ def code_points_in(character_class: str) -> np.ndarray:
     return np.frombuffer(members.encode("utf-32-le"), "<u4")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have rows reach Python a few megabytes at a time, unless the session's owner chose a size.
+
+    Spark's default batch of 64 MB is held several times over outside the executor's heap. The
+    setting stays, because results are computed only later. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def slices(cells: pa.Array) -> Iterator[slice]:
     """Cut cells into stretches of about `SLICE_BYTES`. A longer cell stays whole."""
     offsets = offsets_of(pc.binary_length(cells).fill_null(0).to_numpy())
