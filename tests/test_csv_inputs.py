@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.plain_python import parse_csv
-from tests.support import MANY_TASKS, rows_of
+from tests.support import MANY_TASKS, final_plan, rows_of
 from tillroll.session import settings
 from tillroll.sources.csv_inputs import InputError, InputFolder
 
@@ -18,9 +18,9 @@ TRANSACTION_HEADER = "transaction_id,customer_id,product_id,transaction_date,qua
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
-def read_products(spark, folder, content, **options):
+def read_products(spark, folder, content):
     (folder / "products.csv").write_bytes(content.encode())
-    return InputFolder(spark, folder, **options).read("products")
+    return InputFolder(spark, folder).read("products")
 
 
 def transactions_text(ids):
@@ -41,13 +41,12 @@ def test_check_names_every_unusable_input(spark, tmp_path):
         InputFolder(spark, tmp_path).check()
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_fields_are_bound_by_name(spark, tmp_path, ending, whole_file_bytes):
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_fields_are_bound_by_name(spark, tmp_path, ending):
     lines = ["\N{BYTE ORDER MARK}price,shelf no.,category,product_name,product_id"]
     lines += ['2,A1,toys," a ""b"", c\\",7.0', "", "3,B2"]
     content = ending.join(lines)
-    products = read_products(spark, tmp_path, content, whole_file_bytes=whole_file_bytes)
+    products = read_products(spark, tmp_path, content)
     assert products.columns == ["price", "shelf no.", "category", "product_name", "product_id"]
     assert rows_of(products) == [
         ("2", "A1", "toys", ' a "b", c\\', 7),
@@ -56,7 +55,7 @@ def test_fields_are_bound_by_name(spark, tmp_path, ending, whole_file_bytes):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
-def test_quoted_text_is_kept_but_for_the_files_own_record_ending(spark, tmp_path, ending):
+def test_quoted_text_is_kept_exactly(spark, tmp_path, ending):
     rng = random.Random(4)
     pieces = [*'",\\\n\r\t #a', "\r\n", "\U0001f600"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(900)]
@@ -64,8 +63,7 @@ def test_quoted_text_is_kept_but_for_the_files_own_record_ending(spark, tmp_path
     content = io.StringIO()
     writer = csv.writer(content, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
     writer.writerows([PRODUCT_HEADER.strip().split(","), *rows])
-    expected = [(n, *(text.replace(ending, "\n") for text in cells)) for n, *cells in rows]
-    assert rows_of(read_products(spark, tmp_path, content.getvalue())) == expected
+    assert rows_of(read_products(spark, tmp_path, content.getvalue())) == rows
 
 
 def test_first_of_equal_header_names_counts(spark, tmp_path):
@@ -73,51 +71,88 @@ def test_first_of_equal_header_names_counts(spark, tmp_path):
     assert products.first()["price"] == "1"
 
 
-@pytest.mark.parametrize("record", ["7,Pen,toys,4,50\n", '7,"Pen\n'])
-def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
-    with pytest.raises(SparkRuntimeException, match="Malformed record"):
+@pytest.mark.parametrize(
+    ("record", "error"),
+    [
+        ("7,Pen,toys,4,50\n", SparkRuntimeException),
+        ('7,"a\nb",toys,4,50\n', SparkRuntimeException),
+        ('7,"Pen\n', InputError),
+    ],
+)
+def test_a_malformed_record_fails_the_read(spark, tmp_path, record, error):
+    with pytest.raises(error, match="ends inside a quoted field|Malformed record"):
         read_products(spark, tmp_path, PRODUCT_HEADER + record).collect()
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_large_files_with_line_breaks_in_fields_are_reassembled(spark, tmp_path, ending):
-    rng = random.Random(6)
-    fields = ['"a\nb"', '"\n"', '"x\n\n""\n,y"', '"\r\n,"', '12" disc', '"q"', "plain", '","']
+@pytest.mark.parametrize(
+    ("rest", "names"),
+    [
+        ('\r1,"a\rb"\r2,c\r3,d\r', ["a\rb", "c", "d"]),
+        ("\n1,a\r\n2,b\r\n", ["a", "b"]),
+        ('\r\n1,"a\r\n"\r\n', ["a\r\n"]),
+        ("\n1,a\n  \t\n2,b", ["a", "b"]),
+        ('\n1,a\r2,"b\nc"\n3,d\n', ["a", "b\nc", "d"]),
+        (',"two\nlines"\n1,a', ["a"]),
+    ],
+)
+def test_record_endings_may_be_mixed(spark, tmp_path, rest, names):
+    products = read_products(spark, tmp_path, PRODUCT_HEADER.strip() + rest)
+    assert [row[:2] for row in rows_of(products)] == list(enumerate(names, 1))
+
+
+@pytest.mark.parametrize("split_bytes", [60, 700, 10**6])
+@pytest.mark.parametrize("usual", ["\n", "\r"])
+def test_random_files_read_alike_at_any_split_size(spark, tmp_path, usual, split_bytes):
+    rng = random.Random(split_bytes)
+    fields = ['"a\nb"', '"\r"', '"x\n\n""\n,y"', '"\r\n,"', '12" disc', '"q"r', "plain", '","', ""]
+    fields += ['""', f'"{(" ," + usual) * 50}"', '"\n \n"']
+    endings = [usual, usual, "\r\n", "\n", "\r", "\n \t\r"]
     (tmp_path / "transactions.csv").mkdir()
     expected = []
-    for part in "ab":
-        records = [",".join([f"{n},1,1", *rng.choices(fields, k=3)]) for n in range(150, 0, -1)]
-        content = ending.join([TRANSACTION_HEADER.strip(), "", *records, ""])
+    for part, choices in (("a", fields), ("b", ["plain", '"q"']), ("c", fields)):
+        records = [",".join([f"{n},1,1", *rng.choices(choices, k=3)]) for n in range(30, 0, -1)]
+        lines = ["", TRANSACTION_HEADER.strip(), *records]
+        content = "".join(line + rng.choice(endings) for line in lines)
         (tmp_path / "transactions.csv" / f"{part}.csv").write_bytes(content.encode())
-        expected += [(int(row[0]), 1, 1, *row[3:]) for row in parse_csv(content)[1:]]
-    with settings(spark, TINY_SPLITS | MANY_TASKS):
-        transactions = InputFolder(spark, tmp_path, whole_file_bytes=0).read("transactions")
+        for row in parse_csv(content)[1:]:
+            expected.append((int(row[0]), 1, 1, *(cell or None for cell in row[3:])))
+    splits = TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": str(split_bytes)}
+    with settings(spark, splits):
+        transactions = InputFolder(spark, tmp_path).read("transactions")
+    with settings(spark, MANY_TASKS):
         assert [row[1:] for row in rows_of(transactions)] == expected
 
 
-@pytest.mark.parametrize(
-    ("record", "error"), [('7,"Pen\n', InputError), ('7,"a\nb",toys,4,50\n', SparkRuntimeException)]
-)
-def test_a_malformed_record_fails_the_reassembly(spark, tmp_path, record, error):
-    with pytest.raises(error, match="ends inside a quoted field|Malformed record"):
-        read_products(spark, tmp_path, PRODUCT_HEADER + record, whole_file_bytes=0).collect()
+def test_files_without_quoted_line_breaks_are_not_shuffled(spark, tmp_path):
+    products = read_products(spark, tmp_path, PRODUCT_HEADER + '1,"a,b",toys,4\n')
+    assert "ShuffleQueryStage" not in final_plan(products)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_part_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes):
+def test_part_files_with_different_headers_are_refused(spark, tmp_path):
     parts = tmp_path / "products.csv"
     parts.mkdir()
     (parts / "a.csv").write_text(PRODUCT_HEADER + '7,"a\nb",toys,4\n')
     (parts / "b.csv").write_text("price,product_name,category,product_id\n4,Pen,toys,8\n")
-    with pytest.raises(Exception, match="header"):
-        InputFolder(spark, tmp_path, whole_file_bytes).read("products").collect()
+    with pytest.raises(SparkRuntimeException, match="Another header"):
+        InputFolder(spark, tmp_path).read("products").collect()
+
+
+def test_equal_file_names_in_nested_folders_and_tiny_parts_beside_a_large_one(spark, tmp_path):
+    parts = {"day=1": [7], "day=2": range(200_000, 0, -1), "day=2/x": [3], "day=3": [9, 8]}
+    for folder, ids in parts.items():
+        (tmp_path / "transactions.csv" / folder).mkdir(parents=True)
+        (tmp_path / "transactions.csv" / folder / "part.csv").write_text(transactions_text(ids))
+    (tmp_path / "transactions.csv" / "a.csv").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        transactions = InputFolder(spark, tmp_path).read("transactions")
+    assert ids_in_line_order(transactions) == [n for ids in parts.values() for n in ids]
 
 
 def test_line_numbers_follow_the_file_across_splits(spark, tmp_path):
     ids = list(range(500, 0, -1))
     (tmp_path / "transactions.csv").write_text(transactions_text(ids))
     with settings(spark, TINY_SPLITS):
-        transactions = InputFolder(spark, tmp_path, whole_file_bytes=0).read("transactions")
+        transactions = InputFolder(spark, tmp_path).read("transactions")
         assert transactions.rdd.getNumPartitions() > 10
         assert ids_in_line_order(transactions) == ids
 

@@ -27,6 +27,21 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def first_record(content: Column) -> Column:
+    """The first of `split_records`, found without reading on; null if there is none."""
+    return F.nullif(F.regexp_extract(content, _RECORD, 1), F.lit(""))
+
+
+def join_fields(fields: Column) -> Column:
+    """The record that has these fields, with no more quotes than it needs."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",")
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted and otherwise untouched fields of one record."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)

@@ -1,25 +1,30 @@
 """The input folder of a batch load: `customers.csv`, `products.csv` and `transactions.csv`.
 
-Each of the three is a CSV file with a header, or a folder of such files with the same header.
-Where a file's own record ending, CRLF or CR, occurs inside quotes, it may be read as a line feed.
+Each of the three is a CSV file with a header, or a folder of such files with the same header. Files
+of any size are read by the one grammar of `functions.csv_text`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions import cells, csv_text
 from tillroll.operators.frames import with_columns_once
 from tillroll.schemas import ID_COLUMNS, INPUT_COLUMNS, input_file_name
-from tillroll.sources.csv_lines import lines_to_records, with_file_position
+from tillroll.sources.csv_lines import read_records
 from tillroll.sources.files import Folder
 
-# Files up to this size are read by one task each. Larger ones are shared out among tasks.
-DEFAULT_WHOLE_FILE_BYTES = 256 * 2**20
+# A header has to end within so many bytes of the start of its file.
+_MAX_HEADER_BYTES = 1 << 16
+
 
-_UNEVEN_RECORD = "_uneven_record"
+class _Beginning(NamedTuple):
+    header: list[str]
+    usual_ending: str
 
 
 class InputError(ValueError):
@@ -29,13 +34,10 @@ class InputError(ValueError):
 class InputFolder:
     """Reads the three inputs by header name: ids as numbers, all other cells as text."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, whole_file_bytes: int = DEFAULT_WHOLE_FILE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._whole_file_bytes = whole_file_bytes
-        self._headers: dict[str, list[str]] = {}
+        self._beginnings: dict[str, _Beginning] = {}
 
     def check(self) -> None:
         """Raise an `InputError` that names every input that cannot be loaded."""
@@ -46,87 +48,69 @@ class InputFolder:
     def read(self, table: str) -> DataFrame:
         """One raw table. Extra columns are kept, and short records are filled up with nulls.
 
-        A record with more fields than the header fails the job that reads it, since its cells
-        cannot be told apart. Transactions get a `line_no` in file order, unless they bring one.
+        Transactions get a `line_no` in file order, unless they bring one. A file that is cut off
+        inside quotes raises `InputError`. A part file with another header fails the job that reads
+        it, as does a record with more fields than the header, whose cells cannot be told apart.
         """
-        names = _distinct_names(self._header(table))
-        needs_line_no = table == "transactions" and "line_no" not in names
-        rows = self._refuse_broken_records(self._scan(table, needs_line_no), table)
-        if needs_line_no:
-            rows = rows.selectExpr("_position AS line_no", "*")
+        header, usual_ending = self._beginning(table)
+        names = _distinct_names(header)
+        try:
+            records = read_records(self._spark, self._path(table), usual_ending)
+        except EOFError as error:
+            raise InputError(str(error)) from error
+        split = with_columns_once(records, {"fields": csv_text.split_fields(F.col("record"))})
+        columns = [F.nullif(F.get("fields", at), F.lit("")).alias(n) for at, n in enumerate(names)]
         numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
-        if table == "transactions" and not needs_line_no:
+        if table == "transactions" and "line_no" in names:
             unnumbered = F.raise_error(f"A record of {self._path(table)} has no line_no")
             numbers["line_no"] = F.coalesce(cells.read_integer("line_no"), unnumbered)
-        return with_columns_once(rows.drop("_file", "_position"), numbers)
+        elif table == "transactions":
+            columns.insert(0, F.col("line_no"))
+        return with_columns_once(split.where(self._holds_data(table)).select(columns), numbers)
 
     def _path(self, table: str) -> str:
         return self._folder.path_of(input_file_name(table))
 
-    def _header(self, table: str) -> list[str]:
-        if table not in self._headers:
-            fields = csv_text.split_fields(F.get(csv_text.split_records(F.col("value")), 0))
-            lines = self._spark.read.text(self._path(table))
-            first = lines.select(fields.alias("fields")).dropna().first()
-            self._headers[table] = first["fields"] if first else []
-        return self._headers[table]
+    def _beginning(self, table: str) -> _Beginning:
+        if table not in self._beginnings:
+            text = self._first_text(table)
+            record = csv_text.first_record(F.col("text"))
+            literal = self._spark.sql("SELECT * FROM VALUES (:text) AS file(text)", {"text": text})
+            header = literal.select(csv_text.split_fields(record)).first()[0]
+            self._beginnings[table] = _Beginning(header or [], max("\n\r", key=text.count))
+        return self._beginnings[table]
+
+    def _first_text(self, table: str) -> str:
+        """The beginning of the first file of an input that holds more than blank lines."""
+        files = self._spark.read.text(self._path(table), recursiveFileLookup=True).inputFiles()
+        for file in sorted(map(unquote, files)):
+            text = Folder(self._spark, file).read_beginning("", _MAX_HEADER_BYTES)
+            if text.strip("\N{BYTE ORDER MARK} \t\r\n"):
+                return text
+        return ""
 
     def _problem(self, table: str) -> str | None:
         if not self._folder.exists(input_file_name(table)):
             return f"{self._path(table)} is absent"
-        header = self._header(table)
+        header = self._beginning(table).header
         if not header:
             return f"{self._path(table)} is empty"
         lacking = [name for name in INPUT_COLUMNS[table] if name not in header]
         return f"{self._path(table)} lacks {', '.join(lacking)}" if lacking else None
 
-    def _scan(self, table: str, with_position: bool) -> DataFrame:
-        """The records as text cells, read so that no task gets a large file to itself.
+    def _holds_data(self, table: str) -> Column:
+        """False for a header and true for any other record; an error if it does not fit."""
+        header, path = self._beginning(table).header, self._path(table)
 
-        Spark's reader can share a file out or allow line breaks in fields, but not both.
-        """
-        path, header = self._path(table), self._header(table)
-        sizes = self._folder.data_file_sizes(input_file_name(table))
-        is_large = max(sizes.values(), default=0) > self._whole_file_bytes
-        names = _distinct_names(header)
-        schema = StructType([StructField(n, StringType()) for n in (*names, _UNEVEN_RECORD)])
-        options = {**csv_text.DOUBLED_QUOTES, "columnNameOfCorruptRecord": _UNEVEN_RECORD}
-
-        if is_large and self._has_line_breaks_in_fields(path):
-            fields = F.from_csv("value", schema.toDDL(), options)
-            records = self._reassembled_records(path, header, sizes)
-            return with_columns_once(records, {"fields": fields}).select("fields.*", "_position")
-        rows = self._spark.read.options(**options).csv(
-            path, schema, header=True, multiLine=not is_large, enforceSchema=names != header
-        )
-        return with_file_position(rows, sizes) if with_position else rows
-
-    def _has_line_breaks_in_fields(self, path: str) -> bool:
-        lines = self._spark.read.text(path)
-        return lines.where(csv_text.has_unclosed_quote(F.col("value"))).count() > 0
+        def refusal(complaint: str) -> Column:
+            return F.raise_error(F.concat(F.lit(f"{complaint} in {path}: "), "record"))
 
-    def _reassembled_records(
-        self, path: str, header: list[str], sizes: dict[str, int]
-    ) -> DataFrame:
-        lines = with_file_position(self._spark.read.text(path, lineSep="\n"), sizes)
-        try:
-            records = lines_to_records(lines)
-        except EOFError as error:
-            raise InputError(f"{path}: {error}") from error
-        headers = records.groupBy("_file").agg(
-            F.min("_position").alias("_position"), F.min_by("value", "_position").alias("value")
+        is_header, fields = F.col("is_header"), F.col("fields")
+        return (
+            F.when(is_header & (fields != F.lit(header)), refusal("Another header"))
+            .when(F.size(fields) > len(header), refusal("Malformed record"))
+            .otherwise(~is_header)
         )
-        if not headers.where(csv_text.split_fields(F.col("value")) != F.lit(header)).isEmpty():
-            raise InputError(f"The files of {path} have different headers")
-        return records.join(headers, "_position", "left_anti")
-
-    def _refuse_broken_records(self, rows: DataFrame, table: str) -> DataFrame:
-        record = F.col(_UNEVEN_RECORD)
-        too_long = F.size(csv_text.split_fields(record)) > len(self._header(table))
-        broken = too_long | csv_text.has_unclosed_quote(record)
-        message = F.concat(F.lit(f"Malformed record in {self._path(table)}: "), record)
-        sound = F.when(record.isNotNull() & broken, F.raise_error(message)).otherwise(True)
-        return rows.where(sound).drop(_UNEVEN_RECORD)
 
 
 def _distinct_names(header: list[str]) -> list[str]:

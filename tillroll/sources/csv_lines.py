@@ -1,81 +1,156 @@
-"""Recovering the order and the records of text files that many tasks have read in pieces."""
+"""The records of CSV files, in order, although tasks read the files in splits cut at any line.
+
+Whether a line ends inside quotes depends on whether it began inside them, so both cases are tried.
+A line that ends alike in both settles the matter. Any other line either keeps the state or turns it
+over, so it is enough to count the turns since the last line that settled it. Each split is reduced
+to one row in this way, and going through those rows in order tells how every split begins.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import csv_text
-from tillroll.operators.ordering import scan_in_order
+from tillroll.operators.frames import MAX_BROADCAST_KEYS, union_all
 from tillroll.scratch import materialize
 
-# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
-_ROW_BITS = 33
-_PIECE_BITS = 29
+_RECORD_COLUMNS = ("line_no", "is_header", "text")
+
 
+def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> DataFrame:
+    """(`line_no`, `is_header`, `record`) for the files at `path`, in folders of any depth.
 
-def with_file_position(scan: DataFrame, file_sizes: Mapping[str, int]) -> DataFrame:
-    """Add each row's `_file` and a unique `_position` that rises through the files in turn.
+    `line_no` is unique, and rises through the files in order of their paths. The lines are stored
+    once, so that they keep their numbers if a task is run again. Only splits with a quoted line
+    break are shuffled. Raises `EOFError` if a file ends inside quotes or all files are empty.
 
-    Its high bits say where a task's piece of the input begins and its low bits count that task's
-    rows, so it needs neither a shuffle nor a counting pass, and a retried task repeats it.
+    Args:
+        usual_ending: LF or CR, at which files are cut into splits. No record depends on it.
     """
-    offsets = list(zip(file_sizes, accumulate(file_sizes.values(), initial=0), strict=False))
-    files = scan.sparkSession.createDataFrame(offsets, "_file string, _file_offset bigint")
-    bytes_per_step = sum(file_sizes.values()) // 2**_PIECE_BITS + 1
-    located = scan.selectExpr(
-        "*",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file",
-        "_metadata.file_block_start AS _piece_offset",
-        f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
-    )
-    step = f"(_file_offset + _piece_offset) DIV {bytes_per_step}"
-    # One short row per file, a list that planning the scan has already held in memory.
+    lines = materialize(_lines(spark, path, usual_ending))
+    splits = list(_placed(_split_summaries(lines).collect()))
+    if not splits:
+        raise EOFError(f"{path} is empty")
+
+    def lines_of(chosen: list[dict]) -> DataFrame:
+        places = spark.createDataFrame(pa.Table.from_pylist(chosen))
+        places = F.broadcast(places) if len(chosen) <= MAX_BROADCAST_KEYS else places
+        numbered = lines.join(places, "split").withColumn("line_no", F.expr("row + row_to_line"))
+        return numbered.withColumn("is_header", F.expr("line_no = header_line"))
+
+    parts = []
+    if plain := [split for split in splits if not split["has_fragments"]]:
+        parts.append(lines_of(plain))
+    if broken := [split for split in splits if split["has_fragments"]]:
+        marked = _with_quote_states(lines_of(broken))
+        is_fragment = F.expr("begins_inside OR ends_inside")
+        within_splits = _joined(marked.where(is_fragment), "split")
+        # Only the first and the last record of a split can still be incomplete.
+        scoped = within_splits.withColumn("complete", F.when(~is_fragment, F.col("line_no")))
+        parts += [marked.where(~is_fragment), _joined(scoped, "complete")]
     return (
-        located.join(F.broadcast(files), "_file", "left")
-        .withColumn("_position", F.expr(f"shiftleft({step}, {_ROW_BITS}) + _row"))
-        .drop("_file_offset", "_piece_offset", "_row")
+        union_all(part.select(*_RECORD_COLUMNS) for part in parts)
+        .where(_is_filled("text"))
+        .select("line_no", "is_header", F.rtrim("text", F.lit("\r\n")).alias("record"))
     )
 
 
-def lines_to_records(lines: DataFrame) -> DataFrame:
-    """Join up the lines (`_file`, `_position`, `value`) that quoted line breaks have parted.
+def _lines(spark: SparkSession, path: str, usual_ending: str) -> DataFrame:
+    """Every line with its own ending, and whether it `opens` quotes and `settles` the state."""
+    chunks = spark.read.text(path, lineSep=usual_ending, recursiveFileLookup=True)
+    chunk, text = F.concat("value", F.lit(usual_ending)), F.col("text")
+    is_mixed = F.col("value").contains("\r" if usual_ending == "\n" else "\n")
+    texts = F.when(is_mixed, F.regexp_extract_all(chunk, F.lit(r"[^\r\n]*+[\r\n]++"), 0))
+    opens = text.contains('"') & csv_text.has_unclosed_quote(F.concat(F.lit(","), text))
+    stays_open = csv_text.has_unclosed_quote(F.concat(F.lit('"'), text))
+    return chunks.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.explode_outer(F.coalesce(texts, F.array(chunk))).alias("text"),
+    ).withColumns(
+        {
+            "split": F.xxhash64("file", "start"),
+            "row": F.monotonically_increasing_id(),
+            "is_filled": _is_filled("text"),
+            "opens": opens,
+            "settles": text.contains('"') & (opens == stays_open),
+        }
+    )
 
-    Whether a line ends inside quotes depends on whether it began inside them, so both cases are
-    tried. A line that ends alike in both settles the matter and starts a stretch. Any other line
-    either keeps the state or turns it over, so within a stretch it is enough to count the turns.
 
-    Raises `EOFError` if a file ends inside quotes.
-    """
-    value = F.col("value")
-    open_from_outside = csv_text.has_unclosed_quote(value)
-    open_from_inside = csv_text.has_unclosed_quote(F.concat(F.lit('"'), value))
-    lines = _counting(lines, "stretch", open_from_outside == open_from_inside)
-    lines = _counting(lines, "turns", open_from_outside, "stretch")
-    ends_record = F.col("turns") % 2 == 0
-    lines = _counting(lines, "ends", ends_record)
-
-    endings = lines.groupBy("_file").agg(F.max_by(ends_record, "_position").alias("closed"))
-    if cut_off := endings.where("NOT closed").first():
-        raise EOFError(f"{cut_off['_file']} ends inside a quoted field")
-
-    parts = F.sort_array(F.collect_list(F.struct("_position", "value")))["value"]
-    record = F.get(csv_text.split_records(F.array_join(parts, "\n")), 0)
-    return materialize(
-        lines.groupBy("_file", (F.col("ends") - ends_record.cast("int")).alias("record_no"))
-        .agg(F.min("_position").alias("_position"), record.alias("value"))
-        .dropna(subset="value")
+def _is_filled(text: str) -> Column:
+    return F.col(text).rlike(r"[^ \t\r\n]")
+
+
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """One row per split, a list that planning the scan has already held in memory."""
+    turns = """size(filter(
+        collect_list(if(opens, row, NULL)), turn -> turn >= max(if(settles, row, -1))
+    ))"""
+    return lines.groupBy("file", "start", "split").agg(
+        F.min("row").alias("first_row"),
+        F.count("*").alias("lines"),
+        F.expr("min(if(is_filled, row, NULL)) AS first_filled_row"),
+        F.bool_or("opens").alias("opens"),
+        F.bool_or("settles").alias("settles"),
+        F.expr(f"{turns} % 2 = 1 AS turns"),
+    )
+
+
+def _placed(summaries: list[Row]) -> Iterator[dict]:
+    """For each split, how its rows are numbered and whether it is entered inside quotes."""
+    next_line = 1
+    in_order = sorted(summaries, key=lambda split: (unquote(split.file), split.start))
+    for file, splits in groupby(in_order, lambda split: split.file):
+        inside, header_line = False, 0
+        for split in splits:
+            row_to_line = next_line - split.first_row
+            if not header_line and split.first_filled_row is not None:
+                header_line = split.first_filled_row + row_to_line
+            yield {
+                "split": split.split,
+                "row_to_line": row_to_line,
+                "header_line": header_line,
+                "entered_inside": inside,
+                "has_fragments": inside or split.opens,
+            }
+            inside = (inside and not split.settles) != split.turns
+            next_line += split.lines
+        if inside:
+            raise EOFError(f"{unquote(file)} ends inside a quoted field")
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    in_split = Window.partitionBy("split").orderBy("line_no")
+    last_settled = F.last(F.expr("if(settles, turns - int(opens), NULL)"), ignorenulls=True)
+    turns_since = F.col("turns") - F.coalesce("settled", F.expr("-int(entered_inside)"))
+    before = F.lag("ends_inside").over(in_split)
+    return (
+        lines.withColumn("turns", F.count_if("opens").over(in_split))
+        .withColumn("settled", last_settled.over(in_split))
+        .withColumn("ends_inside", turns_since % 2 == 1)
+        .withColumn("begins_inside", F.coalesce(before, "entered_inside"))
     )
 
 
-def _counting(lines: DataFrame, name: str, condition: Column, *within: str) -> DataFrame:
-    """Add how many lines of the file, up to and including each one, meet `condition`."""
-    return scan_in_order(
-        lines,
-        group_by=["_file", *within],
-        order_by=["_position"],
-        running={name: condition.cast("int")},
+def _joined(fragments: DataFrame, scope: str) -> DataFrame:
+    """Join up the fragments that continue each other and agree in the column `scope`."""
+    opening = F.max(F.expr("if(begins_inside, NULL, line_no)"))
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return (
+        fragments.withColumn("opening", opening.over(Window.partitionBy(scope).orderBy("line_no")))
+        .groupBy(scope, "opening")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(texts, "").alias("text"),
+            F.bool_and("begins_inside").alias("begins_inside"),
+            F.bool_and("ends_inside").alias("ends_inside"),
+        )
     )

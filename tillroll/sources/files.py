@@ -14,10 +14,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._file_system = self._path_class(self.path).getFileSystem(configuration)
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._hadoop_class("fs.Path")
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._file_system = self._path_class(self.path).getFileSystem(self._configuration)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -29,15 +29,6 @@ class Folder:
         """Sorted names of the entries of a subfolder; none if it does not exist."""
         return sorted(status.getPath().getName() for status in self._statuses(name))
 
-    def data_file_sizes(self, name: str) -> dict[str, int]:
-        """Size in bytes of each file that Spark would read at `name`, in order of file name."""
-        files = {status.getPath().getName(): status for status in self._statuses(name)}
-        return {
-            file_name: status.getLen()
-            for file_name, status in sorted(files.items())
-            if status.isFile() and not file_name.startswith(("_", "."))
-        }
-
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._locate(name))
         try:
@@ -45,6 +36,18 @@ class Folder:
         finally:
             stream.close()
 
+    def read_beginning(self, name: str, size: int) -> str:
+        """The first `size` bytes of a text file, unpacked if its name says that it is packed."""
+        path = self._locate(name)
+        codecs = self._hadoop_class("io.compress.CompressionCodecFactory")(self._configuration)
+        stream = self._file_system.open(path)
+        try:
+            if (codec := codecs.getCodec(path)) is not None:
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size)).decode(errors="replace")
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._file_system.create(self._locate(name), True)
         try:
@@ -58,6 +61,15 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(source, target):
             raise FileExistsError(f"Another job has already written {self.path_of(new_name)}")
 
+    def write_from(self, name: str, draft_path: str) -> None:
+        """Like `write_text`, but the new content is a finished draft, which takes the name over."""
+        options = self._hadoop_class("fs.Options$Rename")
+        overwrite = self._gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        location = self._file_system.getUri(), self._configuration
+        context = self._hadoop_class("fs.FileContext").getFileContext(*location)
+        context.rename(self._path_class(draft_path), self._locate(name), overwrite)
+
     def read_record(self, name: str) -> Any:
         return json.loads(self.read_text(name))
 
@@ -68,6 +80,9 @@ class Folder:
         self._file_system.mkdirs(self._locate(name).getParent())
         self.rename(draft, name)
 
+    def _hadoop_class(self, name: str) -> Any:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
+
     def _locate(self, name: str) -> Any:
         return self._path_class(self.path_of(name))
 
