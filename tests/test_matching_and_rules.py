@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -19,8 +20,8 @@ ACCOUNTS = [
     (10, "Mira", "Holt", "mira.holt@post.example", "2021-01-01"),
     (11, None, "HOLT ", "Mira.Holt@post.example", "2022-01-01"),
     (12, "N/A", "Holdt", "mira.holdt@post.example", "2023-01-01"),
-    (20, "Jon", "Reed", "jon.reed7@post.example", "2021-01-01"),
-    (21, "jon", "Reed", "jon_reed7@work.example", "2021-01-01"),
+    (20, "Jon", "Reed", "jon.reed7305@post.example", "2021-01-01"),
+    (21, "jon", "Reed", "jon_reed7305@work.example", "2021-01-01"),
     (30, "Jon", "Reed", "reedy@post.example", "2021-01-01"),
     (40, "Ida", "Berg", "ida@post.example", "2021-01-01"),
     (41, "Ida", "Berg", PLACEHOLDER, "2024-01-01"),
@@ -31,18 +32,34 @@ ACCOUNTS = [
     (90, "Ada", "Lund", "ada@post.example", "2021-01-01"),
     (100, None, None, "x1@post.example", "2021-01-01"),
     (110, None, None, "x2@post.example", "2021-01-01"),
+    (120, "Jon", "Smith", "jon.smith@post.example", "2021-01-01"),
+    (130, "Jan", "Smith", "jan.smith@post.example", "2021-01-01"),
+    (140, "Dan", "Smith", "dan.smith@post.example", "2021-01-01"),
+    (150, "Wei", "Li", "wei.li@a.example", "2021-01-01"),
+    (160, "Wei", "Li", "wei.li@b.example", "2021-01-01"),
+    (170, "Katherine", "Oram", "katherine.oram@post.example", "2021-01-01"),
+    (171, "Katharine", "Oram", "katharine.oram@post.example", "2022-01-01"),
+    (180, "Maria", "Bell", "bells@post.example", "2021-01-01"),
+    (190, "Mario", "Bell", "bells@post.example", "2021-01-01"),
+    (200, None, "Bell", "bells@post.example", "2021-01-01"),
+    *(
+        (1000 + 10 * n, f"Su{a}{b}n", "Kim", f"kim{n}@post.example", "2021-01-01")
+        for n, (a, b) in enumerate(product("abcdefghij", "abcdefghijklmnopqrst"))
+    ),
     (None, "Mira", "Holt", "mira.holt@post.example", "2021-01-01"),
 ]
 
 
 @pytest.fixture(scope="module")
 def matches(spark, tmp_path_factory):
-    bought = [(40, 1), (40, 1), (41, 1), (41, 1), (10, 2), (12, 2), *[(20, 2), (30, 2)] * 2]
+    milk_buyers = [10, 12, 20, 30, 150, 160, *range(1000, 3000, 10)]
+    bought = [*product([40, 41], [1, 3, 4]), *product(milk_buyers, [2])]
+    names = ["Oboe reed", "Milk", "Cork grease", "Reed knife"]
     data_dir = write_tables(
         tmp_path_factory.mktemp("people"),
         raw_customers=ACCOUNTS,
-        raw_products=[(1, "Oboe reed", "Music", "10"), (2, "Milk", "Pantry", "10")],
-        raw_transactions=[purchase(n, *ids, day=f"2024-01-{n}") for n, ids in enumerate(bought, 1)],
+        raw_products=[(n, name, "Any", "10") for n, name in enumerate(names, 1)],
+        raw_transactions=[purchase(n, *ids) for n, ids in enumerate(bought, 1)],
     )
     return {row.customer_id: row for row in fuzzy_customer_matching(spark, data_dir).collect()}
 
@@ -53,12 +70,12 @@ def test_accounts_of_one_person_merge_and_lookalikes_do_not(matches):
 
 
 def test_each_match_names_its_evidence(matches):
-    assert {n: matches[n].matched_by for n in (11, 12, 21, 30, 41)} == {
-        11: "email_and_last_name",
-        12: "similar_email_and_last_name",
-        21: "name_and_mailbox",
+    assert {n: matches[n].matched_by for n in (10, 12, 21, 30, 41)} == {
+        10: "same_email",
+        12: "similar_email",
+        21: "same_mailbox",
         30: None,
-        41: "name_and_staple_product",
+        41: "shared_purchases",
     }
 
 
