@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import UNKNOWN_CATEGORY
 from tillroll.operators.facts import product_dimension
+from tillroll.operators.frames import lookup
 from tillroll.scratch import materialize
 
+# Decimals add up to the same score in any order.
+_SCORE_TYPE = "decimal(18,9)"
+
 
 def predict_categories(products: DataFrame, test_every: int = 5) -> DataFrame:
     """Predict every product's category from its name and price.
@@ -19,6 +20,8 @@ def predict_categories(products: DataFrame, test_every: int = 5) -> DataFrame:
     `role` is `unknown` for a product without a category. Of the others, those whose id is divisible
     by `test_every` are held out as `test`, to show how far the suggestions can be trusted. The
     model is complement naive Bayes, which unlike the plain kind does not favour large categories.
+    Its counts stay in tables and are joined to the products, so every word counts, however many
+    there are. A product without any known term gets the largest category.
     """
     role = (
         F.when(F.col("category").isin(UNKNOWN_CATEGORY, ""), "unknown")
@@ -31,21 +34,49 @@ def predict_categories(products: DataFrame, test_every: int = 5) -> DataFrame:
         )
     )
     training = catalogue.where("role = 'train'")
-    if training.isEmpty():
-        return catalogue.drop("terms").withColumn("predicted_category", F.lit(None).cast("string"))
-
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(modelType="complement"),
-        ]
-    ).fit(training)
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels
+    largest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
+    fallback = F.lit(largest and largest["category"]).cast("string")
+    guesses = _best_categories(catalogue, _term_evidence(training))
+    return catalogue.join(guesses, "product_id", "left").select(
+        "product_id", "role", "category", F.coalesce("guess", fallback).alias("predicted_category")
     )
-    return names.transform(model.transform(catalogue)).select(
-        "product_id", "role", "category", "predicted_category"
+
+
+def _term_evidence(training: DataFrame) -> DataFrame:
+    """For each `term`, its `evidence`: an entry for every category in which it occurs.
+
+    A term speaks for a category by minus the log of its smoothed share in all other categories.
+    That is the category's `base` plus the term's `gain`, up to an amount that all categories share.
+    """
+    counts = materialize(
+        training.select("category", F.explode("terms").alias("term"))
+        .groupBy("term", "category")
+        .count()
+    )
+    uses, vocabulary = counts.agg(F.zeroifnull(F.sum("count")), F.count_distinct("term")).first()
+    by_term = counts.groupBy("term").agg(F.sum("count").alias("everywhere"))
+    base = F.ln(uses + vocabulary - F.sum("count")).cast(_SCORE_TYPE).alias("base")
+    gain = F.expr("ln((everywhere + 1) / (everywhere - count + 1))").cast(_SCORE_TYPE).alias("gain")
+    with_base = lookup(counts, counts.groupBy("category").agg(base), ["category"])
+    return (
+        with_base.join(by_term, "term")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("category", "base", gain)).alias("evidence"))
+    )
+
+
+def _best_categories(catalogue: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each product's `guess` among the categories that have one of its terms; ties go by name."""
+    terms = catalogue.select("product_id", F.explode("terms").alias("term"))
+    return (
+        lookup(terms, evidence, ["term"])
+        .groupBy("product_id")
+        .agg(F.count("*").alias("known_terms"), F.collect_list("evidence").alias("evidence"))
+        .select("product_id", "known_terms", F.inline(F.flatten("evidence")))
+        .groupBy("product_id", "category")
+        .agg(F.expr("max(known_terms * base) + sum(gain) AS score"))
+        .groupBy("product_id")
+        .agg(F.expr("min_by(category, (-score, category)) AS guess"))
     )
 
 
