@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.datasets import patterned_tables, write_tables
 from tests.support import MANY_TASKS, frame, rows_of
 from tillroll.learning import anomalies, categories, clusters, forecast, outlook, recommendations
+from tillroll.operators.facts import customer_visits
 from tillroll.plans.retail_data import RetailData
 from tillroll.queries import models
 from tillroll.queries.catalogue import all_queries
@@ -116,7 +117,7 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, data_dir):
 @pytest.mark.parametrize("buyer", ["customer_id", "if(line_no % 3 = 0, 1, customer_id)"])
 def test_predicted_value_adds_up_and_finds_the_best_customers(facts, buyer):
     transactions = facts.withColumn("customer_id", F.expr(buyer))
-    predicted = outlook.customer_value_prediction(transactions, LAST_QUARTER_START)
+    predicted = outlook.customer_value_prediction(customer_visits(transactions), LAST_QUARTER_START)
     table = predicted.toPandas().astype(float)
     actual = table.actual_revenue.sum()
     assert table.predicted_revenue.min() >= 0
@@ -175,8 +176,8 @@ def test_everyone_is_offered_ten_new_products_or_all_there_are(spark, request, f
 @pytest.mark.parametrize(
     "predict",
     [
-        outlook.repeat_purchase_prediction,
-        outlook.customer_value_prediction,
+        lambda facts, day: outlook.repeat_purchase_prediction(customer_visits(facts), day),
+        lambda facts, day: outlook.customer_value_prediction(customer_visits(facts), day),
         forecast.category_revenue_forecast,
         recommendations.product_recommendations,
     ],
@@ -200,6 +201,20 @@ def test_held_out_categories_are_recovered_in_any_case(spark, data_dir):
     assert rows_of(categories.predict_categories(shouted)) == rows_of(result)
 
 
+def test_the_rarest_of_300_000_words_decides_a_category(spark):
+    word = "translate(string(id DIV 2 * 100 + n), '0123456789', 'abcdefghij')"
+    filler = spark.range(6000).selectExpr(
+        "5 * id + 11 AS product_id",
+        f"array_join(transform(sequence(0, 99), n -> {word}), ' ') AS product_name",
+        "if(id < 3000, 'Tools', 'Toys') AS category",
+        "4L AS price",
+    )
+    rows = [(1, "Yoyo", "Toys", 4), (2, "Saw", "Tools", 4), (3, "yoyo", "", 4), (4, "saw", "", 4)]
+    schema = "product_id bigint, product_name string, category string, price bigint"
+    predicted = categories.predict_categories(frame(spark, schema, rows).union(filler))
+    assert [row[3] for row in rows_of(predicted.where("role = 'unknown'"))] == ["Toys", "Tools"]
+
+
 @pytest.mark.parametrize(("product_id", "prediction"), [(1, "Toys"), (5, None)])
 def test_categories_with_one_product_or_none_to_learn_from(spark, product_id, prediction):
     rows = [(product_id, "123", "Toys", 4), (2, "Kite", "Unknown", 9)]

@@ -6,12 +6,13 @@ import pytest
 
 from tests.support import final_plan, rows_of
 from tillroll.operators.frames import MAX_BROADCAST_KEYS, lookup, narrow_to_keys
+from tillroll.operators.rejects import transaction_outcomes
 from tillroll.operators.summary import data_summary, table_counts
 from tillroll.operators.validation import output_checks
 from tillroll.plans.retail_data import RetailData
 from tillroll.queries import cleaning, products, revenue
 from tillroll.queries.catalogue import all_queries
-from tillroll.session import settings
+from tillroll.session import SKEW_SETTINGS, settings
 
 # Nothing is small enough to broadcast, and a partition counts as large from a few kilobytes.
 AS_IF_HUGE = {
@@ -22,6 +23,13 @@ AS_IF_HUGE = {
 }
 
 
+def shuffles_of_transactions(spark, result):
+    """How many exchanges by an id lie above the only scan of the raw transactions."""
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        above, _ = final_plan(result).split("FileScan parquet [line_no")
+    return len(re.findall(r"Exchange hashpartitioning.*(?:customer_id|product_id|line_no)", above))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     numbers = spark.range(120_000, numPartitions=8)
@@ -56,6 +64,30 @@ def test_revenue_reads_each_input_once_and_only_the_columns_it_needs(spark, smal
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("revenue_reconciliation", ["purchase", "customer", "product"]),
+        ("rolling_daily_revenue", ["purchase", "product", "visit", "customer"]),
+        ("monthly_customer_movement", ["purchase", "product", "visit", "customer"]),
+    ],
+)
+def test_transactions_are_scanned_once_and_shuffled_once_per_key(spark, small_dir, name, keys):
+    assert shuffles_of_transactions(spark, all_queries()[name](spark, small_dir)) == len(keys)
+
+
+def test_outcomes_need_no_join_of_all_rows_by_line_number(spark, small_dir):
+    data = RetailData(spark, small_dir)
+    outcomes = transaction_outcomes(data.raw_transactions, data.customers, data.products)
+    assert shuffles_of_transactions(spark, outcomes) == 3
+
+
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, small_dir):
+    session = spark.newSession()
+    revenue.revenue_history_intervals(session, small_dir)
+    assert [session.conf.get(key, None) for key in SKEW_SETTINGS] == [None] * len(SKEW_SETTINGS)
+
+
 def test_null_ids_are_dropped_in_the_scan(spark, small_dir):
     plan = final_plan(cleaning.valid_transactions(spark, small_dir))
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(product_id)]" in plan

@@ -3,6 +3,7 @@
 A model learns from one quarter earlier: it is shown the customers as they stood then, and the
 quarter that followed. Nothing dated on or after the start of the predicted quarter reaches it.
 Features are paces rather than totals, so they mean the same after a further quarter of history.
+The input is the `customer_visits` of the valid transactions.
 """
 
 from __future__ import annotations
@@ -21,22 +22,22 @@ _QUARTER_DAYS = 91
 _LONGEST_HISTORY_DAYS = 2 * 365
 
 
-def repeat_purchase_prediction(transactions: DataFrame, quarter_start: date) -> DataFrame:
+def repeat_purchase_prediction(visits: DataFrame, quarter_start: date) -> DataFrame:
     """Each earlier buyer's `probability` of buying in the quarter, and whether they did."""
-    earlier, current = _standings(_visits(transactions), quarter_start)
+    earlier, current = _standings(_stored(visits), quarter_start)
     return current.select(
         "customer_id", "bought_again", _learn_probability(earlier).alias("probability")
     )
 
 
-def customer_value_prediction(transactions: DataFrame, quarter_start: date) -> DataFrame:
+def customer_value_prediction(visits: DataFrame, quarter_start: date) -> DataFrame:
     """Each earlier buyer's predicted and actual revenue in the quarter.
 
     The prediction is the probability of buying again times what the customer's own pace of spending
     and of purchasing suggests. Being linear in the pace, it also holds for an account a million
     times the usual size. Last year's seasonal swing is applied on top.
     """
-    visits = _visits(transactions)
+    visits = _stored(visits)
     earlier, current = _standings(visits, quarter_start)
     probability = _learn_probability(earlier)
     features = {name: probability * F.col(name) for name in ("spending_pace", "purchase_pace")}
@@ -51,12 +52,8 @@ def customer_value_prediction(transactions: DataFrame, quarter_start: date) -> D
     )
 
 
-def _visits(transactions: DataFrame) -> DataFrame:
-    return materialize(
-        transactions.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
-            F.sum("amount").alias("spent"), F.count("*").alias("purchases")
-        )
-    )
+def _stored(visits: DataFrame) -> DataFrame:
+    return materialize(visits.withColumnsRenamed({"transaction_date": "day", "amount": "spent"}))
 
 
 def _standings(visits: DataFrame, quarter_start: date) -> tuple[DataFrame, DataFrame]:

@@ -78,19 +78,24 @@ def filter_valid_dates(raw_transactions: DataFrame) -> DataFrame:
     return read_transaction_cells(raw_transactions).where("transaction_date IS NOT NULL")
 
 
-def keep_first_copies(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def keep_first_copies(
+    transactions: DataFrame, scope: Sequence[str] = (), *, count_as: str | None = None
+) -> DataFrame:
     """Of all copies of a purchase, keep the one with the lowest `line_no`; nulls are equal.
 
     Copies are sought only among rows that agree in `scope`. This is an aggregation rather than a
-    window, so a record that was sent a billion times shrinks before it is shuffled.
+    window, so a record that was sent a billion times shrinks before it is shuffled. With
+    `count_as`, a column of that name says how many copies there were.
     """
     key = [*scope, *PURCHASE_KEY]
     carried = [name for name in transactions.columns if name not in (*key, "line_no")]
+    counts = [count_as] if count_as else []
     first = transactions.groupBy(*key).agg(
         F.min("line_no").alias("line_no"),
         *(F.min_by(_quoted(name), "line_no").alias(name) for name in carried),
+        *(F.count("*").alias(name) for name in counts),
     )
-    return first.select(*map(_quoted, transactions.columns))
+    return first.select(*map(_quoted, transactions.columns), *counts)
 
 
 def is_sale() -> Column:

@@ -52,6 +52,13 @@ def transaction_facts(
     )
 
 
+def customer_visits(transactions: DataFrame) -> DataFrame:
+    """One row per customer and `transaction_date`, with the `amount` spent and the `purchases`."""
+    return transactions.groupBy("customer_id", "transaction_date").agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("purchases")
+    )
+
+
 def expected_amount() -> Column:
     """What a fact would cost at the list price."""
     return (F.col("quantity") * F.col("price")).cast(money.TOTAL_TYPE)

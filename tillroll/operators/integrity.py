@@ -21,6 +21,11 @@ def with_parent(
     return lookup(without_nulls(rows, key), parents.select(*key).distinct(), key, "left_semi")
 
 
+def of_known_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Like `with_parent`, for a few rows per customer. Later steps can reuse its partitioning."""
+    return totals.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
 def without_parent(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
     """Rows whose `id_column` is null or does not occur in `parents`."""
     return lookup(rows, parents.select(id_column).distinct(), [id_column], "left_anti")

@@ -59,7 +59,18 @@ def scan_in_order(
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending order of `order_by`, which must leave no ties."""
-    return scan_in_order(rows, order_by=order_by, running={name: F.lit(1)})
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = materialize(in_order.withColumns(places))
+    last_position = F.sum("size").over(Window.orderBy("_slice"))
+    # One row per slice.
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+        .select("_slice", (last_position - F.col("last_row")).alias("_shift"))
+    )
+    numbered = sliced.join(F.broadcast(shifts), "_slice").withColumn(name, F.expr("_row + _shift"))
+    return numbered.drop(*places, "_shift")
 
 
 def _carried_over(

@@ -12,14 +12,14 @@ from tillroll.operators.cleaning import PURCHASE_KEY
 from tillroll.operators.frames import lookup, union_all
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.schemas import INPUT_COLUMNS, RawInputs
+from tillroll.scratch import materialize
 
 INVALID_DATE = "invalid_date"
 DUPLICATE = "duplicate"
 
 TRANSACTION_COLUMNS = ("line_no", *INPUT_COLUMNS["transactions"])
-
-_TEXT_CELLS = ("transaction_date", "quantity", "amount")
-_AUDITED_RULES = ("invalid_emails", "invalid_dates", "duplicates", "invalid_numbers")
+TEXT_CELLS = ("transaction_date", "quantity", "amount")
+AUDITED_RULES = ("invalid_emails", "invalid_dates", "duplicates", "invalid_numbers")
 
 
 def rejected_values(raw_customers: DataFrame, raw_transactions: DataFrame) -> DataFrame:
@@ -103,14 +103,18 @@ def transaction_outcomes(
     The reason is the first rule that the row breaks. `raw` keeps a rejected row's text cells.
     """
     typed = cleaning.read_transaction_cells(
-        raw_transactions.select(*TRANSACTION_COLUMNS, F.struct(*_TEXT_CELLS).alias("raw"))
+        raw_transactions.select(*TRANSACTION_COLUMNS, F.struct(*TEXT_CELLS).alias("raw"))
+    )
+    # Only the few purchases with copies are looked up; stored first, so that their size is known.
+    repeated = (
+        typed.groupBy(*PURCHASE_KEY)
+        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
+        .where("copies > 1 AND transaction_date IS NOT NULL")
     )
-    # Joined on the unique line number, so the size of a group of copies does not matter.
-    first_lines = typed.groupBy(*PURCHASE_KEY).agg(F.min("line_no").alias("line_no"))
-    marked = typed.join(first_lines.selectExpr("line_no", "true AS is_first"), "line_no", "left")
+    marked = lookup(typed, materialize(repeated), PURCHASE_KEY, "left", nulls_match=True)
     reason = (
         F.when(F.col("transaction_date").isNull(), INVALID_DATE)
-        .when(F.col("is_first").isNull(), DUPLICATE)
+        .when(F.col("line_no") > F.col("first_line_no"), DUPLICATE)
         .otherwise(first_copy_defect())
     )
     return (
@@ -127,59 +131,78 @@ def loaded_rows(outcomes: DataFrame) -> DataFrame:
 
 def quarantined_rows(outcomes: DataFrame) -> DataFrame:
     """The other `transaction_outcomes`, exactly as they arrived, with their reason."""
-    untouched = outcomes.withColumns({name: F.col("raw")[name] for name in _TEXT_CELLS})
+    untouched = outcomes.withColumns({name: F.col("raw")[name] for name in TEXT_CELLS})
     return untouched.where("reason IS NOT NULL").select(*TRANSACTION_COLUMNS, "reason")
 
 
-def revenue_reconciliation(outcomes: DataFrame) -> DataFrame:
-    """Rows and money by month and outcome: the bridge from raw to loaded revenue."""
-    return outcomes.groupBy(
-        F.coalesce(month_label("transaction_date"), F.lit("undated")).alias("month"),
-        F.coalesce("reason", F.lit("loaded")).alias("outcome"),
-    ).agg(
-        F.count("*").alias("row_count"),
-        money.total("amount").alias("amount_total"),
-        F.count_if(F.col("amount").isNull()).alias("unreadable_amounts"),
+def checked_purchases(
+    raw_transactions: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The first copy of every purchase, dated or not, with its `_copies` and its parent flags."""
+    typed = cleaning.read_transaction_cells(raw_transactions)
+    purchases = cleaning.keep_first_copies(typed, count_as="_copies")
+    return with_parent_flags(purchases, customers, products)
+
+
+def revenue_reconciliation(purchases: DataFrame) -> DataFrame:
+    """Rows and money of `checked_purchases` by month and outcome: from raw to loaded revenue."""
+    undated = F.when(F.col("transaction_date").isNull(), INVALID_DATE)
+    first = F.coalesce(undated, first_copy_defect(), F.lit("loaded")), F.lit(1).cast("bigint")
+    later = F.coalesce(undated, F.lit(DUPLICATE)), F.col("_copies") - 1
+    month = F.coalesce(month_label("transaction_date"), F.lit("undated")).alias("month")
+    return (
+        purchases.select(month, "amount", F.stack(F.lit(2), *first, *later).alias("outcome", "n"))
+        .where("n > 0")
+        .groupBy("month", "outcome")
+        .agg(
+            F.sum("n").alias("row_count"),
+            money.total(F.expr("n * amount")).alias("amount_total"),
+            F.expr("sum(if(amount IS NULL, n, 0)) AS unreadable_amounts"),
+        )
     )
 
 
+def removal_counts(table: str) -> dict[str, Column]:
+    """Aggregates for an input's `rows_in` and for the rows that each rule is the first to remove.
+
+    They apply to raw customers, raw products, or first copies of transactions with their `_copies`.
+    """
+    if table == "customers":
+        valid_email = text.is_valid_email("email")
+        unregistered = cells.read_date_dropping_time("registration_date").isNull()
+        return {
+            "rows_in": F.count("*"),
+            "invalid_emails": F.count_if(~valid_email),
+            "invalid_dates": F.count_if(valid_email & unregistered),
+        }
+    if table == "products":
+        unpriced = F.zeroifnull(cells.read_number("price")) <= 0
+        return {"rows_in": F.count("*"), "invalid_numbers": F.count_if(unpriced)}
+    dated, copies = F.col("transaction_date").isNotNull(), F.col("_copies")
+    return {
+        "rows_in": F.sum(copies),
+        "invalid_dates": F.sum(F.when(~dated, copies)),
+        "duplicates": F.sum(F.when(dated, copies - 1)),
+        "invalid_numbers": F.count_if(dated & ~cleaning.is_sale()),
+    }
+
+
 def cleaning_audit(raw: RawInputs) -> DataFrame:
     """For each input, the rows in, the rows out and how many each rule was the first to remove."""
-    valid_email = text.is_valid_email("email")
-    unregistered = cells.read_date_dropping_time("registration_date").isNull()
-    customers = raw.customers.agg(
-        F.lit("customers").alias("table_name"),
-        F.count("*").alias("rows_in"),
-        F.count_if(~valid_email).alias("invalid_emails"),
-        F.count_if(valid_email & unregistered).alias("invalid_dates"),
-    )
-    products = raw.products.withColumn("price", cells.read_number("price")).agg(
-        F.lit("products").alias("table_name"),
-        F.count("*").alias("rows_in"),
-        F.count_if(~cells.is_positive("price")).alias("invalid_numbers"),
+    typed = cleaning.read_transaction_cells(raw.transactions)
+    counted = raw._replace(transactions=cleaning.keep_first_copies(typed, count_as="_copies"))
+    audits = union_all(
+        rows.agg(
+            F.lit(table).alias("table_name"),
+            *(count.alias(name) for name, count in removal_counts(table).items()),
+        )
+        for table, rows in counted._asdict().items()
     )
-    audits = union_all([customers, products, _transaction_audit(raw.transactions)]).fillna(0)
-    removed = sum(F.col(rule) for rule in _AUDITED_RULES)
-    return audits.select(
+    removed = sum(F.col(rule) for rule in AUDITED_RULES)
+    return audits.fillna(0).select(
         "table_name",
         "rows_in",
         (F.col("rows_in") - removed).alias("rows_out"),
         removed.alias("rows_removed"),
-        *_AUDITED_RULES,
-    )
-
-
-def _transaction_audit(raw_transactions: DataFrame) -> DataFrame:
-    purchases = (
-        cleaning.read_transaction_cells(raw_transactions)
-        .groupBy(*PURCHASE_KEY)
-        .agg(F.count("*").alias("copies"), F.min_by("quantity", "line_no").alias("quantity"))
-    )
-    dated, copies = F.col("transaction_date").isNotNull(), F.col("copies")
-    return purchases.agg(
-        F.lit("transactions").alias("table_name"),
-        F.sum(copies).alias("rows_in"),
-        F.sum(F.when(~dated, copies)).alias("invalid_dates"),
-        F.sum(F.when(dated, copies - 1)).alias("duplicates"),
-        F.count_if(dated & ~cleaning.is_sale()).alias("invalid_numbers"),
+        *AUDITED_RULES,
     )

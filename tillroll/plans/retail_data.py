@@ -7,17 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, integrity, revenue
-from tillroll.operators.facts import transaction_facts
+from tillroll.operators.facts import customer_visits, transaction_facts
 from tillroll.schemas import TABLE_SCHEMAS, LoadedTables, RawInputs
 from tillroll.scratch import materialize
-from tillroll.session import prepare_session
 
 
 class RetailData:
     """Lazy plans over `<data_dir>/<table>.parquet`. A table is opened only when a plan needs it."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self._spark = prepare_session(spark)
+        self._spark = spark
         self._data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
@@ -86,8 +85,13 @@ class RetailData:
     def customer_revenue(self) -> DataFrame:
         """The totals of `transactions`. Customers are checked after summing, on far fewer rows."""
         totals = revenue.customer_revenue(self.with_known_product)
-        known = self.customers.select("customer_id").distinct()
-        return totals.join(known, "customer_id", "left_semi")
+        return integrity.of_known_customers(totals, self.customers)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """The `customer_visits` of `transactions`, with customers checked after summing too."""
+        visits = customer_visits(self.with_known_product)
+        return integrity.of_known_customers(visits, self.customers)
 
     @cached_property
     def first_load(self) -> LoadedTables:

@@ -18,8 +18,8 @@ def customer_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Each buyer's score from 1 to 5 on recency, frequency and revenue."""
-    transactions = RetailData(spark, data_dir).transactions
-    return customers.rfm_scores(customers.recency_frequency_revenue(transactions, as_of))
+    visits = RetailData(spark, data_dir).visits
+    return customers.rfm_scores(customers.recency_frequency_revenue(visits, as_of))
 
 
 def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,22 +34,22 @@ def customer_behaviour_clusters(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Five customer groups learned from recency, frequency and revenue."""
-    transactions = RetailData(spark, data_dir).transactions
-    return clusters.behaviour_clusters(recency_frequency_revenue(transactions, as_of))
+    visits = RetailData(spark, data_dir).visits
+    return clusters.behaviour_clusters(recency_frequency_revenue(visits, as_of))
 
 
 def repeat_purchase_prediction(
     spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER_START
 ) -> DataFrame:
     """Each customer's probability of buying again within a quarter."""
-    return outlook.repeat_purchase_prediction(RetailData(spark, data_dir).transactions, as_of)
+    return outlook.repeat_purchase_prediction(RetailData(spark, data_dir).visits, as_of)
 
 
 def customer_value_prediction(
     spark: SparkSession, data_dir: str, as_of: date = LAST_QUARTER_START
 ) -> DataFrame:
     """Each customer's expected revenue within a quarter."""
-    return outlook.customer_value_prediction(RetailData(spark, data_dir).transactions, as_of)
+    return outlook.customer_value_prediction(RetailData(spark, data_dir).visits, as_of)
 
 
 def category_revenue_forecast(

@@ -65,8 +65,8 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how much raw revenue is loaded and how much each rule removes."""
     data = RetailData(spark, data_dir)
-    outcomes = rejects.transaction_outcomes(data.raw_transactions, data.customers, data.products)
-    return rejects.revenue_reconciliation(outcomes)
+    purchases = rejects.checked_purchases(data.raw_transactions, data.customers, data.products)
+    return rejects.revenue_reconciliation(purchases)
 
 
 def implausible_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,12 +94,12 @@ def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with trailing 7- and 28-day totals and active customers."""
-    return trends.rolling_daily_revenue(RetailData(spark, data_dir).transactions)
+    return trends.rolling_daily_revenue(RetailData(spark, data_dir).visits)
 
 
 def monthly_customer_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue change by new, retained, returned and lapsed customers."""
-    return trends.monthly_customer_movement(RetailData(spark, data_dir).transactions)
+    return trends.monthly_customer_movement(RetailData(spark, data_dir).visits)
 
 
 def revenue_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
