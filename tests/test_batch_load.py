@@ -1,6 +1,7 @@
 """The batch load from CSV files to published tables and reports."""
 
 import json
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.support import MANY_TASKS, rows_of, write_inputs
 from tillroll.operators.validation import ValidationError
 from tillroll.plans import reports
 from tillroll.plans.batch_load import REFUSED_LOADS, run_load
+from tillroll.plans.load_log import read_log
 from tillroll.plans.loaded import check_load, open_load, run_sql
 from tillroll.queries.revenue import revenue_report_pack
 from tillroll.session import settings
@@ -104,6 +106,47 @@ def test_base_tables_are_replaced_and_revenue_is_upserted(spark, output_dir, tmp
     assert rows_of(run_load(spark, input_dir, output_dir)) == [fresh, SHOP_REVENUE[1]]
     assert open_load(spark, output_dir).transactions.count() == 1
     assert rows_of(run_load(spark, input_dir, output_dir, full_refresh=True)) == [fresh]
+    plainly_read = spark.read.csv(f"{output_dir}/{reports.REVENUE_EXPORT}", header=True)
+    assert rows_of(plainly_read) == [("1", "7.00", "1")]
+
+
+def test_the_log_keeps_earlier_dates_and_replaces_a_repeated_one(spark, tmp_path):
+    whole, small = write_inputs(tmp_path / "a", **SHOP), write_inputs(tmp_path / "b", **NEXT_DAY)
+    for input_dir, day in ((small, 1), (small, 2), (whole, 2)):
+        run_load(spark, input_dir, str(tmp_path / "out"), run_date=date(2025, 1, day))
+    log = [(run_date.day, *rest) for run_date, *rest in rows_of(read_log(spark, tmp_path / "out"))]
+    assert log[2:] == [
+        (1, "transactions", 1, 0, 0, 0, 0, 0, 0, 0, 1),
+        (2, "customers", 4, 1, 0, 0, 0, 0, 0, 0, 3),
+        (2, "products", 3, 0, 0, 0, 1, 0, 0, 0, 2),
+        (2, "transactions", 7, 0, 1, 1, 0, 1, 1, 2, 3),
+    ]
+
+
+def test_ten_customers_and_fifteen_purchases_give_the_known_output_files(spark, tmp_path):
+    # Made-up names and addresses; four addresses and three dates are spoilt on purpose.
+    spoilt = {2: "b@shop", 4: "", 7: "g.shop.example", 10: "j@shop"}
+    sales = [(1, "01-10", "99.98"), (2, "01-12", "10"), (3, "13-45", "10"), (1, "02-10", "25.50")]
+    sales += [(4, "02-12", "10"), (5, "03-10", "49.99"), (2, "03-12", "10"), (6, "04-10", "199.99")]
+    sales += [(7, "", "10"), (8, "05-10", "224.97"), (1, "01-10", "99.98"), (9, "06-10", "39.99")]
+    sales += [(10, "02-30", "10"), (3, "07-10", "49.99"), (5, "08-10", "89.98")]
+    emails = {n: spoilt.get(n, f"c{n}@shop.example") for n in range(1, 11)}
+    input_dir = write_inputs(
+        tmp_path / "in",
+        customers=[(n, "Al", "Ek", email, "2023-01-01") for n, email in emails.items()],
+        products=[(n, "Pen", "toys", "5") for n in range(101, 111)],
+        transactions=[
+            (n, customer, 101, day and f"2024-{day}", 1, amount)
+            for n, (customer, day, amount) in enumerate(sales, 1)
+        ],
+    )
+    run_load(spark, input_dir, str(tmp_path / "out"))
+    assert (tmp_path / "out" / reports.REVENUE_EXPORT / "part-0000000.csv").read_text().split() == [
+        "customer_id,total_amount,transaction_count",
+        *("1,125.48,2", "3,49.99,1", "5,139.97,2", "6,199.99,1", "8,224.97,1", "9,39.99,1"),
+    ]
+    figures = (tmp_path / "out" / reports.SUMMARY_FILE).read_text().split()[1::2]
+    assert figures == ["6", "10", "8", "6", "130.06", "224.97", "39.99", "780.39"]
 
 
 def test_a_refused_load_leaves_the_tables_and_records_why(spark, output_dir, tmp_path):

@@ -13,10 +13,10 @@ from tests.support import frame, rows_of, write_inputs
 from tillroll.plans.archive import ARCHIVE_TABLE, RevenueArchive
 from tillroll.plans.daily_run import DailyRun
 from tillroll.plans.loaded import REVENUE_TABLE, open_load
-from tillroll.plans.reports import QUALITY_REPORT_FILE, SUMMARY_FILE
+from tillroll.plans.reports import QUALITY_REPORT_FILE, REVENUE_EXPORT, SUMMARY_FILE
 from tillroll.sources.csv_inputs import InputError
 from tillroll.sources.files import Folder
-from tillroll.sources.warehouse import Warehouse, store_table
+from tillroll.sources.warehouse import MissingTableError, Warehouse, store_table
 
 TODAY, TOMORROW = date(2025, 1, 1), date(2025, 1, 2)
 STALE = (9, Decimal("5.00"), 1)
@@ -124,7 +124,35 @@ def test_nothing_is_archived_until_there_are_outputs(first_run):
     assert not Path(first_run.archive_dir).exists()
     replace(first_run, run_date=TOMORROW).attempt()
     assert archived(first_run) == [(TOMORROW, *row) for row in SHOP_REVENUE]
-    assert Path(first_run.archive_dir, f"reports/{TOMORROW}/{SUMMARY_FILE}").exists()
+    assert Path(first_run.archive_dir, f"outputs/{TOMORROW}/{SUMMARY_FILE}").exists()
+
+
+def test_an_archived_output_stands_alone_and_can_be_restored(spark, first_run, tmp_path):
+    def contents(folder):
+        files = [SUMMARY_FILE, QUALITY_REPORT_FILE, f"{REVENUE_EXPORT}/part-0000000.csv"]
+        tables = open_load(spark, folder)
+        assert all(folder in file for table in tables for file in table.inputFiles())
+        return [*map(rows_of, tables), *(Path(folder, name).read_text() for name in files)]
+
+    first_run.attempt()
+    before = contents(first_run.output_dir)
+    changed = SHOP | {"transactions": [(8, 4, 10, "2024-04-01", "1", "7.00")]}
+    input_dir = write_inputs(tmp_path / "next", **changed)
+    replace(first_run, run_date=TOMORROW, input_dir=input_dir).attempt()
+    archive = RevenueArchive(spark, first_run.archive_dir)
+    with pytest.raises(MissingTableError):
+        archive.restore(TODAY, first_run.output_dir)
+    assert contents(first_run.output_dir) != before
+    archive.restore(TOMORROW, first_run.output_dir)
+    assert contents(first_run.output_dir) == contents(archive.output_of(TOMORROW)) == before
+
+
+def test_expiry_withdraws_only_older_dates_and_deletes_nothing(spark, tmp_path):
+    archive = RevenueArchive(spark, tmp_path)
+    archive.import_snapshots(frame(spark, "revenue_archive", [(TODAY, *STALE), (TOMORROW, *STALE)]))
+    [withdrawn] = archive.expire(keep=1)
+    assert withdrawn.endswith(str(TODAY)) and Path(withdrawn).exists()
+    assert (rows_of(archive.read()), archive.expire(keep=1)) == ([(TOMORROW, *STALE)], [])
 
 
 def test_an_empty_table_replaces_its_own_date_only(spark, tmp_path):

@@ -10,6 +10,7 @@ from tests.support import frame, rows_of
 from tillroll import scratch
 from tillroll.plans.reports import export_tables
 from tillroll.plans.retail_data import RetailData
+from tillroll.sources.csv_exports import write_export
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import MissingTableError, Warehouse, store_table
 
@@ -74,8 +75,8 @@ def test_all_four_csv_exports_read_back_without_loss(spark, awkward_dir, tmp_pat
     for name, exported in export_tables(tables, str(tmp_path)).items():
         original = getattr(tables, name)
         assert rows_of(exported) == rows_of(original)
-        [folder] = Warehouse(spark, tmp_path).paths(name)
-        headers = {part.read_text("utf-8").split("\n")[0] for part in Path(folder).glob("*.csv")}
+        parts = (tmp_path / name).glob("*.csv")
+        headers = {part.read_text("utf-8").split("\n")[0] for part in parts}
         assert headers == {",".join(original.columns)}
 
 
@@ -84,8 +85,26 @@ def test_any_text_survives_a_csv_table(spark, tmp_path):
     pieces = [*'",\\\n\r\t #a\0\x85', "\r\n", "\N{BYTE ORDER MARK}", "\U0001f600"]
     texts = [None, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(4000))]
     rows = frame(spark, "first string, second string", pairwise(texts))
-    stored = Warehouse(spark, tmp_path).replace("texts", rows, file_format="csv")
-    assert rows_of(stored) == rows_of(rows)
+    assert rows_of(write_export(rows, str(tmp_path))) == rows_of(rows)
+
+
+def test_a_plain_reader_finds_only_the_last_complete_export(spark, tmp_path):
+    (tmp_path / "_notes").write_text("not part of any export")
+    write_export(spark.range(100, numPartitions=4), str(tmp_path))
+    write_export(spark.range(200, 203, numPartitions=2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        write_export(spark.range(9).selectExpr("bigint(raise_error('stopped'))"), str(tmp_path))
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("200",), ("201",), ("202",)]
+    assert [path.name for path in tmp_path.glob("_*")] == ["_notes"]
+
+
+def test_frequent_appends_are_merged_in_tiers(spark, tmp_path):
+    warehouse, folders = Warehouse(spark, tmp_path), []
+    for units in range(5):
+        warehouse.append_and_compact("sales", sales(spark, ("a", units)), fan_in=2)
+        folders.append(len(warehouse.paths("sales")))
+    assert folders == [1, 1, 2, 1, 2]
+    assert rows_of(warehouse.read("sales")) == [("a", units) for units in range(5)]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):

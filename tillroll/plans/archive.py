@@ -1,4 +1,4 @@
-"""Dated copies of the revenue table, taken before a load changes it."""
+"""Dated copies of the revenue table and the whole output, taken before a load changes them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.plans import reports
-from tillroll.plans.loaded import REVENUE_TABLE
+from tillroll.plans.loaded import REVENUE_TABLE, loaded_tables
+from tillroll.schemas import LoadedTables
 from tillroll.sources.warehouse import Warehouse
 
 ARCHIVE_TABLE = "revenue_archive"
@@ -42,8 +43,8 @@ class RevenueArchive:
     def archive_outputs(self, output_dir: str, run_date: date) -> bool:
         """Keep what `output_dir` holds under `run_date`; return whether it held anything.
 
-        The revenue table and the report files are copied. The base tables are too large to copy
-        every day and never change once written, so only the number of their release is noted.
+        The revenue table joins the snapshots. The four tables of a finished load, its export and
+        its reports are also copied to `output_of(run_date)`, which needs no other folder.
         """
         outputs = Warehouse(self._warehouse.spark, output_dir)
         if REVENUE_TABLE not in outputs:
@@ -51,14 +52,39 @@ class RevenueArchive:
         self._warehouse.refresh()
         snapshot = outputs.read(REVENUE_TABLE).withColumn("snapshot_date", F.lit(run_date))
         self._replace(snapshot, [run_date])
-        for name in (reports.SUMMARY_FILE, reports.QUALITY_REPORT_FILE):
-            if outputs.folder.exists(name):
-                text = outputs.folder.read_text(name)
-                self._warehouse.folder.write_text(f"reports/{run_date}/{name}", text)
-        self._warehouse.notes.setdefault("output_releases", {})[str(run_date)] = outputs.release
+        if all(name in outputs for name in LoadedTables._fields):
+            _copy_output(outputs, self.output_of(run_date))
         self._warehouse.publish()
         return True
 
+    def output_of(self, run_date: date) -> str:
+        """The folder with the output that was archived on a date; `open_load` opens it."""
+        return self._warehouse.folder.path_of(f"outputs/{run_date}")
+
+    def restore(self, run_date: date, output_dir: str) -> None:
+        """Bring back the tables, export and reports that were archived on a date.
+
+        The tables return all at once, and the load log is kept. Raises `MissingTableError`, and
+        changes nothing, if no load was archived on that date.
+        """
+        _copy_output(Warehouse(self._warehouse.spark, self.output_of(run_date)), output_dir)
+
+    def expire(self, keep: int) -> list[str]:
+        """Withdraw the snapshots of all but the latest `keep` dates.
+
+        Returns the folders of the withdrawn dates. Deleting them is left to the archive's owner.
+        """
+        if keep < 1:
+            raise ValueError("At least one date must be kept")
+        self._warehouse.refresh()
+        expired = sorted(set(self._warehouse.partitions(ARCHIVE_TABLE)))[:-keep]
+        if not expired:
+            return []
+        paths = self._warehouse.drop_partitions(ARCHIVE_TABLE, expired)
+        self._warehouse.publish()
+        outputs = sorted(set(expired) & set(self._warehouse.folder.names("outputs")))
+        return paths + [self.output_of(date.fromisoformat(day)) for day in outputs]
+
     def _replace(self, snapshots: DataFrame, dates: list[date]) -> None:
         rows = snapshots.select(
             "snapshot_date",
@@ -67,3 +93,17 @@ class RevenueArchive:
             "transaction_count",
         )
         self._warehouse.replace_partitions(ARCHIVE_TABLE, rows, "snapshot_date", map(str, dates))
+
+
+def _copy_output(source: Warehouse, output_dir: str) -> None:
+    """A report that `source` lacks is emptied, since it would describe other tables."""
+    target = Warehouse(source.spark, output_dir)
+    for name, rows in loaded_tables(source)._asdict().items():
+        target.replace(name, rows)
+    target.publish()
+    reports.export_revenue(loaded_tables(target), output_dir)
+    for name in (reports.SUMMARY_FILE, reports.QUALITY_REPORT_FILE):
+        if source.folder.exists(name):
+            target.folder.write_text(name, source.folder.read_text(name))
+        elif target.folder.exists(name):
+            target.folder.write_text(name, "")

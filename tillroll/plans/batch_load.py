@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, integrity, revenue
+from tillroll.operators import revenue
 from tillroll.operators.summary import data_summary
 from tillroll.operators.validation import ValidationError, require_valid
 from tillroll.plans import reports
+from tillroll.plans.load_log import stage_base_table, stage_log
 from tillroll.plans.loaded import REVENUE_TABLE, loaded_tables
 from tillroll.schemas import LoadedTables, RawInputs
-from tillroll.session import prepare_session
+from tillroll.scratch import scratch_scope
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.warehouse import Warehouse
 
@@ -31,33 +32,46 @@ def run_load(
     input_dir: str,
     output_dir: str,
     *,
+    run_date: date | None = None,
     full_refresh: bool = False,
     validate_first: bool = False,
 ) -> DataFrame:
     """`load_tables` from an input folder, write the reports and return the revenue export.
 
-    Raises `InputError`, before anything is written, if an input is absent or unusable.
+    Raises `InputError`, before any output is written, if an input is absent or unusable.
     """
     inputs = InputFolder(spark, input_dir)
     inputs.check()
-    raw = RawInputs(*map(inputs.read, RawInputs._fields))
-    tables = load_tables(raw, output_dir, full_refresh=full_refresh, validate_first=validate_first)
+    with scratch_scope(spark):
+        tables = load_tables(
+            RawInputs(*map(inputs.read, RawInputs._fields)),
+            output_dir,
+            run_date=run_date,
+            full_refresh=full_refresh,
+            validate_first=validate_first,
+        )
     return write_load_reports(tables, output_dir)
 
 
 def load_tables(
-    raw: RawInputs, output_dir: str, *, full_refresh: bool = False, validate_first: bool = False
+    raw: RawInputs,
+    output_dir: str,
+    *,
+    run_date: date | None = None,
+    full_refresh: bool = False,
+    validate_first: bool = False,
 ) -> LoadedTables:
     """Replace the three base tables, upsert the revenue table and publish the four together.
 
     Args:
+        run_date: The date under which the load log has this load; by default today, in UTC.
         full_refresh: Drop the stored revenue of customers who have no transaction in this input.
         validate_first: Publish only if the post-load checks pass. Otherwise readers keep the last
             good tables, and the `ValidationError` is recorded under `_refused_loads` and raised.
     """
-    warehouse = Warehouse(prepare_session(raw.customers.sparkSession), output_dir)
-    for table, rows in raw._asdict().items():
-        stage_base_table(warehouse, table, rows)
+    warehouse = Warehouse(raw.customers.sparkSession, output_dir)
+    counts = {name: stage_base_table(warehouse, name, rows) for name, rows in raw._asdict().items()}
+    stage_log(warehouse, run_date or datetime.now(UTC).date(), counts)
     stage_revenue(warehouse, full_refresh)
     if validate_first:
         _refuse_if_invalid(warehouse)
@@ -66,19 +80,6 @@ def load_tables(
     return loaded_tables(warehouse)
 
 
-def stage_base_table(warehouse: Warehouse, table: str, raw: DataFrame) -> None:
-    """Clean one input and write it, unpublished. Transactions need their parents staged first."""
-    if table == "customers":
-        rows = cleaning.clean_customers(raw)
-    elif table == "products":
-        rows = cleaning.clean_products(raw)
-    else:
-        parents = warehouse.read("customers"), warehouse.read("products")
-        rows = integrity.valid_transactions(cleaning.clean_transactions(raw), *parents)
-    warehouse.replace(table, rows)
-    logger.info("Staged %s", table)
-
-
 def stage_revenue(warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Write, unpublished, the revenue table with the staged transactions' totals merged in."""
     totals = revenue.customer_revenue(warehouse.read("transactions"))
@@ -102,9 +103,7 @@ def upsert_stored_revenue(fresh: DataFrame, output_dir: str) -> DataFrame:
 def write_load_reports(tables: LoadedTables, output_dir: str) -> DataFrame:
     """Write a load's summary file and its revenue export, by customer id; return the export."""
     reports.write_summary(data_summary(tables), output_dir)
-    in_order = tables._replace(customer_revenue=tables.customer_revenue.orderBy("customer_id"))
-    export_dir = f"{output_dir}/{reports.EXPORT_FOLDER}"
-    return reports.export_tables(in_order, export_dir, [REVENUE_TABLE])[REVENUE_TABLE]
+    return reports.export_revenue(tables, output_dir)
 
 
 def _refuse_if_invalid(warehouse: Warehouse) -> None:

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import side_by_side
 from tillroll.operators.summary import data_summary
 from tillroll.operators.validation import ValidationError, require_valid
-from tillroll.plans import batch_load, reports
+from tillroll.plans import batch_load, load_log, reports
 from tillroll.plans.archive import RevenueArchive
 from tillroll.plans.loaded import open_load
 from tillroll.schemas import INPUT_COLUMNS, LoadedTables
-from tillroll.session import prepare_session
+from tillroll.scratch import scratch_scope
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.files import Folder
 from tillroll.sources.warehouse import TableEntry, Warehouse
@@ -66,7 +66,7 @@ class DailyRun:
         If the loaded tables fail validation they stay, `passed` is false and no quality report is
         written.
         """
-        archive = RevenueArchive(prepare_session(self.spark), self.archive_dir)
+        archive = RevenueArchive(self.spark, self.archive_dir)
         if not self._progress().exists("revenue.json"):
             self._load(archive)
         tables = open_load(self.spark, self.output_dir)
@@ -87,10 +87,11 @@ class DailyRun:
         inputs = InputFolder(self.spark, self.input_dir)
         inputs.check()
         self._once("archive", archive.archive_outputs, self.output_dir, self.run_date)
-        warehouse = Warehouse(self.spark, self.output_dir)
+        warehouse, counts = Warehouse(self.spark, self.output_dir), {}
         for table in INPUT_COLUMNS:
-            warehouse.tables[table] = self._once(table, _stage, warehouse, inputs, table)
-        self._once("revenue", _upsert_and_publish, warehouse)
+            staged = self._once(table, _stage, warehouse, inputs, table)
+            warehouse.tables[table], counts[table] = staged
+        self._once("revenue", _upsert_and_publish, warehouse, self.run_date, counts)
 
     def _once(self, step: str, action: Callable[..., Any], *arguments: Any) -> Any:
         """The result of a step: from its record if there is one, otherwise by doing it."""
@@ -115,12 +116,14 @@ class DailyRun:
         reports.write_quality_report(summary, self.output_dir, scheduled_time(self.run_date))
 
 
-def _stage(warehouse: Warehouse, inputs: InputFolder, table: str) -> TableEntry:
-    batch_load.stage_base_table(warehouse, table, inputs.read(table))
-    return warehouse.tables[table]
+def _stage(warehouse: Warehouse, inputs: InputFolder, table: str) -> tuple[TableEntry, dict]:
+    with scratch_scope(warehouse.spark):
+        counts = load_log.stage_base_table(warehouse, table, inputs.read(table))
+    return warehouse.tables[table], counts
 
 
-def _upsert_and_publish(warehouse: Warehouse) -> int:
+def _upsert_and_publish(warehouse: Warehouse, run_date: date, counts: dict[str, dict]) -> int:
+    load_log.stage_log(warehouse, run_date, counts)
     batch_load.stage_revenue(warehouse)
     warehouse.publish()
     return warehouse.release

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.revenue import REVENUE_COLUMNS
 from tillroll.operators.summary import load_overview
 from tillroll.schemas import LoadedTables
-from tillroll.session import prepare_session
 from tillroll.sources.warehouse import Warehouse
 
 REVENUE_TABLE = "customer_revenue"
@@ -24,7 +23,7 @@ def loaded_tables(warehouse: Warehouse) -> LoadedTables:
 
 def open_load(spark: SparkSession, output_dir: str) -> LoadedTables:
     """The tables of the last load that was published to `output_dir`."""
-    return loaded_tables(Warehouse(prepare_session(spark), output_dir))
+    return loaded_tables(Warehouse(spark, output_dir))
 
 
 def check_load(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from tillroll.operators.frames import union_all
 from tillroll.operators.rule_suggestions import rule_book, suggest_rules
 from tillroll.operators.summary import quality_report
 from tillroll.schemas import LoadedTables, RawInputs
+from tillroll.sources.csv_exports import write_export
 from tillroll.sources.files import Folder
 from tillroll.sources.warehouse import MissingTableError, Warehouse, store_table
 
-EXPORT_FOLDER = "exports"
+REVENUE_EXPORT = "exports/customer_revenue"
 SUMMARY_FILE = "pipeline_summary.txt"
 QUALITY_REPORT_FILE = "data_quality_report.json"
 RULE_BOOK_FILE = "suggested_rules.md"
@@ -36,20 +37,17 @@ _PACK_REVENUE_COLUMNS = {
 def export_tables(
     tables: LoadedTables, export_dir: str, names: Sequence[str] = LoadedTables._fields
 ) -> dict[str, DataFrame]:
-    """Publish tables as CSV, each in a folder of its own, and return them read back with types.
-
-    Every file has a header. The new files replace an earlier export only once all are complete;
-    `Warehouse(spark, export_dir).paths(name)` tells where the current ones are.
-    """
+    """Export each table to `<export_dir>/<name>`, in place of an earlier export; read it back."""
     unknown = [name for name in names if name not in tables._fields]
     if unknown:
         raise MissingTableError(f"A load has no table named {', '.join(unknown)}")
-    exports = Warehouse(tables.customers.sparkSession, export_dir)
-    written = {
-        name: exports.replace(name, getattr(tables, name), file_format="csv") for name in names
-    }
-    exports.publish()
-    return written
+    return {name: write_export(getattr(tables, name), f"{export_dir}/{name}") for name in names}
+
+
+def export_revenue(tables: LoadedTables, output_dir: str) -> DataFrame:
+    """Export a load's revenue, by customer id, to `REVENUE_EXPORT` in its output folder."""
+    in_order = tables.customer_revenue.orderBy("customer_id")
+    return write_export(in_order, f"{output_dir}/{REVENUE_EXPORT}")
 
 
 def write_summary(summary: DataFrame, output_dir: str) -> DataFrame:

@@ -20,21 +20,9 @@ from typing import Any, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.functions.csv_text import DOUBLED_QUOTES
+from tillroll.session import splitting_hot_keys
 from tillroll.sources.files import Folder
 
-_CSV_DIALECT = {**DOUBLED_QUOTES, "header": True, "lineSep": "\n"}
-
-WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-}
-_READ_OPTIONS = {
-    "parquet": {},
-    # An empty field is always null. Any other null value lets a quoted empty string stay one.
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0null\0"},
-}
-
 _RELEASES = "_releases"
 
 
@@ -46,7 +34,6 @@ class TableEntry(TypedDict):
     """What a release records about one table. `folders` are relative to the table's own."""
 
     schema: dict[str, Any]
-    file_format: str
     folders: list[str]
 
 
@@ -104,19 +91,28 @@ class Warehouse:
         """The partition value of each folder of a table; a value that was appended to repeats."""
         return [_partition(folder) for folder in self._folders(name)]
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Like all writes, returns the written rows read back."""
-        return self._write(name, rows, partition_by, file_format, kept=[])
+        return self._write(name, rows, partition_by, kept=[])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add `rows` to a table, creating it if need be."""
-        return self._write(name, rows, partition_by, "parquet", kept=self._folders(name))
+        return self._write(name, rows, partition_by, kept=self._folders(name))
+
+    def append_and_compact(self, name: str, rows: DataFrame, fan_in: int = 16) -> None:
+        """`append` for a table without partitions that takes a few rows very often.
+
+        Every `fan_in` folders that hold equally many appends are merged into one. So the number of
+        folders, and of times that a row is rewritten, grow only with the logarithm of the appends.
+        """
+        self.append(name, rows)
+        appends = self.notes.setdefault("appends", {})
+        count = appends[name] = appends.get(name, 0) + 1
+        while count % fan_in == 0:
+            folders = self._folders(name)
+            newest = self._load(name, {**self._entry(name), "folders": folders[-fan_in:]})
+            self._write(name, newest.hint("rebalance"), None, kept=folders[:-fan_in])
+            count //= fan_in
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, partitions: Iterable[str]
@@ -124,7 +120,14 @@ class Warehouse:
         """Put `rows` in place of the given partitions, also of those for which it has no rows."""
         replaced = set(partitions)
         kept = [folder for folder in self._folders(name) if _partition(folder) not in replaced]
-        return self._write(name, rows, partition_by, "parquet", kept)
+        return self._write(name, rows, partition_by, kept)
+
+    def drop_partitions(self, name: str, partitions: Iterable[str]) -> list[str]:
+        """Take partitions out of a table and return their paths. Their files stay."""
+        dropped, entry, before = set(partitions), self._entry(name), self.paths(name)
+        kept = [folder for folder in entry["folders"] if _partition(folder) not in dropped]
+        self.tables[name] = {**entry, "folders": kept}
+        return sorted(set(before) - set(self.paths(name)))
 
     def superseded_paths(self) -> list[str]:
         """Version folders that this release does not use. Nothing here ever deletes them."""
@@ -150,36 +153,20 @@ class Warehouse:
         schema = StructType.fromJson(entry["schema"])
         if not entry["folders"]:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(
-            self._paths(name, entry),
-            format=entry["file_format"],
-            schema=schema,
-            basePath=self.folder.path_of(name),
-            **_READ_OPTIONS[entry["file_format"]],
-        ).to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(name))
+        return reader.parquet(*self._paths(name, entry)).to(schema)
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None,
-        file_format: str,
-        kept: list[str],
+        self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
     ) -> DataFrame:
         version = f"_version={self.release + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(
-            self.folder.path_of(f"{name}/{version}"),
-            format=file_format,
-            partitionBy=partition_by,
-            **WRITE_OPTIONS[file_format],
-        )
+        with splitting_hot_keys(rows.sparkSession):
+            rows.write.parquet(self.folder.path_of(f"{name}/{version}"), partitionBy=partition_by)
         folders = [version]
         if partition_by:
             children = self.folder.names(f"{name}/{version}")
             folders = [f"{version}/{child}" for child in children if "=" in child]
-        written = TableEntry(
-            schema=rows.schema.toNullable().jsonValue(), file_format=file_format, folders=folders
-        )
+        written = TableEntry(schema=rows.schema.toNullable().jsonValue(), folders=folders)
         self.tables[name] = {**written, "folders": kept + folders}
         return self._load(name, written)
 
