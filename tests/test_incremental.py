@@ -1,14 +1,18 @@
 """Loading batch by batch must end where one load of all rows would."""
 
+import re
+from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, purchase, rows_of
+from tests.support import final_plan, frame, purchase, rows_of
 from tillroll.plans.incremental import IncrementalLoad
 from tillroll.plans.ledger import LEDGER_TABLE, TransactionLedger
 from tillroll.plans.retail_data import RetailData
+from tillroll.session import settings
 from tillroll.sources.warehouse import Warehouse
 
 TEN = Decimal(10)
@@ -72,3 +76,29 @@ def test_ledger_equals_one_load_although_months_are_rewritten(spark, awkward_dir
         ledger.merge(rows, data.customers, data.products)
     assert warehouse.partitions(LEDGER_TABLE).count("2024-06") == 2
     assert rows_of(ledger.transactions()) == rows_of(data.transactions)
+
+
+def test_a_lookup_pushes_its_days_into_files_that_are_sorted_by_day(spark, new_job, tmp_path):
+    rows = [purchase(n, day=f"2024-03-{n * 11 % 28 + 1}") for n in range(28)]
+    new_job().apply("first", batch(spark, *rows))
+    [file] = (tmp_path / LEDGER_TABLE).rglob("*.parquet")
+    days = pq.ParquetFile(file).read()["transaction_date"].to_pylist()
+    assert days == sorted(days)
+    keys = frame(spark, "transaction_date date", [(date(2024, 3, 2),), (date(2024, 3, 9),)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = final_plan(TransactionLedger(Warehouse(spark, tmp_path)).entries_like(keys))
+    assert re.search(r"PushedFilters: \[In\(transaction_date, \[2024-03-02,2024-03-09]", plan)
+
+
+def test_a_batch_is_read_once(spark, new_job):
+    new_job().apply("first", batch(spark, purchase(1)))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(cell):
+        reads.add(1)
+        return cell
+
+    arrivals = batch(spark, purchase(2)).repartition(1)
+    new_job().apply("second", arrivals.withColumn("transaction_date", counted("transaction_date")))
+    assert reads.value == 1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import money
 from tillroll.functions.months import month_label
 from tillroll.operators.cleaning import filter_valid_dates
-from tillroll.plans.ledger import TransactionLedger, revenue_change, rows_per_month
-from tillroll.session import prepare_session
+from tillroll.plans.ledger import TransactionLedger, months_of, revenue_change, rows_per_day
+from tillroll.scratch import scratch_scope
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ class IncrementalLoad:
     """
 
     def __init__(self, output_dir: str, customers: DataFrame, products: DataFrame) -> None:
-        self._warehouse = Warehouse(prepare_session(customers.sparkSession), output_dir)
+        self._warehouse = Warehouse(customers.sparkSession, output_dir)
         self._parents = (customers, products)
         self._ledger = TransactionLedger(self._warehouse)
 
@@ -59,10 +59,11 @@ class IncrementalLoad:
         applied = self._warehouse.notes.setdefault("applied_batches", [])
         if batch_name in applied:
             return False
-        entries = self._ledger.merge(batch, *self._parents)
-        _revenue_table(self._warehouse).add(revenue_increments(entries))
-        if rewrite_months:
-            self._ledger.rewrite(rows_per_month(entries))
+        with scratch_scope(batch.sparkSession):
+            entries = self._ledger.merge(batch, *self._parents)
+            _revenue_table(self._warehouse).add(revenue_increments(entries))
+            if rewrite_months:
+                self._ledger.rewrite(months_of(rows_per_day(entries)))
         applied.append(batch_name)
         self._warehouse.publish()
         return True

@@ -3,13 +3,13 @@
 The difficulty is that a late row with a lower `line_no` displaces its stored copy, even if it is
 then rejected itself. So the ledger keeps the first copy of every purchase, loaded or not, and a
 merge appends an entry for each purchase whose first copy has changed. All copies share a date, so
-entries are stored by month and a merge reads only the months that its batch touches.
+entries are stored by month, sorted by date, and a merge reads only the days that its batch touches.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +51,11 @@ class TransactionLedger:
     def entries_like(self, keys: DataFrame) -> DataFrame:
         """The entries that agree with a row of `keys`, which include `transaction_date`.
 
-        Only the months of those dates are read. Very rarely, an unrelated entry comes along.
+        Only those dates are read. Very rarely, an unrelated entry comes along.
         """
-        months = rows_per_month(keys)
-        return narrow_to_keys(self.entries(months), keys, months.total())
+        days = rows_per_day(keys)
+        same_days = self.entries(months_of(days)).where(_dated_on(days))
+        return narrow_to_keys(same_days, keys, days.total())
 
     def transactions(self) -> DataFrame:
         """The valid transactions among all rows merged so far."""
@@ -62,14 +63,18 @@ class TransactionLedger:
 
     def merge(self, batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         """Merge raw transactions and return the new entries. Merging them again adds none."""
-        dated = cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS))
+        dated = materialize(cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS)))
         if self.exists():
             winners = _new_first_copies(dated, self.entries_like(dated.select(*PURCHASE_KEY)))
         else:
             winners = _displacing_nothing(cleaning.keep_first_copies(dated))
-        checked = with_parent_flags(winners, customers, products).withColumn(
-            "reason", rejects.first_copy_defect()
+        arrivals = dated.count()
+        parents = (
+            narrow_to_keys(rows.select(key), dated.select(key), arrivals)
+            for rows, key in ((customers, "customer_id"), (products, "product_id"))
         )
+        flagged = with_parent_flags(winners, *parents)
+        checked = flagged.withColumn("reason", rejects.first_copy_defect())
         entries = self._warehouse.append(LEDGER_TABLE, _as_entries(checked), "month")
         folders = Counter(self._warehouse.partitions(LEDGER_TABLE))
         self.rewrite([month for month, n in folders.items() if n > self._max_folders_per_month])
@@ -82,9 +87,13 @@ class TransactionLedger:
             self._warehouse.replace_partitions(LEDGER_TABLE, rows, "month", months)
 
 
-def rows_per_month(dated: DataFrame) -> Counter[str]:
-    """How many transactions are dated in each month. The calendar bounds the size of the answer."""
-    return Counter(dict(dated.groupBy(month_label("transaction_date")).count().collect()))
+def rows_per_day(dated: DataFrame) -> Counter[str]:
+    """How many transactions are dated on each day. The calendar bounds the size of the answer."""
+    return Counter(dict(dated.groupBy(F.col("transaction_date").cast("string")).count().collect()))
+
+
+def months_of(days: Iterable[str]) -> set[str]:
+    return {day.rpartition("-")[0] for day in days}
 
 
 def revenue_change() -> Column:
@@ -114,6 +123,18 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     return not_loaded.union(displaced.to(not_loaded.schema.toNullable()))
 
 
+def _dated_on(days: Collection[str]) -> str:
+    """A condition that Parquet scans can use, and that lets at least these days through.
+
+    On its way into a scan a date passes through the Julian calendar, which lacks ten days of 1582.
+    So such early dates are asked for as a range.
+    """
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+    is_early = any(day < "1583" for day in days)
+    early = " OR transaction_date < DATE '1583-01-01'" if is_early else ""
+    return f"transaction_date IN ({literals}){early}"
+
+
 def _new_first_copies(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
     """The arrivals that precede all other copies, each with the stored copy that it displaces."""
     stored = entries.selectExpr(
@@ -159,4 +180,5 @@ def _as_entries(rows: DataFrame) -> DataFrame:
         month_label("transaction_date").alias("month"),
     )
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    return entries.hint("rebalance", "month")
+    balanced = entries.hint("rebalance", "month")
+    return balanced.sortWithinPartitions("month", "transaction_date", "customer_id")

@@ -26,9 +26,10 @@ class DeliveryStream(StreamingJob):
     def apply_batch(self, batch: DataFrame) -> None:
         parsed = materialize(deliveries.parse_files(batch))
         records = deliveries.extract_records(parsed)
-        for table in INPUT_COLUMNS:
-            self.warehouse.append(f"staged_{table}", deliveries.records_of(records, table))
-        self.warehouse.append(REJECTED_FILES_TABLE, deliveries.unreadable_files(batch, parsed))
+        added = {f"staged_{name}": deliveries.records_of(records, name) for name in INPUT_COLUMNS}
+        added[REJECTED_FILES_TABLE] = deliveries.unreadable_files(batch, parsed)
+        for table, rows in added.items():
+            self.warehouse.append_and_compact(table, rows)
         self._progress(self.warehouse).add(deliveries.file_counts(parsed))
 
     def read_result(self, warehouse: Warehouse) -> DataFrame:

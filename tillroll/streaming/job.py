@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.scratch import scratch_scope
-from tillroll.session import prepare_session, settings
+from tillroll.session import settings
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -33,7 +33,7 @@ class StreamingJob(ABC):
         output_dir: str,
         max_files_per_batch: int | None = None,
     ) -> None:
-        self.spark = prepare_session(spark)
+        self.spark = spark
         self.warehouse = Warehouse(spark, output_dir)
         self._landing_dir = str(landing_dir)
         self._max_files_per_batch = max_files_per_batch
@@ -50,20 +50,24 @@ class StreamingJob(ABC):
         """The stream whose micro-batches reach `apply_batch`."""
         return source
 
+    def landed(self, table: str, landing_dir: str) -> DataFrame:
+        """The rows of one of the raw tables that land in a folder, as a stream."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        # By default, a file whose timestamp is a week behind the newest one is silently ignored.
+        reader = reader.option("maxFileAge", "36500d")
+        if self._max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
+        return reader.parquet(str(landing_dir))
+
     def result(self) -> DataFrame:
         """The job's table as last published. Safe to call while the job is running."""
         return self.read_result(self.warehouse.as_published())
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: every `interval`, or else until the landed files are done."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.source_table])
-        # By default, a file whose timestamp is a week behind the newest one is silently ignored.
-        reader = reader.option("maxFileAge", "36500d")
-        if self._max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.prepare(reader.parquet(self._landing_dir))
+            self.prepare(self.landed(self.source_table, self._landing_dir))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.folder.path_of("_checkpoint"))
             .trigger(**trigger)

@@ -63,7 +63,7 @@ class LateArrivalStream(StreamingJob):
         day, amount = F.col("day"), cells.read_number("amount")
         dated = batch.withColumn("day", cells.read_date("transaction_date")).dropna(subset="day")
         late = F.expr(f"received_at >= cast(day AS timestamp_ntz) + INTERVAL {24 + RUN_HOUR} HOURS")
-        self.warehouse.append(self.LATE_TABLE, dated.where(late).drop("day"))
+        self.warehouse.append_and_compact(self.LATE_TABLE, dated.where(late).drop("day"))
 
         counts = dated.select(
             day.alias("transaction_date"),

@@ -27,7 +27,10 @@ from tillroll.streaming.job import StreamingJob
 
 
 class LedgerStream(StreamingJob):
-    """A job that checks arriving transactions against clean `customers` and `products`."""
+    """A job that checks arriving transactions against clean `customers` and `products`.
+
+    What it needs of the two is stored once, when the job is made, rather than derived per batch.
+    """
 
     def __init__(
         self,
@@ -40,8 +43,8 @@ class LedgerStream(StreamingJob):
         max_files_per_batch: int | None = None,
     ) -> None:
         super().__init__(customers.sparkSession, landing_dir, output_dir, max_files_per_batch)
-        self.customers = customers
-        self.products = products
+        self.customers = materialize(customers.select("customer_id").distinct())
+        self.products = materialize(self.product_lookup(products))
         self.thresholds = thresholds
         self.ledger = TransactionLedger(self.warehouse)
 
@@ -49,6 +52,10 @@ class LedgerStream(StreamingJob):
     def apply_entries(self, entries: DataFrame, batch: DataFrame) -> None:
         """Write what follows from the ledger entries that `batch` has produced."""
 
+    def product_lookup(self, products: DataFrame) -> DataFrame:
+        """One row per product id, with the columns that the job needs."""
+        return products.select("product_id").distinct()
+
     def apply_batch(self, batch: DataFrame) -> None:
         self.apply_entries(self.ledger.merge(batch, self.customers, self.products), batch)
 
@@ -59,7 +66,7 @@ class TransactionStream(LedgerStream):
     REJECTED_TABLE = "rejected_transactions"
 
     def apply_entries(self, entries: DataFrame, batch: DataFrame) -> None:
-        self.warehouse.append(self.REJECTED_TABLE, rows_set_aside(batch, entries))
+        self.warehouse.append_and_compact(self.REJECTED_TABLE, rows_set_aside(batch, entries))
 
     def read_result(self, warehouse: Warehouse) -> DataFrame:
         return TransactionLedger(warehouse).transactions()
@@ -134,6 +141,9 @@ class DailyCategoryRevenueStream(LedgerStream):
 
     _KEY = ("transaction_date", "category")
 
+    def product_lookup(self, products: DataFrame) -> DataFrame:
+        return product_dimension(products).select("product_id", "category")
+
     def apply_entries(self, entries: DataFrame, batch: DataFrame) -> None:
         # A buyer is gained or lost when their count for the day and category leaves or reaches
         # zero. Only the changed visits are looked up in the ledger; no day is counted afresh.
@@ -145,9 +155,8 @@ class DailyCategoryRevenueStream(LedgerStream):
             history = earlier.entries_like(changed.select(*visit))
             counted = history.selectExpr(*visit, "product_id", "count_change AS had")
             rows = union_all([rows, counted])
-        categories = product_dimension(self.products).select("product_id", "category")
         increments = (
-            lookup(rows, categories, ["product_id"])
+            lookup(rows, self.products, ["product_id"])
             .groupBy(*self._KEY, "customer_id")
             .agg(
                 F.sum(revenue_change()).alias("revenue"),
@@ -192,7 +201,7 @@ class SegmentUpgradeStream(LedgerStream):
             running={"added": F.col("amount")},
         ).withColumn("running_total", money.as_total(F.expr("total + added")))
 
-        self.warehouse.append(self.UPGRADES_TABLE, self._upgrades(climb))
+        self.warehouse.append_and_compact(self.UPGRADES_TABLE, self._upgrades(climb))
         standings.upsert(
             climb.groupBy("customer_id").agg(
                 F.max_by("running_total", "line_no").alias("total"),
