@@ -17,6 +17,7 @@ from tillroll.plans.retail_data import RetailData
 from tillroll.schemas import INPUT_COLUMNS
 from tillroll.streaming.deliveries import DeliveryStream
 from tillroll.streaming.monitors import LateArrivalStream, QualityAlertStream
+from tillroll.streaming.orphans import OrphanRecoveryStream
 from tillroll.streaming.transactions import (
     CustomerRevenueStream,
     DailyCategoryRevenueStream,
@@ -131,6 +132,24 @@ def test_each_upgrade_is_stored_once(data, run_disturbed):
     assert_same_rows(job.result(), expected)
 
 
+def test_purchases_wait_for_their_customer(spark, run_disturbed, tmp_path):
+    def register(*days):
+        rows = [(n, "Al", "Ek", "al@shop.example", day) for n, day in days]
+        frame(spark, "raw_customers", rows).write.mode("append").parquet(str(tmp_path / "people"))
+
+    register((1, "2024-02-02"))
+    products = frame(spark, "product_id bigint", [(10,)])
+    new_job = partial(OrphanRecoveryStream, customers_dir=tmp_path / "people", products=products)
+    waves = [[purchase(5), purchase(6, customer=2)], [purchase(1), purchase(2, customer=2)]]
+    job = run_disturbed(new_job, [frame(spark, "raw_transactions", wave) for wave in waves])
+    waiting = (2, 2, 10, "waiting", None)
+    assert rows_of(job.result()) == [(1, 1, 10, "loaded", date(2024, 2, 2)), waiting]
+    register((1, "2024-01-01"), (2, "2024-01-01"), (2, "2024-05-05"))
+    job.catch_up()
+    assert rows_of(job.result()) == [(n, n, 10, "loaded", date(2024, 1, 1)) for n in (1, 2)]
+    assert job.transactions().count() == 2
+
+
 def test_an_alert_needs_more_than_a_fifth_of_a_days_rows(spark, run_disturbed):
     good = [purchase(line_no) for line_no in range(4)]
     waves = [
