@@ -1,11 +1,17 @@
-"""A load of transactions that keeps what it rejects."""
+"""A load of transactions that keeps what it rejects, and takes it in once it is corrected."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillroll.functions.money import AMOUNT_TYPE
 from tillroll.operators import rejects
+from tillroll.operators.cleaning import PURCHASE_KEY, filter_valid_dates
+from tillroll.operators.frames import narrow_to_keys, union_all
+from tillroll.operators.rejects import TEXT_CELLS
 from tillroll.operators.validation import ValidationError
+from tillroll.plans.batch_load import stage_revenue
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.warehouse import Warehouse
 
@@ -15,18 +21,81 @@ QUARANTINE_TABLE = "quarantined_transactions"
 def load_with_quarantine(
     raw_transactions: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Publish the valid transactions and a quarantine of all others; return the quarantine.
+    """Publish a load's four tables and a quarantine of all other transactions; return the latter.
 
-    Raises `ValidationError`, and publishes neither, unless the two add up to the input.
+    Raises `ValidationError`, and publishes nothing, unless loaded and quarantined rows add up to
+    the input.
     """
     spark = raw_transactions.sparkSession
     warehouse = Warehouse(spark, output_dir)
+    parents = warehouse.replace("customers", customers), warehouse.replace("products", products)
     with scratch_scope(spark):
-        outcomes = materialize(rejects.transaction_outcomes(raw_transactions, customers, products))
-        loaded = warehouse.replace("transactions", rejects.loaded_rows(outcomes))
-        quarantined = warehouse.replace(QUARANTINE_TABLE, rejects.quarantined_rows(outcomes))
-    unaccounted = raw_transactions.count() - loaded.count() - quarantined.count()
-    if unaccounted:
+        outcomes = materialize(rejects.transaction_outcomes(raw_transactions, *parents))
+        _publish(warehouse, rejects.loaded_rows(outcomes), outcomes, raw_transactions.count())
+    return warehouse.read(QUARANTINE_TABLE)
+
+
+def replay_quarantine(corrections: DataFrame, output_dir: str) -> DataFrame:
+    """Correct quarantined cells, and leave the tables as a load of the corrected rows would.
+
+    `corrections` has `line_no`, `column_name` and the cell's new text as `suggestion`. Only the
+    quarantine and the loaded copies of its rows are judged again. Returns the rows that had a cell
+    changed or have a new outcome; if there are none, as in a second replay, nothing is written.
+    """
+    warehouse = Warehouse(corrections.sparkSession, output_dir)
+    stored = warehouse.read("transactions")
+    corrected = materialize(_corrected(warehouse.read(QUARANTINE_TABLE), corrections))
+    keys, quarantined = filter_valid_dates(corrected).select(*PURCHASE_KEY), corrected.count()
+    rivals = narrow_to_keys(stored, keys, quarantined)
+    as_text = rivals.withColumns({name: F.col(name).cast("string") for name in TEXT_CELLS})
+    retried = materialize(union_all([corrected, as_text]))
+    parents = warehouse.read("customers"), warehouse.read("products")
+    outcomes = materialize(rejects.transaction_outcomes(retried, *parents))
+
+    changes = materialize(_changes(retried, outcomes))
+    if not changes.isEmpty():
+        recovered = rejects.loaded_rows(outcomes).join(changes, "line_no", "left_semi")
+        loaded = stored.join(changes, "line_no", "left_anti").unionByName(recovered)
+        _publish(warehouse, loaded, outcomes, stored.count() + quarantined)
+    return changes
+
+
+def _corrected(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
+    by_line = corrections.groupBy("line_no").agg(
+        *(
+            F.max(F.when(F.col("column_name") == name, F.col("suggestion"))).alias(f"new_{name}")
+            for name in TEXT_CELLS
+        )
+    )
+    cells = {name: F.coalesce(f"new_{name}", name) for name in TEXT_CELLS}
+    repaired = sum((~cell.eqNullSafe(F.col(name))).cast("int") for name, cell in cells.items())
+    return (
+        quarantine.join(by_line, "line_no", "left")
+        .withColumns(cells | {"repaired_cells": repaired})
+        .select(*quarantine.columns, "repaired_cells")
+    )
+
+
+def _changes(retried: DataFrame, outcomes: DataFrame) -> DataFrame:
+    before = retried.selectExpr("line_no", "repaired_cells", "reason AS old_reason")
+    gained = "int(reason IS NULL) - int(old_reason IS NULL)"
+    return (
+        outcomes.join(before, "line_no")
+        .where("repaired_cells > 0 OR NOT reason <=> old_reason")
+        .selectExpr(
+            "line_no",
+            "zeroifnull(repaired_cells) AS repaired_cells",
+            "coalesce(old_reason, 'loaded') AS outcome_before",
+            "coalesce(reason, 'loaded') AS outcome_after",
+            f"cast(zeroifnull(amount) * ({gained}) AS {AMOUNT_TYPE}) AS revenue_change",
+        )
+    )
+
+
+def _publish(warehouse: Warehouse, loaded: DataFrame, outcomes: DataFrame, rows_in: int) -> None:
+    loaded = warehouse.replace("transactions", loaded)
+    quarantined = warehouse.replace(QUARANTINE_TABLE, rejects.quarantined_rows(outcomes))
+    if unaccounted := rows_in - loaded.count() - quarantined.count():
         raise ValidationError("outputs_add_up_to_input", abs(unaccounted))
+    stage_revenue(warehouse, full_refresh=True)
     warehouse.publish()
-    return quarantined

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, integrity, rejects, repairs
-from tillroll.plans.quarantine import load_with_quarantine
+from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.scratch import scratch_path
 
@@ -131,3 +131,12 @@ def transaction_quarantine(
     data = RetailData(spark, data_dir)
     output_dir = output_dir or scratch_path(spark, "quarantine")
     return load_with_quarantine(data.raw_transactions, data.customers, data.products, output_dir)
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load with a quarantine, apply all suggested repairs and list the revenue that they win."""
+    output_dir = output_dir or scratch_path(spark, "quarantine")
+    transaction_quarantine(spark, data_dir, output_dir)
+    return replay_quarantine(cell_repair_suggestions(spark, data_dir), output_dir)
