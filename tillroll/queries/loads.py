@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.batch_load import load_tables
+from tillroll.plans.keyed_load import load_with_keys
 from tillroll.plans.loaded import check_load, run_sql
 from tillroll.plans.reports import export_tables
 from tillroll.plans.retail_data import RetailData
@@ -34,6 +35,14 @@ def load_replace(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return tables.transactions.drop("received_at")
 
 
+def key_enforced_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store tables that keep their keys and unique emails; return the rows set aside for that."""
+    data, output_dir = RetailData(spark, data_dir), output_dir or scratch_path(spark, "load")
+    return load_with_keys(data.customers, data.products, data.transactions, output_dir)
+
+
 def loaded_data_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
