@@ -16,6 +16,11 @@ def input_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.check_files(deliveries.parse_files(files))
 
 
+def delivery_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the branches use, how often, and how each departs from the standard."""
+    return deliveries.header_layouts(RetailData(spark, data_dir).table("delivery_files"))
+
+
 def csv_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The numbered records of all readable files. The other files are stored with their reasons."""
     files = RetailData(spark, data_dir).table("delivery_files")

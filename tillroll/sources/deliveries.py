@@ -45,9 +45,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             "cut_off": csv_text.has_unclosed_quote(content),
         },
     ).withColumn("header", F.get("lines", 0))
-    required = F.coalesce(
-        *(F.when(_is_file(name), F.lit(list(columns))) for name, columns in REQUIRED_FILES.items())
-    )
+    required = _required_columns()
     status = (
         F.when(required.isNull(), None)
         .when(F.col("header").isNull(), "empty")
@@ -81,6 +79,37 @@ def check_files(parsed_files: DataFrame) -> DataFrame:
     )
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each header that a required file comes with, its deliveries and how it departs from the norm.
+
+    Files without a header, or whose header ends inside quotes, are left out. A name that repeats an
+    earlier one is extra, and `reordered` goes by the first occurrences of the required names.
+    """
+    wanted = files.where(F.col("file_name").isin(*REQUIRED_FILES))
+    header, names, required = F.col("header"), F.col("names"), _required_columns()
+
+    def is_extra(name: Column, index: Column) -> Column:
+        return ~F.array_contains(required, name) | (F.array_position(names, name) <= index)
+
+    return (
+        with_columns_once(wanted, {"header": csv_text.first_record(F.col("content"))})
+        .where(~csv_text.has_unclosed_quote(F.concat(F.lit(","), header)))
+        .select("file_name", "delivery_id", csv_text.split_fields(header).alias("names"))
+        .groupBy("file_name", "names")
+        .agg(F.count_distinct("delivery_id").alias("deliveries"))
+        .select(
+            "file_name",
+            csv_text.join_fields(names).alias("layout"),
+            "deliveries",
+            F.array_except(required, names).alias("missing_columns"),
+            F.filter(names, is_extra).alias("extra_columns"),
+            (F.array_intersect(names, required) != F.array_intersect(required, names)).alias(
+                "reordered"
+            ),
+        )
+    )
+
+
 def file_counts(parsed_files: DataFrame) -> DataFrame:
     """Per delivery, the number of files, of required ones that are ok or not, and of records."""
     return parsed_files.groupBy("delivery_id").agg(
@@ -140,6 +169,13 @@ def as_raw_table(records: DataFrame, table: str) -> DataFrame:
     return rows.drop("record_no")
 
 
+def _required_columns() -> Column:
+    """The columns that a file of this name must have; null if it is not a required file."""
+    return F.coalesce(
+        *(F.when(_is_file(name), F.lit(list(columns))) for name, columns in REQUIRED_FILES.items())
+    )
+
+
 def _is_file(name: str) -> Column:
     return F.col("file_name") == name
 
