@@ -30,6 +30,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -74,6 +75,9 @@ def run_duckdb(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     expected = run_duckdb(data_dir, statement)
     assert result.columns == expected.columns
+    for (name, kind), sql_type in zip(result.dtypes, expected.types, strict=True):
+        spelled = str(sql_type).lower()
+        assert kind == _SPARK_TYPE_NAMES.get(spelled, spelled) or "<" in kind, name
     assert_same_rows(result, expected.fetchall())
 
 
