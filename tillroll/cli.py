@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 
 from tillroll.operators.validation import ValidationError
 from tillroll.plans import reports
+from tillroll.plans.archive import RevenueArchive
 from tillroll.plans.batch_load import run_load
 from tillroll.plans.daily_run import DailyRun
 from tillroll.plans.delivery_load import load_deliveries
 from tillroll.plans.incremental import IncrementalLoad
+from tillroll.plans.load_log import read_log
 from tillroll.plans.loaded import check_load, open_load, run_sql
 from tillroll.queries.catalogue import all_queries
 from tillroll.schemas import TABLE_SCHEMAS, LoadedTables
@@ -28,6 +30,7 @@ from tillroll.sources.warehouse import MissingTableError, Warehouse
 from tillroll.streaming import transactions
 from tillroll.streaming.deliveries import DeliveryStream
 from tillroll.streaming.monitors import LateArrivalStream, QualityAlertStream
+from tillroll.streaming.orphans import OrphanRecoveryStream
 
 STREAMS = {
     "transactions": transactions.TransactionStream,
@@ -42,11 +45,12 @@ STREAMS = {
 _FOLDERS = {
     "input": "folder with customers.csv, products.csv and transactions.csv",
     "output": "folder in which this job keeps its tables",
-    "archive": "folder with the dated snapshots of the revenue table",
+    "archive": "folder with the dated copies of earlier outputs",
     "load": "output folder of a finished load",
     "batch": "folder with Parquet files of raw transactions",
     "deliveries": "folder with a numbered subfolder of CSV files for each delivery",
     "landing": "folder into which Parquet files arrive",
+    "customers": "folder into which Parquet files of raw customers arrive",
     "data": "folder with the raw Parquet tables",
 }
 
@@ -86,6 +90,24 @@ def _daily(options: argparse.Namespace) -> int:
     return 0 if outcome["passed"] else 1
 
 
+def _restore(options: argparse.Namespace) -> None:
+    """Bring back the output that was archived on a run date."""
+    archive = RevenueArchive(build_session(), options.archive_dir)
+    archive.restore(options.run_date, options.output_dir)
+
+
+def _expire(options: argparse.Namespace) -> None:
+    """Withdraw all but the latest archived dates, and print the folders that may be deleted."""
+    for path in RevenueArchive(build_session(), options.archive_dir).expire(options.keep):
+        print(path)
+
+
+def _log(options: argparse.Namespace) -> None:
+    """Show what each load has read, removed and stored, the latest first."""
+    log = read_log(build_session(), options.load_dir)
+    _deliver(log.orderBy(log["run_date"].desc(), "table_name"), options)
+
+
 def _increment(options: argparse.Namespace) -> None:
     """Merge one batch of raw transactions into stored transactions and revenue."""
     spark = build_session()
@@ -121,6 +143,14 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(options.interval).awaitTermination()
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Stream purchases and registrations, holding a purchase until its customer has arrived."""
+    products = open_load(build_session(), options.load_dir).products
+    folders = (options.landing_dir, options.output_dir, options.customers_dir)
+    job = OrphanRecoveryStream(*folders, products, options.max_files)
+    job.start(options.interval).awaitTermination()
+
+
 def _check(options: argparse.Namespace) -> None:
     """Show the row counts and the total revenue of a finished load."""
     check_load(build_session(), options.load_dir).show(truncate=False)
@@ -136,8 +166,7 @@ def _export(options: argparse.Namespace) -> None:
     """Export loaded tables as CSV and print where the files are."""
     spark, names = build_session(), options.table or LoadedTables._fields
     reports.export_tables(open_load(spark, options.load_dir), options.output_dir, names)
-    exports = Warehouse(spark, options.output_dir)
-    print(*(path for name in names for path in exports.paths(name)), sep="\n")
+    print(*(f"{options.output_dir}/{name}" for name in names), sep="\n")
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -191,6 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retries", type=int, default=3)
     daily.add_argument("--retry-seconds", type=float, default=300)
 
+    restore = command("restore", _restore, "archive", "output")
+    restore.add_argument("--run-date", type=date.fromisoformat, required=True)
+    command("expire", _expire, "archive").add_argument("--keep", type=int, required=True)
+
     increment = command("increment", _increment, "batch", "load", "output")
     increment.add_argument("--batch-name", required=True, help="a name is applied only once")
     increment.add_argument("--backfill", action="store_true", help="rewrite and report its months")
@@ -200,8 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "landing", "output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--load-dir", help=_FOLDERS["load"])
-    stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
-    stream.add_argument("--max-files", type=int, help="most files to take in one micro-batch")
+    recover = command("recover", _recover, "landing", "customers", "load", "output")
+    for job in (stream, recover):
+        job.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+        job.add_argument("--max-files", type=int, help="most files to take in one micro-batch")
 
     command("check", _check, "load")
     command("report", _report, "load", "output")
@@ -213,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    for subparser in (sql, query):
+    for subparser in (sql, query, command("log", _log, "load")):
         subparser.add_argument("--show", type=int, default=20, help="number of rows to print")
         subparser.add_argument("--save", help="new folder to write all rows to, as Parquet")
 
