@@ -19,6 +19,7 @@ from tillroll.plans.load_log import stage_base_table, stage_log
 from tillroll.plans.loaded import REVENUE_TABLE, loaded_tables
 from tillroll.schemas import LoadedTables, RawInputs
 from tillroll.scratch import scratch_scope
+from tillroll.session import concurrently
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ def run_load(
     inputs.check()
     with scratch_scope(spark):
         tables = load_tables(
-            RawInputs(*map(inputs.read, RawInputs._fields)),
+            RawInputs(**concurrently(spark, inputs.read, RawInputs._fields)),
             output_dir,
             run_date=run_date,
             full_refresh=full_refresh,
@@ -70,7 +71,12 @@ def load_tables(
             good tables, and the `ValidationError` is recorded under `_refused_loads` and raised.
     """
     warehouse = Warehouse(raw.customers.sparkSession, output_dir)
-    counts = {name: stage_base_table(warehouse, name, rows) for name, rows in raw._asdict().items()}
+
+    def stage(table: str) -> dict[str, int]:
+        return stage_base_table(warehouse, table, getattr(raw, table))
+
+    counts = concurrently(warehouse.spark, stage, ("customers", "products"))
+    counts["transactions"] = stage("transactions")
     stage_log(warehouse, run_date or datetime.now(UTC).date(), counts)
     stage_revenue(warehouse, full_refresh)
     if validate_first:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # One walk-in account or best seller can hold a large part of all transactions, and adaptive
 # execution has to split the join partitions of such keys.
 SKEW_SETTINGS = {
@@ -67,3 +72,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run a job for each of a few names at once, so that none leaves the cluster half idle."""
+    with splitting_hot_keys(spark), ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(copy_context().run, job, name) for name in names}
+        return {name: future.result() for name, future in running.items()}

@@ -59,7 +59,7 @@ class InputFolder:
         except EOFError as error:
             raise InputError(str(error)) from error
         split = with_columns_once(records, {"fields": csv_text.split_fields(F.col("record"))})
-        columns = [F.nullif(F.get("fields", at), F.lit("")).alias(n) for at, n in enumerate(names)]
+        columns = [F.expr(f"nullif(get(fields, {at}), '')").alias(n) for at, n in enumerate(names)]
         numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
         if table == "transactions" and "line_no" in names:
             unnumbered = F.raise_error(f"A record of {self._path(table)} has no line_no")

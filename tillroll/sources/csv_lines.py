@@ -21,6 +21,7 @@ from tillroll.operators.frames import MAX_BROADCAST_KEYS, union_all
 from tillroll.scratch import materialize
 
 _RECORD_COLUMNS = ("line_no", "is_header", "text")
+_UP_TO_ENDING = r"(?s)\A.*[^\r\n]"
 
 
 def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> DataFrame:
@@ -57,7 +58,7 @@ def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> Da
     return (
         union_all(part.select(*_RECORD_COLUMNS) for part in parts)
         .where(_is_filled("text"))
-        .select("line_no", "is_header", F.rtrim("text", F.lit("\r\n")).alias("record"))
+        .select("line_no", "is_header", F.regexp_extract("text", _UP_TO_ENDING, 0).alias("record"))
     )
 
 
