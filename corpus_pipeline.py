@@ -16,6 +16,7 @@ from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import document_pieces, read_table
 from tillroll.llm.repeats import without_repeated_spans
 from tillroll.llm.shingles import Similarity
+from tillroll.llm.texts import limit_batches
 from tillroll.scratch import materialize
 
 
@@ -25,23 +26,27 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that are in none of them."""
+    """Learn the languages that `lang` names, and drop documents that are not mostly in one."""
+    limit_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep that with the smallest id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that have occurred before, and count `n_chars` anew."""
+    limit_batches(spark)
     cleaned = without_repeated_spans(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ids and its place in a sequence."""
+    limit_batches(spark)
     return document_pieces(docs)
 
 
