@@ -80,7 +80,8 @@ def test_any_conversation_is_read_back_and_none_forges_a_mark(spark, template):
         for length in [*rng.choices(range(6), k=600), 20_000]
     ]
     talks += [[("assistant", text) for text in ODD_TEXTS], None]
-    rows = with_clashes(table(spark, f"conv_id bigint, turns {TURNS}", enumerate(talks)), "formatted")
+    numbered = table(spark, f"conv_id bigint, turns {TURNS}", enumerate(talks))
+    rows = with_clashes(numbered, "formatted")
     found = by_id(read_back(render(rows, template).drop("turns"), template), "conv_id")
     ending = template.end if template.loss_on_end else ""
     for row, talk in zip(found, talks, strict=True):

@@ -37,7 +37,7 @@ def test_viterbi_finds_the_best_total(penalty):
 
 def test_spans_of_mixed_text_are_labelled(spark, model):
     rng = random.Random(2)
-    parts = [(name, prose(rng, 1 + n, letters)) for n, (name, letters) in enumerate(LETTERS.items())]
+    parts = [(name, prose(rng, n, LETTERS[name])) for n, name in enumerate(LETTERS, 1)]
     parts.append(("und", "αβγ δεζ."))
     text = " \U0001f600 ".join(part for _, part in parts)
     row = identify_languages(documents(spark, [text]), model).first()

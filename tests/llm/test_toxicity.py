@@ -48,7 +48,8 @@ class PlainModels:
             for word, count in self.shared.items():
                 chances[word] *= 1 - sum(shares.values())
                 chances[word] += shares.get(word[:length], 0) * count / alike[word[:length]]
-        pairs = {word: n for (before, word), n in self.kept(self.bigrams, label) if before == previous}
+        kept = self.kept(self.bigrams, label)
+        pairs = {word: n for (before, word), n in kept if before == previous}
         context = sum(self.bigrams[label][previous, word] for word in pairs)
         context += self.smoothing.concentration
         left = 1 - sum(pairs.values()) / context

@@ -69,7 +69,8 @@ def test_revisits_lead_to_the_first_page(spark, tmp_path, monkeypatch, broadcast
     records = captured(spark, [(n, None, html) for n, html in rows])
     warc.write_archives(warc.deduplicate(records), str(tmp_path / "out"))
     resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")))
-    assert rows_of(resolved.selectExpr("source_id", "payload_bytes", "original.source_id AS o")) == [
+    found = resolved.selectExpr("source_id", "payload_bytes", "original.source_id AS first_page")
+    assert rows_of(found) == [
         *[(1, 99, None), (2, 99, None), (3, 100, None), (4, 100, 3), (5, 0, None), (6, 0, None)],
         *[(10, 180, None)] * 2,
         *[(n, 180, 10) for n in (*range(11, 500), None)],
@@ -88,7 +89,8 @@ def test_revisits_of_an_earlier_crawl_follow_the_new_original(spark):
 def test_foreign_archives_are_read_and_a_cut_off_one_is_refused(spark, tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\nX-Note: a\r\n b\r\nContent-Length: 9\r\n\r\n"
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress((record + b"\xff23456789\r\n\r\n") * 2))
-    found = warc.read_archives(spark, str(tmp_path)).select("record_type", "other_fields", "payload")
+    records = warc.read_archives(spark, str(tmp_path))
+    found = records.select("record_type", "other_fields", "payload")
     assert rows_of(found) == [("resource", "X-Note: a b", b"\xff23456789")] * 2
     (tmp_path / "b.warc").write_bytes(record + b"123")
     with pytest.raises(PythonException, match="b.warc: the last record is cut off"):

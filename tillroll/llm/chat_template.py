@@ -21,7 +21,7 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 @dataclass(frozen=True)
 class Template:
-    """The marks around a turn, and whose texts bear loss; with `loss_on_end`, their end mark too."""
+    """The marks around a turn, and whose texts bear loss; with `loss_on_end`, their end too."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"

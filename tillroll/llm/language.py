@@ -222,7 +222,7 @@ class _Words:
         self.codes, self.examples = factorize(self.batch.hashes(self.spans))
 
     def grams(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two features that end at each byte of `words` and after it, and each word's offset."""
+        """The two features that end at each byte of `words` and after it, and word offsets."""
         starts = self.spans.starts[words]
         lengths = self.spans.ends[words] - starts
         slots = offsets_of(lengths + 4)

@@ -174,7 +174,7 @@ def _span_rows(batches: Iterator[pa.RecordBatch], length: SpanLength) -> Iterato
 
 
 def _sentences(batch: TextBatch) -> tuple[Spans, np.ndarray]:
-    """The words of a batch, and the number of each sentence's first word followed by their count."""
+    """The words of a batch, and the number of each sentence's first word, then their count."""
     data = batch.data
     wide_stops = np.array([stop.end() for stop in _WIDE_STOP.finditer(data.tobytes())], np.int64)
     pieces = TextBatch(data, np.union1d(batch.offsets, wide_stops)).words()

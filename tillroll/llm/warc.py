@@ -200,7 +200,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A task streams through a file and holds few records at a time. A damaged or cut-off record fails
     the job, as does an uncompressed file that is large enough for Spark to split it.
     """
-    fragments = spark.read.text(path, lineSep=_BLANK_LINE.decode(), recursiveFileLookup=True).select(
+    files = spark.read.text(path, lineSep=_BLANK_LINE.decode(), recursiveFileLookup=True)
+    fragments = files.select(
         F.col("value").cast("binary").alias("fragment"),
         F.col("_metadata.file_path").alias("file"),
         F.expr("_metadata.file_block_length = _metadata.file_size AS is_whole"),
