@@ -1,10 +1,21 @@
 """Removal of repeated passages. All texts are made up."""
 
 import random
+import re
+from dataclasses import replace
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sentence, table, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    sentence,
+    table,
+    with_clashes,
+    words,
+)
 from tests.support import rows_of
 from tillroll.llm.repeats import SpanLength, remove_repeated_spans, without_repeated_spans
 
@@ -33,6 +44,10 @@ def plainly_cleaned(texts: list[list[str]], length: SpanLength) -> list[str]:
     return cleaned
 
 
+def cut_bytes(row) -> set[int]:
+    return {at for start, end in row.removed_ranges for at in range(start, end)}
+
+
 @pytest.mark.parametrize("length", [SpanLength(), SpanLength(2, 0, 10**6)])
 def test_equals_trying_every_span_in_turn(spark, length):
     rng = random.Random(1)
@@ -41,13 +56,48 @@ def test_equals_trying_every_span_in_turn(spark, length):
         [one + rng.choice([" ", "\n", " \t"]) for one in rng.choices(stock, k=rng.randint(0, 14))]
         for _ in range(150)
     ]
-    found = by_id(remove_repeated_spans(documents(spark, map("".join, texts)), length))
-    assert [row.text for row in found] == plainly_cleaned(texts, length)
-    for row, before in zip(found, map("".join, texts), strict=True):
+    docs = documents(spark, map("".join, texts))
+    by_sentences = by_id(remove_repeated_spans(docs, replace(length, passage_words=10**6)))
+    assert [row.text for row in by_sentences] == plainly_cleaned(texts, length)
+    found = by_id(remove_repeated_spans(docs, length))
+    for row, least, before in zip(found, by_sentences, map("".join, texts), strict=True):
+        assert cut_bytes(row) >= cut_bytes(least)
         cut = b"".join(before.encode()[start:end] for start, end in row.removed_ranges)
         assert row.removed_chars == len(cut.decode()) == len(before) - len(row.text)
 
 
+@pytest.mark.parametrize("stop_chance", [0, 0.03, 0.15])
+def test_every_long_repeat_is_cut_and_nothing_new_however_it_is_punctuated(spark, stop_chance):
+    rng, passage = random.Random(4), SpanLength().passage_words
+
+    def fresh(count: int) -> list[str]:
+        stops = rng.choices([".", ""], [stop_chance, 1 - stop_chance], k=count)
+        return [f"{rng.getrandbits(32):x}{stop}" for stop in stops]
+
+    source = fresh(3000)
+    starts = [rng.randrange(2800) for _ in range(200)]
+    parts = [
+        (fresh(rng.randint(0, 40)), source[at : at + rng.choice([passage, 200])], fresh(at % 40))
+        for at in starts
+    ]
+    texts = [" ".join(source), *(" ".join(head + copied + tail) for head, copied, tail in parts)]
+    original, *later = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert original.text == texts[0]
+    for row, before, (head, copied, _) in zip(later, texts[1:], parts, strict=True):
+        cut = cut_bytes(row)
+        marks = "".join("x" if word.start() in cut else "-" for word in re.finditer(r"\S+", before))
+        within = marks[len(head) : len(head) + len(copied)]
+        assert "-" * passage not in within
+        assert within.count("x") == marks.count("x")
+
+
+def test_a_text_without_punctuation_loses_what_it_repeats_itself(spark):
+    listing = " ".join(words(random.Random(5), 300))
+    (row,) = remove_repeated_spans(documents(spark, [f"{listing} and {listing}"])).collect()
+    assert row.text.startswith(f"{listing} and ")
+    assert len(row.text.split()) < 301 + SpanLength().passage_words
+
+
 def test_a_passage_in_a_third_of_all_texts_stays_only_in_the_first(spark):
     rng = random.Random(2)
     own = [(prose(rng, 2), prose(rng, 2)) for _ in range(900)]

@@ -55,6 +55,16 @@ def run_hashes(values: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.nda
     return run_sums(mix(values + places * _GOLDEN), offsets_of(lengths))
 
 
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values, by doubling the width."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        values = np.minimum(values[:-step], values[step:])
+        reached += step
+    return values
+
+
 def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A dense code for every element, equal for equal values, and one element of each code."""
     encoded = pa.array(values).dictionary_encode()

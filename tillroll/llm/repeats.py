@@ -3,6 +3,11 @@
 Every run of consecutive sentences is hashed. One aggregation over the whole corpus finds where each
 span occurs first, and the sentences that any later occurrence covers are cut out of their texts.
 Only hashes and byte ranges are shuffled for this.
+
+A passage may lie within sentences so long that it holds no whole span, as in lists or text without
+punctuation. There, and only there, runs of words serve as spans too. They are chosen by winnowing
+(Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting", 2003), which picks the
+same runs wherever the passage stands.
 """
 
 from __future__ import annotations
@@ -10,13 +15,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import offsets_of, owners, range_indexes, run_hashes
+from tillroll.llm.arrays import mix, offsets_of, owners, range_indexes, run_hashes, window_minima
 from tillroll.llm.columns import let, spare_name, with_fields, with_match
 from tillroll.llm.texts import Spans, TextBatch, sliced_batches
 from tillroll.operators.frames import lookup
@@ -39,15 +45,31 @@ class SpanLength:
     A span has `sentences` sentences, and more if it would have under `min_bytes`, so that short
     phrases that meet by chance are no repeat. It ends sooner once it has `enough_bytes`, so that a
     passage of one or two long sentences is found too.
+
+    Any `passage_words` consecutive words hold a span: if none of sentences, then one of `run_words`
+    words. So no verbatim repeat of that length is missed, however it is punctuated.
     """
 
     sentences: int = 3
     min_bytes: int = 100
     enough_bytes: int = 160
+    passage_words: int = 51
+    run_words: int = 32
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or self.enough_bytes < max(self.min_bytes, 1):
             raise ValueError("A span needs a sentence, and enough_bytes of at least min_bytes")
+        if not 1 <= self.run_words <= self.passage_words:
+            raise ValueError("run_words must be from 1 to passage_words")
+
+
+class _HashedSpans(NamedTuple):
+    """The number of each span's first word and of the word after its last, and two hashes."""
+
+    first: np.ndarray
+    after: np.ndarray
+    hashes: np.ndarray
+    checks: np.ndarray
 
 
 def remove_repeated_spans(
@@ -58,7 +80,8 @@ def remove_repeated_spans(
     Spans are equal if their sentences have the same words. Occurrences are ordered by the integer
     column `key`, nulls last, and then by position, so a text also loses what it repeats itself.
     Rows with equal keys take nothing from each other. Sentences end at line feeds and at `.`, `!`
-    or `?` before white space, and a sentence is cut together with the white space after it.
+    or `?` before white space, and a sentence is cut together with the white space after it. Of a
+    long sentence that is repeated only in part, only repeated words are cut.
 
     Every row is returned, with `text` replaced. `removed_ranges` (`start` and `end` in the UTF-8
     bytes of the old text) and `removed_chars` are added in place of any columns of those names.
@@ -116,7 +139,13 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
 
 
 def _merge_ranges(spans: DataFrame) -> DataFrame:
-    """Per text, the disjoint ranges that its spans cover. A later span never ends sooner."""
+    """Per text, the disjoint ranges that its spans cover.
+
+    Starts and ends are sorted each on their own, which covers the same bytes without nesting.
+    """
+
+    def unnested(found: Column) -> Column:
+        return F.arrays_zip(*(F.sort_array(found[edge]).alias(edge) for edge in ("start", "end")))
 
     def merged(ordered: Column) -> Column:
         def apart(before: Column, after: Column) -> Column:
@@ -126,7 +155,7 @@ def _merge_ranges(spans: DataFrame) -> DataFrame:
         closing = F.filter(ordered, lambda span, at: apart(span, F.get(ordered, at + 1)))
         return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
-    ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
+    ordered = let(F.collect_set(F.struct("start", "end")), unnested)
     return spans.groupBy("id", "version").agg(let(ordered, merged).alias("ranges"))
 
 
@@ -144,21 +173,17 @@ def _span_rows(batches: Iterator[pa.RecordBatch], length: SpanLength) -> Iterato
     for rows in sliced_batches(batches, "text"):
         batch = TextBatch.of(rows["text"])
         words, bounds = _sentences(batch)
-        sentence_offsets = np.searchsorted(bounds, words.offsets)
-        owner, first, after = _slide(
-            offsets_of(words.ends - words.starts)[bounds], sentence_offsets, length
-        )
-        word_hashes, members = batch.hashes(words), range_indexes(first, after - first)
-        hashes, checks = (
-            run_hashes(run_hashes(word_hashes, np.diff(bounds), seed)[members], after - first)
-            for seed in (1, 2)
-        )
+        word_hashes = batch.hashes(words)
+        whole = _sentence_spans(words, word_hashes, bounds, length)
+        runs = _word_spans(words, word_hashes, whole, length)
+        first, after, hashes, checks = map(np.concatenate, zip(whole, runs, strict=True))
+        owner = np.searchsorted(words.offsets, first, "right") - 1
         # The sort is stable, so equal spans stay in order of text and position.
         order = np.argsort(hashes, kind="stable")
         echo = np.zeros(len(order), bool)
         echo[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(owner[order]) == 0)
 
-        positions = np.append(words.starts, len(batch.data))[bounds]
+        positions = np.append(words.starts, len(batch.data))
         base, limit = batch.offsets[owner], batch.offsets[owner + 1]
         yield pa.record_batch(
             {
@@ -188,10 +213,44 @@ def _sentences(batch: TextBatch) -> tuple[Spans, np.ndarray]:
     return words, np.flatnonzero(opens)
 
 
+def _sentence_spans(
+    words: Spans, word_hashes: np.ndarray, bounds: np.ndarray, length: SpanLength
+) -> _HashedSpans:
+    bytes_before = offsets_of(words.ends - words.starts)[bounds]
+    first, after = _slide(bytes_before, np.searchsorted(bounds, words.offsets), length)
+    members = range_indexes(first, after - first)
+    hashes = (
+        run_hashes(run_hashes(word_hashes, np.diff(bounds), seed)[members], after - first)
+        for seed in (1, 2)
+    )
+    return _HashedSpans(bounds[first], bounds[after], *hashes)
+
+
+def _word_spans(
+    words: Spans, word_hashes: np.ndarray, whole: _HashedSpans, length: SpanLength
+) -> _HashedSpans:
+    """For each passage that holds none of the `whole` spans, its run of words with the least hash.
+
+    A span at the very edge of a passage does not count, since its sentence may go on elsewhere.
+    """
+    passage, run = length.passage_words, length.run_words
+    starts = range_indexes(words.offsets[:-1], np.maximum(np.diff(words.offsets) - passage + 1, 0))
+    next_ends = np.append(whole.after, len(word_hashes))[whole.first.searchsorted(starts, "right")]
+    bare = starts[next_ends >= starts + passage]
+
+    sums = offsets_of(word_hashes.view(np.int64)).view(np.uint64)
+    draws = mix(sums[run:] - sums[:-run]).view(np.int64)
+    placed = draws << 32 | np.arange(len(draws))
+    first = np.unique(window_minima(placed, passage - run + 1)[bare] & 0xFFFFFFFF)
+    sizes = np.full(len(first), run)
+    members = word_hashes[range_indexes(first, sizes)]
+    return _HashedSpans(first, first + run, *(run_hashes(members, sizes, seed) for seed in (1, 2)))
+
+
 def _slide(
     bytes_before: np.ndarray, offsets: np.ndarray, length: SpanLength
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first sentence and the sentence after the last of every span.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first sentence and the sentence after the last of every span.
 
     These are the shortest span that begins at each sentence and the shortest that ends at it, so
     that the spans inside a repeated passage cover it from end to end.
@@ -207,4 +266,4 @@ def _slide(
     after = np.minimum(after, reaching(length.enough_bytes))
     next_after = np.minimum(np.append(after[1:], beyond[-1:]), beyond)
     counts = np.where(after < beyond, np.maximum(next_after - after, 1), 0)
-    return np.repeat(owner, counts), np.repeat(first, counts), range_indexes(after, counts)
+    return np.repeat(first, counts), range_indexes(after, counts)
