@@ -10,6 +10,7 @@ from tests.support import frame, rows_of
 from tillroll import scratch
 from tillroll.plans.reports import export_tables
 from tillroll.plans.retail_data import RetailData
+from tillroll.session import settings
 from tillroll.sources.csv_exports import write_export
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import MissingTableError, Warehouse, store_table
@@ -61,7 +62,7 @@ def test_partitions_are_appended_to_replaced_and_emptied(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_and_are_folded_in_time(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    table = UpsertTable(warehouse, "sales", ["month"], max_layers=2)
+    table = UpsertTable(warehouse, "sales", ["month"], fan_in=3)
     table.upsert(sales(spark, ("a", 1), ("b", 2)))
     table.upsert(sales(spark, ("b", None), ("c", 3)))
     table.add(sales(spark, ("c", 4), ("d", 5)))
@@ -70,6 +71,38 @@ def test_upserts_keep_the_newest_row_and_are_folded_in_time(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("b", None), ("c", 7), ("d", 5)]
 
 
+def test_upserts_equal_a_dictionary_and_leave_old_layers_alone(spark, tmp_path):
+    rng, expected, oldest = random.Random(1), {}, []
+    warehouse = Warehouse(spark, tmp_path)
+    table = UpsertTable(warehouse, "sales", ["month"], fan_in=2)
+    for units in range(7):
+        changes = dict.fromkeys(rng.sample("abcdef", 3), units)
+        table.upsert(sales(spark, *changes.items()))
+        expected |= changes
+        oldest.append(warehouse.paths("sales")[0])
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert len(set(oldest[3:])) == 1
+
+
+@pytest.mark.parametrize("wanted", [(5, 999_999, 90_000), (500_000, 501_000, 1), (0, 0, 1)])
+def test_reading_some_keys_scans_a_small_part_of_the_table(spark, tmp_path, wanted):
+    table = UpsertTable(Warehouse(spark, tmp_path), "totals", ["id"])
+    table.upsert(spark.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 AS id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(spark.range(*wanted))
+        assert sorted(row.id for row in found.collect()) == list(range(*wanted))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
+
+
+@pytest.mark.parametrize("days", [3, 400])
+def test_keys_are_found_on_dates_that_the_julian_calendar_lacks(spark, tmp_path, days):
+    rows = spark.range(days).selectExpr("DATE '1582-10-07' + int(id) AS day", "1L AS units")
+    table = UpsertTable(Warehouse(spark, tmp_path), "sales", ["day"])
+    table.upsert(rows)
+    assert table.read(rows).count() == days
+
+
 def test_all_four_csv_exports_read_back_without_loss(spark, awkward_dir, tmp_path):
     tables = RetailData(spark, awkward_dir).first_load
     for name, exported in export_tables(tables, str(tmp_path)).items():

@@ -22,6 +22,7 @@ from tillroll.operators.frames import narrow_to_keys, union_all
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
 from tillroll.scratch import materialize
+from tillroll.sources.pruning import FIRST_SAFE_DATE
 from tillroll.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "transaction_ledger"
@@ -124,14 +125,10 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _dated_on(days: Collection[str]) -> str:
-    """A condition that Parquet scans can use, and that lets at least these days through.
-
-    On its way into a scan a date passes through the Julian calendar, which lacks ten days of 1582.
-    So such early dates are asked for as a range.
-    """
+    """A condition that Parquet scans can use, and that lets at least these days through."""
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
-    is_early = any(day < "1583" for day in days)
-    early = " OR transaction_date < DATE '1583-01-01'" if is_early else ""
+    is_early = any(day < FIRST_SAFE_DATE for day in days)
+    early = f" OR transaction_date < DATE '{FIRST_SAFE_DATE}'" if is_early else ""
     return f"transaction_date IN ({literals}){early}"
 
 

@@ -7,22 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.pruning import may_occur_in
 from tillroll.sources.warehouse import Warehouse
 
 
 class UpsertTable:
     """One row per key. An upsert appends a layer, and on reading the newest layer of a key wins.
 
-    After `max_layers` upserts the layers are folded into one, which keeps reading cheap.
+    Every `fan_in` layers of like age are merged, so the old bulk of the table is rewritten ever
+    more rarely. Files are sorted by `key`, and a read of some keys skips the parts of them that
+    cannot hold those. So the column that sets a batch apart best should come first in `key`.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: Sequence[str], max_layers: int = 16
+        self, warehouse: Warehouse, name: str, key: Sequence[str], fan_in: int = 16
     ) -> None:
         self._warehouse = warehouse
         self._name = name
         self._key = list(key)
-        self._max_layers = max_layers
+        self._fan_in = fan_in
 
     def exists(self) -> bool:
         return self._name in self._warehouse
@@ -31,20 +34,20 @@ class UpsertTable:
         """The current rows, or only those whose key occurs in `keys`."""
         rows = self._warehouse.read(self._name)
         if keys is not None:
-            rows = rows.join(keys, self._key, "left_semi")
-        if self._layers() == 1:
-            return rows.drop("_layer")
-        values = [name for name in rows.columns if name not in (*self._key, "_layer")]
-        return rows.groupBy(*self._key).agg(*(F.max_by(v, "_layer").alias(v) for v in values))
+            rows = rows.where(may_occur_in(keys, self._key[0])).join(keys, self._key, "left_semi")
+        if len(self._warehouse.paths(self._name)) > 1:
+            rows = self._newest(rows)
+        return rows.drop("_layer")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, which have one row per key, in place of stored rows with their keys."""
-        layer = self._layers()
-        if layer < self._max_layers:
-            self._warehouse.append(self._name, rows.withColumn("_layer", F.lit(layer)))
-        else:
-            folded = self.read().join(rows, self._key, "left_anti").unionByName(rows)
-            self._warehouse.replace(self._name, folded.withColumn("_layer", F.lit(0)))
+        layer = rows.withColumn("_layer", F.lit(self._warehouse.appends(self._name)))
+        self._warehouse.append_and_compact(
+            self._name,
+            layer.sortWithinPartitions(self._key),
+            self._fan_in,
+            merge=lambda layers: self._newest(layers).orderBy(self._key),
+        )
 
     def add(self, increments: DataFrame) -> None:
         """Add `increments` to the stored numbers of their keys; a new key starts from zero."""
@@ -56,5 +59,6 @@ class UpsertTable:
         ]
         self.upsert(rows.groupBy(*self._key).agg(*sums))
 
-    def _layers(self) -> int:
-        return len(self._warehouse.paths(self._name)) if self.exists() else 0
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        values = [name for name in layers.columns if name not in self._key]
+        return layers.groupBy(*self._key).agg(*(F.max_by(v, "_layer").alias(v) for v in values))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,19 +99,30 @@ class Warehouse:
         """Add `rows` to a table, creating it if need be."""
         return self._write(name, rows, partition_by, kept=self._folders(name))
 
-    def append_and_compact(self, name: str, rows: DataFrame, fan_in: int = 16) -> None:
+    def appends(self, name: str) -> int:
+        """How many writes a table without partitions consists of, merged or not."""
+        return self.notes.get("appends", {}).get(name, len(self._folders(name)))
+
+    def append_and_compact(
+        self,
+        name: str,
+        rows: DataFrame,
+        fan_in: int = 16,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
         """`append` for a table without partitions that takes a few rows very often.
 
         Every `fan_in` folders that hold equally many appends are merged into one. So the number of
         folders, and of times that a row is rewritten, grow only with the logarithm of the appends.
+        `merge` turns the rows of such folders into those of the new one.
         """
+        count = self.appends(name) + 1
         self.append(name, rows)
-        appends = self.notes.setdefault("appends", {})
-        count = appends[name] = appends.get(name, 0) + 1
+        self.notes.setdefault("appends", {})[name] = count
         while count % fan_in == 0:
             folders = self._folders(name)
             newest = self._load(name, {**self._entry(name), "folders": folders[-fan_in:]})
-            self._write(name, newest.hint("rebalance"), None, kept=folders[:-fan_in])
+            self._write(name, merge(newest), None, kept=folders[:-fan_in])
             count //= fan_in
 
     def replace_partitions(
