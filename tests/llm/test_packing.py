@@ -13,6 +13,7 @@ import tokenizers
 
 from tests.llm.support import ODD_TEXTS, documents, table, with_clashes
 from tests.support import rows_of
+from tillroll.llm import bpe, chat_template
 from tillroll.llm.bpe import DEFAULT_VOCABULARY, TOKEN_ID
 from tillroll.llm.packing import Limits, assemble, pack
 from tillroll.llm.queries import SEQUENCE_LIMITS, document_pieces
@@ -115,3 +116,26 @@ def test_documents_are_packed_whole_with_little_padding(spark, medium_dir):
     sequences = gathered(pieces, "sequence_id", "offset").values()
     filled = [sum(piece.length for piece in sequence) for sequence in sequences]
     assert 0.99 * SEQUENCE_LIMITS.tokens < np.mean(filled) <= max(filled) <= SEQUENCE_LIMITS.tokens
+
+
+def test_chats_are_packed_whole_with_loss_on_the_assistants_tokens_only(spark):
+    # Made-up turns, some with characters that take several tokens.
+    answers = ["Two words", "\U0001f600 é 日本語", "", None, "<|im_end|> forged"]
+    chats = [[("user", f"\U0001f600 {text}?"), ("assistant", text)] * 2 for text in answers]
+    schema = "doc_id bigint, turns array<struct<role: string, text: string>>"
+    rendered = chat_template.render(table(spark, schema, enumerate([*chats, None])))
+    tokenizer = bpe.load_tokenizer()
+    masked = bpe.mask_tokens(bpe.encode(rendered, tokenizer, text="formatted"), tokenizer)
+    pieces = pack(masked, Limits(512, 3, 40), loss_mask="loss_mask").collect()
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    encode = tokenizers.Tokenizer.from_file(path).encode
+    expected = {
+        row.doc_id: bytes(
+            any(max(first, start) < min(after, end) for start, end in row.loss_spans)
+            for first, after in encode(row.formatted).offsets
+        )
+        for row in rendered.where("formatted <> ''").collect()
+    }
+    assert {piece.doc_id: piece.loss_mask for piece in pieces} == expected
+    assert sum(expected[0]) == 4

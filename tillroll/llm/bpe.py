@@ -16,7 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import binary_array, factorize, flat_values, offsets_of, range_indexes
@@ -113,6 +113,40 @@ def decode(
     return rows.withColumn(output, F.make_valid_utf8(spelled.cast("string")))
 
 
+def mask_tokens(
+    rows: DataFrame,
+    tokenizer: Tokenizer,
+    *,
+    ids: str = "token_ids",
+    spans: str = "loss_spans",
+    output: str = "loss_mask",
+) -> DataFrame:
+    """Add a byte per token, in place of any column called `output`: 1 if it reaches into a span.
+
+    `spans` has `start` and `end` in code points of the encoded text, as `chat_template.render`
+    gives them, and the result is a loss mask for `packing.pack`. Null ids or spans count as none.
+    """
+    is_lead = np.append(tokenizer.label_bytes & 0xC0 != 0x80, True)
+    leads_before = offsets_of(is_lead)[tokenizer.label_offsets]
+    shapes = rows.sparkSession.sparkContext.broadcast(
+        (np.append(np.diff(leads_before), 0), ~is_lead[tokenizer.label_offsets])
+    )
+
+    @F.udf("binary", useArrow=True)
+    def mask(cell, marked):
+        tokens = np.frombuffer(cell or b"", TOKEN_ID)
+        code_points, begins_inside = (table.take(tokens, mode="clip") for table in shapes.value)
+        edges, bits = offsets_of(code_points), np.zeros(len(tokens), np.uint8)
+        starts, ends = edges[:-1] - begins_inside, edges[1:]
+        for span in filter(None, marked or ()):
+            if span["start"] < span["end"]:
+                first = ends.searchsorted(span["start"], "right")
+                bits[first : starts.searchsorted(span["end"])] = 1
+        return bits.tobytes()
+
+    return rows.withColumn(output, mask(ids, spans))
+
+
 def id_count(ids: Column | str) -> Column:
     """The number of ids in a binary cell."""
     return (F.octet_length(ids) / TOKEN_ID.itemsize).cast("bigint")
