@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 from tests.llm.support import ODD_TEXTS, assert_query_matches_sql, table, with_clashes
 from tests.support import rows_of
 from tillroll.llm import columns, warc
+from tillroll.session import settings
 
 PAGES = "page_id bigint, url string, html string"
 BODY = "<p>é</p>" * 20
@@ -97,6 +98,16 @@ def test_foreign_archives_are_read_and_a_cut_off_one_is_refused(spark, tmp_path)
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_an_uncompressed_file_is_read_only_in_one_piece(spark, tmp_path):
+    header = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 100000\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes((header + b"x" * 100_000 + b"\r\n\r\n") * 60)
+    with pytest.raises(PythonException, match="openCostInBytes"):
+        warc.read_archives(spark, str(tmp_path)).count()
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    with settings(spark, dict.fromkeys(names, "8m")):
+        assert warc.read_archives(spark, str(tmp_path)).count() == 60
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     warc.write_archives(warc.deduplicate(captured(spark, [])), str(tmp_path / "out"))
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out"))).collect() == []

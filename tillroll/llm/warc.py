@@ -258,7 +258,10 @@ def _records_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
     for (file, is_whole), own in groupby(rows, lambda row: (row[1].as_py(), row[2].as_py())):
         if not is_whole:
-            raise ValueError(f"Compress {file}, or raise spark.sql.files.maxPartitionBytes")
+            raise ValueError(
+                f"Compress {file}, or raise both spark.sql.files.maxPartitionBytes and "
+                "spark.sql.files.openCostInBytes above its size"
+            )
         try:
             yield from _records(row[0].as_py() for row in own)
         except ValueError as error:
