@@ -76,6 +76,13 @@ def test_transactions_are_scanned_once_and_shuffled_once_per_key(spark, small_di
     assert shuffles_of_transactions(spark, all_queries()[name](spark, small_dir)) == len(keys)
 
 
+def test_purchases_are_summed_before_their_buyers_are_checked(spark, small_dir):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(revenue.revenue_by_segment_at_purchase(spark, small_dir))
+    above, _ = plan.split("FileScan parquet [line_no")
+    assert re.search(r"(?s)Join \[[^\n]*customer_id.*partial_sum\(amount", above)
+
+
 def test_outcomes_need_no_join_of_all_rows_by_line_number(spark, small_dir):
     data = RetailData(spark, small_dir)
     outcomes = transaction_outcomes(data.raw_transactions, data.customers, data.products)

@@ -61,15 +61,13 @@ def segment_migration(
 
 
 def revenue_by_segment_at_purchase(
-    transactions: DataFrame, archive: DataFrame, thresholds: SegmentThresholds = DEFAULT_THRESHOLDS
+    visits: DataFrame, archive: DataFrame, thresholds: SegmentThresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Monthly revenue by the segment in the buyer's latest snapshot up to the day of purchase.
 
-    The as-of join is one pass over each customer's snapshots and daily totals in date order.
+    The as-of join is one pass over each customer's snapshots and `customer_visits` in date order.
     """
-    purchases = transactions.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
-        F.sum("amount").alias("spent"), F.count("*").alias("purchases")
-    )
+    purchases = visits.selectExpr("customer_id", "transaction_date AS day", "amount", "purchases")
     snapshots = archive.selectExpr("customer_id", "snapshot_date AS day", "total_amount")
     up_to_now = (
         Window.partitionBy("customer_id")
@@ -86,7 +84,7 @@ def revenue_by_segment_at_purchase(
             F.coalesce(segment, F.lit("No History")).alias("customer_segment"),
         )
         .agg(
-            money.total("spent").alias("revenue"),
+            money.total("amount").alias("revenue"),
             F.sum("purchases").alias("transaction_count"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )

@@ -125,4 +125,4 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the segment that the archive gave the buyer at the time."""
     data = RetailData(spark, data_dir)
-    return history.revenue_by_segment_at_purchase(data.transactions, data.table("revenue_archive"))
+    return history.revenue_by_segment_at_purchase(data.visits, data.table("revenue_archive"))
