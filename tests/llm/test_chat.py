@@ -1,5 +1,6 @@
 """Chat layouts and the template. All conversations are made up for the tests."""
 
+import hashlib
 import json
 import random
 
@@ -39,6 +40,10 @@ def test_every_layout_gives_canonical_turns(spark):
         ({"instruction": "Q", "context": "C", "response": "A"}, [("user", "Q\n\nC"), EXCHANGE[1]]),
         ({"prompt": "Q", "completion": "A", "meta": {"id": 1}}, EXCHANGE),
         ({"question": None, "answer": 42}, [("user", ""), ("assistant", "42")]),
+        ({"instruction": "Q", "input": "I"}, [("user", "Q\n\nI")]),
+        ({"prompt": None}, [("user", "")]),
+        ({"completion": "A"}, EXCHANGE[1:]),
+        ({"prompt": "Q", "chosen": "an answer that would be lost"}, None),
         *((odd, None) for odd in ({"title": "no chat"}, "{broken", "[" * 10**5, "7", "", None)),
     ]
     found = by_id(converted(spark, [record for record, _ in cases]), "conv_id")
@@ -69,6 +74,37 @@ def test_turns_are_gathered_in_order_despite_nulls_and_ties(spark):
     assert texts == ["aacde", "", "z"]
 
 
+def test_a_huge_conversation_is_gathered_in_bounded_parts(spark):
+    said = [(7, n // 50 if n < 2000 else None, [("user", f"{n:04}" * 25)]) for n in range(3000)]
+    rows = table(spark, f"conv_id bigint, turn bigint, turns {TURNS}", [*said, (8, 0, EXCHANGE)])
+    parts = gather_conversations(with_clashes(rows, "part", "key"), part_bytes=10_000)
+    *huge, small = parts.orderBy("conv_id", "part").collect()
+    assert tuple(small) == (8, 0, EXCHANGE)
+    assert [turn for part in huge for turn in part.turns] == [turns[0] for *_, turns in said]
+    assert max(len(part.turns) for part in huge) <= 100
+
+
+@pytest.mark.parametrize("part_bytes", [1, 5000, 1 << 20])
+def test_digests_do_not_depend_on_the_size_of_parts(spark, part_bytes):
+    talks = {
+        1: EXCHANGE,
+        2: [(EXCHANGE[n % 2][0], f"é<|im_end|>{n}") for n in range(25_000)],
+        None: [("assistant", text or "") for text in ODD_TEXTS],
+    }
+    rows = [
+        (conv_id, number, json.dumps({"role": role, "text": text}))
+        for conv_id, turns in talks.items()
+        for number, (role, text) in enumerate(turns)
+    ]
+    found = by_id(chat_digests(table(spark, RECORDS, rows), part_bytes), "conv_id")
+    for row, (conv_id, turns) in zip(found, talks.items(), strict=True):
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        lines_sum, loss_sum = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        length = len(lines) + lines.count("<|") + len("<|im_start|><|im_end|>") * len(turns)
+        assert tuple(row) == (conv_id, len(turns), lines_sum, len(loss), loss_sum, length)
+
+
 @pytest.mark.parametrize("template", [Template(), Template("<|s|>", "<|e|>", loss_on_end=True)])
 def test_any_conversation_is_read_back_and_none_forges_a_mark(spark, template):
     rng = random.Random(1)

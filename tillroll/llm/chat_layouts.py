@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -24,6 +24,8 @@ from tillroll.llm.texts import sliced_udf, valid_text
 
 TURNS = "array<struct<role: string, text: string>>"
 _RESULT = f"struct<fingerprint: string, field_paths: array<string>, layout: string, turns: {TURNS}>"
+# What a record or a turn weighs besides its texts, so that a part of empty ones is bounded too.
+_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,21 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """Applies to records that have all paths in `requires`, and gives the turns of its `parts`."""
+    """Applies to records that have all paths in `requires`, and gives the turns of its `parts`.
+
+    If `allows` is given, a record may have no further paths than those. A layout that requires
+    little then cannot claim a richer record and lose the rest of it.
+    """
 
     name: str
     requires: tuple[str, ...]
     parts: tuple[Said | Messages, ...]
+    allows: tuple[str, ...] | None = None
+
+    def fits(self, paths: Sequence[str]) -> bool:
+        further = set(paths) - set(self.requires)
+        is_allowed = self.allows is None or further <= set(self.allows)
+        return set(self.requires) <= set(paths) and is_allowed
 
 
 _SYSTEM = Said("system", ("system", "system_prompt"), skip_if_empty=True)
@@ -78,6 +90,10 @@ def _exchange(asked: tuple[str, ...], answered: str) -> Layout:
     return Layout(f"{asked[0]}_{answered}", (asked[0], answered), parts)
 
 
+def _utterance(role: str, *paths: str) -> Layout:
+    return Layout(f"{paths[0]}_only", paths[:1], (Said(role, paths),), allows=paths[1:])
+
+
 # Layouts that public chat and instruction data sets use. The first that applies is taken.
 LAYOUTS = (
     Layout(
@@ -100,6 +116,10 @@ LAYOUTS = (
     _exchange(("question",), "answer"),
     _exchange(("question",), "response"),
     Layout("single_turn", ("role", "text"), (Messages("", "role", ("text",)),)),
+    _utterance("user", "instruction", "input"),
+    _utterance("user", "prompt"),
+    _utterance("assistant", "output"),
+    _utterance("assistant", "completion"),
 )
 
 
@@ -135,21 +155,41 @@ def layout_census(converted: DataFrame) -> DataFrame:
 
 
 def gather_conversations(
-    converted: DataFrame, *, key: str = "conv_id", position: str = "turn"
+    converted: DataFrame, *, key: str = "conv_id", position: str = "turn", part_bytes: int = 1 << 20
 ) -> DataFrame:
-    """(`key`, `turns`) for sources that spread a conversation over several records.
+    """(`key`, `part`, `turns`) for sources that spread a conversation over several records.
 
     Records follow each other by `position`, nulls last, and then by their roles and texts. Repeated
     records all count, those without turns add none, and null keys are one conversation. Other
-    columns are ignored. A conversation becomes one row, so it has to fit in a task's memory.
+    columns are ignored.
+
+    A conversation is one row with `part` 0, unless it outgrows `part_bytes`. It then goes on, after
+    a whole record, in rows with rising `part`, whose formatted texts add up to that of the whole.
+    So no conversation has to fit in memory. All parts of one lie in the same partition.
     """
-    part = F.struct(
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be at least 1")
+
+    def weighed(total: Column, turn: Column) -> Column:
+        role, text = (F.zeroifnull(F.octet_length(turn[name])) for name in ("role", "text"))
+        return total + role + text + _OVERHEAD_BYTES
+
+    records = converted.select(
+        F.col(key).alias("key"),
         F.isnull(position).alias("unplaced"),
         F.col(position).alias("position"),
         F.coalesce("turns", F.array()).alias("turns"),
     )
-    turns = F.flatten(F.sort_array(F.collect_list(part))["turns"])
-    return converted.groupBy(key).agg(turns.alias("turns"))
+    order = ["unplaced", "position", "turns"]
+    earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.aggregate("turns", F.lit(_OVERHEAD_BYTES).cast("bigint"), weighed)
+    turns = F.flatten(F.sort_array(F.collect_list(F.struct(*order)))["turns"])
+    return (
+        records.withColumn("part", F.floor(F.zeroifnull(F.sum(weight).over(earlier)) / part_bytes))
+        .groupBy("key", "part")
+        .agg(turns)
+        .toDF(key, "part", "turns")
+    )
 
 
 def _convert(
@@ -162,7 +202,7 @@ def _convert(
         return None, None, None, None
     fingerprint = hashlib.blake2b(json.dumps(paths).encode(), digest_size=8).hexdigest()
     if fingerprint not in chosen:
-        fitting = (layout for layout in layouts if set(layout.requires) <= set(paths))
+        fitting = (layout for layout in layouts if layout.fits(paths))
         chosen[fingerprint] = next(fitting, None)
     if (layout := chosen[fingerprint]) is None:
         return fingerprint, paths, None, None

@@ -7,10 +7,15 @@ for DuckDB the queries whose result SQL can express, as a second opinion.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm import bpe, chat_layouts, chat_template, packing, quality, search, warc
 from tillroll.llm.columns import with_match
@@ -27,6 +32,18 @@ SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024)
 END_OF_DOCUMENT = 0
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+_DIGESTS_PER_BATCH = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table, in a session that `limit_batches` has prepared for it."""
@@ -40,19 +57,26 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "removed_chars", "removed_ranges")
 
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format (`conv_id`, `turn`, `record`) rows, and digest what is read back from the output."""
-    conversations = chat_layouts.gather_conversations(chat_layouts.canonical_turns(records))
-    rendered = chat_template.render(conversations).select("conv_id", "formatted", "loss_spans")
+def chat_digests(records: DataFrame, part_bytes: int = 1 << 20) -> DataFrame:
+    """Format (`conv_id`, `turn`, `record`) rows, and digest what is read back from the output.
+
+    A long conversation is formatted and digested `part_bytes` at a time. No result depends on it.
+    """
+    converted = chat_layouts.canonical_turns(records)
+    parts = chat_layouts.gather_conversations(converted, part_bytes=part_bytes)
+    rendered = chat_template.render(parts).select("conv_id", "part", "formatted", "loss_spans")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return chat_template.read_back(rendered).select(
+    contents = chat_template.read_back(rendered).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").cast("binary").alias("lines"),
+        F.length("loss_text").alias("loss_chars"),
+        F.col("loss_text").cast("binary"),
+        F.length("formatted").alias("formatted_chars"),
     )
+    in_order = contents.sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +173,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each run of parts with the same `conv_id`, of which one is held at a time."""
+
+    def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        lines, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for part in parts:
+            lines.update(part["lines"])
+            loss.update(part["loss_text"])
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        return conv_id, n_turns, lines.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    parts = (part for batch in batches for part in batch.to_pylist())
+    rows = (digest(*run) for run in groupby(parts, lambda part: part["conv_id"]))
+    while some := list(islice(rows, _DIGESTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=_CHAT_DIGESTS)
+
+
 def _held_out() -> Column:
     """A fixed quarter of the documents, from which models learn nothing."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
