@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import lookup, union_all
 from tillroll.operators.ordering import scan_in_order
+from tillroll.operators.tiles import spread
 from tillroll.scratch import materialize
 
 # Rankings are joined in pages of this many products.
 _PAGE_SIZE = 8
+# No task lists more pages than this for one customer at a time.
+_CHAPTER_PAGES = 16
 
 
 def product_recommendations(facts: DataFrame, as_of: date, count: int = 10) -> DataFrame:
@@ -76,10 +79,15 @@ def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFr
     """
     lengths = rankings.groupBy("taste").agg(F.count("*").alias("ranked"))
     exhausted = lookup(customers, lengths, ["taste"]).where(F.col("owns") + count > F.col("ranked"))
-    pages = union_all([customers, exhausted.select("customer_id", "owns")]).selectExpr(
+    chapters = (
+        union_all([customers, exhausted.select("customer_id", "owns")])
+        .withColumn("last_page", F.expr(f"(owns + {count} - 1) DIV {_PAGE_SIZE}"))
+        .withColumn("opening", F.expr(f"explode(sequence(0L, last_page, {_CHAPTER_PAGES}L))"))
+    )
+    pages = spread(chapters, ["customer_id", "opening"]).selectExpr(
         "customer_id",
         "taste",
-        f"explode(sequence(0, (owns + {count} - 1) DIV {_PAGE_SIZE})) AS page",
+        f"explode(sequence(opening, least(opening + {_CHAPTER_PAGES - 1}, last_page))) AS page",
     )
     paged = rankings.withColumn("page", F.expr(f"(rank - 1) DIV {_PAGE_SIZE}"))
     return lookup(pages, paged, ["taste", "page"], nulls_match=True)

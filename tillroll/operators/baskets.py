@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import lookup
+from tillroll.operators.tiles import join_in_tiles
 from tillroll.scratch import materialize
 
 BASKET = ("customer_id", "transaction_date")
@@ -126,9 +127,9 @@ def _pair_counts(
 ) -> DataFrame:
     limited = lookup(items, products.select("product_id", "size_limit"), ["product_id"])
     present = limited.where("size <= size_limit").select(*BASKET, "product_id")
+    firsts, seconds = (present.withColumnRenamed("product_id", side) for side in PAIR)
     seen = (
-        present.withColumnRenamed("product_id", "product_a")
-        .join(present.withColumnRenamed("product_id", "product_b"), list(BASKET))
+        join_in_tiles(firsts, seconds, BASKET)
         .where("product_a < product_b")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("pair_baskets"))
@@ -147,7 +148,7 @@ def _pair_counts(
     )
     sat_out = limited.where("size > size_limit").select(*BASKET, "product_id")
     partners = items.where(F.col("size") > ordinary_size).withColumnRenamed("product_id", "partner")
-    uncounted = candidates.join(sat_out, "product_id").join(
+    uncounted = join_in_tiles(candidates, sat_out, ["product_id"]).join(
         partners, [*BASKET, "partner"], "left_semi"
     )
     return (
