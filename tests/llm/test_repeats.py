@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -17,6 +19,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support import rows_of
+from tillroll.llm import repeats
 from tillroll.llm.repeats import SpanLength, remove_repeated_spans, without_repeated_spans
 
 PASSAGE = prose(random.Random(0), 4)
@@ -106,6 +109,19 @@ def test_a_passage_in_a_third_of_all_texts_stays_only_in_the_first(spark):
     assert [row.text for row in found] == [texts[0], *(f"{a}\n{b}" for a, b in own[1:])]
 
 
+def test_a_frequent_span_enters_the_shuffle_under_its_hash_once_per_block(monkeypatch):
+    monkeypatch.setattr(repeats, "_SPANS_PER_BLOCK", 1000)
+    batches = [
+        pa.record_batch({"id": ids, "version": [0] * 100, "text": [PASSAGE.encode()] * 100})
+        for ids in (list(range(first, 2000, 20)) for first in range(20))
+    ]
+    blocks = list(map(repeats._sifted, repeats._blocks(repeats._span_rows(batches, SpanLength()))))
+    spans = pa.concat_batches(blocks).to_pylist()
+    assert 1 < len(blocks) < len(batches)
+    assert max(Counter(span["hash"] for span in spans).values()) == len(blocks)
+    assert len({span["id"] for span in spans if span["is_later"]}) == 2000 - len(blocks)
+
+
 def test_odd_texts_stay_and_a_very_long_one_is_cleaned_to_its_end(spark):
     long_text = prose(random.Random(3), 40_000)
     unspaced = "".join(chr(0x4E00 + n) * 20 + "。" for n in range(3))

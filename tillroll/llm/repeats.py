@@ -1,8 +1,9 @@
 """Removal of passages that a corpus repeats, by sliding spans of sentences.
 
-Every run of consecutive sentences is hashed. One aggregation over the whole corpus finds where each
-span occurs first, and the sentences that any later occurrence covers are cut out of their texts.
-Only hashes and byte ranges are shuffled for this.
+Every run of consecutive sentences is hashed. One shuffle of hashes and byte ranges joins each span
+to its first occurrence in the whole corpus, and the sentences that any later occurrence covers are
+cut out of their texts. Tasks settle their own repeats beforehand, a large block of spans at a time.
+So even a passage that a third of all texts share meets in that shuffle only once per block.
 
 A passage may lie within sentences so long that it holds no whole span, as in lists or text without
 punctuation. There, and only there, runs of words serve as spans too. They are chosen by winnowing
@@ -13,23 +14,23 @@ same runs wherever the passage stands.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import mix, offsets_of, owners, range_indexes, run_hashes, window_minima
 from tillroll.llm.columns import let, spare_name, with_fields, with_match
 from tillroll.llm.texts import Spans, TextBatch, sliced_batches
-from tillroll.operators.frames import lookup
 from tillroll.scratch import materialize
 
 _LAST_ID = 2**63 - 1
-_SPAN_SCHEMA = "id bigint, version bigint, hash bigint, check int, start int, end int, echo boolean"
+_SPAN_SCHEMA = "hash long, check int, id long, version long, start int, end int, is_later boolean"
+_SPANS_PER_BLOCK = 1 << 18
 
 # What ends a sentence at the end of a word, and the closing marks that may follow it.
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -119,23 +120,17 @@ def _with_cuts(docs: DataFrame, length: SpanLength, key: str, text: str, name: s
         *(value.alias(column) for column, value in identity.items()),
         F.col(text).cast("binary").alias("text"),
     )
-    spans = materialize(texts.mapInArrow(lambda rows: _span_rows(rows, length), _SPAN_SCHEMA))
+    spans = texts.mapInArrow(
+        lambda batches: map(_sifted, _blocks(_span_rows(batches, length))), _SPAN_SCHEMA
+    )
     cuts = materialize(_merge_ranges(_later_occurrences(spans)))
     return with_match(docs, cuts, identity, name, 96 + 32 * F.size("ranges"))
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:
-    """The spans that a text with a smaller id has too, and those that echo their own text."""
-    fresh = spans.where("NOT echo")
-    repeated = (
-        fresh.groupBy("hash", "check")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("texts"))
-        .where("texts > 1")
-        .drop("texts")
-    )
-    later = lookup(fresh, repeated, ["hash", "check"]).where("id > first_id")
-    place = ["id", "version", "start", "end"]
-    return later.select(place).unionByName(spans.where("echo").select(place))
+    """The spans that a text with a smaller id has too, and those already known to be later."""
+    first_id = F.min("id").over(Window.partitionBy("hash", "check"))
+    return spans.withColumn("first_id", first_id).where("is_later OR id > first_id")
 
 
 def _merge_ranges(spans: DataFrame) -> DataFrame:
@@ -178,26 +173,57 @@ def _span_rows(batches: Iterator[pa.RecordBatch], length: SpanLength) -> Iterato
         runs = _word_spans(words, word_hashes, whole, length)
         first, after, hashes, checks = map(np.concatenate, zip(whole, runs, strict=True))
         owner = np.searchsorted(words.offsets, first, "right") - 1
-        # The sort is stable, so equal spans stay in order of text and position.
-        order = np.argsort(hashes, kind="stable")
-        echo = np.zeros(len(order), bool)
-        echo[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(owner[order]) == 0)
-
         positions = np.append(words.starts, len(batch.data))
         base, limit = batch.offsets[owner], batch.offsets[owner + 1]
         yield pa.record_batch(
             {
-                "id": rows["id"].take(owner),
-                "version": rows["version"].take(owner),
                 "hash": hashes.view(np.int64),
                 "check": checks.astype(np.int32),
+                "id": rows["id"].take(owner),
+                "version": rows["version"].take(owner),
                 "start": (positions[first] - base).astype(np.int32),
                 "end": (np.minimum(positions[after], limit) - base).astype(np.int32),
-                "echo": echo,
             }
         )
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they have `_SPANS_PER_BLOCK`. A text's spans stay in one."""
+    waiting, count = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        count += len(batch)
+        if count >= _SPANS_PER_BLOCK:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _sifted(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """A block's distinct spans, with `is_later` if the block itself has an earlier occurrence.
+
+    Those have nothing more to learn, so they get a hash of their own text's identity instead, which
+    scatters the occurrences of a frequent span.
+    """
+    columns = [column.to_numpy() for column in spans.columns]
+    order = np.lexsort(columns[::-1])
+    hashes, checks, ids, versions, starts, ends = (column[order] for column in columns)
+
+    def as_before(values: np.ndarray) -> np.ndarray:
+        return np.append(False, values[1:] == values[:-1])
+
+    same_span = as_before(hashes) & as_before(checks)
+    same_text = same_span & as_before(ids) & as_before(versions)
+    is_later = same_text | (ids > ids[~same_span][np.cumsum(~same_span) - 1])
+    hashes = np.where(is_later, mix(ids.astype(np.uint64)).view(np.int64) ^ versions, hashes)
+    checks[is_later] = 0
+    sifted = pa.record_batch(
+        [hashes, checks, ids, versions, starts, ends, is_later], [*spans.column_names, "is_later"]
+    )
+    return sifted.filter(~(same_text & as_before(starts)))
+
+
 def _sentences(batch: TextBatch) -> tuple[Spans, np.ndarray]:
     """The words of a batch, and the number of each sentence's first word, then their count."""
     data = batch.data
