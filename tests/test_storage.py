@@ -149,6 +149,17 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_the_latest_version_of_its_table(spark):
+    start = scratch.materialize(spark.range(3))
+    state, rows, files = scratch.LoopState(), start, []
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("2 * id AS id"))
+        files.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert rows_of(rows) == [(0,), (8,), (16,)]
+    assert start.count() == 3
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     configured = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     shared = configured or spark.sparkContext.getCheckpointDir()

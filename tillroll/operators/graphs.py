@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import lookup, union_all
-from tillroll.scratch import materialize
+from tillroll.scratch import LoopState, materialize
 
 _ITERATIONS_BETWEEN_CHECKPOINTS = 5
 
@@ -21,13 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number of
     iterations grows with the logarithm of a chain's length.
     """
-    edges = materialize(
+    state = LoopState()
+    edges = state.advance(
         links.where("source <> target")
         .selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
 
 
@@ -43,6 +44,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
     moves = materialize(_moves(nodes, links, damping, node_count))
 
+    state = LoopState()
     held = moves.where("source IS NULL").selectExpr("target AS source", "share AS held")
     for iteration in range(2, iterations + 1):
         held = (
@@ -51,7 +53,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
             .agg(F.expr("sum(held * share) AS held"))
         )
         if iteration % _ITERATIONS_BETWEEN_CHECKPOINTS == 0 or iteration == iterations:
-            held = materialize(held)
+            held = state.advance(held)
 
     spread = held.where("source IS NULL").select("held").scalar()
     return nodes.join(held.withColumnRenamed("source", "node"), "node", "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.facts import expected_amount, has_plausible_amount
 from tillroll.operators.frames import lookup
-from tillroll.scratch import materialize
+from tillroll.scratch import LoopState, materialize
 
 
 def implausible_transactions(facts: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ def clipped_amount_outliers(
     histogram = amounts.groupBy("category", "amount").agg(
         F.count("*").alias("weight"), F.lit(None).cast("int").alias("removed_in_round")
     )
+    state = LoopState()
     for pass_no in range(1, max_passes + 1):
-        histogram = materialize(_clip(histogram, deviations, pass_no))
+        histogram = state.advance(_clip(histogram, deviations, pass_no))
     removed = histogram.where("removed_in_round IS NOT NULL").drop("weight")
     return lookup(amounts, removed, ["category", "amount"])
 

@@ -24,17 +24,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the application ends, or the enclosing `scratch_scope`.
     """
-    folder = _scope_folder.get() or _application_folder(spark)
-    return folder.path_of(f"{label}-{uuid.uuid4().hex}")
+    return _current_folder(spark).path_of(f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, write them to the shared folder and return them without lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    with splitting_hot_keys(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class LoopState:
+    """The table that a loop keeps rewriting, of which at most two versions take up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but then frees the version before, which must not be read again."""
+        spark, earlier = rows.sparkSession, self._folder
+        folder = TemporaryFolder(spark, _current_folder(spark).path, "loop")
+        written = _written(rows, folder.path_of("rows"))
+        self._folder = folder
+        if earlier:
+            earlier.remove()
+        return written
 
 
 @contextmanager
@@ -59,6 +71,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with splitting_hot_keys(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
