@@ -11,6 +11,7 @@ from tillroll.operators import cleaning
 from tillroll.operators.cleaning import PURCHASE_KEY
 from tillroll.operators.frames import lookup, union_all
 from tillroll.operators.integrity import with_parent_flags
+from tillroll.operators.screening import screen
 from tillroll.schemas import INPUT_COLUMNS, RawInputs
 from tillroll.scratch import materialize
 
@@ -136,12 +137,26 @@ def quarantined_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def checked_purchases(
-    raw_transactions: DataFrame, customers: DataFrame, products: DataFrame
+    raw_transactions: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    *,
+    screened: bool = False,
 ) -> DataFrame:
-    """The first copy of every purchase, dated or not, with its `_copies` and its parent flags."""
+    """The first copy of every purchase, dated or not, with its `_copies` and its parent flags.
+
+    If `screened`, the rows are stored now, and only possible copies and orphans are shuffled.
+    """
+
+    def checked(rows: DataFrame) -> DataFrame:
+        purchases = cleaning.keep_first_copies(rows, count_as="_copies")
+        return with_parent_flags(purchases, customers, products)
+
     typed = cleaning.read_transaction_cells(raw_transactions)
-    purchases = cleaning.keep_first_copies(typed, count_as="_copies")
-    return with_parent_flags(purchases, customers, products)
+    if not screened:
+        return checked(typed)
+    doubtful, sound, _ = screen(materialize(typed, compact=True), customers, products)
+    return checked(doubtful).unionByName(sound.withColumn("_copies", F.lit(1)))
 
 
 def revenue_reconciliation(purchases: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def stage_base_table(warehouse: Warehouse, table: str, raw: DataFrame) -> dict[s
             "orphans": F.count_if(is_clean & ~(has_customer & has_product)),
         }
         parents = warehouse.read("customers"), warehouse.read("products")
-        purchases = observed(rejects.checked_purchases(raw, *parents))
+        purchases = observed(rejects.checked_purchases(raw, *parents, screened=True))
         valid = purchases.where(is_clean & has_customer & has_product)
         kept = valid.drop("_copies", "has_customer", "has_product")
 
