@@ -8,6 +8,7 @@ from tillroll.operators import screening
 from tillroll.plans.batch_load import load_tables
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
+from tillroll.sources.warehouse import store_table
 
 SALES = 6000
 
@@ -58,3 +59,14 @@ def test_a_load_shuffles_only_possible_copies_and_orphans(data, tmp_path):
         tables = load_tables(data.raw, str(tmp_path))
     assert 0 < movement.rows_shuffled(writes, "amount", "product_id") < SALES / 4
     assert rows_of(tables.transactions.drop("received_at")) == rows_of(data.transactions)
+
+
+def test_stored_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    def stored_size(name):
+        store_table(session.range(100_000, numPartitions=1), tmp_path, name)
+        return sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+
+    session = spark.newSession()
+    by_default = stored_size("default")
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert by_default < stored_size("snappy") / 2

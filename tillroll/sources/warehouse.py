@@ -20,7 +20,7 @@ from typing import Any, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.session import splitting_hot_keys
+from tillroll.session import compact_parquet, splitting_hot_keys
 from tillroll.sources.files import Folder
 
 _RELEASES = "_releases"
@@ -171,8 +171,9 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]
     ) -> DataFrame:
         version = f"_version={self.release + 1}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.options(**compact_parquet(rows.sparkSession))
         with splitting_hot_keys(rows.sparkSession):
-            rows.write.parquet(self.folder.path_of(f"{name}/{version}"), partitionBy=partition_by)
+            writer.parquet(self.folder.path_of(f"{name}/{version}"), partitionBy=partition_by)
         folders = [version]
         if partition_by:
             children = self.folder.names(f"{name}/{version}")
