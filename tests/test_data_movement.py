@@ -1,10 +1,13 @@
 """Jobs must move and hold little more than they have to. All rows are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from tests import movement
 from tests.support import rows_of
-from tillroll.operators import screening
+from tillroll.learning.recommendations import product_recommendations
+from tillroll.operators import screening, tiles
 from tillroll.plans.batch_load import load_tables
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
@@ -70,3 +73,12 @@ def test_stored_tables_are_packed_tightly_unless_the_session_names_a_codec(spark
     by_default = stored_size("default")
     session.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert by_default < stored_size("snappy") / 2
+
+
+def test_more_candidates_for_recommendation_get_more_tasks(data, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 2000)
+    result = product_recommendations(data.facts, date(2024, 10, 1))
+    pairs = [s for s in movement.shuffles_of(result) if {"customer_id", "rank"} <= set(s.columns)]
+    assert pairs and all(s.rows / s.partitions <= 2000 for s in pairs)
+    assert result.count() == 10 * data.customer_revenue.count()
+    assert result.join(data.facts, ["customer_id", "product_id"]).isEmpty()

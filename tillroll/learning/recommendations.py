@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import lookup, union_all
+from tillroll.operators.frames import lookup, union_all, without_nulls
 from tillroll.operators.ordering import scan_in_order
 from tillroll.operators.tiles import spread
 from tillroll.scratch import materialize
@@ -33,14 +33,21 @@ def product_recommendations(facts: DataFrame, as_of: date, count: int = 10) -> D
     customers = materialize(_taste_groups(owned))
     rankings = materialize(_rankings(owned, customers))
     best_first = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("in_group"), "overall")
+    pair = ["customer_id", "product_id"]
+    # What is owned joins the candidates without a rank, so one aggregation also rules it out.
+    ruled_out = without_nulls(owned, pair).select(pair)
+    pairs = union_all([_candidates(customers, rankings, count), ruled_out])
+    # These rows compress so well that their shuffled size says little about the memory they need.
+    pair_count = 2 * owned.count() + (count + _PAGE_SIZE) * customers.count()
     return (
-        _candidates(customers, rankings, count)
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
+        spread(pairs, pair, pair_count)
+        .groupBy(pair)
         .agg(
             F.expr("min(rank) FILTER (WHERE taste IS NOT NULL) AS in_group"),
             F.expr("min(rank) FILTER (WHERE taste IS NULL) AS overall"),
+            F.expr("bool_and(rank IS NOT NULL) AS is_new"),
         )
+        .where("is_new")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
