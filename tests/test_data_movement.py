@@ -7,8 +7,10 @@ import pytest
 from tests import movement
 from tests.support import rows_of
 from tillroll.learning.recommendations import product_recommendations
-from tillroll.operators import screening, tiles
+from tillroll.operators import frames, screening, tiles
+from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans.batch_load import load_tables
+from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
 from tillroll.sources.warehouse import store_table
@@ -82,3 +84,12 @@ def test_more_candidates_for_recommendation_get_more_tasks(data, monkeypatch):
     assert pairs and all(s.rows / s.partitions <= 2000 for s in pairs)
     assert result.count() == 10 * data.customer_revenue.count()
     assert result.join(data.facts, ["customer_id", "product_id"]).isEmpty()
+
+
+def test_a_replay_does_not_shuffle_the_stored_transactions(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 10)
+    load_with_quarantine(data.raw_transactions, data.customers, data.products, tmp_path)
+    with movement.recorded_writes() as writes:
+        changes = replay_quarantine(cell_repair_suggestions(data.raw_transactions), tmp_path)
+    assert max(s.rows for s in movement.carrying(writes, "transaction_id")) < SALES / 10
+    assert changes.where("outcome_after = 'loaded'").count() == SALES / 100

@@ -22,3 +22,11 @@ def test_screened_purchases_are_the_same_however_full_the_sieve(
     inputs = raw, data.customers, data.products
     expected = rows_of(rejects.checked_purchases(*inputs))
     assert rows_of(rejects.checked_purchases(*inputs, screened=True)) == expected
+
+
+@pytest.mark.parametrize("limit", [20, 1000])
+def test_dropping_keys_equals_an_anti_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", limit)
+    rows = spark.range(2000).selectExpr("nullif(id % 900, 7) AS key", "id")
+    keys = spark.range(100).selectExpr("int(nullif(id % 90 * 7, 14)) AS key")
+    assert rows_of(sieve.without_keys(rows, keys)) == rows_of(rows.join(keys, "key", "left_anti"))

@@ -10,6 +10,7 @@ from tillroll.operators import rejects
 from tillroll.operators.cleaning import PURCHASE_KEY, filter_valid_dates
 from tillroll.operators.frames import narrow_to_keys, union_all
 from tillroll.operators.rejects import TEXT_CELLS
+from tillroll.operators.sieve import sift, without_keys
 from tillroll.operators.validation import ValidationError
 from tillroll.plans.batch_load import stage_revenue
 from tillroll.scratch import materialize, scratch_scope
@@ -44,18 +45,18 @@ def replay_quarantine(corrections: DataFrame, output_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(corrections.sparkSession, output_dir)
     stored = warehouse.read("transactions")
-    corrected = materialize(_corrected(warehouse.read(QUARANTINE_TABLE), corrections))
+    corrected = materialize(_corrected(warehouse.read(QUARANTINE_TABLE), corrections), compact=True)
     keys, quarantined = filter_valid_dates(corrected).select(*PURCHASE_KEY), corrected.count()
-    rivals = narrow_to_keys(stored, keys, quarantined)
+    rivals = narrow_to_keys(sift(stored, keys)[0], keys, quarantined)
     as_text = rivals.withColumns({name: F.col(name).cast("string") for name in TEXT_CELLS})
-    retried = materialize(union_all([corrected, as_text]))
+    retried = materialize(union_all([corrected, as_text]), compact=True)
     parents = warehouse.read("customers"), warehouse.read("products")
-    outcomes = materialize(rejects.transaction_outcomes(retried, *parents))
+    outcomes = materialize(rejects.transaction_outcomes(retried, *parents), compact=True)
 
     changes = materialize(_changes(retried, outcomes))
     if not changes.isEmpty():
         recovered = rejects.loaded_rows(outcomes).join(changes, "line_no", "left_semi")
-        loaded = stored.join(changes, "line_no", "left_anti").unionByName(recovered)
+        loaded = without_keys(stored, changes.select("line_no")).unionByName(recovered)
         _publish(warehouse, loaded, outcomes, stored.count() + quarantined)
     return changes
 
