@@ -167,3 +167,14 @@ def test_line_numbers_follow_part_files_in_order_of_name(spark, tmp_path):
     (parts / "_SUCCESS").touch()
     transactions = InputFolder(spark, tmp_path).read("transactions")
     assert ids_in_line_order(transactions) == [9, 3, *range(100, 200), *[5] * 900, 1]
+
+
+def test_plain_files_are_read_without_being_copied(spark, tmp_path):
+    products = read_products(spark, tmp_path, "\n" + PRODUCT_HEADER + '1,"a, b",toys,2\r\n \n')
+    assert [file.rpartition("/")[2] for file in products.inputFiles()] == ["products.csv"]
+    assert rows_of(products) == [(1, "a, b", "toys", "2")]
+
+
+def test_a_later_line_that_equals_the_header_is_a_record(spark, tmp_path):
+    products = read_products(spark, tmp_path, PRODUCT_HEADER + "1,a,toys,2\n" + PRODUCT_HEADER)
+    assert rows_of(products) == [(1, "a", "toys", "2"), (None, "product_name", "category", "price")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import cells, csv_text
 from tillroll.operators.frames import with_columns_once
 from tillroll.schemas import ID_COLUMNS, INPUT_COLUMNS, input_file_name
-from tillroll.sources.csv_lines import read_records
+from tillroll.sources.csv_lines import read_records, read_unnumbered_records
 from tillroll.sources.files import Folder
 
 # A header has to end within so many bytes of the start of its file.
@@ -23,6 +23,7 @@ _MAX_HEADER_BYTES = 1 << 16
 
 
 class _Beginning(NamedTuple):
+    record: str
     header: list[str]
     usual_ending: str
 
@@ -52,19 +53,23 @@ class InputFolder:
         inside quotes raises `InputError`. A part file with another header fails the job that reads
         it, as does a record with more fields than the header, whose cells cannot be told apart.
         """
-        header, usual_ending = self._beginning(table)
+        first_record, header, usual_ending = self._beginning(table)
         names = _distinct_names(header)
+        path, needs_numbers = self._path(table), table == "transactions" and "line_no" not in names
         try:
-            records = read_records(self._spark, self._path(table), usual_ending)
+            if needs_numbers:
+                records = read_records(self._spark, path, usual_ending)
+            else:
+                records = read_unnumbered_records(self._spark, path, first_record, usual_ending)
         except EOFError as error:
             raise InputError(str(error)) from error
         split = with_columns_once(records, {"fields": csv_text.split_fields(F.col("record"))})
         columns = [F.expr(f"nullif(get(fields, {at}), '')").alias(n) for at, n in enumerate(names)]
         numbers = {name: cells.read_integer(name) for name in names if name in ID_COLUMNS}
         if table == "transactions" and "line_no" in names:
-            unnumbered = F.raise_error(f"A record of {self._path(table)} has no line_no")
+            unnumbered = F.raise_error(f"A record of {path} has no line_no")
             numbers["line_no"] = F.coalesce(cells.read_integer("line_no"), unnumbered)
-        elif table == "transactions":
+        elif needs_numbers:
             columns.insert(0, F.col("line_no"))
         return with_columns_once(split.where(self._holds_data(table)).select(columns), numbers)
 
@@ -76,8 +81,9 @@ class InputFolder:
             text = self._first_text(table)
             record = csv_text.first_record(F.col("text"))
             literal = self._spark.sql("SELECT * FROM VALUES (:text) AS file(text)", {"text": text})
-            header = literal.select(csv_text.split_fields(record)).first()[0]
-            self._beginnings[table] = _Beginning(header or [], max("\n\r", key=text.count))
+            written, header = literal.select(record, csv_text.split_fields(record)).first()
+            usual_ending = max("\n\r", key=text.count)
+            self._beginnings[table] = _Beginning(written or "", header or [], usual_ending)
         return self._beginnings[table]
 
     def _first_text(self, table: str) -> str:

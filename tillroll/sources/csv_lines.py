@@ -21,7 +21,6 @@ from tillroll.operators.frames import MAX_BROADCAST_KEYS, union_all
 from tillroll.scratch import materialize
 
 _RECORD_COLUMNS = ("line_no", "is_header", "text")
-_UP_TO_ENDING = r"(?s)\A.*[^\r\n]"
 
 
 def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> DataFrame:
@@ -58,10 +57,39 @@ def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> Da
     return (
         union_all(part.select(*_RECORD_COLUMNS) for part in parts)
         .where(_is_filled("text"))
-        .select("line_no", "is_header", F.regexp_extract("text", _UP_TO_ENDING, 0).alias("record"))
+        .select("line_no", "is_header", _without_ending("text").alias("record"))
     )
 
 
+def read_unnumbered_records(
+    spark: SparkSession, path: str, header: str, usual_ending: str = "\n"
+) -> DataFrame:
+    """`read_records` without `line_no`, for which the lines seldom have to be stored.
+
+    The files are read in place if no record has a quoted line break, and each file begins with the
+    record `header` and never repeats it. Then a line means the same wherever the splits are cut.
+    """
+    records = (
+        _lines(spark, path, usual_ending)
+        .where("is_filled")
+        .withColumn("record", _without_ending("text"))
+        .withColumn("is_header", F.col("record") == header)
+    )
+    files = (
+        records.groupBy(F.xxhash64("file").alias("file"), "start")
+        .agg(
+            F.bool_or("opens").alias("opens"),
+            F.count_if("is_header").alias("headers"),
+            F.min_by("is_header", "row").alias("headed"),
+        )
+        .groupBy("file")
+        .agg(F.expr("min_by(headed, start) AND sum(headers) = 1 AND NOT bool_or(opens) AS plain"))
+    )
+    if not files.agg(F.bool_and("plain")).first()[0]:
+        records = read_records(spark, path, usual_ending)
+    return records.select("is_header", "record")
+
+
 def _lines(spark: SparkSession, path: str, usual_ending: str) -> DataFrame:
     """Every line with its own ending, and whether it `opens` quotes and `settles` the state."""
     chunks = spark.read.text(path, lineSep=usual_ending, recursiveFileLookup=True)
@@ -89,6 +117,10 @@ def _is_filled(text: str) -> Column:
     return F.col(text).rlike(r"[^ \t\r\n]")
 
 
+def _without_ending(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r\n"))
+
+
 def _split_summaries(lines: DataFrame) -> DataFrame:
     """One row per split, a list that planning the scan has already held in memory."""
     turns = """size(filter(
