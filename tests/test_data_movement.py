@@ -13,6 +13,7 @@ from tillroll.plans.batch_load import load_tables
 from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
+from tillroll.sources.csv_lines import read_records
 from tillroll.sources.warehouse import store_table
 
 SALES = 6000
@@ -93,3 +94,12 @@ def test_a_replay_does_not_shuffle_the_stored_transactions(data, tmp_path, monke
         changes = replay_quarantine(cell_repair_suggestions(data.raw_transactions), tmp_path)
     assert max(s.rows for s in movement.carrying(writes, "transaction_id")) < SALES / 10
     assert changes.where("outcome_after = 'loaded'").count() == SALES / 100
+
+
+def test_one_quoted_line_break_does_not_shuffle_the_text_of_all_records(spark, tmp_path):
+    expected = ["id,name", *(f"{n},plain" for n in range(2000))]
+    expected[700] = '7,"three\nshort\nlines"'
+    (tmp_path / "names.csv").write_text("\n".join(expected))
+    records = read_records(spark, str(tmp_path))
+    assert 0 < sum(s.rows for s in movement.shuffles_of(records) if "text" in s.columns) < 200
+    assert [record for _, _, record in rows_of(records)] == expected

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import csv_text
 from tillroll.operators.frames import MAX_BROADCAST_KEYS, union_all
+from tillroll.operators.sieve import sift
 from tillroll.scratch import materialize
 
 _RECORD_COLUMNS = ("line_no", "is_header", "text")
@@ -28,12 +29,13 @@ def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> Da
 
     `line_no` is unique, and rises through the files in order of their paths. The lines are stored
     once, so that they keep their numbers if a task is run again. Only splits with a quoted line
-    break are shuffled. Raises `EOFError` if a file ends inside quotes or all files are empty.
+    break are shuffled, and of their text little more than the records that have one. Raises
+    `EOFError` if a file ends inside quotes or all files are empty.
 
     Args:
         usual_ending: LF or CR, at which files are cut into splits. No record depends on it.
     """
-    lines = materialize(_lines(spark, path, usual_ending))
+    lines = materialize(_lines(spark, path, usual_ending), compact=True)
     splits = list(_placed(_split_summaries(lines).collect()))
     if not splits:
         raise EOFError(f"{path} is empty")
@@ -48,12 +50,15 @@ def read_records(spark: SparkSession, path: str, usual_ending: str = "\n") -> Da
     if plain := [split for split in splits if not split["has_fragments"]]:
         parts.append(lines_of(plain))
     if broken := [split for split in splits if split["has_fragments"]]:
-        marked = _with_quote_states(lines_of(broken))
-        is_fragment = F.expr("begins_inside OR ends_inside")
+        numbered, is_fragment = lines_of(broken), F.expr("begins_inside OR ends_inside")
+        states = _with_quote_states(numbered).where(is_fragment)
+        states = materialize(states.select("line_no", "begins_inside", "ends_inside"))
+        caught, whole = sift(numbered, states.select("line_no"))
+        marked = caught.join(states, "line_no", "left").fillna(False, states.columns[1:])
         within_splits = _joined(marked.where(is_fragment), "split")
         # Only the first and the last record of a split can still be incomplete.
         scoped = within_splits.withColumn("complete", F.when(~is_fragment, F.col("line_no")))
-        parts += [marked.where(~is_fragment), _joined(scoped, "complete")]
+        parts += [whole, marked.where(~is_fragment), _joined(scoped, "complete")]
     return (
         union_all(part.select(*_RECORD_COLUMNS) for part in parts)
         .where(_is_filled("text"))
