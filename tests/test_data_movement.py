@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from tests import movement
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from tillroll.learning.recommendations import product_recommendations
 from tillroll.operators import frames, screening, tiles
+from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans.batch_load import load_tables
 from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
@@ -103,3 +104,10 @@ def test_one_quoted_line_break_does_not_shuffle_the_text_of_all_records(spark, t
     records = read_records(spark, str(tmp_path))
     assert 0 < sum(s.rows for s in movement.shuffles_of(records) if "text" in s.columns) < 200
     assert [record for _, _, record in rows_of(records)] == expected
+
+
+def test_a_profile_counts_one_column_at_a_time_and_sorts_no_values(data):
+    profile = column_profile(data.raw)
+    assert max(shuffle.rows for shuffle in movement.shuffles_of(profile)) == SALES
+    assert "Sort [" not in final_plan(profile)
+    assert ("transactions", "quantity", SALES, 0, 2, 1, 3, "1", 5940) in rows_of(profile)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,42 +17,30 @@ from tillroll.scratch import materialize
 
 def value_counts(raw: RawInputs) -> DataFrame:
     """How many `cells` of each input column hold each `value`; null stands for missing ones."""
-    all_cells = union_all(
-        getattr(raw, table)
-        .selectExpr(f"'{table}' AS table_name", *(f"string({name}) AS {name}" for name in columns))
-        .unpivot("table_name", list(columns), "column_name", "value")
-        for table, columns in INPUT_COLUMNS.items()
+    return union_all(
+        counts.select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
+        for table, name, counts in _counts_by_column(raw)
     )
-    return all_cells.groupBy(
-        "table_name", "column_name", null_if_missing("value").alias("value")
-    ).agg(F.count("*").alias("cells"))
 
 
 def column_profile(raw: RawInputs) -> DataFrame:
     """Missing cells, distinct values, lengths and the commonest value of each input column."""
-    # A zero count for every column keeps the columns of an empty table in the profile.
-    zero_counts = F.array(
-        *(
-            F.expr(f"struct('{table}' AS table_name, '{name}' AS column_name, 0L AS cells)")
-            for table, columns in INPUT_COLUMNS.items()
-            for name in columns
-        )
-    )
-    all_columns = raw.customers.sparkSession.range(1).select(F.inline(zero_counts))
     value, cells = F.col("value"), F.col("cells")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-cells).alias("rank"), value)))
-    return (
-        union_all([value_counts(raw), all_columns])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(cells).alias("row_count"),
-            F.sum(F.when(value.isNull(), cells)).alias("missing_count"),
+    # Grouping by column instead would sort all distinct values to find the commonest.
+    return union_all(
+        counts.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(F.sum(cells)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(value.isNull(), cells))).alias("missing_count"),
             F.count(value).alias("distinct_count"),
             F.min(F.length(value)).alias("min_length"),
             F.max(F.length(value)).alias("max_length"),
             commonest["value"].alias("top_value"),
             F.zeroifnull(-commonest["rank"]).alias("top_count"),
         )
+        for table, name, counts in _counts_by_column(raw)
     )
 
 
@@ -88,3 +78,17 @@ def amount_drift(facts: DataFrame) -> DataFrame:
         .agg(F.max(gap).alias("distance"))
         .withColumn("month", month_number_label("month"))
     )
+
+
+def _counts_by_column(raw: RawInputs) -> Iterator[tuple[str, str, DataFrame]]:
+    """Each input column's table, name and `cells` per `value`.
+
+    A task holds the values of one column only, and ids become text only after they are counted.
+    """
+    for table, columns in INPUT_COLUMNS.items():
+        rows = getattr(raw, table)
+        for name in columns:
+            is_id = dict(rows.dtypes).get(name) == "bigint"
+            value = F.col(name) if is_id else null_if_missing(f"string({name})")
+            counts = rows.groupBy(value.alias("value")).count()
+            yield table, name, counts.selectExpr("string(value) AS value", "count AS cells")
