@@ -7,15 +7,17 @@ import pytest
 from tests import movement
 from tests.support import final_plan, rows_of
 from tillroll.learning.recommendations import product_recommendations
-from tillroll.operators import frames, screening, tiles
+from tillroll.operators import frames, screening, sieve, tiles
 from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
+from tillroll.plans import ledger
 from tillroll.plans.batch_load import load_tables
 from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
 from tillroll.sources.csv_lines import read_records
 from tillroll.sources.warehouse import store_table
+from tillroll.streaming.orphans import OrphanRecoveryStream
 
 SALES = 6000
 
@@ -111,3 +113,16 @@ def test_a_profile_counts_one_column_at_a_time_and_sorts_no_values(data):
     assert max(shuffle.rows for shuffle in movement.shuffles_of(profile)) == SALES
     assert "Sort [" not in final_plan(profile)
     assert ("transactions", "quantity", SALES, 0, 2, 1, 3, "1", 5940) in rows_of(profile)
+
+
+def test_a_large_batch_is_shuffled_once_on_its_way_to_its_customers(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "LARGE_BATCH_ROWS", 500)
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", 500)
+    landing, output, customers = (str(tmp_path / name) for name in ("in", "out", "customers"))
+    data.raw_transactions.write.parquet(landing)
+    data.raw_customers.write.parquet(customers)
+    job = OrphanRecoveryStream(landing, output, customers, data.products)
+    with movement.recorded_writes() as writes:
+        job.catch_up()
+    assert 0 < movement.rows_shuffled(writes, "amount") < 1.25 * SALES
+    assert rows_of(job.transactions()) == rows_of(data.transactions)

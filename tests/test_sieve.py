@@ -4,7 +4,9 @@ import pytest
 
 from tests.support import rows_of
 from tillroll.operators import rejects, screening, sieve
+from tillroll.plans import ledger
 from tillroll.plans.retail_data import RetailData
+from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +32,29 @@ def test_dropping_keys_equals_an_anti_join(spark, monkeypatch, limit):
     rows = spark.range(2000).selectExpr("nullif(id % 900, 7) AS key", "id")
     keys = spark.range(100).selectExpr("int(nullif(id % 90 * 7, 14)) AS key")
     assert rows_of(sieve.without_keys(rows, keys)) == rows_of(rows.join(keys, "key", "left_anti"))
+
+
+@pytest.mark.parametrize("limit", [20, 1000])
+def test_every_row_follows_the_verdict_on_its_key(spark, monkeypatch, limit):
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_KEYS", limit)
+    rows = spark.range(2000).selectExpr("nullif(id % 600, 7) AS key", "id")
+    verdicts = rows.selectExpr("key", "key % 3 = 0 AS passed").distinct()
+    passing, failing = sieve.split_by_verdict(rows, verdicts)
+    assert rows_of(passing) == rows_of(rows.where("key % 3 = 0"))
+    assert rows_of(failing) == rows_of(rows.where("key % 3 > 0 OR key IS NULL"))
+
+
+def test_large_batches_make_the_same_ledger_entries_as_small_ones(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def entries(folder):
+        stored = ledger.TransactionLedger(Warehouse(spark, tmp_path / folder))
+        for part in range(3):
+            batch = data.raw_transactions.where(f"pmod(hash(line_no), 3) = {part}")
+            stored.merge(batch, data.customers, data.products)
+        return rows_of(stored.entries())
+
+    data = RetailData(spark, awkward_dir)
+    expected = entries("small")
+    monkeypatch.setattr(ledger, "LARGE_BATCH_ROWS", 0)
+    assert entries("large") == expected

@@ -18,14 +18,17 @@ from tillroll.functions.cells import read_date
 from tillroll.functions.months import month_label
 from tillroll.operators import cleaning, rejects
 from tillroll.operators.cleaning import PURCHASE_KEY
-from tillroll.operators.frames import narrow_to_keys, union_all
+from tillroll.operators.frames import MAX_BROADCAST_KEYS, narrow_to_keys, union_all
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
+from tillroll.operators.screening import screen
 from tillroll.scratch import materialize
 from tillroll.sources.pruning import FIRST_SAFE_DATE
 from tillroll.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "transaction_ledger"
+# The keys of a batch with more rows cannot be broadcast, so it is screened instead.
+LARGE_BATCH_ROWS = MAX_BROADCAST_KEYS
 
 _DISPLACED_TYPE = "struct<line_no:bigint, transaction_id:bigint, quantity:bigint, loaded:boolean>"
 
@@ -55,8 +58,7 @@ class TransactionLedger:
         Only those dates are read. Very rarely, an unrelated entry comes along.
         """
         days = rows_per_day(keys)
-        same_days = self.entries(months_of(days)).where(_dated_on(days))
-        return narrow_to_keys(same_days, keys, days.total())
+        return narrow_to_keys(self._entries_on(days), keys, days.total())
 
     def transactions(self) -> DataFrame:
         """The valid transactions among all rows merged so far."""
@@ -64,17 +66,8 @@ class TransactionLedger:
 
     def merge(self, batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         """Merge raw transactions and return the new entries. Merging them again adds none."""
-        dated = materialize(cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS)))
-        if self.exists():
-            winners = _new_first_copies(dated, self.entries_like(dated.select(*PURCHASE_KEY)))
-        else:
-            winners = _displacing_nothing(cleaning.keep_first_copies(dated))
-        arrivals = dated.count()
-        parents = (
-            narrow_to_keys(rows.select(key), dated.select(key), arrivals)
-            for rows, key in ((customers, "customer_id"), (products, "product_id"))
-        )
-        flagged = with_parent_flags(winners, *parents)
+        dated = cleaning.filter_valid_dates(batch.select(*TRANSACTION_COLUMNS))
+        flagged = self._flagged_winners(materialize(dated, compact=True), customers, products)
         checked = flagged.withColumn("reason", rejects.first_copy_defect())
         entries = self._warehouse.append(LEDGER_TABLE, _as_entries(checked), "month")
         folders = Counter(self._warehouse.partitions(LEDGER_TABLE))
@@ -87,6 +80,26 @@ class TransactionLedger:
             rows = _as_entries(_displacing_nothing(_not_displaced(self.entries(months))))
             self._warehouse.replace_partitions(LEDGER_TABLE, rows, "month", months)
 
+    def _entries_on(self, days: Collection[str]) -> DataFrame:
+        return self.entries(months_of(days)).where(_dated_on(days))
+
+    def _flagged_winners(
+        self, dated: DataFrame, customers: DataFrame, products: DataFrame
+    ) -> DataFrame:
+        """A batch's new first copies, with what they have `displaced` and their parent flags."""
+        arrivals = dated.count()
+        if arrivals > LARGE_BATCH_ROWS:
+            same_days = self._entries_on(rows_per_day(dated)) if self.exists() else None
+            doubtful, sound, rivals = screen(dated, customers, products, same_days)
+            flagged = with_parent_flags(_new_first_copies(doubtful, rivals), customers, products)
+            return union_all([flagged, _displacing_nothing(sound)])
+        rivals = self.entries_like(dated.select(*PURCHASE_KEY)) if self.exists() else None
+        parents = (
+            narrow_to_keys(rows.select(key), dated.select(key), arrivals)
+            for rows, key in ((customers, "customer_id"), (products, "product_id"))
+        )
+        return with_parent_flags(_new_first_copies(dated, rivals), *parents)
+
 
 def rows_per_day(dated: DataFrame) -> Counter[str]:
     """How many transactions are dated on each day. The calendar bounds the size of the answer."""
@@ -132,8 +145,10 @@ def _dated_on(days: Collection[str]) -> str:
     return f"transaction_date IN ({literals}){early}"
 
 
-def _new_first_copies(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+def _new_first_copies(arrivals: DataFrame, entries: DataFrame | None) -> DataFrame:
     """The arrivals that precede all other copies, each with the stored copy that it displaces."""
+    if entries is None:
+        return _displacing_nothing(cleaning.keep_first_copies(arrivals))
     stored = entries.selectExpr(
         *TRANSACTION_COLUMNS, "line_no AS stored_line", "reason IS NULL AS loaded"
     )

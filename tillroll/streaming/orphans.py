@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import clean_customers
 from tillroll.operators.facts import customer_dimension
 from tillroll.operators.frames import lookup, union_all
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
+from tillroll.operators.sieve import split_by_verdict, without_keys
 from tillroll.plans.ledger import TransactionLedger
 from tillroll.scratch import materialize
 from tillroll.sources.upserts import UpsertTable
@@ -50,12 +51,12 @@ class OrphanRecoveryStream(StreamingJob):
         pending = entries.where("reason IS NULL").select(*TRANSACTION_COLUMNS)
         if self.WAITING_TABLE in self.warehouse:
             waiting = self.warehouse.read(self.WAITING_TABLE)
-            pending = pending.unionByName(waiting.join(displaced, "line_no", "left_anti"))
+            pending = pending.unionByName(without_keys(waiting, displaced))
 
-        known = _registrations(self.warehouse).read(pending.select("customer_id").distinct())
-        pending = materialize(lookup(pending, known, ["customer_id"], "left"))
-        is_ready = F.col("registration_date").isNotNull()
-        ready, held = (pending.where(c).drop("registration_date") for c in (is_ready, ~is_ready))
+        buyers = materialize(pending.select("customer_id").distinct())
+        known = buyers.join(_registrations(self.warehouse).read(buyers), "customer_id", "left")
+        verdicts = known.selectExpr("customer_id", "registration_date IS NOT NULL AS passed")
+        ready, held = split_by_verdict(pending, verdicts)
         self.warehouse.replace(self.WAITING_TABLE, held)
         # A displaced copy is overwritten by a row that has nothing but its line number.
         _loaded(self.warehouse).upsert(union_all([ready, displaced]))
