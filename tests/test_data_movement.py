@@ -17,6 +17,7 @@ from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
 from tillroll.sources.csv_lines import read_records
 from tillroll.sources.warehouse import store_table
+from tillroll.streaming import transactions
 from tillroll.streaming.orphans import OrphanRecoveryStream
 
 SALES = 6000
@@ -126,3 +127,15 @@ def test_a_large_batch_is_shuffled_once_on_its_way_to_its_customers(data, tmp_pa
         job.catch_up()
     assert 0 < movement.rows_shuffled(writes, "amount") < 1.25 * SALES
     assert rows_of(job.transactions()) == rows_of(data.transactions)
+
+
+def test_upgrades_and_standings_share_one_pass_over_the_running_totals(data, tmp_path):
+    data.raw_transactions.write.parquet(landing := str(tmp_path / "in"))
+    parents = data.customers, data.products
+    job = transactions.SegmentUpgradeStream(landing, str(tmp_path / "out"), *parents)
+    with movement.recorded_writes() as writes:
+        job.catch_up()
+    assert movement.rows_shuffled(writes, "_slice", "line_no") == data.transactions.count()
+    lifted = job.result().where("customer_segment = 'High Value'").select("customer_id")
+    best = data.customer_revenue.where("total_amount >= 200").select("customer_id")
+    assert rows_of(lifted) == rows_of(best) != []

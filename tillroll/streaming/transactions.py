@@ -8,8 +8,9 @@ Each job merges a batch into the ledger and derives its own changes from the new
 from __future__ import annotations
 
 from abc import abstractmethod
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -201,27 +202,31 @@ class SegmentUpgradeStream(LedgerStream):
             running={"added": F.col("amount")},
         ).withColumn("running_total", money.as_total(F.expr("total + added")))
 
-        self.warehouse.append_and_compact(self.UPGRADES_TABLE, self._upgrades(climb))
-        standings.upsert(
-            climb.groupBy("customer_id").agg(
-                F.max_by("running_total", "line_no").alias("total"),
-                F.max(F.greatest("running_total", "peak")).alias("peak"),
-            )
-        )
+        progress = materialize(self._progress(climb))
+        upgrades = progress.select("customer_id", F.inline("upgrades")).where("reached")
+        self.warehouse.append_and_compact(self.UPGRADES_TABLE, upgrades.drop("reached"))
+        standings.upsert(progress.drop("upgrades"))
 
     def read_result(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.UPGRADES_TABLE)
 
-    def _upgrades(self, climb: DataFrame) -> DataFrame:
-        levels = F.map_from_arrays(
-            F.lit([money.MEDIUM_VALUE, money.HIGH_VALUE]), F.lit(list(self.thresholds))
-        )
-        details = ("line_no", "transaction_date", "running_total")
-        return (
-            climb.select("*", F.explode(levels).alias("customer_segment", "threshold"))
-            .where("peak < threshold AND running_total >= threshold")
-            .groupBy("customer_id", "customer_segment")
-            .agg(*(F.min_by(name, "line_no").alias(name) for name in details))
+    def _progress(self, climb: DataFrame) -> DataFrame:
+        """Each customer's new standing and `upgrades`, from one pass over the running totals."""
+
+        def upgrade(segment: str, threshold: Decimal) -> Column:
+            lifts = (F.col("peak") < threshold) & (F.col("running_total") >= threshold)
+            details = ("line_no", "transaction_date", "running_total")
+            return F.struct(
+                F.lit(segment).alias("customer_segment"),
+                *(F.min_by(name, F.when(lifts, F.col("line_no"))).alias(name) for name in details),
+                F.bool_or(lifts).alias("reached"),
+            )
+
+        upgrades = map(upgrade, (money.MEDIUM_VALUE, money.HIGH_VALUE), self.thresholds)
+        return climb.groupBy("customer_id").agg(
+            F.array(*upgrades).alias("upgrades"),
+            F.max_by("running_total", "line_no").alias("total"),
+            F.max(F.greatest("running_total", "peak")).alias("peak"),
         )
 
 
@@ -229,5 +234,5 @@ def _with_standing(purchases: DataFrame, standings: UpsertTable) -> DataFrame:
     """Add the buyer's `total` before this batch and the `peak` that it has reached so far."""
     if not standings.exists():
         return purchases.withColumns(dict.fromkeys(("total", "peak"), money.as_total(F.lit(0))))
-    known = standings.read(purchases.select("customer_id").distinct())
+    known = standings.read(materialize(purchases.select("customer_id").distinct()))
     return lookup(purchases, known, ["customer_id"], "left").fillna(0, ["total", "peak"])
