@@ -8,6 +8,7 @@ from tests import movement
 from tests.support import final_plan, rows_of
 from tillroll.learning.recommendations import product_recommendations
 from tillroll.operators import frames, screening, sieve, tiles
+from tillroll.operators.identity import near_duplicate_emails
 from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans import ledger
@@ -139,3 +140,13 @@ def test_upgrades_and_standings_share_one_pass_over_the_running_totals(data, tmp
     lifted = job.result().where("customer_segment = 'High Value'").select("customer_id")
     best = data.customer_revenue.where("total_amount >= 200").select("customer_id")
     assert rows_of(lifted) == rows_of(best) != []
+
+
+def test_address_keys_are_shuffled_once_and_counted_in_bounded_tasks(data, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 1000)
+    with movement.recorded_writes() as writes:
+        pairs = near_duplicate_emails(data.customers)
+    assert all(s.rows / s.partitions <= 1000 for s in movement.carrying(writes, "rest"))
+    assert 0 < movement.rows_shuffled(writes, "rest") < 9 * 990
+    [pair] = pairs.collect()
+    assert pair.email_b == pair.email_a.replace("@", "x@")
