@@ -7,7 +7,7 @@ import pytest
 from tests import movement
 from tests.support import final_plan, rows_of
 from tillroll.learning.recommendations import product_recommendations
-from tillroll.operators import frames, screening, sieve, tiles
+from tillroll.operators import frames, rejects, screening, sieve, tiles
 from tillroll.operators.identity import near_duplicate_emails
 from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
@@ -17,7 +17,7 @@ from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
 from tillroll.sources.csv_lines import read_records
-from tillroll.sources.warehouse import store_table
+from tillroll.sources.warehouse import Warehouse, store_table
 from tillroll.streaming import transactions
 from tillroll.streaming.orphans import OrphanRecoveryStream
 
@@ -150,3 +150,14 @@ def test_address_keys_are_shuffled_once_and_counted_in_bounded_tasks(data, monke
     assert 0 < movement.rows_shuffled(writes, "rest") < 9 * 990
     [pair] = pairs.collect()
     assert pair.email_b == pair.email_a.replace("@", "x@")
+
+
+def test_setting_rows_aside_leaves_the_loaded_ones_unshuffled(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "LARGE_BATCH_ROWS", 500)
+    inputs = data.raw_transactions, data.customers, data.products
+    entries = ledger.TransactionLedger(Warehouse(spark, tmp_path)).merge(*inputs)
+    set_aside = ledger.rows_set_aside(data.raw_transactions, entries)
+    moved = sum(s.rows for s in movement.shuffles_of(set_aside) if "amount" in s.columns)
+    assert 0 < moved < SALES / 10
+    expected = rejects.quarantined_rows(rejects.transaction_outcomes(*inputs))
+    assert rows_of(set_aside) == rows_of(expected)

@@ -22,6 +22,7 @@ from tillroll.operators.frames import MAX_BROADCAST_KEYS, narrow_to_keys, union_
 from tillroll.operators.integrity import with_parent_flags
 from tillroll.operators.rejects import TRANSACTION_COLUMNS
 from tillroll.operators.screening import screen
+from tillroll.operators.sieve import Sieve, digests_of, without_keys
 from tillroll.scratch import materialize
 from tillroll.sources.pruning import FIRST_SAFE_DATE
 from tillroll.sources.warehouse import Warehouse
@@ -121,6 +122,9 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     Each has its reason. Over all batches, every row that is not a valid transaction comes once.
     """
     verdicts = entries.selectExpr("line_no", "reason AS verdict", "true AS is_first")
+    if entries.count() > LARGE_BATCH_ROWS:
+        sieve = Sieve(digests_of(_unloaded_lines(batch, entries)))
+        batch, verdicts = (sieve.split(rows, ["line_no"])[0] for rows in (batch, verdicts))
     reason = (
         F.when(F.col("is_first"), F.col("verdict"))
         .when(read_date("transaction_date").isNull(), rejects.INVALID_DATE)
@@ -137,6 +141,11 @@ def rows_set_aside(batch: DataFrame, entries: DataFrame) -> DataFrame:
     return not_loaded.union(displaced.to(not_loaded.schema.toNullable()))
 
 
+def _unloaded_lines(batch: DataFrame, entries: DataFrame) -> DataFrame:
+    unentered = batch.select("line_no").join(entries, "line_no", "left_anti")
+    return unentered.union(entries.where("reason IS NOT NULL").select("line_no"))
+
+
 def _dated_on(days: Collection[str]) -> str:
     """A condition that Parquet scans can use, and that lets at least these days through."""
     literals = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
@@ -174,9 +183,7 @@ def _new_first_copies(arrivals: DataFrame, entries: DataFrame | None) -> DataFra
 
 
 def _not_displaced(entries: DataFrame) -> DataFrame:
-    # Written out first, so that Spark sees how short the list is and leaves the ledger unshuffled.
-    displaced = materialize(entries.select("displaced.line_no").where("line_no IS NOT NULL"))
-    return entries.join(displaced, "line_no", "left_anti")
+    return without_keys(entries, entries.select("displaced.line_no").where("line_no IS NOT NULL"))
 
 
 def _displacing_nothing(rows: DataFrame) -> DataFrame:
