@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import movement
 from tests.support import final_plan, rows_of
@@ -13,6 +14,7 @@ from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans import ledger
 from tillroll.plans.batch_load import load_tables
+from tillroll.plans.incremental import revenue_increments
 from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
 from tillroll.session import settings
@@ -161,3 +163,24 @@ def test_setting_rows_aside_leaves_the_loaded_ones_unshuffled(spark, data, tmp_p
     assert 0 < moved < SALES / 10
     expected = rejects.quarantined_rows(rejects.transaction_outcomes(*inputs))
     assert rows_of(set_aside) == rows_of(expected)
+
+
+def test_a_batchs_revenue_is_summed_once(spark, data, tmp_path, monkeypatch):
+    sums = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(customer):
+        sums.add(1)
+        return customer
+
+    def counted_increments(entries):
+        return revenue_increments(entries).withColumn("customer_id", counted("customer_id"))
+
+    monkeypatch.setattr(transactions, "revenue_increments", counted_increments)
+    data.raw_transactions.write.parquet(landing := str(tmp_path / "in"))
+    parents = data.customers, data.products
+    job = transactions.CustomerRevenueStream(landing, str(tmp_path / "out"), *parents)
+    job.open_with(data.customer_revenue.where("customer_id < 10"))
+    job.catch_up()
+    assert sums.value == data.customer_revenue.count()
+    assert rows_of(job.result().drop("customer_segment")) == rows_of(data.customer_revenue)

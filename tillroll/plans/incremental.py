@@ -9,7 +9,7 @@ from tillroll.functions import money
 from tillroll.functions.months import month_label
 from tillroll.operators.cleaning import filter_valid_dates
 from tillroll.plans.ledger import TransactionLedger, months_of, revenue_change, rows_per_day
-from tillroll.scratch import scratch_scope
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.upserts import UpsertTable
 from tillroll.sources.warehouse import Warehouse
 
@@ -61,7 +61,7 @@ class IncrementalLoad:
             return False
         with scratch_scope(batch.sparkSession):
             entries = self._ledger.merge(batch, *self._parents)
-            _revenue_table(self._warehouse).add(revenue_increments(entries))
+            _revenue_table(self._warehouse).add(materialize(revenue_increments(entries)))
             if rewrite_months:
                 self._ledger.rewrite(months_of(rows_per_day(entries)))
         applied.append(batch_name)

@@ -105,6 +105,7 @@ class CustomerRevenueStream(LedgerStream):
             "transaction_count AS streamed_count",
         )
         if table.exists():
+            parts = materialize(parts)
             parts = union_all([parts, table.read(parts)])
         table.upsert(self._combined(parts))
 
