@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import movement
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, frame, rows_of, write_inputs
 from tillroll.learning.recommendations import product_recommendations
 from tillroll.operators import frames, rejects, screening, sieve, tiles
 from tillroll.operators.identity import near_duplicate_emails
@@ -14,6 +14,7 @@ from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans import ledger
 from tillroll.plans.batch_load import load_tables
+from tillroll.plans.daily_run import DailyRun
 from tillroll.plans.incremental import revenue_increments
 from tillroll.plans.quarantine import load_with_quarantine, replay_quarantine
 from tillroll.plans.retail_data import RetailData
@@ -184,3 +185,16 @@ def test_a_batchs_revenue_is_summed_once(spark, data, tmp_path, monkeypatch):
     job.catch_up()
     assert sums.value == data.customer_revenue.count()
     assert rows_of(job.result().drop("customer_segment")) == rows_of(data.customer_revenue)
+
+
+def test_a_daily_run_does_not_scan_its_tables_again_for_its_result(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path / "in",
+        customers=[(1, "Ann", "Lee", "ann@a.test", "2020-01-01")],
+        products=[(10, "Kite", "Toys", "5")],
+        transactions=[(100, 1, 10, "2024-03-05", "1", "5")],
+    )
+    folders = str(tmp_path / "out"), str(tmp_path / "archive")
+    result = DailyRun(spark, date(2025, 1, 1), inputs, *folders).attempt()
+    assert not any(folders[0] in file for file in result.inputFiles())
+    assert rows_of(result.select("transactions_count", "total_revenue", "passed")) == [(1, 5, True)]

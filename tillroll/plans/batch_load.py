@@ -107,9 +107,14 @@ def upsert_stored_revenue(fresh: DataFrame, output_dir: str) -> DataFrame:
     return merged
 
 
-def write_load_reports(tables: LoadedTables, output_dir: str) -> DataFrame:
-    """Write a load's summary file and its revenue export, by customer id; return the export."""
-    reports.write_summary(data_summary(tables), output_dir)
+def write_load_reports(
+    tables: LoadedTables, output_dir: str, summary: DataFrame | None = None
+) -> DataFrame:
+    """Write a load's summary file and its revenue export, by customer id; return the export.
+
+    A caller that already has the `data_summary` of `tables` can pass it.
+    """
+    reports.write_summary(data_summary(tables) if summary is None else summary, output_dir)
     return reports.export_revenue(tables, output_dir)
 
 

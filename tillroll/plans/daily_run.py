@@ -24,7 +24,7 @@ from tillroll.plans import batch_load, load_log, reports
 from tillroll.plans.archive import RevenueArchive
 from tillroll.plans.loaded import open_load
 from tillroll.schemas import INPUT_COLUMNS, LoadedTables
-from tillroll.scratch import scratch_scope
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.csv_inputs import InputFolder
 from tillroll.sources.files import Folder
 from tillroll.sources.warehouse import TableEntry, Warehouse
@@ -70,8 +70,8 @@ class DailyRun:
         if not self._progress().exists("revenue.json"):
             self._load(archive)
         tables = open_load(self.spark, self.output_dir)
-        summary = data_summary(tables)
-        self._once("reports", self._write_reports, tables)
+        summary = materialize(data_summary(tables))
+        self._once("reports", self._write_reports, tables, summary)
         failure = self._once("validation", _first_failure, tables)
         if failure:
             logger.error("The load of %s failed validation: %s", self.run_date, failure)
@@ -109,8 +109,8 @@ class DailyRun:
     def _progress(self) -> Folder:
         return Folder(self.spark, f"{self.output_dir}/_runs/{self.run_date}")
 
-    def _write_reports(self, tables: LoadedTables) -> None:
-        batch_load.write_load_reports(tables, self.output_dir)
+    def _write_reports(self, tables: LoadedTables, summary: DataFrame) -> None:
+        batch_load.write_load_reports(tables, self.output_dir, summary)
 
     def _write_quality_report(self, summary: DataFrame) -> None:
         reports.write_quality_report(summary, self.output_dir, scheduled_time(self.run_date))
