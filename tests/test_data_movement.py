@@ -10,6 +10,7 @@ from tests.support import final_plan, frame, rows_of, write_inputs
 from tillroll.learning.recommendations import product_recommendations
 from tillroll.operators import frames, rejects, screening, sieve, tiles
 from tillroll.operators.identity import near_duplicate_emails
+from tillroll.operators.matching import match_customers
 from tillroll.operators.profiling import column_profile
 from tillroll.operators.repairs import cell_repair_suggestions
 from tillroll.plans import ledger
@@ -198,3 +199,12 @@ def test_a_daily_run_does_not_scan_its_tables_again_for_its_result(spark, tmp_pa
     result = DailyRun(spark, date(2025, 1, 1), inputs, *folders).attempt()
     assert not any(folders[0] in file for file in result.inputFiles())
     assert rows_of(result.select("transactions_count", "total_revenue", "passed")) == [(1, 5, True)]
+
+
+def test_clues_are_sought_only_among_accounts_that_share_something(data):
+    with movement.recorded_writes() as writes:
+        matched = match_customers(data.customers, data.transactions)
+    weighing = [write for write in writes if "clues" in write.columns]
+    assert 0 < movement.rows_shuffled(weighing, "last") < 990 / 2
+    merged = matched.where("customer_id >= 985").select("customer_id", "master_id")
+    assert rows_of(merged) == [(985, 0), (986, 1), (987, 2), (988, 3), (989, 989)]
