@@ -208,3 +208,12 @@ def test_clues_are_sought_only_among_accounts_that_share_something(data):
     assert 0 < movement.rows_shuffled(weighing, "last") < 990 / 2
     merged = matched.where("customer_id >= 985").select("customer_id", "master_id")
     assert rows_of(merged) == [(985, 0), (986, 1), (987, 2), (988, 3), (989, 989)]
+
+
+def test_a_load_with_quarantine_shuffles_only_possible_copies_and_orphans(data, tmp_path):
+    inputs = data.raw_transactions, data.customers, data.products
+    with movement.recorded_writes() as writes:
+        quarantine = load_with_quarantine(*inputs, tmp_path)
+    assert 0 < movement.rows_shuffled(writes, "amount", "product_id") < SALES / 2
+    expected = rejects.quarantined_rows(rejects.transaction_outcomes(*inputs))
+    assert rows_of(quarantine) == rows_of(expected)

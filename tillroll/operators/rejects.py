@@ -97,31 +97,43 @@ def first_copy_defect() -> Column:
 
 
 def transaction_outcomes(
-    raw_transactions: DataFrame, customers: DataFrame, products: DataFrame
+    raw_transactions: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    *,
+    screened: bool = False,
 ) -> DataFrame:
     """Every raw transaction with its cells read and the `reason` why it is not loaded, if any.
 
     The reason is the first rule that the row breaks. `raw` keeps a rejected row's text cells.
+    If `screened`, the rows are stored now, and only possible copies and orphans are shuffled.
     """
+
+    def checked(rows: DataFrame) -> DataFrame:
+        # Only the few purchases with copies are looked up; stored first, so their size is known.
+        repeated = (
+            rows.groupBy(*PURCHASE_KEY)
+            .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
+            .where("copies > 1 AND transaction_date IS NOT NULL")
+        )
+        marked = lookup(rows, materialize(repeated), PURCHASE_KEY, "left", nulls_match=True)
+        return with_parent_flags(marked, customers, products)
+
     typed = cleaning.read_transaction_cells(
         raw_transactions.select(*TRANSACTION_COLUMNS, F.struct(*TEXT_CELLS).alias("raw"))
     )
-    # Only the few purchases with copies are looked up; stored first, so that their size is known.
-    repeated = (
-        typed.groupBy(*PURCHASE_KEY)
-        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-        .where("copies > 1 AND transaction_date IS NOT NULL")
-    )
-    marked = lookup(typed, materialize(repeated), PURCHASE_KEY, "left", nulls_match=True)
+    if screened:
+        doubtful, sound, _ = screen(materialize(typed, compact=True), customers, products)
+        flagged = union_all([checked(doubtful), sound])
+    else:
+        flagged = checked(typed)
     reason = (
         F.when(F.col("transaction_date").isNull(), INVALID_DATE)
         .when(F.col("line_no") > F.col("first_line_no"), DUPLICATE)
         .otherwise(first_copy_defect())
     )
-    return (
-        with_parent_flags(marked, customers, products)
-        .withColumn("reason", reason)
-        .selectExpr(*TRANSACTION_COLUMNS, "reason", "if(reason IS NULL, NULL, raw) AS raw")
+    return flagged.withColumn("reason", reason).selectExpr(
+        *TRANSACTION_COLUMNS, "reason", "if(reason IS NULL, NULL, raw) AS raw"
     )
 
 

@@ -31,7 +31,8 @@ def load_with_quarantine(
     warehouse = Warehouse(spark, output_dir)
     parents = warehouse.replace("customers", customers), warehouse.replace("products", products)
     with scratch_scope(spark):
-        outcomes = materialize(rejects.transaction_outcomes(raw_transactions, *parents))
+        outcomes = rejects.transaction_outcomes(raw_transactions, *parents, screened=True)
+        outcomes = materialize(outcomes, compact=True)
         _publish(warehouse, rejects.loaded_rows(outcomes), outcomes, raw_transactions.count())
     return warehouse.read(QUARANTINE_TABLE)
 
